@@ -1,17 +1,18 @@
 """Scoring headlines with a sentiment model that was trained elsewhere.
 
 A scorer is any function from a list of texts to as many scores from -1 to 1. It is given as a
-loader, so that the model is built inside each task and never travels with it. Model files must be
-at the same path on every executor, or be shipped with ``spark-submit --files``.
+loader, so that the model is built inside each task and never travels with it.
 """
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.labels import sentiment_label
@@ -20,6 +21,9 @@ from marketlake.schemas import SCORE
 
 ship_with_tasks(__name__)
 
+LABELS = ("positive", "negative", "neutral")
+WINDOW = 512
+
 Scorer = Callable[[list[str]], Sequence[float]]
 
 
@@ -60,11 +64,23 @@ def vader_scorer() -> Scorer:
     return lambda texts: [analyzer.polarity_scores(text)["compound"] for text in texts]
 
 
-def onnx_scorer(
+def distribute_onnx_model(
+    spark: SparkSession,
     model_path: str,
     tokenizer_path: str,
-    labels: Sequence[str] = ("positive", "negative", "neutral"),
-    window: int = 512,
+    labels: Sequence[str] = LABELS,
+    window: int = WINDOW,
+) -> Callable[[], Scorer]:
+    """Have every executor fetch a model's two files once; return the loader of its scorer."""
+    paths = (model_path, tokenizer_path)
+    for path in paths:
+        spark.sparkContext.addFile(path)
+    names = [posixpath.basename(path) for path in paths]
+    return lambda: onnx_scorer(*map(SparkFiles.get, names), labels, window)
+
+
+def onnx_scorer(
+    model_path: str, tokenizer_path: str, labels: Sequence[str] = LABELS, window: int = WINDOW
 ) -> Scorer:
     """A sequence classifier in ONNX format: its chance of ``positive`` less that of ``negative``.
 

@@ -58,9 +58,8 @@ def ticker_metrics(prices: DataFrame, returns: DataFrame, news_volume: DataFrame
     return (
         closes.join(moments, "ticker", "left")
         .join(news_totals(news_volume), "ticker", "full")
-        .selectExpr(
-            "ticker", "mean_return", "volatility", "latest_close", "news_rows AS total_news"
-        )
+        .withColumn("total_news", F.zeroifnull("news_rows"))
+        .select("ticker", "mean_return", "volatility", "latest_close", "total_news")
     )
 
 

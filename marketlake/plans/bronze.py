@@ -35,7 +35,10 @@ SOURCES = ("stocks", "coins", "candles", "charts", "feeds")
 
 @dataclass(frozen=True)
 class RawInputs:
-    """What a Bronze run loads. A source that is ``None`` is skipped."""
+    """What a Bronze run loads. A source that is ``None`` is skipped.
+
+    With ``recent_records`` or ``recent_files``, only the newest stock files are loaded.
+    """
 
     stocks: Archive | None = None
     coins: Archive | None = None
@@ -45,6 +48,8 @@ class RawInputs:
     watchlist: DataFrame | None = None
     only_tickers: Sequence[str] | None = None
     only_coins: Sequence[str] | None = None
+    recent_records: int | None = None
+    recent_files: int | None = None
 
     @classmethod
     def from_dataset(cls, dataset: Dataset, sources: Iterable[str] = SOURCES) -> RawInputs:
@@ -57,7 +62,7 @@ class RawInputs:
             "feeds": lambda: dataset.table("feed_payloads"),
         }
         inputs = {source: readers[source]() for source in sources}
-        if inputs.keys() & {"candles", "feeds"}:
+        if inputs.keys() & {"candles", "feeds"} and dataset.has("watchlist"):
             inputs["watchlist"] = dataset.table("watchlist")
         return cls(**inputs)
 
@@ -80,8 +85,12 @@ def build_bronze(lake: Lake, inputs: RawInputs, day: dt.date) -> list[Landing]:
     Archives land on ``day``. Polled records land on the UTC day on which they were fetched.
     """
     watchlist = default_watchlist(lake.spark) if inputs.watchlist is None else inputs.watchlist
+    stocks = (ingest_stocks, inputs.stocks, day, inputs.only_tickers)
+    if inputs.recent_records or inputs.recent_files:
+        budget = inputs.recent_records or archives.DEFAULT_RECORD_BUDGET
+        stocks = (ingest_recent_stocks, inputs.stocks, day, budget, inputs.recent_files)
     loaders = [
-        (ingest_stocks, inputs.stocks, day, inputs.only_tickers),
+        stocks,
         (ingest_coin_bars, inputs.coins, day, inputs.only_coins),
         (ingest_coin_news, inputs.coins, day, inputs.only_coins),
         (ingest_candles, inputs.candles, watchlist),

@@ -17,7 +17,7 @@ def compare_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's tickers with their mean return, volatility, latest close and news total."""
     for reason, count in refused_comparisons(spark, data_dir).groupBy("reason").count().collect():
         log.warning("%d comparison requests were refused: %s tickers", count, reason)
-    return comparison.compare_metrics(_requested(spark, data_dir), _metrics(spark, data_dir))
+    return comparison.compare_metrics(_requested(spark, data_dir), ticker_metrics(spark, data_dir))
 
 
 def refused_comparisons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,15 +56,16 @@ def compare_headline_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.request_terms(_requested(spark, data_dir), headlines)
 
 
+def ticker_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ticker's mean return, volatility, latest close and news total."""
+    gold = market(spark, data_dir)
+    return comparison.ticker_metrics(gold.prices, gold.returns, gold.news_volume)
+
+
 def profile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker's return, volatility, news volume and price, scaled to 0..1."""
-    return comparison.profile_scores(_metrics(spark, data_dir))
+    return comparison.profile_scores(ticker_metrics(spark, data_dir))
 
 
 def _requested(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.requested_tickers(table(spark, data_dir, "compare_requests"))
-
-
-def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    gold = market(spark, data_dir)
-    return comparison.ticker_metrics(gold.prices, gold.returns, gold.news_volume)

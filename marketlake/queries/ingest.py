@@ -15,7 +15,7 @@ from marketlake.plans import bronze
 from marketlake.plans.lake import Lake
 from marketlake.queries.inputs import new_lake, table
 from marketlake.runtime import run_together
-from marketlake.sources import feeds
+from marketlake.sources import feeds, responses
 from marketlake.sources.archives import DEFAULT_RECORD_BUDGET
 from marketlake.sources.bronze import bronze_records
 from marketlake.sources.dataset import Dataset
@@ -88,6 +88,20 @@ def build_bronze(spark: SparkSession, data_dir: str, day: dt.date = INGEST_DAY)
     return feed_counts(bronze_records(lake.bronze.lines()))
 
 
+def failed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The polled responses of all three feeds that could not be read in full, with the reason."""
+    parsed = {
+        "crypto_live": responses.parse_candles(table(spark, data_dir, "candle_payloads")),
+        "intraday": responses.parse_charts(table(spark, data_dir, "chart_payloads")),
+        "news_rss": feeds.parse_feeds(table(spark, data_dir, "feed_payloads")),
+    }
+    failures = (
+        responses.failed_responses(rows).select(F.lit(feed).alias("feed"), "*")
+        for feed, rows in parsed.items()
+    )
+    return reduce(DataFrame.union, failures)
+
+
 def feed_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titled items of every RSS or Atom response."""
     return _items(spark, data_dir).select("payload_id", "position", "title", "link", "published")

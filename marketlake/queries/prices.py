@@ -43,6 +43,12 @@ def recent_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return market(spark, data_dir).recent_returns
 
 
+def recent_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's own last 90 closes and volumes, over all its sources."""
+    recent = prices.recent_prices(daily_prices(spark, data_dir))
+    return recent.select("ticker", "recency", "date", "source", "close", "volume")
+
+
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten biggest gainers and ten biggest losers of every day."""
     return market(spark, data_dir).table("top_movers")

@@ -16,19 +16,18 @@ from marketlake.functions.text import has_content
 from marketlake.operators.ranking import clamp_limit, top_per_group
 from marketlake.runtime import observed
 from marketlake.schemas import ENVELOPE, FEEDS
-from marketlake.sources.filesystem import Files
+from marketlake.sources.filesystem import LISTING_SCHEMA, Files
 
 FILE_KEY = ("feed", "ingest_date", "file_name")
 PREVIEW_LINES = 25
 MAX_PREVIEW_LINES = 500
 
 _DAY_PREFIX = "ingest_date="
-_LINE_COLUMNS = (
+_FILE_COLUMNS = (
     "substring_index(substring_index(_metadata.file_path, '/', -3), '/', 1) AS feed",
     "try_cast(right(substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1), 10)"
     " AS date) AS ingest_date",
     "_metadata.file_name",
-    "value AS line",
 )
 
 
@@ -68,36 +67,42 @@ class BronzeStore:
         self, days: Collection[dt.date] | None = None, feeds: Sequence[str] = FEEDS
     ) -> DataFrame:
         """The raw lines of some or all ingest days, in one scan. Absent feeds are skipped."""
-        return self._text(days, feeds).selectExpr(*_LINE_COLUMNS)
+        return self._text(days, feeds).selectExpr(*_FILE_COLUMNS, "value AS line")
 
     def opening_lines(self, count: int = PREVIEW_LINES) -> DataFrame:
         """The first lines of every file, with ``line_no``. Only a file's first split is read."""
         lines = (
             self._text(None, FEEDS)
             .where("_metadata.file_block_start = 0")
-            .selectExpr(*_LINE_COLUMNS, "monotonically_increasing_id() AS read_order")
+            .selectExpr(*_FILE_COLUMNS, "value AS line", "monotonically_increasing_id() AS read_order")
         )
         return top_per_group(lines, FILE_KEY, ["read_order"], count, "line_no").drop("read_order")
 
+    def files(self) -> DataFrame:
+        """The ``length`` of every file that is not empty, from the listing alone."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return reader.load(self._folders(None, FEEDS)).selectExpr(*_FILE_COLUMNS, "length")
+
     def new_files(self) -> DataFrame:
-        """A stream with the ``ingest_date`` of each file that lands. No file is opened."""
-        schema = "path string, modificationTime timestamp, length long, content binary"
-        landed = self.spark.readStream.schema(schema).option("recursiveFileLookup", True)
+        """A stream with a row for each file that lands, however old. No file is opened."""
+        options = {"recursiveFileLookup": True, "ignoreMissingFiles": True, "maxFileAge": "36500d"}
         return (
-            landed.load(self.root, "binaryFile", ignoreMissingFiles=True)
-            .selectExpr(*_LINE_COLUMNS[:2])
+            self.spark.readStream.load(self.root, "binaryFile", LISTING_SCHEMA, **options)
+            .selectExpr(*_FILE_COLUMNS)
             .where(F.col("feed").isin(*FEEDS) & F.col("ingest_date").isNotNull())
         )
 
     def _text(self, days: Collection[dt.date] | None, feeds: Sequence[str]) -> DataFrame:
+        return self.spark.read.text(self._folders(days, feeds), recursiveFileLookup=True)
+
+    def _folders(self, days: Collection[dt.date] | None, feeds: Sequence[str]) -> list[str]:
         files = Files(self.spark)
-        folders = [
+        return [
             f"{self.root}/{feed}/{name}"
             for feed in feeds
             for name in files.children(f"{self.root}/{feed}")
             if (day := typed_day(name.removeprefix(_DAY_PREFIX))) and (days is None or day in days)
         ]
-        return self.spark.read.schema("value string").text(folders, recursiveFileLookup=True)
 
 
 def bronze_records(lines: DataFrame, feeds: Sequence[str] = FEEDS) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StructType
 
 from marketlake.schemas import DAY, DOUBLE, ENVELOPE, INSTANT, LONG, TEXT, struct_of
+from marketlake.sources.filesystem import Files
 
 _RESPONSE = {"fetched_at": INSTANT, "body": TEXT}
 
@@ -41,5 +42,8 @@ class Dataset:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def has(self, name: str) -> bool:
+        return Files(self.spark).exists(self.path(name))
+
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))

@@ -6,6 +6,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# The columns of Spark's binaryFile source, which lists files without opening them.
+LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 
 class Files:
     """A thin handle on Hadoop's file system API, for folder names and small control files."""
@@ -34,21 +37,21 @@ class Files:
         system.mkdirs(target)
         system.deleteOnExit(target)
 
-    def read_text(self, path: str) -> str:
+    def read(self, path: str) -> bytes:
         system, target = self._locate(path)
         stream = system.open(target)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def publish_text(self, path: str, text: str) -> None:
+    def publish(self, path: str, content: bytes) -> None:
         """Make a new file appear whole or not at all."""
         system, target = self._locate(path)
         draft = self._path_class(target.getParent(), f".draft-{uuid.uuid4().hex}")
         stream = system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if system.exists(target) or not system.rename(draft, target):

@@ -118,10 +118,9 @@ class MergeTable:
             manifest.batch_id if batch_id is None else batch_id,
             {**kept, **{name.removeprefix(f"{_PART}="): folder for name in written}},
         )
+        content = json.dumps(asdict(successor)).encode()
         try:
-            files.publish_text(
-                f"{self.root}/manifests/{version:012d}.json", json.dumps(asdict(successor))
-            )
+            files.publish(f"{self.root}/manifests/{version:012d}.json", content)
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root} changed during the merge") from error
 
@@ -130,7 +129,7 @@ class MergeTable:
         names = files.children(f"{self.root}/manifests")
         if not names:
             return _Manifest(self.partition_by)
-        return _Manifest(**json.loads(files.read_text(f"{self.root}/manifests/{names[-1]}")))
+        return _Manifest(**json.loads(files.read(f"{self.root}/manifests/{names[-1]}")))
 
     def _scan(self, manifest: _Manifest, parts: Collection[str]) -> DataFrame:
         paths = [

@@ -62,7 +62,7 @@ class MetricsLog:
         )
         name = f"{now:%Y%m%dT%H%M%S}-{job}-{uuid.uuid4().hex}.json"
         try:
-            Files(self.spark).publish_text(f"{self.root}/{name}", text)
+            Files(self.spark).publish(f"{self.root}/{name}", text.encode())
         except (OSError, Py4JError, PySparkException):
             log.warning("the metrics of the %s job were not recorded", job, exc_info=True)
 

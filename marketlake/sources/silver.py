@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlake.runtime import observed
 from marketlake.schemas import SILVER
-from marketlake.sources.filesystem import Files
+from marketlake.sources.filesystem import LISTING_SCHEMA, Files
 
 PARTITION_COLUMNS = ("source_type", "partition_date")
 
@@ -59,21 +59,18 @@ class SilverStore:
 
     def read(self, day: dt.date | None = None) -> DataFrame:
         """All records, or those of one ingest day. A table that was never written is empty."""
-        records = _with_empty_kind(self._scan([self.root] if self._exists() else []))
+        records = _with_empty_kind(self._scan(self._roots()))
         records = records.select(*SILVER.names)
         return records if day is None else records.where(F.col("partition_date") == day)
 
     def files(self) -> DataFrame:
         """The partition and ``length`` of every data file, from the listing alone."""
-        listing = "path string, modificationTime timestamp, length long, content binary"
-        reader = self.spark.read.schema(f"{listing}, source_type string, partition_date date")
-        found = reader.load(
-            [self.root] if self._exists() else [], "binaryFile", pathGlobFilter="*.parquet"
-        )
+        schema = f"{LISTING_SCHEMA}, source_type string, partition_date date"
+        found = self.spark.read.load(self._roots(), "binaryFile", schema, pathGlobFilter="*.parquet")
         return _with_empty_kind(found).select(*PARTITION_COLUMNS, "length")
 
-    def _exists(self) -> bool:
-        return Files(self.spark).exists(self.root)
+    def _roots(self) -> list[str]:
+        return [self.root] if Files(self.spark).exists(self.root) else []
 
     def _scan(self, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(SILVER).parquet(*paths)
