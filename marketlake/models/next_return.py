@@ -25,7 +25,7 @@ FIT_SCHEMA = struct_of(term=TEXT, coefficient=DOUBLE, observations=LONG, r_squar
 _COLLINEAR_BELOW = 1e-11
 
 
-def observations(sentiment_daily: DataFrame, returns: DataFrame) -> DataFrame:
+def observations(daily_tone: DataFrame, returns: DataFrame) -> DataFrame:
     """The features and target of each scored news day. Spikes, mostly bad prices, are left out."""
     moves = returns.select(
         "date",
@@ -33,7 +33,7 @@ def observations(sentiment_daily: DataFrame, returns: DataFrame) -> DataFrame:
         F.col("return_pct").alias("same_day_return"),
         F.lead("return_pct").over(by_date()).alias(TARGET),
     ).where((F.abs("same_day_return") <= LARGEST_RETURN) & (F.abs(TARGET) <= LARGEST_RETURN))
-    news = sentiment_daily.where("avg_sentiment IS NOT NULL").selectExpr(
+    news = daily_tone.where("avg_sentiment IS NOT NULL").selectExpr(
         "date", "ticker", "double(avg_sentiment) AS tone", "ln(headline_count) AS log_headlines"
     )
     return news.join(moves, ["date", "ticker"])

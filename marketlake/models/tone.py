@@ -1,6 +1,6 @@
 """A headline tone classifier learned from readers' labels, for the jargon that a lexicon misses.
 
-The model is naive Bayes over hashed words. Training is one pass that only adds up counts, so it
+The model is naive Bayes over hashed words. Training only adds up whole numbers, so it
 scales like an aggregate and gives the same model however the labels are partitioned.
 """
 
@@ -19,7 +19,6 @@ from marketlake.functions.labels import TONES
 from marketlake.functions.text import matches
 from marketlake.operators.sentiment import CONTRAST_WORD
 from marketlake.runtime import local_table
-from marketlake.schemas import TEXT, struct_of
 
 FEATURE_SLOTS = 2**16
 SMOOTHING = 0.1
@@ -37,15 +36,22 @@ class ToneModel:
 
     @classmethod
     def train(cls, labelled: DataFrame) -> ToneModel:
-        """Fit on the rows that have a headline and a ``tone``; conflicting labels all count."""
+        """Fit on the rows that have a headline and a ``tone``.
+
+        Repeated and conflicting labels all count. A repeat adds less than the one before it, or
+        else a story that was labelled a million times would drown out the rest of its tone.
+        """
+        labels = with_tone(labelled).groupBy("headline", "tone").count()
 
         # One wordless example of each tone keeps every class in the model, in a fixed order.
-        blanks = [("", tone) for tone in TONES]
-        priors = local_table(labelled.sparkSession, blanks, struct_of(headline=TEXT, tone=TEXT))
-        examples = with_tone(labelled).select(priors.columns).union(priors)
-        label = F.array_position(F.lit(list(TONES)), F.col("tone")) - 1
-        features = _with_features(examples.withColumn("label", label), FEATURE_SLOTS)
-        return cls(NaiveBayes(smoothing=SMOOTHING).fit(features))
+        blanks = local_table(labels.sparkSession, [("", tone, 1) for tone in TONES], labels.schema)
+        examples = labels.union(blanks).select(
+            "headline",
+            (F.array_position(F.lit(list(TONES)), F.col("tone")) - 1).alias("label"),
+            F.ceil(1 + F.log2("count")).alias("weight"),
+        )
+        classifier = NaiveBayes(smoothing=SMOOTHING, weightCol="weight")
+        return cls(classifier.fit(_with_features(examples, FEATURE_SLOTS)))
 
     @classmethod
     def load(cls, path: str) -> ToneModel:

@@ -24,7 +24,7 @@ def shingled(texts: DataFrame, width: int = SHINGLE_WIDTH) -> DataFrame:
     return (
         texts.withColumn("text", evaluated_once(words(F.col("text"))))
         .where("size(text) > 0")
-        .withColumn("shingles", evaluated_once(shingle_set(F.col("text"), width)))
+        .withColumn("shingles", shingle_set(F.col("text"), width))
         .drop("text")
     )
 
@@ -34,7 +34,9 @@ def group_copies(rows: DataFrame, scope: Sequence[str], content: str) -> DataFra
 
     Only the leaders keep their content.
     """
-    grouped = with_group_stats(rows, [*scope, content], spread_by="id", leader=F.min("id"))
+    # The hash comes first in the key, because Spark sorts fast by a number but not by an array.
+    stored = materialize(rows.withColumn("hash", F.xxhash64(content)))
+    grouped = with_group_stats(stored, ["hash", *scope, content], "id", leader=F.min("id"))
     kept = f"IF(id = leader, {content}, NULL) AS {content}"
     return materialize(grouped.selectExpr(*scope, "id", "leader", kept))
 
@@ -62,14 +64,16 @@ def expand_pairs(
 
 
 def bucket_join(
-    earlier: DataFrame, later: DataFrame, bucket: Sequence[str], bucket_size: Column
+    few: DataFrame, many: DataFrame, bucket: Sequence[str], bucket_size: Column
 ) -> DataFrame:
-    """Join ``id_a`` of ``earlier`` to the greater ``id_b`` of ``later`` in the same bucket.
+    """Join the rows of a bucket where one side's ``id_a`` is less than the other's ``id_b``.
 
     A bucket's work grows much faster than its bytes, which is all that Spark's own handling of
-    skew looks at. So large buckets are cut into tiles here; ``bucket_size`` may overestimate.
+    skew looks at. So in a large bucket ``many`` is cut into tiles and ``few`` is copied to each.
+    ``bucket_size`` may overestimate.
     """
-    tiles = F.least(F.ceil(bucket_size / ROWS_PER_TILE), F.lit(salt_count(later)))
-    everywhere = earlier.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    somewhere = later.withColumn("tile", F.pmod(F.xxhash64("id_b"), tiles))
+    tiles = F.least(F.ceil(bucket_size / ROWS_PER_TILE), F.lit(salt_count(many)))
+    everywhere = few.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    own_id = "id_a" if "id_a" in many.columns else "id_b"
+    somewhere = many.withColumn("tile", F.pmod(F.xxhash64(own_id), tiles))
     return everywhere.join(somewhere, [*bucket, "tile"]).where("id_a < id_b")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.stats import varies
 from marketlake.operators.graph import connected_components
 from marketlake.operators.ranking import top_per_group
-from marketlake.operators.skew import with_group_stats
+from marketlake.operators.skew import task_count, with_group_stats
 from marketlake.operators.tiles import Tile, closest_peers, correlate, linked_groups, strong_pairs
 from marketlake.runtime import local_table, materialize, materialize_measured, ship_with_tasks
 from marketlake.schemas import INT, struct_of
@@ -222,4 +222,6 @@ def _per_tile(
     key = ["bucket", "row_block", "column_block"]
     sides = ["block = row_block AS is_row", "block = column_block AS is_column"]
     members = tiles.selectExpr(*key, *sides, "ticker", "days", "returns")
-    return members.groupBy(*key).applyInArrow(run, schema)
+
+    # A tile is few bytes but much work, so the number of tasks is not left to go by size.
+    return members.repartition(task_count(tiles), *key).groupBy(*key).applyInArrow(run, schema)

@@ -1,61 +1,89 @@
-"""Near copies estimated from fixed-size signatures, without comparing the texts themselves.
+"""Near copies estimated from 128-byte signatures, without comparing the texts themselves.
 
-Signatures are MinHash (Broder, "On the resemblance and containment of documents", 1997), and
-candidates are the signatures that agree on a whole band. With 16 bands of 8 values, a pair with
-a similarity of 0.9 is a candidate 9,999 times in 10,000.
+A signature is one byte of each of 128 MinHash values (Broder, "On the resemblance and containment
+of documents", 1997; Li and König, "b-Bit Minwise Hashing", 2010), packed into 16 longs. Each long
+is also a band: texts that agree on one are candidates, which a pair with a similarity of 0.9 is
+9,999 times in 10,000.
 """
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.copies import bucket_join, expand_pairs, group_copies, shingled
 from marketlake.operators.near_copies import THRESHOLD
 from marketlake.operators.skew import with_group_stats
-from marketlake.runtime import materialize
+from marketlake.runtime import materialize, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 BANDS = 16
-BAND_WIDTH = 8
+BYTES_PER_BAND = 8
+PERMUTATIONS = BANDS * BYTES_PER_BAND
 
+_CHANCE_AGREEMENT = 1 / 256
 
-def with_signature(sets: DataFrame, permutations: int = BANDS * BAND_WIDTH) -> DataFrame:
-    """Replace ``shingles`` with a ``signature``: their least hash under each of many seeds."""
-    signature = F.transform(
-        F.sequence(F.lit(1), F.lit(permutations)),
-        lambda seed: F.array_min(F.transform("shingles", lambda shingle: F.hash(shingle, seed))),
-    )
-    return sets.withColumn("signature", signature).drop("shingles")
+
+def with_signature(sets: DataFrame) -> DataFrame:
+    """Replace a non-empty set of ``shingles`` with its ``signature``."""
+    sign = F.arrow_udf(_signatures, "array<long>")
+    return sets.withColumn("signature", sign("shingles")).drop("shingles")
 
 
 def estimated_pairs(
-    texts: DataFrame,
-    scope: Sequence[str] = (),
-    threshold: float = THRESHOLD,
-    bands: int = BANDS,
-    band_width: int = BAND_WIDTH,
+    texts: DataFrame, scope: Sequence[str] = (), threshold: float = THRESHOLD
 ) -> DataFrame:
-    """The pairs ``id_a`` < ``id_b`` of a scope whose estimated ``similarity`` reaches a threshold."""
-    length = bands * band_width
-    members = group_copies(shingled(texts), scope, "shingles")
-    leaders = members.where("id = leader").drop("leader")
-    signed = materialize(with_signature(leaders, length))
-
-    banded = signed.selectExpr("*", f"explode(sequence(1, {length}, {band_width})) AS start")
-    banded = banded.selectExpr(
-        *scope, "id", f"xxhash64(start, slice(signature, start, {band_width})) AS band"
+    """The pairs ``id_a`` < ``id_b`` in a scope whose estimated ``similarity`` is high enough."""
+    members = group_copies(with_signature(shingled(texts)), scope, "signature")
+    banded = members.where("id = leader").selectExpr(
+        *scope, "id", "signature", "posexplode(signature) AS (place, band)"
+    )
+    bucket = ["band", "place", *scope]
+    shared = materialize(
+        with_group_stats(banded, bucket, "id", having="sharers > 1", sharers=F.count("*"))
+    )
+    sides = (
+        shared.withColumnsRenamed({"id": f"id_{side}", "signature": f"signature_{side}"})
+        for side in "ab"
+    )
+    links = (
+        bucket_join(*sides, bucket, F.col("sharers"))
+        .select("id_a", "id_b", *scope, _similarity().alias("similarity"))
+        .where(F.col("similarity") >= threshold)
+    )
+    return expand_pairs(links.distinct(), members, scope, "similarity")
+
+
+def _signatures(shingles: pa.Array) -> pa.Array:
+    values = shingles.flatten().to_numpy().view(np.uint64)
+    offsets = shingles.offsets.to_numpy()
+    signatures = np.empty((len(shingles), PERMUTATIONS), np.uint8)
+
+    # The shingles are hashes already, so multiplying by an odd number is shuffle enough.
+    factors = np.random.PCG64(0).random_raw(PERMUTATIONS) | 1
+    for column, factor in enumerate(factors):
+        signatures[:, column] = np.minimum.reduceat(values * factor, offsets[:-1] - offsets[0]) >> 24
+    starts = np.arange(len(shingles) + 1, dtype=np.int32) * BANDS
+    return pa.ListArray.from_arrays(starts, signatures.view("<i8").ravel())
+
+
+def _similarity() -> Column:
+    """The share of equal bytes in ``signature_a`` and ``signature_b``, less what chance gives."""
+    differing = reduce(
+        operator.add, (_nonzero_bytes(f"signature_a[{at}] ^ signature_b[{at}]") for at in range(BANDS))
     )
-    bucket = ["band", *scope]
-    shared = with_group_stats(banded, bucket, "id", having="sharers > 1", sharers=F.count("*"))
-    sides = (shared.withColumnRenamed("id", f"id_{side}") for side in "ab")
-    candidates = bucket_join(*sides, bucket, F.col("sharers"))
-    candidates = candidates.select(*scope, "id_a", "id_b").distinct()
-    for side in "ab":
-        signatures = signed.selectExpr(*scope, f"id AS id_{side}", f"signature AS {side}")
-        candidates = candidates.join(signatures, [*scope, f"id_{side}"])
-
-    agreeing = F.expr("size(array_remove(zip_with(a, b, (x, y) -> x = y), false))")
-    links = candidates.withColumn("similarity", agreeing / length)
-    return expand_pairs(links.where(F.col("similarity") >= threshold), members, scope, "similarity")
+    return 1 - differing / (PERMUTATIONS * (1 - _CHANCE_AGREEMENT))
+
+
+def _nonzero_bytes(word: str) -> Column:
+    """Folds each byte onto its low half, to which adding 15 carries unless it is zero."""
+    halves, carries = 0x0F0F_0F0F_0F0F_0F0F, 0x1010_1010_1010_1010
+    folded = f"((({word}) | shiftrightunsigned({word}, 4)) & {halves})"
+    return F.expr(f"bit_count(({folded} + {halves}) & {carries})")

@@ -51,7 +51,8 @@ class NearCopyIndex:
         self._sets, measured = materialize_measured(
             self._comparable_sets(), busiest=F.expr("max(get(prefix, short_prefix - 1).frequency)")
         )
-        self._crowded = (measured["busiest"] or 0) > crowded_bucket
+        self._busiest_bucket = measured["busiest"] or 0
+        self._crowded = self._busiest_bucket > crowded_bucket
 
     def pairs(self) -> DataFrame:
         """Every pair ``id_a`` < ``id_b`` at or above the threshold, with its ``jaccard``."""
@@ -141,7 +142,10 @@ class NearCopyIndex:
     def _entries(self, side: str) -> DataFrame:
         """Every set in each bucket where it may be side ``a``, the smaller id, or side ``b``."""
         as_larger_set = str(side == "b")
-        return self._sets.selectExpr("*", "posexplode(prefix) AS (place, entry)").selectExpr(
+        entries = self._sets.selectExpr("*", "posexplode(prefix) AS (place, entry)")
+
+        # A shingle more common than any in a short prefix cannot bring two sets together.
+        return entries.where(f"entry.frequency <= {self._busiest_bucket}").selectExpr(
             *self._scope,
             "entry.shingle",
             "entry.frequency",
@@ -150,8 +154,8 @@ class NearCopyIndex:
             " AS a_is_smaller",
         )
 
-    def _links(self, side_a: DataFrame, side_b: DataFrame, condition: str = "true") -> DataFrame:
-        """The similar sets among the entries that share a bucket and meet the condition."""
+    def _links(self, few: DataFrame, many: DataFrame, condition: str = "true") -> DataFrame:
+        """The similar sets among the two sides' entries that share a bucket and meet the condition."""
         top, bottom = self._threshold.as_integer_ratio()
 
         # Each differing parity bit proves a shingle that only one side has.
@@ -159,7 +163,7 @@ class NearCopyIndex:
             "greatest(unshared_a + unshared_b + bit_count(parity_a ^ parity_b), abs(size_a - size_b))"
         )
         candidates = (
-            bucket_join(side_a, side_b, self._bucket, F.col("frequency"))
+            bucket_join(few, many, self._bucket, F.col("frequency"))
             .where(f"a_is_smaller = (size_a <= size_b) AND {condition}")
             .where(f"{bottom + top}L * {least_difference} <= {bottom - top}L * (size_a + size_b)")
             .select("id_b", "id_a", *self._scope, "size_a", "size_b")
@@ -191,7 +195,7 @@ class NearCopyIndex:
             .where("horizon < coalesce(partner, id_b)")
             .where("true" if smallest else "partner IS NULL")
         )
-        further = self._links(self._entries("a"), still_open, "id_a < coalesce(partner, id_b)")
+        further = self._links(still_open, self._entries("a"), "id_a < coalesce(partner, id_b)")
         known = found.withColumnRenamed("partner", "id_a")
         return self._smallest_of(known.unionByName(further.drop("jaccard")))
 
@@ -218,7 +222,7 @@ class NearCopyIndex:
             inside = crowds.withColumnRenamed("leader", f"id_{side}")
             return self._entries(side).join(inside, inside.columns, how)
 
-        return first.union(self._links(self._entries("a"), entries("b", "left_anti"))).union(
+        return first.union(self._links(entries("b", "left_anti"), self._entries("a"))).union(
             self._links(entries("a", "left_anti"), entries("b", "left_semi"))
         )
 

@@ -70,15 +70,19 @@ def average_sentiment() -> Column:
     return exact_mean("sentiment").cast(SCORE).alias("avg_sentiment")
 
 
-def sentiment_daily(headlines: DataFrame, returns: DataFrame) -> DataFrame:
-    """The tone of each ticker's served headlines by day, beside that day's return if any."""
-    tone = headlines.groupBy("date", "ticker").agg(
+def daily_tone(headlines: DataFrame) -> DataFrame:
+    """The mean score and the counts of each ticker's served headlines, by day."""
+    return headlines.groupBy("date", "ticker").agg(
         average_sentiment(),
         F.count("*").alias("headline_count"),
         count_of_tone("positive"),
         count_of_tone("negative"),
     )
-    return tone.join(returns, ["date", "ticker"], "left")
+
+
+def sentiment_daily(headlines: DataFrame, returns: DataFrame) -> DataFrame:
+    """The :func:`daily_tone` beside the same day's return, if there is one."""
+    return daily_tone(headlines).join(returns, ["date", "ticker"], "left")
 
 
 def tone_counts(headlines: DataFrame) -> DataFrame:

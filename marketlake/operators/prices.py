@@ -84,25 +84,11 @@ def primary_sources(prices: DataFrame) -> DataFrame:
     )
 
 
-def with_primary_source(prices: DataFrame) -> DataFrame:
-    """Name the ticker's primary source on every bar.
-
-    One shuffle by ticker serves both windows here and all that callers add over the same ticker.
-    """
-    return (
-        prices.repartition("ticker")
-        .withColumn("price_rows", F.count("*").over(Window.partitionBy("ticker", "source")))
-        .withColumn("primary_source", _of_primary("source").over(Window.partitionBy("ticker")))
-        .drop("price_rows")
-    )
-
-
 def primary_series(prices: DataFrame) -> DataFrame:
     """Each ticker's bars from its primary source, with ``previous_close`` and ``return_pct``."""
     return (
-        with_primary_source(prices)
+        _with_history(prices)
         .where("source = primary_source")
-        .withColumn("previous_close", F.lag("close").over(by_date()))
         .withColumn("return_pct", percent_change(F.col("previous_close"), F.col("close")))
     )
 
@@ -156,13 +142,15 @@ def rolling_volatility(returns: DataFrame, rows: int = 7, min_samples: int = 3)
 def top_movers(returns: DataFrame, places: int = 10) -> DataFrame:
     """Each day's highest returns as ``gain`` and lowest as ``loss``, whatever their sign.
 
-    Both rankings share one pass and one shuffle. Further columns of ``returns`` are kept.
+    Both rankings share one pass and one shuffle. A date and a direction make one integer key, which
+    Spark sorts by without touching the rows. Further columns of ``returns`` are kept.
     """
-    sides = returns.selectExpr(
-        "*", "stack(2, 'gain', -return_pct, 'loss', return_pct) AS (direction, standing)"
+    sides = returns.selectExpr("*", "explode(array(true, false)) AS gain").selectExpr(
+        "*", "2 * unix_date(date) + int(gain) AS board", "IF(gain, -1, 1) * return_pct AS standing"
+    )
+    return top_per_group(sides, ["board"], ["standing", "ticker"], places).selectExpr(
+        "date", "IF(gain, 'gain', 'loss') AS direction", "rank", *returns.drop("date").columns
     )
-    ranked = top_per_group(sides, ["date", "direction"], ["standing", "ticker"], places)
-    return ranked.select("date", "direction", "rank", *returns.drop("date").columns)
 
 
 def source_disagreement(prices: DataFrame) -> DataFrame:
@@ -171,7 +159,7 @@ def source_disagreement(prices: DataFrame) -> DataFrame:
     primary_close = F.max(F.expr("IF(source = primary_source, close, NULL)")).over(same_day)
     gap = F.abs(percent_change(F.col("primary_close"), F.col("close")))
     return (
-        with_primary_source(prices)
+        _with_history(prices)
         .withColumn("primary_close", primary_close)
         .where("source <> primary_source")
         .groupBy("ticker", "source", "primary_source")
@@ -207,5 +195,23 @@ def by_date() -> WindowSpec:
     return Window.partitionBy("ticker").orderBy("date")
 
 
+def _with_history(prices: DataFrame) -> DataFrame:
+    """Each bar with its source's ``previous_close`` and its ticker's ``primary_source``.
+
+    One shuffle and one sort serve both windows, and the shuffle also those that callers add.
+    """
+    series = Window.partitionBy("ticker", "source").orderBy("date")
+    whole_series = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        prices.repartition("ticker")
+        .select(
+            "*",
+            F.lag("close").over(series).alias("previous_close"),
+            F.count("*").over(whole_series).alias("price_rows"),
+        )
+        .withColumn("primary_source", _of_primary("source").over(Window.partitionBy("ticker")))
+    )
+
+
 def _of_primary(value: Column | str) -> Column:
     return F.min_by(value, F.struct(-F.col("price_rows"), "source"))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.dates import strict_date, strict_instant
-from marketlake.functions.parsing import finite
-from marketlake.operators.ranking import top_per_large_group
+from marketlake.functions.parsing import evaluated_once, finite
+from marketlake.operators.ranking import top_per_group, top_per_large_group
+from marketlake.runtime import broadcast_if_small, materialize
 from marketlake.schemas import INTRADAY, NEWS_TYPES, PRICE_FIELDS
 
 
@@ -27,18 +28,19 @@ def is_daily_bar() -> Column:
 def daily_bars(silver: DataFrame) -> DataFrame:
     """The daily bar records that have a ticker, a real date and a finite close."""
     return (
-        silver.where(is_daily_bar())
-        .select(_typed_date(), "ticker", "source", *_finite_prices(), "volume", "ingested_at")
-        .where("ticker IS NOT NULL AND close IS NOT NULL AND date IS NOT NULL")
+        _dated(silver.where(is_daily_bar()))
+        .select("date", "ticker", "source", *_finite_prices(), "volume", "ingested_at")
+        .where("ticker IS NOT NULL AND close IS NOT NULL")
     )
 
 
 def intraday_bars(silver: DataFrame) -> DataFrame:
     """The intraday records that have a ticker, a bar size, a real start and a finite close."""
-    start = strict_instant(F.col("ts")).alias("ts")
+    start = evaluated_once(strict_instant(F.col("ts"))).alias("ts")
+    day = strict_date(F.col("date")).alias("date")
     return (
         silver.where(is_intraday())
-        .select("ticker", start, "interval", _typed_date(), *_finite_prices(), "volume")
+        .select("ticker", start, "interval", day, *_finite_prices(), "volume")
         .where("ticker IS NOT NULL AND `interval` IS NOT NULL")
         .where("close IS NOT NULL AND ts IS NOT NULL")
     )
@@ -46,24 +48,35 @@ def intraday_bars(silver: DataFrame) -> DataFrame:
 
 def news_records(silver: DataFrame) -> DataFrame:
     """The news records that have a ticker and a real date."""
-    return (
-        silver.where(is_news())
-        .select(_typed_date(), "ticker", "headline", "url", "source")
-        .where("ticker IS NOT NULL AND date IS NOT NULL")
-    )
+    news = silver.where(is_news() & F.isnotnull("ticker"))
+    return _dated(news).select("date", "ticker", "headline", "url", "source")
 
 
 def silver_sample(silver: DataFrame, per_kind: int = 300) -> DataFrame:
-    """The newest records of each kind, for browsing. Every shown field helps to settle ties."""
-    names = ("source", "external_id", "ticker")
+    """The newest records of each kind, for browsing. Every shown field helps to settle ties.
+
+    A count by date first finds how far back each kind's sample reaches, so that the rest of the
+    lake is never sorted.
+    """
+    kind, newest_first = ["source_type"], F.desc("date")
+    days = top_per_group(silver.groupBy(*kind, "date").count(), kind, [newest_first], per_kind)
+    newer = F.sum("count").over(Window.partitionBy(kind).orderBy(newest_first)) - F.col("count")
+    needed = days.withColumn("newer", newer).where(F.col("newer") < per_kind)
+    reach = materialize(needed.groupBy(kind).agg(F.min("date").alias("oldest")))
+
     values = (*PRICE_FIELDS, "volume", "headline", "ingested_at")
-    order = [F.desc("date"), "ticker", "source", "external_id", *values]
-    newest = top_per_large_group(silver, ["source_type"], order, per_kind, "position")
-    return newest.select("source_type", "position", *names, _typed_date(), *values)
+    order = [newest_first, "ticker", "source", "external_id", *values]
+    recent = silver.join(broadcast_if_small(reach), kind).where("date >= oldest")
+    return (
+        top_per_large_group(recent, kind, order, per_kind, "position")
+        .select(*kind, "position", "source", "external_id", "ticker", "date", *values)
+        .withColumn("date", strict_date(F.col("date")))
+    )
 
 
-def _typed_date() -> Column:
-    return strict_date(F.col("date")).alias("date")
+def _dated(records: DataFrame) -> DataFrame:
+    typed = records.withColumn("date", evaluated_once(strict_date(F.col("date"))))
+    return typed.where("date IS NOT NULL")
 
 
 def _finite_prices() -> list[Column]:

@@ -11,11 +11,14 @@ lower-case ``term``, with a ``weight`` whose meaning depends on its ``kind``:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.labels import sentiment_label
 from marketlake.functions.text import matches
+from marketlake.runtime import broadcast_if_small
 from marketlake.schemas import SCORE
 
 TOKEN = r"[\p{L}\p{N}']+"
@@ -28,78 +31,62 @@ EXCLAMATION_EMPHASIS = 0.292
 MAX_EXCLAMATIONS = 4
 NORMALISER = 15
 
+_ENTRY_FIELDS = ("term", "kind", "weight")
 _LOWER_CASE = r"\p{Ll}"
 
 
 def with_sentiment(rows: DataFrame, lexicon: DataFrame, text: str = "headline") -> DataFrame:
     """Add ``sentiment``, from -1 to 1 and null for empty text, and ``sentiment_label``.
 
-    ``rows`` must be distinct, as the words that matter are gathered again by the whole row. While
-    the lexicon is small enough for Spark to broadcast, rows that are already partitioned on some
-    of their columns are scored without a shuffle.
+    ``rows`` must be distinct, as the words are summed by the whole row. While the lexicon is small
+    enough to broadcast, rows that are already partitioned on some of their columns are scored in
+    generated code, without a shuffle.
     """
-    headline = F.col(text)
-    total = F.col("_total")
+    headline, total = F.col(text), F.col("_total")
     exclamations = F.least(F.regexp_count(headline, F.lit("!")), F.lit(MAX_EXCLAMATIONS))
     score = F.when(headline != "", (total / F.sqrt(total * total + NORMALISER)).cast(SCORE))
     return (
-        _lexicon_hits(rows, lexicon, headline)
-        .withColumn("_total", F.round(_summed_strength(headline), 9))
+        _words_in_context(rows, broadcast_if_small(lexicon), headline)
+        .groupBy(*rows.columns)
+        .agg(F.round(F.zeroifnull(F.sum(_strength())), 9).alias("_total"))
         .withColumn("_total", total + F.signum(total) * EXCLAMATION_EMPHASIS * exclamations)
         .select(*rows.columns, score.alias("sentiment"))
         .withColumn("sentiment_label", sentiment_label(F.col("sentiment")))
     )
 
 
-def _lexicon_hits(rows: DataFrame, lexicon: DataFrame, headline: Column) -> DataFrame:
-    """Each row with its valence words, its modifiers and the place of its first contrast word."""
-    tokens = rows.select("*", F.posexplode_outer(matches(headline, TOKEN)).alias("_at", "_token"))
-    terms = lexicon.selectExpr("term AS _term", "kind AS _kind", "weight AS _weight")
-    kind = F.col("_kind")
-    contrasts = F.col("_term") == CONTRAST_WORD
-    stands_for_row = F.expr("coalesce(_at, 0) = 0")
-    hit = F.struct("_at", "_token", "_kind", "_weight")
-    return (
-        tokens.withColumn("_term", F.lower("_token"))
-        .join(terms, "_term", "left")
-        .where(kind.isNotNull() | contrasts | stands_for_row)
-        .groupBy(*rows.columns)
-        .agg(
-            F.collect_list(F.when(kind == "valence", hit)).alias("_words"),
-            F.collect_list(F.when(kind != "valence", hit)).alias("_modifiers"),
-            F.min(F.when(contrasts, F.col("_at"))).alias("_contrast_at"),
-        )
-    )
-
-
-def _summed_strength(headline: Column) -> Column:
-    return F.aggregate(
-        F.sort_array("_words"), F.lit(0.0), lambda total, word: total + _strength(word, headline)
-    )
-
-
-def _strength(word: Column, headline: Column) -> Column:
-    """What one valence word adds, after capitals, degree words, negation and contrast."""
+def _words_in_context(rows: DataFrame, lexicon: DataFrame, headline: Column) -> DataFrame:
+    """Each valence word, with the ``_kind`` and ``_weight`` of itself (0) and the words before it.
 
-    def distance(modifier: Column) -> Column:
-        return word["_at"] - modifier["_at"]
+    A text's first word is kept whatever it is, so that no row goes missing.
+    """
 
-    def in_reach(kind: str) -> Column:
-        return F.filter(
-            "_modifiers",
-            lambda m: (m["_kind"] == kind) & distance(m).between(1, len(BOOSTER_DECAY)),
-        )
+    def look_up(words: DataFrame, back: int) -> DataFrame:
+        entries = lexicon.selectExpr(*(f"{name} AS _{name}{back}" for name in _ENTRY_FIELDS))
+        return words.join(entries, F.expr(f"get(_terms, _at - {back}) = _term{back}"), "left")
 
-    shouted = ~word["_token"].rlike(_LOWER_CASE) & headline.rlike(_LOWER_CASE)
-    emphasis = F.aggregate(
-        in_reach("booster"),
-        F.when(shouted, CAPITALS_EMPHASIS).otherwise(0.0),
-        lambda added, m: added + m["_weight"] * F.lit(list(BOOSTER_DECAY))[distance(m) - 1],
+    tokens = rows.select(
+        "*", matches(headline, TOKEN).alias("_tokens"), headline.rlike(_LOWER_CASE).alias("_calm")
+    )
+    words = (
+        tokens.selectExpr("*", "split(lower(array_join(_tokens, ' ')), ' ') AS _terms")
+        .selectExpr("*", f"array_position(_terms, '{CONTRAST_WORD}') - 1 AS _contrast_at")
+        .selectExpr("*", "posexplode_outer(_tokens) AS (_at, _token)")
     )
-    negation = F.aggregate(in_reach("negator"), F.lit(1.0), lambda factor, m: factor * m["_weight"])
-    contrast = (
-        F.when(word["_at"] < F.col("_contrast_at"), BEFORE_CONTRAST)
-        .when(word["_at"] > F.col("_contrast_at"), AFTER_CONTRAST)
-        .otherwise(1.0)
+    valence_words = look_up(words, 0).where("_kind0 = 'valence' OR coalesce(_at, 0) = 0")
+    return reduce(look_up, range(1, len(BOOSTER_DECAY) + 1), valence_words)
+
+
+def _strength() -> Column:
+    """What one word adds, after capitals, degree words, negation and contrast."""
+    shouted = F.col("_calm") & ~F.col("_token").rlike(_LOWER_CASE)
+    emphasis, negation = F.when(shouted, CAPITALS_EMPHASIS).otherwise(0.0), F.lit(1.0)
+    for back, decay in enumerate(BOOSTER_DECAY, start=1):
+        emphasis += F.expr(f"IF(_kind{back} = 'booster', _weight{back}, 0)") * decay
+        negation *= F.expr(f"IF(_kind{back} = 'negator', _weight{back}, 1)")
+    contrast = F.expr(
+        f"CASE WHEN _contrast_at IN (-1, _at) THEN 1D WHEN _at < _contrast_at"
+        f" THEN {BEFORE_CONTRAST} ELSE {AFTER_CONTRAST} END"
     )
-    return (word["_weight"] + F.signum(word["_weight"]) * emphasis) * negation * contrast
+    weight = F.expr("IF(_kind0 = 'valence', _weight0, NULL)")
+    return (weight + F.signum(weight) * emphasis) * negation * contrast

@@ -17,9 +17,14 @@ SALT = "_salt"
 _FEWEST_SALTS = 32
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks the session gives to a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def salt_count(rows: DataFrame) -> int:
     """How many ways to split a hot key: enough to reach every task of a shuffle."""
-    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _FEWEST_SALTS)
+    return max(task_count(rows), _FEWEST_SALTS)
 
 
 def with_group_stats(

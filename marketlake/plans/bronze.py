@@ -55,11 +55,11 @@ class RawInputs:
     def from_dataset(cls, dataset: Dataset, sources: Iterable[str] = SOURCES) -> RawInputs:
         """The named sources, as a dataset's tables hold them."""
         readers = {
-            "stocks": lambda: PackedArchive.of_stocks(dataset.table("stock_files")),
-            "coins": lambda: PackedArchive.of_coins(dataset.table("coin_files")),
-            "candles": lambda: dataset.table("candle_payloads"),
-            "charts": lambda: dataset.table("chart_payloads"),
-            "feeds": lambda: dataset.table("feed_payloads"),
+            "stocks": lambda: PackedArchive.of_stocks(dataset.to_decode("stock_files")),
+            "coins": lambda: PackedArchive.of_coins(dataset.to_decode("coin_files")),
+            "candles": lambda: dataset.to_decode("candle_payloads"),
+            "charts": lambda: dataset.to_decode("chart_payloads"),
+            "feeds": lambda: dataset.to_decode("feed_payloads"),
         }
         inputs = {source: readers[source]() for source in sources}
         if inputs.keys() & {"candles", "feeds"} and dataset.has("watchlist"):

@@ -8,6 +8,7 @@ import time
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,13 @@ from marketlake.operators.inventory import row_counts, table_coverage
 from marketlake.operators.monitoring import count_drift
 from marketlake.plans.lake import Lake
 from marketlake.plans.market import DerivedMarket, Market
-from marketlake.runtime import local_table, materialize, materialize_measured, run_together
+from marketlake.runtime import (
+    local_table,
+    materialize,
+    materialize_measured,
+    run_together,
+    scratch_scope,
+)
 from marketlake.schemas import LONG, TEXT, gold_table, struct_of
 from marketlake.sources import metrics
 from marketlake.sources.metrics import Sample
@@ -34,23 +41,30 @@ WAVES = (
 )
 
 
+class RowCounts(NamedTuple):
+    """How many rows of a table meet its constraints, and how many are set aside."""
+
+    accepted: int
+    rejected: int
+
+
 @dataclass(frozen=True)
 class CheckedTable:
     """A table that is computed, stored aside and checked, with each bad row's ``reason``."""
 
     name: str
     rows: DataFrame
-    accepted: int
-    rejected: int
+    counts: RowCounts
 
 
+@scratch_scope()
 def build_gold(
     lake: Lake,
     lexicon: DataFrame | None = None,
     day: dt.date | None = None,
     silver: DataFrame | None = None,
     latest_only: bool = False,
-) -> dict[str, CheckedTable]:
+) -> dict[str, RowCounts]:
     """Replace all nine tables with what all of Silver, or one ingest ``day`` of it, gives.
 
     The input is the lake's Silver, unless another ``silver`` is given. With ``latest_only``, a
@@ -85,18 +99,20 @@ def build_gold(
         Sample(metrics.GOLD_BAD_DATES, bad_dates),
     ]
     for name, table in checked.items():
-        samples.append(Sample(metrics.GOLD_ROWS, table.accepted, "table", name))
-        samples.append(Sample(metrics.GOLD_REJECTED_ROWS, table.rejected, "table", name))
+        samples.append(Sample(metrics.GOLD_ROWS, table.counts.accepted, "table", name))
+        samples.append(Sample(metrics.GOLD_REJECTED_ROWS, table.counts.rejected, "table", name))
     lake.metrics.push("gold", samples)
-    return checked
+    return {name: table.counts for name, table in checked.items()}
 
 
 def check(name: str, rows: DataFrame) -> CheckedTable:
     """Compute the rows meant for a Gold table and test them against its constraints."""
     stored, counts = materialize_measured(
-        with_violation(rows, gold_table(name)), total=F.count("*"), rejected=F.count("reason")
+        with_violation(rows, gold_table(name)),
+        accepted=F.count_if(F.isnull("reason")),
+        rejected=F.count("reason"),
     )
-    return CheckedTable(name, stored, counts["total"] - counts["rejected"], counts["rejected"])
+    return CheckedTable(name, stored, RowCounts(**counts))
 
 
 def publish(lake: Lake, table: CheckedTable, updated_at: dt.datetime | None = None) -> None:
@@ -104,14 +120,14 @@ def publish(lake: Lake, table: CheckedTable, updated_at: dt.datetime | None = No
     updated_at = updated_at or dt.datetime.now(dt.timezone.utc)
     lake.quarantine(f"gold/{table.name}", table.rows.where("reason IS NOT NULL"))
     lake.gold.replace(table.name, table.rows.where("reason IS NULL"), updated_at)
-    log.info("%s: %d rows published, %d set aside", table.name, table.accepted, table.rejected)
+    log.info("%s: %d rows published, %d set aside", table.name, *table.counts)
 
 
-def load_summary(lake: Lake, loaded: Mapping[str, CheckedTable]) -> DataFrame:
+def load_summary(lake: Lake, loaded: Mapping[str, RowCounts]) -> DataFrame:
     """For each loaded table, what the warehouse now holds and how many rows were set aside."""
     rejected = local_table(
         lake.spark,
-        [(name, table.rejected) for name, table in loaded.items()],
+        [(name, counts.rejected) for name, counts in loaded.items()],
         struct_of(table_name=TEXT, rejected_count=LONG),
     )
     no_rows = {"": local_table(lake.spark, [], gold_table("daily_returns").columns)}

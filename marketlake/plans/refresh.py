@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 
 from marketlake.plans.bronze import RawInputs, build_bronze
-from marketlake.plans.gold import CheckedTable, build_gold
+from marketlake.plans.gold import RowCounts, build_gold
 from marketlake.plans.lake import Lake
 from marketlake.plans.silver import build_silver
 
@@ -20,7 +20,7 @@ def refresh(
     layer: str = "all",
     inputs: RawInputs = RawInputs(),
     lexicon: DataFrame | None = None,
-) -> dict[str, CheckedTable]:
+) -> dict[str, RowCounts]:
     """Run one layer, or all three in order, for an ingest day; return the tables published.
 
     A layer reads only what the one before it stored, so a run can be restarted at any layer. The

@@ -16,7 +16,7 @@ from marketlake.operators import cleaning
 from marketlake.operators.dedup import exact_dedup, latest_versions
 from marketlake.operators.inventory import null_counts
 from marketlake.plans.lake import Lake
-from marketlake.runtime import materialize, materialize_measured
+from marketlake.runtime import materialize, materialize_measured, observed, scratch_scope
 from marketlake.sources import metrics
 from marketlake.sources.bronze import bronze_records
 from marketlake.sources.dataset import TABLE_SCHEMAS
@@ -47,6 +47,7 @@ class SilverRun:
     seconds: float
 
 
+@scratch_scope()
 def build_silver(
     lake: Lake,
     days: Collection[dt.date] | None = None,
@@ -68,16 +69,18 @@ def build_silver(
 
     screened = cleaning.screen(unique, name_originals=keep_rejects)
     counts = (count.alias(name) for name, count in cleaning.stage_counts().items())
-    partitions = lake.silver.write(cleaning.survivors(screened.observe(stages, *counts)))
+    survivors = cleaning.survivors(screened.observe(stages, *counts))
+    partitions = lake.silver.write(survivors, many_days=len(found["days"]) > 1)
     if keep_rejects:
         lake.quarantine(REJECTED_RECORDS, cleaning.rejects(screened), by_day=True)
 
-    run = SilverRun(partitions, stages.get, nulls.get, time.monotonic() - started)
+    run = SilverRun(partitions, observed(stages), observed(nulls), time.monotonic() - started)
     log.info("silver: %s in %.1f s", run.stage_counts, run.seconds)
     lake.metrics.push("silver", _samples(run))
     return run
 
 
+@scratch_scope()
 def quarantine_rejects(
     lake: Lake, days: Collection[dt.date] | None = None, lines: DataFrame | None = None
 ) -> DataFrame:

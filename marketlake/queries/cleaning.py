@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import cleaning, dedup, minhash
 from marketlake.plans import silver as jobs
-from marketlake.queries.inputs import new_lake, silver, table
+from marketlake.queries.inputs import new_lake, raw_text, silver, table
 from marketlake.runtime import local_table, materialize
 from marketlake.schemas import DAY, REQUIRED_FIELDS, TEXT, struct_of
 from marketlake.sources.bronze import bronze_records, preview
@@ -21,7 +21,7 @@ def bronze_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first records of every Bronze file, unreadable lines included."""
-    return preview(_lines(spark, data_dir))
+    return preview(table(spark, data_dir, "bronze_lines"))
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,4 +93,4 @@ def upsert_latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "bronze_lines")
+    return raw_text(spark, data_dir, "bronze_lines")

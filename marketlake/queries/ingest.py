@@ -13,7 +13,7 @@ from marketlake.operators.attribution import attribute_tickers
 from marketlake.operators.inventory import feed_counts
 from marketlake.plans import bronze
 from marketlake.plans.lake import Lake
-from marketlake.queries.inputs import new_lake, table
+from marketlake.queries.inputs import new_lake, raw_text, table
 from marketlake.runtime import run_together
 from marketlake.sources import feeds, responses
 from marketlake.sources.archives import DEFAULT_RECORD_BUDGET
@@ -91,9 +91,9 @@ def build_bronze(spark: SparkSession, data_dir: str, day: dt.date = INGEST_DAY)
 def failed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The polled responses of all three feeds that could not be read in full, with the reason."""
     parsed = {
-        "crypto_live": responses.parse_candles(table(spark, data_dir, "candle_payloads")),
-        "intraday": responses.parse_charts(table(spark, data_dir, "chart_payloads")),
-        "news_rss": feeds.parse_feeds(table(spark, data_dir, "feed_payloads")),
+        "crypto_live": responses.parse_candles(raw_text(spark, data_dir, "candle_payloads")),
+        "intraday": responses.parse_charts(raw_text(spark, data_dir, "chart_payloads")),
+        "news_rss": feeds.parse_feeds(raw_text(spark, data_dir, "feed_payloads")),
     }
     failures = (
         responses.failed_responses(rows).select(F.lit(feed).alias("feed"), "*")
@@ -127,4 +127,4 @@ def _landed(lake: Lake, landing: bronze.Landing) -> DataFrame:
 
 
 def _items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feeds.feed_items(feeds.parse_feeds(table(spark, data_dir, "feed_payloads")))
+    return feeds.feed_items(feeds.parse_feeds(raw_text(spark, data_dir, "feed_payloads")))

@@ -14,6 +14,10 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return Dataset(spark, data_dir).table(name)
 
 
+def raw_text(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return Dataset(spark, data_dir).to_decode(name)
+
+
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "silver_records")
 

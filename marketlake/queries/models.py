@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.models import next_return
 from marketlake.models.profiles import profile_clusters
+from marketlake.operators.news import daily_tone
 from marketlake.plans.tone import learn_tone
 from marketlake.queries.comparison import profile_scores
 from marketlake.queries.inputs import market, new_lake, silver, table
@@ -27,7 +28,7 @@ def headline_tone_model(
 def next_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A linear model of the next return on news tone, news volume and the day's own return."""
     gold = market(spark, data_dir)
-    return next_return.fit(next_return.observations(gold.sentiment_daily, gold.returns))
+    return next_return.fit(next_return.observations(daily_tone(gold.headlines), gold.returns))
 
 
 def ticker_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

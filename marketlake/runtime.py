@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import sys
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -17,13 +17,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marketlake.errors import LakeError
-from marketlake.sources.filesystem import Files
+from marketlake.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+BROADCAST_BYTES = 8 * 2**20
 
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
+_scratch_owner: ContextVar[ExitStack | None] = ContextVar("scratch_owner", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -40,10 +43,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Create a new, uniquely named shared folder that lasts as long as the application."""
-    path = f"{shared_folder(spark)}/marketlake-{label}-{uuid.uuid4().hex}"
-    Files(spark).create_temporary_folder(path)
-    return path
+    """A new shared folder that lasts until its :func:`scratch_scope` ends, or else Spark does."""
+    folder = TemporaryFolder(spark, shared_folder(spark), f"marketlake-{label}-")
+    if owner := _scratch_owner.get():
+        owner.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders made inside a job when it ends. Also usable as a decorator."""
+    with ExitStack() as owner:
+        owner.callback(_scratch_owner.reset, _scratch_owner.set(owner))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -70,6 +82,16 @@ def observed(observation: Observation) -> dict[str, Any]:
     return observation.get if observation._jo.getRow().size() else {}
 
 
+def stored_bytes(table: DataFrame) -> int:
+    """The size of a table's files. For a derived table this is Spark's estimate."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored lookup table for broadcast if it is small; a larger one is shuffled."""
+    return table.hint("broadcast") if stored_bytes(table) <= BROADCAST_BYTES else table
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A handful of Python rows as a table of known size, which needs no Python worker to read."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
@@ -95,7 +117,7 @@ def run_together(
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         futures = {
-            name: pool.submit(inheritable_thread_target(spark)(action))
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for name, action in actions.items()
         }
     return {name: future.result() for name, future in futures.items()}

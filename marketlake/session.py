@@ -13,6 +13,10 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split skewed join partitions even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows are narrow and compress well, so even a small shuffle is worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "192k",
+    # Keep the generated code of all nine Gold plans, and of a stream's batches.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Trim top-k groups before the shuffle for every limit that the charts allow.
     "spark.sql.optimizer.windowGroupLimitThreshold": "20000",
     # The lists that are collected per group are all short, so many fit in a hash table.

@@ -7,9 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StructType
 
+from marketlake.runtime import stored_bytes
 from marketlake.schemas import DAY, DOUBLE, ENVELOPE, INSTANT, LONG, TEXT, struct_of
 from marketlake.sources.filesystem import Files
 
+# Compressed bytes of raw text: the least that pays for a task, and about what Spark gives to one.
+_WORTH_A_TASK = 2**18
+_OCCUPIES_A_CORE = 2**21
+
 _RESPONSE = {"fetched_at": INSTANT, "body": TEXT}
 
 TABLE_SCHEMAS = {
@@ -47,3 +52,14 @@ class Dataset:
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
+
+    def to_decode(self, name: str) -> DataFrame:
+        """A table of raw text, spread over the cores if its files would keep most of them idle.
+
+        Spark sizes tasks by compressed bytes, which says little about the cost of parsing. A table
+        that is large enough to occupy the cluster is not shuffled.
+        """
+        rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
+        size = stored_bytes(rows)
+        tasks = min(cores, size // _WORTH_A_TASK)
+        return rows.repartition(tasks) if tasks > 2 and size < cores * _OCCUPIES_A_CORE else rows

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # The columns of Spark's binaryFile source, which lists files without opening them.
@@ -18,27 +19,19 @@ class Files:
         self._configuration = spark._jsc.hadoopConfiguration()
 
     def exists(self, path: str) -> bool:
-        system, target = self._locate(path)
+        system, target = self.locate(path)
         return system.exists(target)
 
     def children(self, folder: str) -> list[str]:
         """The sorted names in a folder, hidden ones aside; none if the folder is missing."""
-        system, target = self._locate(folder)
+        system, target = self.locate(folder)
         if not system.exists(target):
             return []
         names = (status.getPath().getName() for status in system.listStatus(target))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def create_temporary_folder(self, path: str) -> None:
-        """Create a folder that does not exist yet, and have it removed when Spark exits."""
-        system, target = self._locate(path)
-        if system.exists(target):
-            raise FileExistsError(path)
-        system.mkdirs(target)
-        system.deleteOnExit(target)
-
     def read(self, path: str) -> bytes:
-        system, target = self._locate(path)
+        system, target = self.locate(path)
         stream = system.open(target)
         try:
             return bytes(stream.readAllBytes())
@@ -47,7 +40,7 @@ class Files:
 
     def publish(self, path: str, content: bytes) -> None:
         """Make a new file appear whole or not at all."""
-        system, target = self._locate(path)
+        system, target = self.locate(path)
         draft = self._path_class(target.getParent(), f".draft-{uuid.uuid4().hex}")
         stream = system.create(draft, False)
         try:
@@ -57,6 +50,24 @@ class Files:
         if system.exists(target) or not system.rename(draft, target):
             raise FileExistsError(path)
 
-    def _locate(self, path: str):
+    def locate(self, path: str) -> tuple[JavaObject, JavaObject]:
+        """Hadoop's file system and path objects for a path."""
         target = self._path_class(path)
         return target.getFileSystem(self._configuration), target
+
+
+class TemporaryFolder:
+    """A uniquely named folder that this object creates, and the only path that it ever removes.
+
+    If it is not removed earlier, it goes when Spark exits.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.path = f"{parent}/{prefix}{uuid.uuid4().hex}"
+        self._system, self._created = Files(spark).locate(self.path)
+        self._system.mkdirs(self._created)
+        self._system.deleteOnExit(self._created)
+
+    def remove(self) -> None:
+        self._system.delete(self._created, True)
+        self._system.cancelDeleteOnExit(self._created)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlake.errors import ConcurrentWriteError
-from marketlake.runtime import materialize_measured
+from marketlake.runtime import materialize_measured, scratch_scope
 from marketlake.sources.filesystem import Files
 
 _PART = "part"
@@ -73,6 +73,7 @@ class MergeTable:
             when_empty=lambda changes: changes,
         )
 
+    @scratch_scope()
     def merge(
         self,
         changes: DataFrame,

@@ -29,16 +29,19 @@ class SilverStore:
     spark: SparkSession
     root: str
 
-    def write(self, records: DataFrame) -> set[Partition]:
+    def write(self, records: DataFrame, many_days: bool = True) -> set[Partition]:
         """Replace the partitions that the records belong to, and return which those are.
 
-        The rebalance splits large partitions into files of even size. Sorting the files by ticker
-        lets readers skip row groups and lets the Gold aggregates combine before their shuffle.
+        With ``many_days``, every task would write a sliver of every partition, so the records are
+        first shuffled into files of even size. Sorting the files by ticker lets readers skip row
+        groups and lets the Gold aggregates combine before their shuffle.
         """
         written = Observation()
+        if many_days:
+            records = records.hint("rebalance", *PARTITION_COLUMNS)
+        partitions = F.collect_set(F.struct(*PARTITION_COLUMNS)).alias("partitions")
         (
-            records.hint("rebalance", *PARTITION_COLUMNS)
-            .observe(written, F.collect_set(F.struct(*PARTITION_COLUMNS)).alias("partitions"))
+            records.observe(written, partitions)
             .sortWithinPartitions(*PARTITION_COLUMNS, "ticker", "date")
             .write.partitionBy(*PARTITION_COLUMNS)
             .option("partitionOverwriteMode", "dynamic")

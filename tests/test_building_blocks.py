@@ -1,5 +1,6 @@
 """Skew helpers, rankings, connected components and scratch space."""
 
+import os
 import random
 from types import SimpleNamespace
 
@@ -10,7 +11,13 @@ from marketlake.errors import LakeError
 from marketlake.operators.graph import connected_components
 from marketlake.operators.ranking import top_per_group, top_per_large_group
 from marketlake.operators.skew import salted_lookup, with_group_stats
-from marketlake.runtime import materialize, run_together, shared_folder
+from marketlake.runtime import (
+    materialize,
+    run_together,
+    scratch_folder,
+    scratch_scope,
+    shared_folder,
+)
 from tests.brute_force import components
 from tests.support import frame, rows
 
@@ -65,6 +72,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_job_frees_its_own_scratch_space_and_no_other(spark):
+    earlier = scratch_folder(spark, "earlier")
+    with scratch_scope():
+        own = run_together(spark, {"own": lambda: scratch_folder(spark, "own")})["own"]
+        assert os.path.isdir(own)
+    assert os.path.isdir(earlier) and not os.path.exists(own)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(LakeError, match="spark.checkpoint.dir"):

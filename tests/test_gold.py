@@ -98,7 +98,7 @@ def test_each_kind_of_violation_is_named(spark):
     edge = [(DAY, "FITS", 9999.9999994), (DAY, "OVER", -9999.9999995), (DAY, "NAN", float("nan"))]
     bad = [(DAY, "TWICE", 1.0), (DAY, "TWICE", 2.0), (DAY, "NULL", None)]
     checked = gold.check("daily_returns", frame(spark, RETURNS, edge + bad))
-    assert (checked.accepted, checked.rejected) == (1, 5)
+    assert checked.counts == (1, 5)
     assert dict(rows(checked.rows, "ticker", "reason")) == {
         "FITS": None,
         "OVER": "overflow",
