@@ -54,6 +54,7 @@ def register(commands: Commands) -> None:
     parser.add_argument("--skip-stocks", dest="skip", action="append_const", const="stocks")
     parser.add_argument("--skip-crypto", dest="skip", action="append_const", const="coins")
     parser.add_argument("--coins", nargs="+", help="load only these coins of the archive")
+    parser.add_argument("--tickers", nargs="+", help="load only these stocks and ETFs")
     parser.add_argument("--tickers-file", type=Path, help="load only the stocks listed, one a line")
     parser.add_argument("--recent-records", type=int, help="load this many of the newest bars")
     parser.add_argument("--recent-files", type=int, help="load this many of the newest stock files")
@@ -151,10 +152,11 @@ def _raw_inputs(spark: SparkSession, options: Namespace) -> RawInputs:
     given = {"stocks": options.stocks_folder, "coins": options.crypto_folder}
     folders = {name: FolderArchive(spark, given[name]) for name in sources if given.get(name)}
     packed = [name for name in sources if options.dataset and name not in folders]
+    listed = options.tickers_file and options.tickers_file.read_text().splitlines()
     return replace(
         RawInputs.from_dataset(Dataset(spark, options.dataset), packed),
         **folders,
-        only_tickers=options.tickers_file and options.tickers_file.read_text().splitlines(),
+        only_tickers=options.tickers or listed,
         only_coins=options.coins,
         recent_records=options.recent_records,
         recent_files=options.recent_files,

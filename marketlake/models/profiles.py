@@ -127,7 +127,8 @@ def _mean_point() -> Column:
 
 def _squared_distances(centres: np.ndarray) -> Column:
     def to_centre(centre: list[float]) -> str:
-        return " + ".join(f"pow({axis} - {at!r}D, 2)" for axis, at in zip(AXES, centre, strict=True))
+        offsets = (f"{axis} - {at!r}D" for axis, at in zip(AXES, centre, strict=True))
+        return " + ".join(f"pow({offset}, 2)" for offset in offsets)
 
     return F.expr(f"array({', '.join(map(to_centre, centres.tolist()))})")
 

@@ -121,11 +121,12 @@ def news_markers(bars: DataFrame, headlines: DataFrame) -> DataFrame:
     count = F.count("*")
     mean = exact_mean("sentiment")
     lone_headline = F.min(F.substring("headline", 1, MARKER_LABEL_LENGTH))
+    label = F.when(count == 1, lone_headline).otherwise(F.format_string("%d news", count))
     markers = headlines.groupBy("ticker", "date").agg(
         count.alias("headline_count"),
         average_sentiment(),
         F.when(mean.isNull(), "unscored").otherwise(sentiment_label(mean)).alias("tone"),
-        F.when(count == 1, lone_headline).otherwise(F.format_string("%d news", count)).alias("label"),
+        label.alias("label"),
     )
     return markers.join(bars, ["ticker", "date"], "left_semi")
 

@@ -98,7 +98,7 @@ def correlation_matrix(requested: DataFrame, recent: DataFrame) -> DataFrame:
         lineups.selectExpr("request_id", "lineup", "explode(lineup) AS a")
         .selectExpr("request_id", "a", "explode(filter(lineup, b -> b.ticker >= a.ticker)) AS b")
         .selectExpr("request_id", "a.ticker AS one", "b", "explode(a.on) AS (date, x)")
-        .selectExpr("request_id", "one", "b.ticker AS other", "x", "try_element_at(b.on, date) AS y")
+        .selectExpr("*", "b.ticker AS other", "try_element_at(b.on, date) AS y")
         .withColumn("x", F.expr("IF(y IS NULL, NULL, x)"))
     )
     triangle = cells.groupBy("request_id", "one", "other").agg(

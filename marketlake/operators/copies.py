@@ -20,7 +20,7 @@ ROWS_PER_TILE = 1_000
 
 
 def shingled(texts: DataFrame, width: int = SHINGLE_WIDTH) -> DataFrame:
-    """Replace ``text`` with its ``shingles``. A text without words resembles nothing and is dropped."""
+    """Replace ``text`` with its ``shingles``. Texts without words resemble nothing, so they go."""
     return (
         texts.withColumn("text", evaluated_once(words(F.col("text"))))
         .where("size(text) > 0")

@@ -108,7 +108,8 @@ def screen_pairs(
     if bits is None:
         bits = math.ceil(math.log2(count / BUCKET_TICKERS)) if count >= SCREEN_PAYS_FROM else 0
     if bits:
-        tiles = _hashed_tiles(series, bits, _tables_needed(bits, threshold, miss_rate), block_tickers)
+        tables = _tables_needed(bits, threshold, miss_rate)
+        tiles = _hashed_tiles(series, bits, tables, block_tickers)
     else:
         tiles = _all_tiles(series, count, min_shared, block_tickers)
     return (

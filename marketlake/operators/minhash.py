@@ -69,16 +69,16 @@ def _signatures(shingles: pa.Array) -> pa.Array:
     # The shingles are hashes already, so multiplying by an odd number is shuffle enough.
     factors = np.random.PCG64(0).random_raw(PERMUTATIONS) | 1
     for column, factor in enumerate(factors):
-        signatures[:, column] = np.minimum.reduceat(values * factor, offsets[:-1] - offsets[0]) >> 24
+        least = np.minimum.reduceat(values * factor, offsets[:-1] - offsets[0])
+        signatures[:, column] = least >> 24
     starts = np.arange(len(shingles) + 1, dtype=np.int32) * BANDS
     return pa.ListArray.from_arrays(starts, signatures.view("<i8").ravel())
 
 
 def _similarity() -> Column:
     """The share of equal bytes in ``signature_a`` and ``signature_b``, less what chance gives."""
-    differing = reduce(
-        operator.add, (_nonzero_bytes(f"signature_a[{at}] ^ signature_b[{at}]") for at in range(BANDS))
-    )
+    words = (f"signature_a[{at}] ^ signature_b[{at}]" for at in range(BANDS))
+    differing = reduce(operator.add, map(_nonzero_bytes, words))
     return 1 - differing / (PERMUTATIONS * (1 - _CHANCE_AGREEMENT))
 
 

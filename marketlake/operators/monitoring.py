@@ -38,8 +38,9 @@ def daily_totals(samples: DataFrame) -> DataFrame:
     def summed(metric: str) -> Column:
         return F.sum(F.when(F.col("metric") == metric, F.col("reading")))
 
-    totals = (reduce(operator.add, map(summed, parts)).alias(name) for name, parts in TOTALS.items())
-    return daily_readings(samples).groupBy("day").agg(*totals)
+    totals = {name: reduce(operator.add, map(summed, parts)) for name, parts in TOTALS.items()}
+    days = daily_readings(samples).groupBy("day")
+    return days.agg(*(total.alias(name) for name, total in totals.items()))
 
 
 def count_drift(stored: DataFrame, samples: DataFrame) -> DataFrame:

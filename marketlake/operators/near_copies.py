@@ -155,13 +155,12 @@ class NearCopyIndex:
         )
 
     def _links(self, few: DataFrame, many: DataFrame, condition: str = "true") -> DataFrame:
-        """The similar sets among the two sides' entries that share a bucket and meet the condition."""
+        """The similar sets among opposite entries that share a bucket and meet the condition."""
         top, bottom = self._threshold.as_integer_ratio()
 
         # Each differing parity bit proves a shingle that only one side has.
-        least_difference = (
-            "greatest(unshared_a + unshared_b + bit_count(parity_a ^ parity_b), abs(size_a - size_b))"
-        )
+        proven = "unshared_a + unshared_b + bit_count(parity_a ^ parity_b)"
+        least_difference = f"greatest({proven}, abs(size_a - size_b))"
         candidates = (
             bucket_join(few, many, self._bucket, F.col("frequency"))
             .where(f"a_is_smaller = (size_a <= size_b) AND {condition}")
@@ -188,7 +187,8 @@ class NearCopyIndex:
         found = materialize(self._smallest_of(self._links(heads, self._entries("b"))))
 
         # A bucket can hold something better only beyond the last of its heads.
-        horizons = heads.where(f"rank = {BUCKET_HEADS}").selectExpr(*self._bucket, "id_a AS horizon")
+        last_heads = heads.where(F.col("rank") == BUCKET_HEADS)
+        horizons = last_heads.selectExpr(*self._bucket, "id_a AS horizon")
         still_open = (
             salted_lookup(self._entries("b"), horizons, self._bucket, "id_b")
             .join(found, [*self._scope, "id_b"], "left")

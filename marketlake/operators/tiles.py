@@ -82,7 +82,8 @@ def linked_groups(tile: Tile, threshold: float) -> pa.Table:
     a, b = number[row], number[len(tile.rows) + column]
     links = np.bincount(np.concatenate([a, b]), minlength=len(names))
     roots = names[smallest_connected(len(names), a, b)]
-    return pa.table({"ticker": _text(names), "root": _text(roots), "links": links}).filter(links > 0)
+    groups = pa.table({"ticker": _text(names), "root": _text(roots), "links": links})
+    return groups.filter(links > 0)
 
 
 def _flat(series: pa.Table, column: str) -> np.ndarray:
@@ -90,7 +91,7 @@ def _flat(series: pa.Table, column: str) -> np.ndarray:
 
 
 def _on_calendar(series: pa.Table, calendar: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Ticker-by-day matrices: centred returns or 0, raw returns or NaN, and 1 where there is one."""
+    """Ticker-by-day matrices: centred returns or 0, raw returns or NaN, and presence as 1 or 0."""
     owner = np.repeat(np.arange(len(series)), pc.list_value_length(series["days"]).to_numpy())
     days = _flat(series, "days")
     kept = np.isin(days, calendar)

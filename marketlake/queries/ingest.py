@@ -23,7 +23,9 @@ from marketlake.sources.dataset import Dataset
 INGEST_DAY = dt.date(2025, 6, 30)
 
 
-def ingest_stock_archive(spark: SparkSession, data_dir: str, day: dt.date = INGEST_DAY) -> DataFrame:
+def ingest_stock_archive(
+    spark: SparkSession, data_dir: str, day: dt.date = INGEST_DAY
+) -> DataFrame:
     """Load the stock and ETF archive as daily bar records."""
     lake, raw = _start(spark, data_dir, "stocks")
     return _landed(lake, bronze.ingest_stocks(lake, raw.stocks, day)).drop("ingest_date")
@@ -78,7 +80,8 @@ def ingest_news_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load landed RSS and Atom responses as news records, each story once for each ingest day."""
     lake, raw = _start(spark, data_dir, "feeds")
     records = _landed(lake, bronze.ingest_feeds(lake, raw.feeds, raw.watchlist))
-    return records.select("ingest_date", *records.drop("ingest_date", "payload_id", "position").columns)
+    fields = records.drop("ingest_date", "payload_id", "position").columns
+    return records.select("ingest_date", *fields)
 
 
 def build_bronze(spark: SparkSession, data_dir: str, day: dt.date = INGEST_DAY) -> DataFrame:

@@ -5,7 +5,7 @@ looked_up AS (
     SELECT headline, place, token, kind, weight,
         IF(kind = 'booster', weight, 0) AS boost, IF(kind = 'negator', weight, 1) AS factor,
         min(place) FILTER (lower(token) = 'but') OVER (PARTITION BY headline) AS turn
-    FROM (SELECT headline, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS place FROM texts)
+    FROM (SELECT *, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS place FROM texts)
     LEFT JOIN sentiment_lexicon ON term = lower(token)),
 strengths AS (
     SELECT headline, kind,
@@ -22,7 +22,8 @@ sums AS (
         plain + sign(plain) * 0.292 * least(len(regexp_extract_all(headline, '!')), 4) AS x
     FROM texts LEFT JOIN strengths USING (headline)
     GROUP BY headline)
-SELECT headline, IF(headline = '', NULL, round(x / sqrt(x * x + 15), 4))::DECIMAL(6, 4) AS sentiment,
+SELECT headline,
+    IF(headline = '', NULL, round(x / sqrt(x * x + 15), 4))::DECIMAL(6, 4) AS sentiment,
     CASE WHEN sentiment > 0.15 THEN 'positive' WHEN sentiment < -0.15 THEN 'negative'
         ELSE 'neutral' END AS sentiment_label
 FROM sums

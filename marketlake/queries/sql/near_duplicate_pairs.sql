@@ -5,7 +5,8 @@ WITH texts AS (
 shingles AS (
     SELECT *, count(*) OVER (PARTITION BY ingest_date, id) AS size
     FROM (
-        SELECT DISTINCT ingest_date, id, array_to_string(tokens[place:place + width - 1], ' ') AS shingle
+        SELECT DISTINCT ingest_date, id,
+            array_to_string(tokens[place:place + width - 1], ' ') AS shingle
         FROM (
             SELECT *, IF(len(tokens) < 5, 1, 5) AS width, generate_subscripts(tokens, 1) AS place
             FROM texts)

@@ -1,4 +1,5 @@
-SELECT source_type, partition_date, count(*) AS records, count(DISTINCT external_id) AS distinct_ids,
+SELECT source_type, partition_date, count(*) AS records,
+    count(DISTINCT external_id) AS distinct_ids,
     min(ingested_at) AS first_stamp, max(ingested_at) AS last_stamp, rewritten
 FROM (
     SELECT *, true AS rewritten FROM build_silver

@@ -1,7 +1,8 @@
 SELECT day, sum(reading) FILTER (metric = 'bronze_records_total') AS bronze_records,
     sum(reading) FILTER (metric = 'silver_records_out_total') AS silver_records_out,
     sum(reading) FILTER (metric = 'silver_duplicates_exact_total')
-        + sum(reading) FILTER (metric = 'silver_duplicates_approximate_total') AS duplicates_removed,
+        + sum(reading) FILTER (metric = 'silver_duplicates_approximate_total')
+        AS duplicates_removed,
     sum(reading) FILTER (metric = 'silver_invalid_records_total') AS invalid_records,
     sum(reading) FILTER (metric = 'gold_rows_loaded_total') AS gold_rows,
     sum(reading) FILTER (metric = 'bronze_write_duration_seconds') AS bronze_seconds,

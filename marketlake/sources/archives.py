@@ -124,7 +124,8 @@ def recent_stock_records(
     if not paths:
         raise NoInputError("no file of the archive matches")
 
-    rank = F.array_position(F.from_json(F.lit(json.dumps(paths)), "array<string>"), F.col("file_path"))
+    chosen = F.from_json(F.lit(json.dumps(paths)), "array<string>")
+    rank = F.array_position(chosen, F.col("file_path"))
     files = archive.files(rank > 0).select(
         "file_path",
         "file_name",
@@ -141,7 +142,7 @@ def recent_stock_records(
     lines = (
         files.join(offsets, "file_rank")
         .selectExpr("*", "posexplode(lines) AS (index, line)")
-        .selectExpr("earlier + index + 1 AS record_no", "file_rank", "file_path", "file_name", "line")
+        .withColumn("record_no", F.expr("earlier + index + 1"))
         .where(F.col("record_no") <= budget)
     )
     return _stock_bars(_split_fields(lines, STOCK_FIELDS), "record_no", "file_rank")

@@ -74,7 +74,8 @@ class BronzeStore:
         lines = (
             self._text(None, FEEDS)
             .where("_metadata.file_block_start = 0")
-            .selectExpr(*_FILE_COLUMNS, "value AS line", "monotonically_increasing_id() AS read_order")
+            .selectExpr(*_FILE_COLUMNS, "value AS line")
+            .withColumn("read_order", F.monotonically_increasing_id())
         )
         return top_per_group(lines, FILE_KEY, ["read_order"], count, "line_no").drop("read_order")
 

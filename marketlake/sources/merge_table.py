@@ -7,8 +7,10 @@ says where each partition now lives. Readers see the table before a merge or aft
 
 from __future__ import annotations
 
+import itertools
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 
@@ -16,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlake.errors import ConcurrentWriteError
+from marketlake.errors import ConcurrentWriteError, LakeError
 from marketlake.runtime import materialize_measured, scratch_scope
 from marketlake.sources.filesystem import Files
 
@@ -87,8 +89,10 @@ class MergeTable:
         makes a replay after a stop harmless. ``when_empty`` is a shortcut for the first merge.
         """
         manifest = self._manifest()
-        if batch_id is not None and batch_id <= manifest.batch_id:
+        if batch_id == manifest.batch_id:
             return
+        if batch_id is not None and batch_id < manifest.batch_id:
+            raise LakeError(f"{self.root} is ahead of its stream, whose checkpoint must be lost")
         if when_empty and not manifest.folders:
             self._commit(manifest, when_empty(changes), (), batch_id)
             return
@@ -108,29 +112,35 @@ class MergeTable:
         files = Files(self.spark)
         version = manifest.version + 1
         folder = f"{version:012d}-{uuid.uuid4().hex}"
+        path = f"{self.root}/data/{folder}"
         placed = rows.select(*self.schema.names).withColumn(_PART, manifest.partition)
-        placed.hint("rebalance", _PART).write.partitionBy(_PART).parquet(f"{self.root}/data/{folder}")
+        placed.hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
 
         kept = {part: name for part, name in manifest.folders.items() if part not in touched}
-        written = files.children(f"{self.root}/data/{folder}")
-        successor = _Manifest(
-            manifest.partition_by,
-            version,
-            manifest.batch_id if batch_id is None else batch_id,
-            {**kept, **{name.removeprefix(f"{_PART}="): folder for name in written}},
-        )
+        written = {name.removeprefix(f"{_PART}="): folder for name in files.children(path)}
+        last_batch = manifest.batch_id if batch_id is None else batch_id
+        successor = _Manifest(manifest.partition_by, version, last_batch, kept | written)
         content = json.dumps(asdict(successor)).encode()
         try:
-            files.publish(f"{self.root}/manifests/{version:012d}.json", content)
+            files.publish(self._manifest_path(version), content)
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root} changed during the merge") from error
 
     def _manifest(self) -> _Manifest:
+        """The newest manifest. Versions have no gaps, so a search finds it without a listing."""
         files = Files(self.spark)
-        names = files.children(f"{self.root}/manifests")
-        if not names:
+
+        def is_unused(version: int) -> bool:
+            return not files.exists(self._manifest_path(version))
+
+        beyond = next(filter(is_unused, (2**power for power in itertools.count())))
+        newest = bisect_left(range(1, beyond), True, key=is_unused)
+        if not newest:
             return _Manifest(self.partition_by)
-        return _Manifest(**json.loads(files.read(f"{self.root}/manifests/{names[-1]}")))
+        return _Manifest(**json.loads(files.read(self._manifest_path(newest))))
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.root}/manifests/{version:012d}.json"
 
     def _scan(self, manifest: _Manifest, parts: Collection[str]) -> DataFrame:
         paths = [

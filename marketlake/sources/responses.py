@@ -81,7 +81,7 @@ def candle_records(parsed: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 
 def parse_charts(payloads: DataFrame) -> DataFrame:
-    """Each response's bar ``starts`` and the ``quote`` arrays beside them, from its first result."""
+    """The bar ``starts`` of each response's first result, and the ``quote`` arrays beside them."""
     supported = F.col("bar_interval").isin(*BAR_INTERVALS)
     answer = complete_value(F.col("document"))
     result = F.get(answer["chart"]["result"], 0)

@@ -69,7 +69,8 @@ class SilverStore:
     def files(self) -> DataFrame:
         """The partition and ``length`` of every data file, from the listing alone."""
         schema = f"{LISTING_SCHEMA}, source_type string, partition_date date"
-        found = self.spark.read.load(self._roots(), "binaryFile", schema, pathGlobFilter="*.parquet")
+        reader = self.spark.read.option("pathGlobFilter", "*.parquet")
+        found = reader.load(self._roots(), "binaryFile", schema)
         return _with_empty_kind(found).select(*PARTITION_COLUMNS, "length")
 
     def _roots(self) -> list[str]:

@@ -85,7 +85,7 @@ class JdbcWarehouse(Warehouse):
     """Tables in a relational database, which is truncated on reload so that its DDL survives.
 
     ``options`` go to Spark's JDBC source, the credentials among them. ``connections`` bounds how
-    many tasks write to one table at a time, whatever the size of the cluster.
+    many tasks use one table at a time, whatever the size of the cluster.
     """
 
     spark: SparkSession
@@ -98,7 +98,7 @@ class JdbcWarehouse(Warehouse):
     def from_environment(
         cls, spark: SparkSession, environment: Mapping[str, str] = os.environ, schema: str = "gold"
     ) -> JdbcWarehouse:
-        """A PostgreSQL warehouse from ``POSTGRES_HOST``, ``_PORT``, ``_DB``, ``_USER``, ``_PASSWORD``."""
+        """A PostgreSQL warehouse, as the ``POSTGRES_*`` environment variables describe it."""
         host = environment.get("POSTGRES_HOST", "localhost")
         port = environment.get("POSTGRES_PORT", "5432")
         database = environment.get("POSTGRES_DB", "gold")
@@ -110,7 +110,11 @@ class JdbcWarehouse(Warehouse):
         return cls(spark, f"jdbc:postgresql://{host}:{port}/{database}", schema, credentials)
 
     def _read(self, table: GoldTable) -> DataFrame:
-        return self.spark.read.format("jdbc").options(**self._options(table)).load()
+        """The bounds only size the slices of dates that are read side by side; no row is cut."""
+        reader = self.spark.read.format("jdbc").options(
+            partitionColumn="date", lowerBound="2000-01-01", upperBound=str(dt.date.today())
+        )
+        return reader.options(**self._options(table)).load()
 
     def _exists(self, table: GoldTable) -> bool:
         try:
@@ -122,13 +126,13 @@ class JdbcWarehouse(Warehouse):
         return True
 
     def _write(self, table: GoldTable, rows: DataFrame) -> None:
-        writer = rows.write.format("jdbc").options(truncate=True, numPartitions=self.connections)
+        writer = rows.write.format("jdbc").option("truncate", True)
         writer.options(**self._options(table)).save(mode="overwrite")
 
     def _options(self, table: GoldTable) -> dict[str, str]:
         name = f"{self.schema}.{table.name}" if self.schema else table.name
-        batching = {"batchsize": "10000", "fetchsize": "10000"}
-        return {**batching, **self.options, "url": self.url, "dbtable": name}
+        sizes = {"batchsize": "10000", "fetchsize": "10000", "numPartitions": str(self.connections)}
+        return {**sizes, **self.options, "url": self.url, "dbtable": name}
 
 
 def _sql_state(error: Py4JJavaError) -> str | None:

@@ -19,7 +19,7 @@ from marketlake.plans.silver import build_silver
 from marketlake.runtime import observed
 from marketlake.streaming.runner import follow
 
-_JOURNAL_SCHEMA = "feed string, line string, batch long, ingest_date date"
+_JOURNAL_SCHEMA = "feed string, line string, ingest_date date, batch long"
 
 
 def follow_bronze_files(lake: Lake, every: str | None = None) -> None:
@@ -41,12 +41,16 @@ def follow_bronze_lines(lake: Lake, lines: DataFrame, every: str | None = None)
 
     def clean(batch: DataFrame, batch_id: int) -> None:
         arrived = Observation()
-        new = batch.select("feed", "line", "ingest_date")
-        new = new.observe(arrived, F.collect_set("ingest_date").alias("days"))
-        new.write.partitionBy("ingest_date").parquet(f"{journal}/batch={batch_id}", "overwrite")
+        (
+            batch.select("feed", "line", "ingest_date", F.lit(batch_id).alias("batch"))
+            .observe(arrived, F.collect_set("ingest_date").alias("days"))
+            .write.partitionBy("ingest_date", "batch")
+            .option("partitionOverwriteMode", "dynamic")
+            .parquet(journal, mode="overwrite")
+        )
         days = observed(arrived).get("days", [])
-        received = lake.spark.read.schema(_JOURNAL_SCHEMA).parquet(journal)
-        _clean_days(lake, days, received.where(F.col("ingest_date").isin(days)))
+        reader = lake.spark.read.schema(_JOURNAL_SCHEMA).option("basePath", journal)
+        _clean_days(lake, days, reader.parquet(*(f"{journal}/ingest_date={day}" for day in days)))
 
     follow(lines, lake.checkpoint_path("bronze_lines"), clean, every)
 

@@ -109,7 +109,8 @@ def _daily_bars(chance):
 
 def _intraday_bars():
     def at(ticker, ts, size, close=1.0, date=DAY, **fields):
-        return bar(ticker, date, close, "chart", source_type="intraday", ts=ts, interval=size, **fields)
+        slot = {"source_type": "intraday", "ts": ts, "interval": size}
+        return bar(ticker, date, close, "chart", **slot, **fields)
 
     for step in range(5_010):
         yield at("AD", (NOON - dt.timedelta(minutes=step)).isoformat(), "1m", 1.0 + step % 7)
@@ -130,7 +131,8 @@ def _news(chance):
     def headline():
         return " ".join(chance.choices(WORDS.split(), k=chance.randint(1, 9)))
 
-    for ticker, count, span in [("AD", 2_100, 400), ("BD", 150, 60), ("NEWS", 9, 5), ("FLAT", 9, 9)]:
+    coverage = [("AD", 2_100, 400), ("BD", 150, 60), ("NEWS", 9, 5), ("FLAT", 9, 9)]
+    for ticker, count, span in coverage:
         for _ in range(count):
             url = chance.choice([None, "", "https://news.example/1"])
             kind = chance.choice(["news", "crypto_news"])
@@ -144,7 +146,7 @@ def _news(chance):
 
 def _bronze_lines():
     def news(name, headline, **fields):
-        return json.dumps({**story("SUN", DAY, headline), "external_id": name, **fields}, default=str)
+        return json.dumps({**story("SUN", DAY, headline, external_id=name), **fields}, default=str)
 
     priced = json.dumps(bar("AD", DAY, 1.5, ingested_at="1", volume=7), default=str)
     words = LONG_STORY.split()
@@ -162,8 +164,8 @@ def _bronze_lines():
         news("edge1", "one two three four five six seven eight"),
         news("edge2", "one two three four five six seven eight nine"),
         news("edge3", "one two three four five six seven"),
-        *(news(f"short{n}", text) for n, text in enumerate(["Écu up", "up écu", "ecu up", "…", "?"])),
-        *(news(f"link{n}", text, url="https://news.example/a") for n, text in enumerate([None, ""])),
+        *(news(f"short {text}", text) for text in ["Écu up", "up écu", "ecu up", "…", "?"]),
+        *(news(f"link {text}", text, url="https://news.example/a") for text in [None, ""]),
         news("", LONG_STORY),
         news("feed", LONG_STORY, source_type="news"),
         news("hidden", LONG_STORY),
@@ -172,7 +174,11 @@ def _bronze_lines():
         news("slash", "kept too", source_type="a/b=c"),
         *(news(f"no {name}", name, **{name: None}) for name in ("source", "external_id")),
     ]
-    placed = [("crypto_news", DAY, lines), ("stocks", FIRST_DAY, lines[2:17]), ("stray", DAY, lines)]
+    placed = [
+        ("crypto_news", DAY, lines),
+        ("stocks", FIRST_DAY, lines[2:17]),
+        ("stray", DAY, lines),
+    ]
     return [
         {"feed": feed, "ingest_date": day, "file_name": "a.jsonl", "line_no": at, "line": line}
         for feed, day, content in placed
@@ -230,7 +236,8 @@ CANDLES = [
     ("new-coin", "[[-1, 1, 1, 1, 1], [0, 1, null, 1, 1], [0, 1, 1, 1, 1]]"),
     ("bare", '[[0, 1, 1, 1, 1, "note"], [0, 1, 1, 1, "1"]]'),
     ("bare", "[[0, 1, 1, 1, 1], null]"),
-    *(("bare", body) for body in ["[]", "[7]", "[[0, 1, 1, 1, 1], [0,", "[[0,1,1,1,1]] x", *_FAILURES]),
+    *(("bare", body) for body in ["[]", "[7]", "[[0, 1, 1, 1, 1], [0,", "[[0,1,1,1,1]] x"]),
+    *(("bare", body) for body in _FAILURES),
 ]
 
 
@@ -241,8 +248,16 @@ def _chart(starts, *later_results, **quote):
 
 _GAP_HOUR = 1741487400
 CHARTS = [
-    (" abc ", "5m", _chart([0, None, 600, 900], close=[1, 2, None, 4], open=[1], volume=[0, 1, 1, 7.9])),
-    ("ABC", "5m", _chart([0, 900], {"timestamp": [5]}, close=[3, 2], low=[0.5, 1], volume=[0.5, 9])),
+    (
+        " abc ",
+        "5m",
+        _chart([0, None, 600, 900], close=[1, 2, None, 4], open=[1], volume=[0, 1, 1, 7.9]),
+    ),
+    (
+        "ABC",
+        "5m",
+        _chart([0, 900], {"timestamp": [5]}, close=[3, 2], low=[0.5, 1], volume=[0.5, 9]),
+    ),
     ("ABC", "1h", _chart([_GAP_HOUR, 60, 120], close=[1, "n/a"], high=["n/a", 2])),
     ("ABC", "7m", _chart([0], close=[1])),
     ("ABC", "1m", _chart([0], close=[1])[:-1]),
@@ -314,7 +329,8 @@ def _responses(fields, records):
 
 
 def _labels():
-    judged = [("gains", "positive"), ("gains", "negative"), ("", None), (None, "neutral"), ("!", "?")]
+    judged = [("gains", "positive"), ("gains", "negative")]
+    judged += [("", None), (None, "neutral"), ("!", "?")]
     return [
         {"label_id": index, "published_on": _ago(30 * index), "headline": headline, "tone": tone}
         for index, (headline, tone) in enumerate(judged * 2)
@@ -322,7 +338,8 @@ def _labels():
 
 
 def _requests():
-    typed = [None, "", "AD", "ad, AD ,", "a,b,c,d,e,f,g", "bd,\tad ,,cd,éd,OLD,BD,flat", "NEWS,NOPE"]
+    typed = [None, "", "AD", "ad, AD ,", "a,b,c,d,e,f,g"]
+    typed += ["bd,\tad ,,cd,éd,OLD,BD,flat", "NEWS,NOPE"]
     typed += ["FLAT,ONE", "TWO,ONE", "WILD,TIE,TWO", "AD,BD"]
     return [
         {"request_id": index, "requested_at": NOON, "tickers": tickers}

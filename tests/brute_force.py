@@ -85,8 +85,8 @@ def feed_items(data_dir):
         titled = (item for item in _xml_items(payload["body"]) if item[0])
         for position, (title, link, published) in enumerate(titled, start=1):
             date, rule = _item_date(published or "", payload["fetched_at"])
-            item = {"title": title, "link": link, "published": published, "date": date, "rule": rule}
-            yield {**payload, **_polled(payload, position), **item}
+            item = {"title": title, "link": link, "published": published}
+            yield {**payload, **_polled(payload, position), **item, "date": date, "rule": rule}
 
 
 def mentions(data_dir):
@@ -185,8 +185,8 @@ def _headlines(articles):
         tokens = list(tokenize.generate_tokens(io.StringIO(articles).readline))
         shape = "".join("s" if token.type == tokenize.STRING else token.string for token in tokens)
         if re.fullmatch(r"\[(s,)*s?\]", shape):
-            texts = (ast.literal_eval(t.string).strip() for t in tokens if t.type == tokenize.STRING)
-            return [text for text in texts if text]
+            texts = (ast.literal_eval(t.string) for t in tokens if t.type == tokenize.STRING)
+            return [text.strip() for text in texts if text.strip()]
     return re.findall("'([^']{20,})'", articles)
 
 

@@ -7,17 +7,26 @@ from pyspark.sql import SparkSession
 from marketlake.plans.lake import Lake
 from tests.awkward_data import write_awkward_dataset
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Hundreds of tiny jobs spend their time on planning and compiling, not on rows.
+    "spark.driver.memory": "3g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "1",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session without the library's defaults and away from UTC, as results must not need them."""
+    """A session without the library's tuning and away from UTC, as results must need neither."""
     session = (
         SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.ui.retainedExecutions", "1")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=SETTINGS)
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()

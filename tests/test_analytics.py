@@ -36,7 +36,11 @@ SUMS = {
 @pytest.fixture(scope="module")
 def market(spark):
     ages = (0, 1, 31, 32, 180, 181, 400)
-    records = [bar(t, DAY - dt.timedelta(age), 10.0 + age, f"feed_{t}") for t in "AB" for age in ages]
+    records = [
+        bar(ticker, DAY - dt.timedelta(age), 10.0 + age, f"feed_{ticker}")
+        for ticker in "AB"
+        for age in ages
+    ]
     return DerivedMarket(input_table(spark, "silver_records", records))
 
 
@@ -64,7 +68,9 @@ def test_search_is_literal_and_falls_back_to_the_score(spark):
     assert rows(found, "headline") == [("Up 5%",)]
 
 
-@pytest.mark.parametrize(("name", "bars"), [("1D", 2), ("1M", 3), ("YTD", 5), ("1Y", 6), ("ALL", 7)])
+@pytest.mark.parametrize(
+    ("name", "bars"), [("1D", 2), ("1M", 3), ("YTD", 5), ("1Y", 6), ("ALL", 7)]
+)
 def test_trailing_ranges_include_their_first_day(market, name, bars):
     assert charts.trailing_range_bars(market.prices, name).count() == 2 * bars
 
@@ -118,5 +124,6 @@ def test_coverage_estimates_are_close(spark, data_dir):
     estimated = rows(quality.lake_coverage_approx(spark, data_dir))
     assert [row[:3] for row in estimated] == sorted((*key, len(g)) for key, g in groups.items())
     for scope, kind, _, *estimates in estimated:
-        values = ({r[name] for r in groups[scope, kind]} for name in ("ticker", "date", "external_id"))
+        group = groups[scope, kind]
+        values = ({row[name] for row in group} for name in ("ticker", "date", "external_id"))
         assert estimates == pytest.approx([len(seen - {None}) for seen in values], rel=0.03)

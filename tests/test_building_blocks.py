@@ -48,8 +48,8 @@ def test_salted_lookup_spreads_a_hot_key_and_keeps_unmatched_rows(spark, lopside
 
 
 def test_sliced_top_k_equals_the_plain_one(lopsided):
-    arguments = (["key"], [F.desc("id")], 1_200)
-    assert rows(top_per_large_group(lopsided, *arguments)) == rows(top_per_group(lopsided, *arguments))
+    arguments = (lopsided, ["key"], [F.desc("id")], 1_200)
+    assert rows(top_per_large_group(*arguments)) == rows(top_per_group(*arguments))
 
 
 def test_components_emerge_although_no_task_sees_more_than_a_few_links(spark):
@@ -88,6 +88,7 @@ def test_a_cluster_must_name_a_shared_folder():
 
 def test_concurrent_actions_all_finish_before_a_failure_is_raised(spark):
     done = []
+    actions = {"bad": lambda: 1 / 0, "good": lambda: done.append(spark.range(2).count())}
     with pytest.raises(ZeroDivisionError):
-        run_together(spark, {"bad": lambda: 1 / 0, "good": lambda: done.append(spark.range(2).count())})
+        run_together(spark, actions)
     assert done == [2]

@@ -81,7 +81,7 @@ def test_layers_page(tables, home):
     page = tables("layers")
     on_disk = sum(file.stat().st_size for file in (home / "lake" / "bronze").rglob("*.json"))
     assert {row["layer_bytes"] for row in page["bronze"]} == {on_disk}
-    assert sorted(row["line_no"] for row in page["bronze_preview"]) == sorted([1, 2, 3, 4, 5, 6] * 3)
+    assert sorted(row["line_no"] for row in page["bronze_preview"]) == sorted([*range(1, 7)] * 3)
     assert sum(row["records"] for row in page["silver"]) == 18
     assert sum(row["bronze_records"] or 0 for row in page["runs"]) == 18
 

@@ -73,7 +73,9 @@ def test_clusters_match_brute_force_across_many_blocks(recent, market, comparabl
 
 
 @pytest.mark.parametrize(("bits", "block_tickers"), [(2, 12), (5, 1_024)])
-def test_hashing_finds_nearly_all_strong_pairs_and_no_others(recent, comparable, bits, block_tickers):
+def test_hashing_finds_nearly_all_strong_pairs_and_no_others(
+    recent, comparable, bits, block_tickers
+):
     wanted = {(a, b, r) for (a, b), (_, r) in comparable.items() if a < b and abs(r) >= 0.8}
     found = rows(correlation.screen_pairs(recent, bits=bits, block_tickers=block_tickers))
     assert len(found) == len(set(found)) >= 0.95 * len(wanted)

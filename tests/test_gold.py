@@ -42,7 +42,8 @@ def expected_silver(data_dir, feeds) -> pa.Table:
         }
         for stamp, (feed, record) in enumerate(landed)
     ]
-    names, cleaned = run_sql(data_dir, "build_silver", bronze_lines=arrow_table("bronze_lines", lines))
+    bronze = arrow_table("bronze_lines", lines)
+    names, cleaned = run_sql(data_dir, "build_silver", bronze_lines=bronze)
     return arrow_table("silver_records", (dict(zip(names, row, strict=True)) for row in cleaned))
 
 
@@ -51,7 +52,7 @@ def built(spark, tmp_path_factory):
     """A rising stock that was ingested twice, and a falling coin with two made-up headlines."""
     days = [f"2021-05-0{day}" for day in range(1, 5)]
     records = [bar("ACME", day, 101.0 + step, volume=5) for step, day in enumerate(days)] * 2
-    records += [bar("SUN", day, 49_500.0 - 500 * step, "vault_sun") for step, day in enumerate(days)]
+    records += [bar("SUN", day, 49_500.0 - 500 * step, "coins") for step, day in enumerate(days)]
     records += [story("SUN", days[1], "Sun gains"), story("SUN", days[1], "Sun is round")]
     records += [bar("HUGE", DAY, 1e10), bar("ACME", "someday", 1.0)]
     lake = Lake(spark, str(tmp_path_factory.mktemp("built")))
@@ -112,12 +113,13 @@ def test_each_kind_of_violation_is_named(spark):
 def test_a_reload_replaces_rows_and_reconciling_skips_missing_tables(spark, tmp_path, kind):
     """The database is Derby, embedded in Spark's own process."""
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    database = JdbcWarehouse(spark, "jdbc:derby:memory:gold;create=true", connections=1)
+    database = JdbcWarehouse(spark, "jdbc:derby:memory:gold;create=true")
     lake = Lake(spark, str(tmp_path), database if kind == "database" else None)
     for tickers in ("ABC", "BD"):
         returns = frame(spark, RETURNS, [(DAY, ticker, 1.0000005) for ticker in tickers])
         gold.publish(lake, gold.check("daily_returns", returns), NOON)
-    assert rows(lake.gold.read("daily_returns")) == [(DAY, t, Decimal("1.000001"), NOON) for t in "BD"]
+    reloaded = [(DAY, ticker, Decimal("1.000001"), NOON) for ticker in "BD"]
+    assert rows(lake.gold.read("daily_returns")) == reloaded
 
     lake.metrics.push("gold", [Sample(GOLD_ROWS, 3, "table", "daily_returns")])
     assert rows(gold.reconcile_counts(lake)) == [("daily_returns", 2, 3, -1)]
@@ -137,7 +139,8 @@ def test_the_database_address_comes_from_the_environment(spark):
 
 def test_a_dated_build_uses_that_ingest_day_alone(spark, sample_dir):
     records = stored_records(sample_dir, "silver_records")
-    one_day = arrow_table("silver_records", (r for r in records if r["partition_date"] == FIRST_DAY))
+    of_the_day = (record for record in records if record["partition_date"] == FIRST_DAY)
+    one_day = arrow_table("silver_records", of_the_day)
     expected = sql_rows(sample_dir, "build_gold", silver_records=one_day)
     assert_rows(warehouse.build_gold_for_day(spark, sample_dir), expected)
 

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlake.errors import ConcurrentWriteError
+from marketlake.errors import ConcurrentWriteError, LakeError
 from marketlake.sources.filesystem import Files
 from marketlake.sources.merge_table import MergeTable
 from tests.support import frame, rows
@@ -30,9 +30,11 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, table):
     assert table.unused_folders() == []
 
 
-def test_a_replayed_batch_is_skipped(spark, table):
+def test_a_replayed_batch_is_skipped_and_a_lost_checkpoint_is_noticed(spark, table):
     for batch_id in (0, 1, 1):
         table.upsert(frame(spark, SCHEMA, [(1, 10)]), add_up, batch_id)
+    with pytest.raises(LakeError, match="ahead of its stream"):
+        table.upsert(frame(spark, SCHEMA, [(1, 10)]), add_up, 0)
     assert rows(table.read()) == [(1, 12), (11, 5)]
 
 

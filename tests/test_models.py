@@ -19,7 +19,8 @@ SCORES = "ticker string, " + ", ".join(f"{axis} double" for axis in AXES)
 
 
 def test_next_return_model_matches_least_squares(spark, data_dir):
-    returns = sorted((ticker, day, value) for day, ticker, value in sql_rows(data_dir, "daily_returns"))
+    moves = sql_rows(data_dir, "daily_returns")
+    returns = sorted((ticker, day, value) for day, ticker, value in moves)
     following = {a[:2]: b[2] for a, b in zip(returns, returns[1:], strict=False) if a[0] == b[0]}
     data = np.array(
         [
@@ -58,7 +59,8 @@ def test_a_constant_target_has_no_r_squared(spark):
 
 def test_profile_clusters_are_tight_and_well_assigned(spark, data_dir):
     scores = sorted(sql_rows(data_dir, "profile_scores"))
-    tickers, labels, distances = zip(*rows(models.ticker_profile_clusters(spark, data_dir)), strict=True)
+    clustered = rows(models.ticker_profile_clusters(spark, data_dir))
+    tickers, labels, distances = zip(*clustered, strict=True)
     assert list(tickers) == [row[0] for row in scores]
     assert list(dict.fromkeys(labels)) == [0, 1, 2, 3, 4]
 
@@ -83,7 +85,8 @@ def test_few_close_points_get_as_many_clusters_as_they_can(spark, different, exp
 def test_tone_model_generalises_to_later_headlines(spark, lake, data_root, scale, floor):
     labelled = Dataset(spark, f"{data_root}/{scale}").table("labelled_headlines")
     made_up = ["ACME misses estimates after the vote", "ACME raises guidance after the vote", None]
-    silver = input_table(spark, "silver_records", [story("ACME", DAY, text) for text in made_up * 2])
+    stories = [story("ACME", DAY, text) for text in made_up * 2]
+    silver = input_table(spark, "silver_records", stories)
 
     run = learn_tone(lake, labelled, dt.date(2025, 4, 1), silver)
 

@@ -88,7 +88,8 @@ def test_a_flood_of_near_copies_is_cleaned_without_its_pairs(spark):
     """A made-up story in 20,000 variants, which would be 200 million pairs."""
     story = "the same long story is told again and again with only a serial number added"
     flood = spark.range(20_000).select(
-        F.format_string("%05d", "id").alias("id"), F.concat_ws(" ", F.lit(story), "id").alias("text")
+        F.format_string("%05d", "id").alias("id"),
+        F.concat_ws(" ", F.lit(story), "id").alias("text"),
     )
     index = NearCopyIndex(flood)
     assert rows(index.originals().groupBy("duplicate_of").count()) == [("00000", 19_999)]

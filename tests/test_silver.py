@@ -42,7 +42,8 @@ def test_a_run_counts_every_stage_and_keeps_its_rejects(spark, lake):
 
 def test_a_rerun_replaces_only_the_partitions_it_produces(spark, lake):
     silver.build_silver(lake, lines=lines(spark, bar("OLD", DAY, 1.0), story("NEWS", DAY, "x")))
-    lake.silver.write(input_table(spark, "silver_records", [bar("PAST", DAY, 1.0, partition_date=EARLIER)]))
+    past = bar("PAST", DAY, 1.0, partition_date=EARLIER)
+    lake.silver.write(input_table(spark, "silver_records", [past]))
     silver.build_silver(lake, lines=lines(spark, bar("NEW", DAY, 1.0)))
     assert rows(lake.silver.read(), "ticker") == [("NEW",), ("NEWS",), ("PAST",)]
     assert rows(lake.silver.read(EARLIER), "ticker") == [("PAST",)]
@@ -70,5 +71,6 @@ def test_inventory_counts_the_stored_files(spark, data_dir):
     assert len(listed) == len(kinds)
     for kind, day_count, first, last, records, files, size, layer_size in listed:
         days = {record["partition_date"] for record in kinds[kind,]}
-        assert (day_count, first, last, records) == (len(days), min(days), max(days), len(kinds[kind,]))
+        assert (day_count, first, last) == (len(days), min(days), max(days))
+        assert records == len(kinds[kind,])
         assert files >= day_count and 0 < size < layer_size == sum(row[6] for row in listed)

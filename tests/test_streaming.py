@@ -74,20 +74,21 @@ def test_streamed_candles_match_brute_force(spark, data_dir):
 
 
 def test_streamed_charts_match_brute_force(spark, data_dir):
-    bars = (
-        {**bar, "ts": dt.datetime.fromisoformat(bar["ts"]), "date": dt.date.fromisoformat(bar["date"])}
-        for bar in brute_force.intraday(data_dir)
-    )
-    slots = brute_force.grouped(bars, "ticker", "ts", "interval", "date")
-    expected = [(*key, *extremes(slot, *brute_force.PRICES, "volume")) for key, slot in slots.items()]
+    slots = brute_force.grouped(brute_force.intraday(data_dir), "ticker", "ts", "interval")
+    expected = [
+        (ticker, start, size, start.date(), *extremes(slot, *brute_force.PRICES, "volume"))
+        for (ticker, ts, size), slot in slots.items()
+        for start in [dt.datetime.fromisoformat(ts)]
+    ]
     assert_rows(streams.stream_intraday_prices(spark, data_dir), expected)
 
 
 def test_streamed_stories_match_brute_force(spark, data_dir):
     fields = ("external_id", "ticker", "date", "source", "headline", "url", "fetched_at")
+    stories = brute_force.grouped(brute_force.feed_candidates(data_dir), "external_id")
     expected = [
-        (*map(seen[0].get, fields), seen[-1]["fetched_at"], len({row["payload_id"] for row in seen}))
-        for seen in brute_force.grouped(brute_force.feed_candidates(data_dir), "external_id").values()
+        (*map(seen[0].get, fields), seen[-1]["fetched_at"], len({r["payload_id"] for r in seen}))
+        for seen in stories.values()
     ]
     assert_rows(streams.stream_news_first_seen(spark, data_dir), expected)
 
@@ -97,15 +98,13 @@ def test_late_bars_change_the_primary_source_across_a_stop(lake, land, stop_afte
         return [bar(ticker, f"2025-06-0{day[1]}", close, source) for day, close in closes.items()]
 
     stream = land(*series("A", "old", d1=10.0, d2=20.0), *series("B", "old", d1=4.0, d2=5.0))
-    assert rows(follow_returns(lake, stream).read(), "ticker", "return_pct") == [("A", 100), ("B", 25)]
+    returns = follow_returns(lake, stream).read()
+    assert rows(returns, "ticker", "return_pct") == [("A", 100), ("B", 25)]
 
     stream = land(*series("A", "other", d3=10.0, d4=15.0, d5=3.0))
     stop_after_upsert(follow_returns, lake, stream)
-    assert rows(follow_returns(lake, stream).read().selectExpr("ticker", "day(date)", "return_pct")) == [
-        ("A", 4, 50),
-        ("A", 5, -80),
-        ("B", 2, 25),
-    ]
+    returns = follow_returns(lake, stream).read().selectExpr("ticker", "day(date)", "return_pct")
+    assert rows(returns) == [("A", 4, 50), ("A", 5, -80), ("B", 2, 25)]
 
 
 def test_a_stop_neither_loses_nor_doubles_counts(spark, lake, land, stop_after_upsert):
@@ -123,7 +122,7 @@ def test_a_late_file_removes_a_stored_record_and_leaves_other_days_alone(lake):
     def add_file(name, *records):
         path = Path(lake.bronze.root, name)
         path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_text("".join(json.dumps(record, default=str) + "\n" for record in records) or " ")
+        path.write_text("\n".join(json.dumps(record, default=str) for record in records) + "\n")
 
     add_file("stocks/2025-06-29/a.jsonl", bar("A", DAY, 1.0))
     add_file(f"crypto_news/ingest_date={DAY}/a.jsonl", story("B", DAY, "Shares rally"))
