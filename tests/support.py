@@ -54,9 +54,10 @@ def story(ticker, date, headline, **fields):
 
 
 def rows(table, *columns):
-    """A DataFrame's rows as sorted tuples, with times in UTC."""
-    collected = (table.select(*columns) if columns else table).toArrow()
-    return in_order(zip(*(column.to_pylist() for column in collected.columns), strict=True))
+    """The rows of a DataFrame or an Arrow table as sorted tuples, with times in UTC."""
+    if not isinstance(table, pa.Table):
+        table = table.select(*columns or "*").toArrow()
+    return in_order(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
 def in_order(records):

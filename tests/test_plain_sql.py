@@ -1,18 +1,34 @@
 """Every query that SQL can state gives the rows of its statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from marketlake.queries import plain_sql
 from marketlake.queries.index import all_queries
 from tests.support import assert_rows, run_sql
 
-QUERIES = all_queries()
+QUERIES = {name: query for name, query in all_queries().items() if name in plain_sql.names()}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries' rows. They run a few at a time, as one leaves most cores idle."""
+
+    def collect(name):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    tests = (item for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {name: pool.submit(collect, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in plain_sql.names() if name in QUERIES])
-def test_query_matches_its_statement(spark, data_dir, name):
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_statement(results, data_dir, name):
     columns, expected = run_sql(data_dir, name)
-    result = QUERIES[name](spark, data_dir)
+    result = results[name].result()
     assert expected, "a comparison of no rows would prove nothing"
-    assert result.columns == columns
+    assert result.column_names == columns
     assert_rows(result, expected)
