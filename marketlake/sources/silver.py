@@ -33,8 +33,7 @@ class SilverStore:
         """Replace the partitions that the records belong to, and return which those are.
 
         With ``many_days``, every task would write a sliver of every partition, so the records are
-        first shuffled into files of even size. Sorting the files by ticker lets readers skip row
-        groups and lets the Gold aggregates combine before their shuffle.
+        first shuffled into files of even size.
         """
         written = Observation()
         if many_days:
@@ -42,7 +41,6 @@ class SilverStore:
         partitions = F.collect_set(F.struct(*PARTITION_COLUMNS)).alias("partitions")
         (
             records.observe(written, partitions)
-            .sortWithinPartitions(*PARTITION_COLUMNS, "ticker", "date")
             .write.partitionBy(*PARTITION_COLUMNS)
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self.root, mode="overwrite")
