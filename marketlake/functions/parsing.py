@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.text import matches, strip
 
 _DECIMAL = r"\A\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_FLAWED = "flawed_text"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _FLAWED,
+}
 
 # Possessive quantifiers keep these linear and free of recursion on very long lists.
 _QUOTED = r"""(?:'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+")"""
@@ -43,19 +48,20 @@ def evaluated_once(value: Column) -> Column:
     return F.explode_outer(F.array(value))
 
 
-def json_document(text: Column, schema: str) -> Column:
-    """Parse JSON into a struct, to be selected once and then read with :func:`complete_value`.
+def with_json(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
+    """Add the column ``name``: the value of ``text`` if that is one whole JSON value, else null.
 
-    ``from_json`` alone cannot tell a cut-off document from one with a mistyped field, and it
-    ignores trailing text. A marker after the document is reached only if the syntax is sound.
+    A mistyped field is null and is forgiven; bad syntax and trailing text are not. ``from_json``
+    flags the first two alike and ignores the third. So the text gets an end marker to reach, and
+    the few flagged documents are scanned once more for their syntax alone.
     """
-    framed = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    return evaluated_once(F.from_json(framed, f"value {schema}, complete boolean", _STRICT_JSON))
-
-
-def complete_value(document: Column) -> Column:
-    """The value of a :func:`json_document` that was one whole value of its type, else null."""
-    return F.when(document["complete"], document["value"])
+    framed = F.concat(F.lit('{"value":'), text, F.lit(',"reached_end":true}'))
+    fields = f"value {schema}, reached_end boolean, {_FLAWED} string"
+    document = F.col(name)
+    well_formed = document[_FLAWED].isNull() | F.json_object_keys(document[_FLAWED]).isNotNull()
+    value = F.when(document["reached_end"] & well_formed, document["value"])
+    parsed = rows.withColumn(name, evaluated_once(F.from_json(framed, fields, _STRICT_JSON)))
+    return parsed.withColumn(name, evaluated_once(value))
 
 
 def list_literal(text: Column) -> Column:

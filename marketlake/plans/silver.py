@@ -51,17 +51,17 @@ class SilverRun:
 def build_silver(
     lake: Lake,
     days: Collection[dt.date] | None = None,
-    lines: DataFrame | None = None,
+    bronze: DataFrame | None = None,
     keep_rejects: bool = False,
 ) -> SilverRun:
     """Clean some or all ingest days into Silver, replacing only the partitions that they produce.
 
-    The input is the lake's Bronze, unless other ``lines`` are given. It is parsed once, and all
-    counts are taken on the way. A requested day without records fails the run before any write.
+    The input is the lake's Bronze, unless other ``bronze`` records are given. It is read once, and
+    all counts are taken on the way. A requested day without records fails the run before any write.
     """
     started = time.monotonic()
     nulls, stages = Observation(), Observation()
-    records = _records(lake, days, lines).observe(nulls, *null_counts())
+    records = _bronze(lake, days, bronze).observe(nulls, *null_counts())
     unique, found = materialize_measured(exact_dedup(records), days=F.collect_set("ingest_date"))
     missing = sorted(set(days or ()) - set(found["days"]))
     if missing or not found["days"]:
@@ -82,10 +82,10 @@ def build_silver(
 
 @scratch_scope()
 def quarantine_rejects(
-    lake: Lake, days: Collection[dt.date] | None = None, lines: DataFrame | None = None
+    lake: Lake, days: Collection[dt.date] | None = None, bronze: DataFrame | None = None
 ) -> DataFrame:
     """Store what cleaning would remove, by ingest day and without touching Silver; return it."""
-    unique = materialize(exact_dedup(_records(lake, days, lines)))
+    unique = materialize(exact_dedup(_bronze(lake, days, bronze)))
     rejected = cleaning.rejects(cleaning.screen(unique, name_originals=True))
     lake.quarantine(REJECTED_RECORDS, rejected, by_day=True)
     return lake.spark.read.schema(rejected.schema).parquet(lake.quarantine_path(REJECTED_RECORDS))
@@ -107,17 +107,17 @@ def merge_silver_versions(lake: Lake, silver: DataFrame) -> None:
 
 
 def merge_bronze_versions(
-    lake: Lake, days: Collection[dt.date] | None = None, lines: DataFrame | None = None
+    lake: Lake, days: Collection[dt.date] | None = None, bronze: DataFrame | None = None
 ) -> None:
     """Merge the valid records of Bronze days into :func:`current_records`, in any order."""
-    valid = _records(lake, days, lines).where(cleaning.missing_field().isNull())
+    valid = _bronze(lake, days, bronze).where(cleaning.missing_field().isNull())
     merge_silver_versions(lake, valid.withColumnRenamed("ingest_date", "partition_date"))
 
 
-def _records(lake: Lake, days: Collection[dt.date] | None, lines: DataFrame | None) -> DataFrame:
-    if lines is None:
+def _bronze(lake: Lake, days: Collection[dt.date] | None, bronze: DataFrame | None) -> DataFrame:
+    if bronze is None:
         return bronze_records(lake.bronze.lines(days))
-    return bronze_records(lines if days is None else lines.where(F.col("ingest_date").isin(*days)))
+    return bronze if days is None else bronze.where(F.col("ingest_date").isin(*days))
 
 
 def _samples(run: SilverRun) -> list[Sample]:

@@ -16,7 +16,7 @@ from marketlake.sources.silver import PARTITION_COLUMNS
 
 def bronze_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All six Bronze feeds as one typed table."""
-    return bronze_records(_lines(spark, data_dir))
+    return bronze_records(raw_text(spark, data_dir, "bronze_lines"))
 
 
 def bronze_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def story_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine what cleaning removes after exact deduplication, and list it with the reasons."""
-    rejected = jobs.quarantine_rejects(new_lake(spark), lines=_lines(spark, data_dir))
+    rejected = jobs.quarantine_rejects(new_lake(spark), bronze=bronze_scan(spark, data_dir))
     return rejected.select("ingest_date", "dedup_hash", *REQUIRED_FIELDS, "reason", "duplicate_of")
 
 
@@ -60,7 +60,7 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every ingest day into Silver, and return the stored table."""
     lake = new_lake(spark)
-    jobs.build_silver(lake, lines=_lines(spark, data_dir))
+    jobs.build_silver(lake, bronze=bronze_scan(spark, data_dir))
     return lake.silver.read()
 
 
@@ -68,7 +68,7 @@ def rerun_silver_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean new and repeated ingest days into an existing Silver; describe its partitions."""
     lake = new_lake(spark)
     lake.silver.write(silver(spark, data_dir))
-    run = jobs.build_silver(lake, lines=_lines(spark, data_dir))
+    run = jobs.build_silver(lake, bronze=bronze_scan(spark, data_dir))
     written = local_table(spark, run.partitions, struct_of(source_type=TEXT, partition_date=DAY))
     return (
         lake.silver.read()
@@ -88,9 +88,5 @@ def upsert_latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current version of every Silver record, merge Bronze in, and return the table."""
     lake = new_lake(spark)
     jobs.merge_silver_versions(lake, silver(spark, data_dir))
-    jobs.merge_bronze_versions(lake, lines=_lines(spark, data_dir))
+    jobs.merge_bronze_versions(lake, bronze=bronze_scan(spark, data_dir))
     return jobs.current_records(lake).read()
-
-
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return raw_text(spark, data_dir, "bronze_lines")

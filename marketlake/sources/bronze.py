@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlake.functions.dates import typed_day
-from marketlake.functions.parsing import complete_value, json_document
+from marketlake.functions.parsing import with_json
 from marketlake.functions.text import has_content
 from marketlake.operators.ranking import clamp_limit, top_per_group
 from marketlake.runtime import observed
@@ -118,12 +118,9 @@ def with_envelope(lines: DataFrame) -> DataFrame:
     A mistyped number is null and leaves the rest of its record alone. A line that is not one
     complete JSON object is corrupt, and null in every field.
     """
-    return (
-        lines.where(has_content(F.col("line")))
-        .withColumn("document", json_document(F.col("line"), ENVELOPE.simpleString()))
-        .withColumn("record", complete_value(F.col("document")))
-        .selectExpr(*lines.columns, "record.*", "record IS NULL AS corrupt")
-    )
+    line = F.col("line")
+    parsed = with_json(lines.where(has_content(line)), "record", line, ENVELOPE.simpleString())
+    return parsed.selectExpr(*lines.columns, "record.*", "record IS NULL AS corrupt")
 
 
 def preview(lines: DataFrame, count: int = PREVIEW_LINES) -> DataFrame:

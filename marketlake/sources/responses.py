@@ -12,13 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.dates import epoch_day, epoch_seconds, epoch_text
 from marketlake.functions.identity import external_id
-from marketlake.functions.parsing import (
-    complete_value,
-    evaluated_once,
-    finite,
-    json_document,
-    truncated_long,
-)
+from marketlake.functions.parsing import evaluated_once, finite, truncated_long, with_json
 from marketlake.functions.text import clean_ticker
 from marketlake.schemas import COIN_BAR, INTRADAY, PRICE_FIELDS
 from marketlake.sources import providers
@@ -37,11 +31,10 @@ _CHART = f"""struct<chart: struct<result: array<struct<
 
 def parse_candles(payloads: DataFrame) -> DataFrame:
     """Each response's ``candles``, up to the first that does not start with five numbers."""
-    elements = F.transform(complete_value(F.col("document")), _candle)
     first_bad = F.array_position(F.transform("candles", F.isnull), True).cast("int")
     return (
-        payloads.withColumn("document", json_document(F.col("body"), "array<string>"))
-        .withColumn("candles", evaluated_once(elements))
+        with_json(payloads, "elements", F.col("body"), "array<string>")
+        .withColumn("candles", evaluated_once(F.transform("elements", _candle)))
         .withColumn("first_bad", first_bad)
         .selectExpr(
             "payload_id",
@@ -83,15 +76,14 @@ def candle_records(parsed: DataFrame, watchlist: DataFrame) -> DataFrame:
 def parse_charts(payloads: DataFrame) -> DataFrame:
     """The bar ``starts`` of each response's first result, and the ``quote`` arrays beside them."""
     supported = F.col("bar_interval").isin(*BAR_INTERVALS)
-    answer = complete_value(F.col("document"))
+    answer = F.col("answer")
     result = F.get(answer["chart"]["result"], 0)
     problem = (
         F.when(~supported, "unsupported_interval")
         .when(answer.isNull(), "unreadable")
         .when(result.isNull(), "no_result")
     )
-    document = json_document(F.when(supported, F.col("body")), _CHART)
-    return payloads.withColumn("document", document).select(
+    return with_json(payloads, "answer", F.when(supported, F.col("body")), _CHART).select(
         "payload_id",
         "fetched_at",
         clean_ticker(F.col("ticker")).alias("ticker"),

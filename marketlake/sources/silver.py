@@ -9,8 +9,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from marketlake.runtime import observed
+from marketlake.runtime import local_table, observed
 from marketlake.schemas import SILVER
 from marketlake.sources.filesystem import LISTING_SCHEMA, Files
 
@@ -50,7 +51,7 @@ class SilverStore:
     def clear_days(self, days: Collection[dt.date], keep: Collection[Partition]) -> None:
         """Replace every partition of the days, other than those to keep, with no records."""
         files = Files(self.spark)
-        nothing = self._scan([]).drop(*PARTITION_COLUMNS)
+        nothing = local_table(self.spark, [], SILVER).drop(*PARTITION_COLUMNS)
         for name in files.children(self.root):
             kind = unquote(name.removeprefix("source_type=")).replace(_EMPTY_VALUE, "")
             for day in days:
@@ -60,24 +61,18 @@ class SilverStore:
 
     def read(self, day: dt.date | None = None) -> DataFrame:
         """All records, or those of one ingest day. A table that was never written is empty."""
-        records = _with_empty_kind(self._scan(self._roots()))
-        records = records.select(*SILVER.names)
+        records = self._load("parquet", SILVER).select(*SILVER.names)
         return records if day is None else records.where(F.col("partition_date") == day)
 
     def files(self) -> DataFrame:
         """The partition and ``length`` of every data file, from the listing alone."""
-        schema = f"{LISTING_SCHEMA}, source_type string, partition_date date"
-        reader = self.spark.read.option("pathGlobFilter", "*.parquet")
-        found = reader.load(self._roots(), "binaryFile", schema)
-        return _with_empty_kind(found).select(*PARTITION_COLUMNS, "length")
+        schema = StructType.fromDDL(f"{LISTING_SCHEMA}, source_type string, partition_date date")
+        return self._load("binaryFile", schema).select(*PARTITION_COLUMNS, "length")
 
-    def _roots(self) -> list[str]:
-        return [self.root] if Files(self.spark).exists(self.root) else []
+    def _load(self, file_format: str, schema: StructType) -> DataFrame:
+        if not Files(self.spark).children(self.root):
+            return local_table(self.spark, [], schema)
+        stored = self.spark.read.load(self.root, file_format, schema, pathGlobFilter="*.parquet")
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(SILVER).parquet(*paths)
-
-
-def _with_empty_kind(rows: DataFrame) -> DataFrame:
-    """Spark reads an empty partition value back as null, which a stored record never has."""
-    return rows.fillna({"source_type": ""})
+        # Spark reads an empty partition value back as null, which a stored record never has.
+        return stored.fillna({"source_type": ""})

@@ -17,17 +17,16 @@ from marketlake.errors import NoInputError
 from marketlake.plans.lake import Lake
 from marketlake.plans.silver import build_silver
 from marketlake.runtime import observed
+from marketlake.sources.bronze import bronze_records
 from marketlake.streaming.runner import follow
 
-_JOURNAL_SCHEMA = "feed string, line string, ingest_date date, batch long"
-
 
 def follow_bronze_files(lake: Lake, every: str | None = None) -> None:
     """Watch the lake's Bronze folders. A feed-day that a loader replaced is cleaned anew too."""
 
     def clean(new_files: DataFrame, _batch_id: int) -> None:
         days = new_files.select(F.collect_set("ingest_date")).first()[0]
-        _clean_days(lake, days, lake.bronze.lines(days))
+        _clean_days(lake, days, bronze_records(lake.bronze.lines(days)))
 
     follow(lake.bronze.new_files(), lake.checkpoint_path("bronze_files"), clean, every)
 
@@ -35,30 +34,30 @@ def follow_bronze_files(lake: Lake, every: str | None = None) -> None:
 def follow_bronze_lines(lake: Lake, lines: DataFrame, every: str | None = None) -> None:
     """Clean a stream of ``feed``, ``ingest_date`` and ``line`` from any source.
 
-    Such a source cannot be read again by day, so its lines are kept in a journal that can.
+    Such a source cannot be read again by day, so its records are kept in a journal that can.
     """
-    journal = lake.table_path("bronze_journal")
+    journal, records = lake.table_path("bronze_journal"), bronze_records(lines)
 
     def clean(batch: DataFrame, batch_id: int) -> None:
         arrived = Observation()
         (
-            batch.select("feed", "line", "ingest_date", F.lit(batch_id).alias("batch"))
+            batch.withColumn("batch", F.lit(batch_id))
             .observe(arrived, F.collect_set("ingest_date").alias("days"))
             .write.partitionBy("ingest_date", "batch")
             .option("partitionOverwriteMode", "dynamic")
             .parquet(journal, mode="overwrite")
         )
         days = observed(arrived).get("days", [])
-        reader = lake.spark.read.schema(_JOURNAL_SCHEMA).option("basePath", journal)
+        reader = lake.spark.read.schema(records.schema).option("basePath", journal)
         _clean_days(lake, days, reader.parquet(*(f"{journal}/ingest_date={day}" for day in days)))
 
-    follow(lines, lake.checkpoint_path("bronze_lines"), clean, every)
+    follow(records, lake.checkpoint_path("bronze_lines"), clean, every)
 
 
-def _clean_days(lake: Lake, days: Collection[dt.date], lines: DataFrame) -> None:
-    """Make the days in Silver hold just what their lines give, which may be nothing yet."""
+def _clean_days(lake: Lake, days: Collection[dt.date], bronze: DataFrame) -> None:
+    """Make the days in Silver hold just what their records give, which may be nothing yet."""
     try:
-        written = build_silver(lake, lines=lines).partitions
+        written = build_silver(lake, bronze=bronze).partitions
     except NoInputError:
         written = set()
     lake.silver.clear_days(days, keep=written)

@@ -156,6 +156,8 @@ def _bronze_lines():
         priced.replace('"1"', '"2"').replace("1.5", '"n/a"').replace(": 7", ": 7.5"),
         priced.replace('"1"', '"3"').replace("1.5", '"NaN"').replace(": 7", ": " + "9" * 20),
         *["", " \t", priced[:40], priced + " extra", f"[{priced}]", "null", "{'a': 1}", "{}"],
+        priced.replace("vault_stock", r"vault\_stock", 1),
+        priced.replace('"AD"', r'"AD\ "'),
         news("a", LONG_STORY, date=None),
         news("b", LONG_STORY.upper().replace(" ", ", ")),
         news("b", "a smaller text under the same id", ingested_at="2"),
@@ -261,6 +263,7 @@ CHARTS = [
     ("ABC", "1h", _chart([_GAP_HOUR, 60, 120], close=[1, "n/a"], high=["n/a", 2])),
     ("ABC", "7m", _chart([0], close=[1])),
     ("ABC", "1m", _chart([0], close=[1])[:-1]),
+    ("ABC", "1m", _chart([0, 60], open=[1, 1], close=[1, 2]).replace("[1, 1]", "[1, 1,]")),
     ("ABC", "1m", _chart(None)),
     *(("ABC", "1m", body) for body in ['{"chart": {"result": []}}', "[]", *_FAILURES]),
 ]

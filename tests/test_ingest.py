@@ -181,7 +181,7 @@ def test_failed_responses_name_their_problem(spark, awkward_dir):
         ("crypto_live", "bad_candle", 5),
         ("crypto_live", "unreadable", 6),
         ("intraday", "no_result", 2),
-        ("intraday", "unreadable", 5),
+        ("intraday", "unreadable", 6),
         ("intraday", "unsupported_interval", 1),
         ("news_rss", "unreadable", 6),
     ]

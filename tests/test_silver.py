@@ -8,16 +8,17 @@ import pytest
 from marketlake.errors import NoInputError
 from marketlake.plans import silver
 from marketlake.queries import quality
+from marketlake.sources.bronze import bronze_records
 from tests.brute_force import grouped
 from tests.support import DAY, bar, input_table, rows, stored_records, story
 
 EARLIER = DAY - dt.timedelta(1)
 
 
-def lines(spark, *records, day=DAY):
+def landed(spark, *records, day=DAY):
     texts = (json.dumps(record, default=str) for record in records)
     placed = [{"feed": "stocks", "ingest_date": day, "line": text} for text in texts]
-    return input_table(spark, "bronze_lines", placed)
+    return bronze_records(input_table(spark, "bronze_lines", placed))
 
 
 def test_a_run_counts_every_stage_and_keeps_its_rejects(spark, lake):
@@ -25,7 +26,7 @@ def test_a_run_counts_every_stage_and_keeps_its_rejects(spark, lake):
     headline = "Made up coin climbs to a new high as buyers keep coming"
     records = [kept, kept, {**kept, "ingested_at": "2"}, {**bar("B", DAY, 1.0), "date": None}]
     records += [story("A", DAY, headline), story("B", DAY, headline), story("C", DAY, "Other news")]
-    both_days = lines(spark, *records).union(lines(spark, kept, day=EARLIER))
+    both_days = landed(spark, *records).union(landed(spark, kept, day=EARLIER))
 
     run = silver.build_silver(lake, [DAY], both_days, keep_rejects=True)
 
@@ -41,10 +42,10 @@ def test_a_run_counts_every_stage_and_keeps_its_rejects(spark, lake):
 
 
 def test_a_rerun_replaces_only_the_partitions_it_produces(spark, lake):
-    silver.build_silver(lake, lines=lines(spark, bar("OLD", DAY, 1.0), story("NEWS", DAY, "x")))
+    silver.build_silver(lake, bronze=landed(spark, bar("OLD", DAY, 1.0), story("NEWS", DAY, "x")))
     past = bar("PAST", DAY, 1.0, partition_date=EARLIER)
     lake.silver.write(input_table(spark, "silver_records", [past]))
-    silver.build_silver(lake, lines=lines(spark, bar("NEW", DAY, 1.0)))
+    silver.build_silver(lake, bronze=landed(spark, bar("NEW", DAY, 1.0)))
     assert rows(lake.silver.read(), "ticker") == [("NEW",), ("NEWS",), ("PAST",)]
     assert rows(lake.silver.read(EARLIER), "ticker") == [("PAST",)]
 
@@ -53,14 +54,14 @@ def test_a_day_without_records_fails_before_anything_is_written(spark, lake):
     with pytest.raises(NoInputError, match="any day"):
         silver.build_silver(lake)
     with pytest.raises(NoInputError, match=str(EARLIER)):
-        silver.build_silver(lake, [DAY, EARLIER], lines(spark, bar("A", DAY, 1.0)))
+        silver.build_silver(lake, [DAY, EARLIER], landed(spark, bar("A", DAY, 1.0)))
     assert rows(lake.silver.read()) == []
 
 
 def test_a_day_of_only_bad_records_succeeds_even_if_metrics_cannot_be_stored(spark, lake, caplog):
     Path(lake.root).mkdir()
     Path(lake.metrics.root).write_text("a file where the folder should be")
-    run = silver.build_silver(lake, lines=lines(spark, {"ticker": "A"}))
+    run = silver.build_silver(lake, bronze=landed(spark, {"ticker": "A"}))
     assert (run.stage_counts["invalid"], run.partitions) == (1, set())
     assert "were not recorded" in caplog.text
 
