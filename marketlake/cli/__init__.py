@@ -25,8 +25,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(options.log_level)
+    spark = build_session(master=options.master, settings=dict(options.set))
     try:
-        tables = options.handler(build_session(master=options.master), options) or {}
+        tables = options.handler(spark, options) or {}
     except LakeError as error:
         log.error("%s", error)
         return 1

@@ -43,7 +43,7 @@ _DATASET_STREAMS = {
 
 
 def register(commands: Commands) -> None:
-    today = dt.datetime.now(dt.timezone.utc).date()
+    today = dt.datetime.now(dt.UTC).date()
     parser = add_command(commands, "run", _run)
     parser.add_argument("--layer", choices=LAYERS, default="all")
     parser.add_argument("--date", type=iso_day, default=today, help="ingest day; today in UTC")

@@ -34,6 +34,9 @@ def add_command(
     parser.set_defaults(handler=handler)
     general = parser.add_argument_group("general options")
     general.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    general.add_argument(
+        "--set", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="Spark option"
+    )
     general.add_argument("--output", help="store resulting tables as Parquet in this new folder")
     general.add_argument("--rows", type=int, default=20, help="rows to show of each table")
     general.add_argument("--log-level", default="INFO")

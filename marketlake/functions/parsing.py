@@ -40,9 +40,9 @@ def truncated_long(number: Column) -> Column:
 
 
 def evaluated_once(value: Column) -> Column:
-    """Select a costly expression so that later filters use its result.
+    """Select a costly expression so that later steps use its result.
 
-    The optimizer copies a plain projection into every filter that it pushes through it, which
+    The optimizer copies a plain projection into the filters and lambdas that follow it, which
     would parse the same document several times. It does not do so through a generator.
     """
     return F.explode_outer(F.array(value))

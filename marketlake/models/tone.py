@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.labels import TONES
+from marketlake.functions.parsing import evaluated_once
 from marketlake.functions.text import matches
 from marketlake.operators.sentiment import CONTRAST_WORD
 from marketlake.runtime import local_table
@@ -88,11 +89,10 @@ def held_out_accuracy(predictions: DataFrame) -> float | None:
 
 
 def _with_features(rows: DataFrame, slots: int) -> DataFrame:
-    worded = rows.withColumn("_words", matches(F.lower("headline"), _WORD)).withColumns(
-        {
-            "_negates": F.transform("_words", lambda word: word.rlike(_NEGATION)),
-            "_contrast_at": F.array_position("_words", CONTRAST_WORD),
-        }
+    worded = (
+        rows.withColumn("_words", matches(F.lower("headline"), _WORD))
+        .withColumn("_negates", F.transform("_words", lambda word: word.rlike(_NEGATION)))
+        .withColumn("_contrast_at", evaluated_once(F.array_position("_words", CONTRAST_WORD)))
     )
     hashing = HashingTF(inputCol="_terms", outputCol="features", numFeatures=slots, binary=True)
     return hashing.transform(worded.withColumn("_terms", F.transform("_words", _in_context)))

@@ -77,7 +77,7 @@ def clusters(
             "ticker string, root string, links long",
         )
     )
-    components = connected_components(groups.selectExpr("root AS a", "ticker AS b"))
+    components = connected_components(groups.selectExpr("ticker AS a", "root AS b"))
     placed = (
         series.select("ticker")
         .join(components.withColumnRenamed("node", "ticker"), "ticker", "left")

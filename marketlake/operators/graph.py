@@ -30,7 +30,8 @@ def connected_components(
 ) -> DataFrame:
     """Each ``node`` that the columns ``a`` and ``b`` link, with one node of its ``component``.
 
-    Nodes with different values in the ``scope`` columns are different nodes.
+    Nodes with different values in the ``scope`` columns are different nodes. Links are dealt out to
+    tasks by ``a``, so where they have hubs, those are best passed as ``b``.
     """
     scope = list(scope)
     moves: list[DataFrame] = []

@@ -1,28 +1,25 @@
-"""The exact search for texts whose shingle sets have a high Jaccard similarity.
+"""Texts that are near copies of one another: their pairs, the redundant ones, and their stories.
 
-Candidates come from prefix filtering (Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity
-Search", 2007). With every set's shingles ordered rarest first, two similar sets must share one
-of their first few, so only those are joined on, and boilerplate never forms a bucket. Candidates
-are then checked against the whole sets: no pair is missed and none is made up.
-
-A flood of near copies of one story would still fill a bucket. Removal and clustering do not need
-its pairs, so they first try each set against the few smallest ids of its buckets, and compare in
-full only what that leaves open.
+Identical texts are collapsed first, and the rest go through an exact similarity join. A flood of
+slightly different copies of one story would still crowd a bucket of that join. Removal and
+clustering do not need its pairs, so they first try each text against the ``heads`` of its buckets,
+their few smallest ids, and compare in full only what that leaves open. The results stay exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from fractions import Fraction
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.operators.copies import bucket_join, expand_pairs, group_copies, shingled
+from marketlake.operators.copies import expand_pairs, group_copies, shingled
 from marketlake.operators.graph import connected_components
+from marketlake.operators.prefix_filter import PrefixFilter, Side
 from marketlake.operators.ranking import top_per_large_group
 from marketlake.operators.skew import salted_lookup, with_group_stats
-from marketlake.runtime import materialize, materialize_measured
+from marketlake.runtime import materialize
 
 THRESHOLD = 0.8
 CROWDED_BUCKET = 1_000
@@ -42,37 +39,25 @@ class NearCopyIndex:
         threshold: float = THRESHOLD,
         crowded_bucket: int = CROWDED_BUCKET,
     ) -> None:
-        if not 0 < threshold <= 1:
-            raise ValueError("the threshold must be above 0 and at most 1")
         self._scope = list(scope)
-        self._bucket = [*scope, "shingle", "a_is_smaller"]
-        self._threshold = Fraction(str(threshold))
         self._members = group_copies(shingled(texts), scope, "shingles")
-        self._sets, measured = materialize_measured(
-            self._comparable_sets(), busiest=F.expr("max(get(prefix, short_prefix - 1).frequency)")
-        )
-        self._busiest_bucket = measured["busiest"] or 0
-        self._crowded = self._busiest_bucket > crowded_bucket
+        self._leaders = PrefixFilter(self._members.where("id = leader"), scope, threshold)
+        self._crowded = self._leaders.busiest_bucket > crowded_bucket
 
     def pairs(self) -> DataFrame:
         """Every pair ``id_a`` < ``id_b`` at or above the threshold, with its ``jaccard``."""
-        links = self._links(self._entries("a"), self._entries("b"))
-        return expand_pairs(links, self._members, self._scope, "jaccard")
+        return expand_pairs(self._leaders.all_links(), self._members, self._scope, "jaccard")
 
     def redundant_ids(self) -> DataFrame:
         """Each ``id`` that has a smaller near copy, with any one of those as ``duplicate_of``."""
-        followers = self._members.where("id <> leader")
-        return followers.selectExpr(*self._scope, "id", "leader AS duplicate_of").unionByName(
-            self._partners(smallest=False).selectExpr(
-                *self._scope, "id_b AS id", "partner AS duplicate_of"
-            )
-        )
+        followers = self._members.where("id <> leader").select(*self._scope, "id", "leader")
+        leaders = self._partners(smallest=False).select(*self._scope, "id_b", "partner")
+        return followers.union(leaders).toDF(*self._scope, "id", "duplicate_of")
 
     def originals(self) -> DataFrame:
         """The :meth:`redundant_ids`, with the very smallest near copy as ``duplicate_of``."""
-        partners = self._partners(smallest=True).withColumnRenamed("id_b", "leader")
         return (
-            self._for_members(partners)
+            self._for_members(self._partners(smallest=True).withColumnRenamed("id_b", "id"))
             .selectExpr(*self._scope, "id", "coalesce(partner, leader) AS duplicate_of")
             .where("duplicate_of < id")
         )
@@ -85,10 +70,10 @@ class NearCopyIndex:
         if self._crowded:
             links, partners = self._spanning_links(), self._partners(smallest=False)
         else:
-            links = materialize(self._links(self._entries("a"), self._entries("b")))
+            links = materialize(self._leaders.all_links())
             partners = self._smallest_of(links)
         leaders = self._components(links).join(
-            partners.withColumnRenamed("id_b", "leader"), [*self._scope, "leader"], "left"
+            partners.withColumnRenamed("id_b", "id"), [*self._scope, "id"], "left"
         )
         placed = self._for_members(leaders).selectExpr(
             *self._scope,
@@ -105,99 +90,34 @@ class NearCopyIndex:
             story_size=F.count("*"),
         ).select(*self._scope, "id", "story_id", "story_size", "survives")
 
-    def _comparable_sets(self) -> DataFrame:
-        """The distinct sets that share enough shingles with other sets to have a near copy.
-
-        Two similar sets have a shingle that is in the ``prefix`` of the larger one and among the
-        first ``short_prefix`` of the smaller. Shingles that no other set has are left out, which
-        removes most sets altogether.
-        """
-        uses = self._members.where("id = leader").selectExpr(
-            *self._scope, "id", "size(shingles) AS size", "explode(shingles) AS shingle"
-        )
-        shared = with_group_stats(
-            uses, ["shingle", *self._scope], "id", having="frequency > 1", frequency=F.count("*")
-        )
-        with_smaller = _ceiling(self._threshold, "size")
-        with_larger = _ceiling(2 * self._threshold / (1 + self._threshold), "size")
-        return (
-            shared.groupBy("id", *self._scope, "size")
-            .agg(
-                F.expr("sort_array(collect_list(struct(frequency, shingle))) AS ordered"),
-                F.expr("bit_xor(shiftleft(1L, int(shingle & 63))) AS parity"),
-            )
-            .where(f"size(ordered) >= {with_smaller}")
-            .selectExpr(
-                *self._scope,
-                "id",
-                "size",
-                "parity",
-                "size - size(ordered) AS unshared",
-                "ordered.shingle AS shared",
-                f"slice(ordered, 1, size(ordered) - {with_smaller} + 1) AS prefix",
-                f"size(ordered) - {with_larger} + 1 AS short_prefix",
-            )
-        )
-
-    def _entries(self, side: str) -> DataFrame:
-        """Every set in each bucket where it may be side ``a``, the smaller id, or side ``b``."""
-        as_larger_set = str(side == "b")
-        entries = self._sets.selectExpr("*", "posexplode(prefix) AS (place, entry)")
-
-        # A shingle more common than any in a short prefix cannot bring two sets together.
-        return entries.where(f"entry.frequency <= {self._busiest_bucket}").selectExpr(
-            *self._scope,
-            "entry.shingle",
-            "entry.frequency",
-            *(f"{name} AS {name}_{side}" for name in ("id", "size", "parity", "unshared")),
-            f"explode(IF(place < short_prefix, array(true, false), array({as_larger_set})))"
-            " AS a_is_smaller",
-        )
+    @cached_property
+    def _heads(self) -> DataFrame:
+        entries, bucket = self._leaders.entries("a"), self._leaders.bucket
+        return materialize(top_per_large_group(entries, bucket, ["id_a"], BUCKET_HEADS))
 
-    def _links(self, few: DataFrame, many: DataFrame, condition: str = "true") -> DataFrame:
-        """The similar sets among opposite entries that share a bucket and meet the condition."""
-        top, bottom = self._threshold.as_integer_ratio()
-
-        # Each differing parity bit proves a shingle that only one side has.
-        proven = "unshared_a + unshared_b + bit_count(parity_a ^ parity_b)"
-        least_difference = f"greatest({proven}, abs(size_a - size_b))"
-        candidates = (
-            bucket_join(few, many, self._bucket, F.col("frequency"))
-            .where(f"a_is_smaller = (size_a <= size_b) AND {condition}")
-            .where(f"{bottom + top}L * {least_difference} <= {bottom - top}L * (size_a + size_b)")
-            .select("id_b", "id_a", *self._scope, "size_a", "size_b")
-            .distinct()
-        )
-        for side in "ab":
-            sets = self._sets.selectExpr(*self._scope, f"id AS id_{side}", f"shared AS {side}")
-            candidates = candidates.join(sets, [*self._scope, f"id_{side}"])
-        return (
-            candidates.withColumn("common", F.expr("size(array_intersect(a, b))"))
-            .withColumn("either", F.expr("size_a + size_b - common"))
-            .where(f"{bottom}L * common >= {top}L * either")
-            .selectExpr(*self._scope, "id_a", "id_b", "common / either AS jaccard")
-        )
+    @cached_property
+    def _links_to_heads(self) -> DataFrame:
+        return materialize(self._leaders.links(self._heads, self._leaders.entries("b")))
 
     def _partners(self, smallest: bool) -> DataFrame:
         """Each leader ``id_b`` that resembles a smaller leader, with such a ``partner``."""
+        leaders = self._leaders
         if not self._crowded:
-            return self._smallest_of(self._links(self._entries("a"), self._entries("b")))
-
-        heads = self._heads()
-        found = materialize(self._smallest_of(self._links(heads, self._entries("b"))))
+            return self._smallest_of(leaders.all_links())
 
-        # A bucket can hold something better only beyond the last of its heads.
-        last_heads = heads.where(F.col("rank") == BUCKET_HEADS)
-        horizons = last_heads.selectExpr(*self._bucket, "id_a AS horizon")
+        # A bucket can hold a first or a smaller partner only beyond the last of its heads.
+        found = self._smallest_of(self._links_to_heads)
+        last_heads = self._heads.where(F.col("rank") == BUCKET_HEADS)
+        horizons = last_heads.selectExpr(*leaders.bucket, "id_a AS horizon")
         still_open = (
-            salted_lookup(self._entries("b"), horizons, self._bucket, "id_b")
+            salted_lookup(leaders.entries("b"), horizons, leaders.bucket, "id_b")
             .join(found, [*self._scope, "id_b"], "left")
             .where("horizon < coalesce(partner, id_b)")
-            .where("true" if smallest else "partner IS NULL")
         )
-        further = self._links(still_open, self._entries("a"), "id_a < coalesce(partner, id_b)")
-        known = found.withColumnRenamed("partner", "id_a")
-        return self._smallest_of(known.unionByName(further.drop("jaccard")))
+        if not smallest:
+            still_open = still_open.where("partner IS NULL")
+        further = leaders.links(still_open, leaders.entries("a"), "id_a < coalesce(partner, id_b)")
+        return self._smallest_of(self._links_to_heads.union(further))
 
     def _spanning_links(self) -> DataFrame:
         """Enough links to connect every story, without the pairs inside a story's crowd.
@@ -205,43 +125,35 @@ class NearCopyIndex:
         The heads connect most of a crowd. After that, two entries of a bucket need comparing only
         if at least one of them is outside the largest story that reaches into the bucket.
         """
-        first = materialize(self._links(self._heads(), self._entries("b")))
-        stories = with_group_stats(
-            self._components(first), [*self._scope, "component"], "leader", weight=F.count("*")
-        )
-        either_side = self._sets.selectExpr(
-            *self._scope, "id AS leader", "explode(prefix.shingle) AS shingle"
-        ).join(materialize(stories), [*self._scope, "leader"])
-        largest = F.max(F.struct("weight", "component"))["component"]
-        crowds = with_group_stats(either_side, [*self._scope, "shingle"], "leader", largest=largest)
-        crowds = materialize(
-            crowds.where("component = largest").select(*self._scope, "shingle", "leader")
+        scope, leaders = self._scope, self._leaders
+        partial = materialize(self._components(self._links_to_heads))
+        weighed = with_group_stats(partial, [*scope, "component"], "id", weight=F.count("*"))
+        reaching = with_group_stats(
+            leaders.prefixes().join(materialize(weighed), [*scope, "id"]),
+            [*scope, "shingle"],
+            spread_by="id",
+            largest=F.max(F.struct("weight", "component"))["component"],
         )
+        crowds = materialize(reaching.where("component = largest").select(*scope, "shingle", "id"))
 
-        def entries(side: str, how: str) -> DataFrame:
-            inside = crowds.withColumnRenamed("leader", f"id_{side}")
-            return self._entries(side).join(inside, inside.columns, how)
-
-        return first.union(self._links(entries("b", "left_anti"), self._entries("a"))).union(
-            self._links(entries("a", "left_anti"), entries("b", "left_semi"))
-        )
+        def entries(side: Side, in_crowd: bool) -> DataFrame:
+            inside = crowds.withColumnRenamed("id", f"id_{side}")
+            how = "left_semi" if in_crowd else "left_anti"
+            return leaders.entries(side).join(inside, inside.columns, how)
 
-    def _heads(self) -> DataFrame:
-        heads = top_per_large_group(self._entries("a"), self._bucket, ["id_a"], BUCKET_HEADS)
-        return materialize(heads)
+        b_outside = leaders.links(entries("b", in_crowd=False), leaders.entries("a"))
+        a_outside = leaders.links(entries("a", in_crowd=False), entries("b", in_crowd=True))
+        known = partial.selectExpr(*scope, "component AS id_a", "id AS id_b")
+        return known.union(b_outside.union(a_outside).select(known.columns))
 
     def _components(self, links: DataFrame) -> DataFrame:
-        ends = links.selectExpr(*self._scope, "id_a AS a", "id_b AS b")
-        return connected_components(ends, self._scope).withColumnRenamed("node", "leader")
+        ends = links.selectExpr(*self._scope, "id_b AS a", "id_a AS b")
+        return connected_components(ends, self._scope).withColumnRenamed("node", "id")
 
     def _smallest_of(self, links: DataFrame) -> DataFrame:
         return links.groupBy("id_b", *self._scope).agg(F.min("id_a").alias("partner"))
 
-    def _for_members(self, per_leader: DataFrame) -> DataFrame:
-        members = self._members.drop("shingles")
-        return salted_lookup(members, per_leader, [*self._scope, "leader"], "id", "left")
-
-
-def _ceiling(share: Fraction, column: str) -> str:
-    """SQL for ``share * column`` rounded up, in integers so that the threshold itself is exact."""
-    return f"int(({share.numerator}L * {column} + {share.denominator - 1}) div {share.denominator})"
+    def _for_members(self, leaders: DataFrame) -> DataFrame:
+        """Every member with the columns, if any, that ``leaders`` has for its leader's ``id``."""
+        members, facts = self._members.drop("shingles"), leaders.withColumnRenamed("id", "leader")
+        return salted_lookup(members, facts, [*self._scope, "leader"], "id", "left")

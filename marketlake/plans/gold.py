@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import time
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -27,7 +27,7 @@ from marketlake.runtime import (
     run_together,
     scratch_scope,
 )
-from marketlake.schemas import LONG, TEXT, gold_table, struct_of
+from marketlake.schemas import DAY, LONG, TEXT, gold_table, struct_of
 from marketlake.sources import metrics
 from marketlake.sources.metrics import Sample
 
@@ -40,6 +40,15 @@ WAVES = (
     ("top_movers", "rolling_volatility_7d", "news_sentiment_daily"),
 )
 
+LOAD_SUMMARY = struct_of(
+    table_name=TEXT,
+    row_count=LONG,
+    rejected_count=LONG,
+    tickers=LONG,
+    first_date=DAY,
+    last_date=DAY,
+)
+
 
 class RowCounts(NamedTuple):
     """How many rows of a table meet its constraints, and how many are set aside."""
@@ -83,26 +92,15 @@ def build_gold(
     if latest_only:
         silver = materialize(latest_versions(silver))
 
-    checked: dict[str, CheckedTable] = {}
-    for wave in WAVES:
-        known = {name: table.rows.drop("reason") for name, table in checked.items()}
-        market = DerivedMarket(silver, lexicon, known)
-        checked |= run_together(lake.spark, {name: partial(_derive, market, name) for name in wave})
-
-    now = dt.datetime.now(dt.timezone.utc)
+    checked = _derive_all(silver, lexicon)
+    now = dt.datetime.now(dt.UTC)
     actions = {name: partial(publish, lake, table, now) for name, table in checked.items()}
-    actions[metrics.GOLD_BAD_DATES] = silver.where(strict_date(F.col("date")).isNull()).count
-    bad_dates = run_together(lake.spark, actions)[metrics.GOLD_BAD_DATES]
+    actions["bad dates"] = silver.where(strict_date(F.col("date")).isNull()).count
+    bad_dates = run_together(lake.spark, actions)["bad dates"]
 
-    samples = [
-        Sample(metrics.GOLD_SECONDS, time.monotonic() - started),
-        Sample(metrics.GOLD_BAD_DATES, bad_dates),
-    ]
-    for name, table in checked.items():
-        samples.append(Sample(metrics.GOLD_ROWS, table.counts.accepted, "table", name))
-        samples.append(Sample(metrics.GOLD_REJECTED_ROWS, table.counts.rejected, "table", name))
-    lake.metrics.push("gold", samples)
-    return {name: table.counts for name, table in checked.items()}
+    loaded = {name: table.counts for name, table in checked.items()}
+    lake.metrics.push("gold", _samples(loaded, bad_dates, time.monotonic() - started))
+    return loaded
 
 
 def check(name: str, rows: DataFrame) -> CheckedTable:
@@ -117,7 +115,7 @@ def check(name: str, rows: DataFrame) -> CheckedTable:
 
 def publish(lake: Lake, table: CheckedTable, updated_at: dt.datetime | None = None) -> None:
     """Replace a warehouse table with the rows that passed, and quarantine the others."""
-    updated_at = updated_at or dt.datetime.now(dt.timezone.utc)
+    updated_at = updated_at or dt.datetime.now(dt.UTC)
     lake.quarantine(f"gold/{table.name}", table.rows.where("reason IS NOT NULL"))
     lake.gold.replace(table.name, table.rows.where("reason IS NULL"), updated_at)
     log.info("%s: %d rows published, %d set aside", table.name, *table.counts)
@@ -125,18 +123,15 @@ def publish(lake: Lake, table: CheckedTable, updated_at: dt.datetime | None = No
 
 def load_summary(lake: Lake, loaded: Mapping[str, RowCounts]) -> DataFrame:
     """For each loaded table, what the warehouse now holds and how many rows were set aside."""
+    if not loaded:
+        return local_table(lake.spark, [], LOAD_SUMMARY)
     rejected = local_table(
         lake.spark,
         [(name, counts.rejected) for name, counts in loaded.items()],
         struct_of(table_name=TEXT, rejected_count=LONG),
     )
-    no_rows = {"": local_table(lake.spark, [], gold_table("daily_returns").columns)}
-    coverage = table_coverage({name: lake.gold.read(name) for name in loaded} or no_rows)
-    return (
-        rejected.join(coverage, "table_name", "left")
-        .select("table_name", "row_count", "rejected_count", "tickers", "first_date", "last_date")
-        .fillna(0)
-    )
+    coverage = table_coverage({name: lake.gold.read(name) for name in loaded})
+    return rejected.join(coverage, "table_name", "left").select(LOAD_SUMMARY.names).fillna(0)
 
 
 def reconcile_counts(lake: Lake, samples: DataFrame | None = None) -> DataFrame:
@@ -153,5 +148,24 @@ def reconcile_counts(lake: Lake, samples: DataFrame | None = None) -> DataFrame:
     return count_drift(stored, samples)
 
 
-def _derive(market: Market, name: str) -> CheckedTable:
-    return check(name, market.table(name))
+def _derive_all(silver: DataFrame, lexicon: DataFrame | None) -> dict[str, CheckedTable]:
+    """Tables derive from all rows of earlier ones, also from those that were set aside."""
+
+    def derive(market: Market, name: str) -> CheckedTable:
+        return check(name, market.table(name))
+
+    checked: dict[str, CheckedTable] = {}
+    for wave in WAVES:
+        known = {name: table.rows.drop("reason") for name, table in checked.items()}
+        market = DerivedMarket(silver, lexicon, known)
+        steps = {name: partial(derive, market, name) for name in wave}
+        checked |= run_together(silver.sparkSession, steps)
+    return checked
+
+
+def _samples(loaded: Mapping[str, RowCounts], bad_dates: int, seconds: float) -> Iterator[Sample]:
+    yield Sample(metrics.GOLD_SECONDS, seconds)
+    yield Sample(metrics.GOLD_BAD_DATES, bad_dates)
+    for name, counts in loaded.items():
+        yield Sample(metrics.GOLD_ROWS, counts.accepted, "table", name)
+        yield Sample(metrics.GOLD_REJECTED_ROWS, counts.rejected, "table", name)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from marketlake.errors import NoInputError
 from marketlake.functions.text import typed_tickers
 from marketlake.operators import news, prices
 from marketlake.operators.records import silver_sample
@@ -55,7 +56,7 @@ class Market(ABC):
 
 
 class DerivedMarket(Market):
-    """Gold as lazy plans over Silver. Tables in ``known`` are taken as they are, not derived."""
+    """Gold as plans over Silver. Tables in ``known`` are taken as they are, not derived."""
 
     def __init__(
         self,
@@ -98,6 +99,8 @@ class StoredMarket(Market):
         self._tickers = None if tickers is None else typed_tickers(tickers)
 
     def table(self, name: str) -> DataFrame:
+        if not self._warehouse.exists(name):
+            raise NoInputError(f"the Gold table {name} has not been published yet")
         rows = self._warehouse.read(name).drop("updated_at")
         if self._tickers is not None:
             rows = rows.where(F.col("ticker").isin(self._tickers))

@@ -36,7 +36,7 @@ def learn_tone(
     Each run saves its model in a folder of its own, and all scoring uses that saved copy.
     """
     rows = with_hold_out(labelled, first_held_out)
-    path = f"{lake.root}/models/tone/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S.%f}"
+    path = f"{lake.root}/models/tone/{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S.%f}"
     ToneModel.train(rows.where("NOT held_out")).save(path)
     model = ToneModel.load(path)
 

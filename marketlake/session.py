@@ -1,28 +1,31 @@
-"""Spark session defaults for the command line and for scripts."""
+"""Spark session defaults for the command line and for scripts. Results never depend on them."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# Results never depend on these settings; they only make the jobs cheaper.
-DEFAULTS = {
+# These can only be set before a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Keep the generated code of all nine Gold plans, and of a stream's batches.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of each expression slows the building of every plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These give way to whatever the cluster or the caller has set.
+TUNING = {
     "spark.sql.session.timeZone": "UTC",
     # Split skewed join partitions even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows are narrow and compress well, so even a small shuffle is worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "192k",
-    # Keep the generated code of all nine Gold plans, and of a stream's batches.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     # Trim top-k groups before the shuffle for every limit that the charts allow.
     "spark.sql.optimizer.windowGroupLimitThreshold": "20000",
     # The lists that are collected per group are all short, so many fit in a hash table.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
-    # Recording the Python call site of each expression triples the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
 }
 
 
@@ -31,8 +34,12 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start a session, or return the running one. ``settings`` override the defaults."""
-    conf = SparkConf().setAppName(app_name).setAll(list({**DEFAULTS, **(settings or {})}.items()))
+    """Start a session, or return the running one. ``settings`` override all defaults."""
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)
     if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+        builder = builder.master(master)
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    for key, value in TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

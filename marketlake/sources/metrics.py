@@ -55,7 +55,7 @@ class MetricsLog:
 
     def push(self, job: str, samples: Iterable[Sample]) -> None:
         """Record samples. A failure is logged and no more, as monitoring must not fail a job."""
-        now = dt.datetime.now(dt.timezone.utc)
+        now = dt.datetime.now(dt.UTC)
         text = "".join(
             json.dumps({"pushed_at": now.isoformat(), "job": job, **asdict(sample)}) + "\n"
             for sample in samples

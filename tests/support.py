@@ -13,7 +13,7 @@ from marketlake.queries import plain_sql
 from marketlake.runtime import local_table
 from marketlake.sources.dataset import TABLE_SCHEMAS
 
-UTC = dt.timezone.utc
+UTC = dt.UTC
 DAY = dt.date(2025, 6, 30)
 NOON = dt.datetime(2025, 6, 30, 12, tzinfo=UTC)
 
