@@ -16,7 +16,7 @@ from marketlake.functions.text import has_content
 from marketlake.operators.ranking import clamp_limit, top_per_group
 from marketlake.runtime import observed
 from marketlake.schemas import ENVELOPE, FEEDS
-from marketlake.sources.filesystem import LISTING_SCHEMA, Files
+from marketlake.sources.filesystem import ANY_FILE_AGE, LISTING_SCHEMA, Files
 
 FILE_KEY = ("feed", "ingest_date", "file_name")
 PREVIEW_LINES = 25
@@ -86,9 +86,9 @@ class BronzeStore:
 
     def new_files(self) -> DataFrame:
         """A stream with a row for each file that lands, however old. No file is opened."""
-        options = {"recursiveFileLookup": True, "ignoreMissingFiles": True, "maxFileAge": "36500d"}
+        reader = self.spark.readStream.options(maxFileAge=ANY_FILE_AGE, ignoreMissingFiles=True)
         return (
-            self.spark.readStream.load(self.root, "binaryFile", LISTING_SCHEMA, **options)
+            reader.load(self.root, "binaryFile", LISTING_SCHEMA, recursiveFileLookup=True)
             .selectExpr(*_FILE_COLUMNS)
             .where(F.col("feed").isin(*FEEDS) & F.col("ingest_date").isNotNull())
         )

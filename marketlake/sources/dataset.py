@@ -59,7 +59,12 @@ class Dataset:
         Spark sizes tasks by compressed bytes, which says little about the cost of parsing. A table
         that is large enough to occupy the cluster is not shuffled.
         """
-        rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
+        rows = self.table(name)
         size = stored_bytes(rows)
-        tasks = min(cores, size // _WORTH_A_TASK)
-        return rows.repartition(tasks) if tasks > 2 and size < cores * _OCCUPIES_A_CORE else rows
+        tasks = tasks_for(self.spark, size)
+        return rows.repartition(tasks) if tasks > max(2, size // _OCCUPIES_A_CORE) else rows
+
+
+def tasks_for(spark: SparkSession, size: int) -> int:
+    """How many tasks at once pay for decoding this many compressed bytes."""
+    return max(1, min(spark.sparkContext.defaultParallelism, size // _WORTH_A_TASK))

@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 # The columns of Spark's binaryFile source, which lists files without opening them.
 LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
+# By default a file stream skips a late file that is a week older than the newest it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 class Files:
     """A thin handle on Hadoop's file system API, for folder names and small control files."""

@@ -15,7 +15,7 @@ from marketlake.plans.lake import Lake
 from marketlake.schemas import SCORE
 from marketlake.sources.feeds import feed_records, parse_feeds
 from marketlake.sources.merge_table import MergeTable
-from marketlake.streaming.runner import follow
+from marketlake.streaming.runner import counting_failures, fold_into_table
 
 _SIGHTING_ORDER = ("first_seen", "payload_id", "position")
 _STORY_FIELDS = ("ticker", "date", "source", "headline", "url")
@@ -27,23 +27,16 @@ def follow_stories(
 ) -> MergeTable:
     """Keep each polled story once, as first seen, with its last sighting and number of polls."""
 
-    def sightings(responses: DataFrame) -> DataFrame:
-        records = feed_records(parse_feeds(responses), watchlist)
+    def sightings(parsed: DataFrame) -> DataFrame:
+        records = feed_records(parsed, watchlist)
         records = records.selectExpr("*", "fetched_at AS first_seen", "fetched_at AS last_seen")
         once_per_poll = _fold_stories(records.withColumn("polls", F.lit(1)), "payload_id")
         return once_per_poll.withColumn("polls", F.lit(1))
 
     # A story's id contains its date, so the month of that date is a function of the key.
     by_month = "replace(regexp_extract(external_id, '[|]([0-9]{4}-[0-9]{2})-', 1), '-')"
-    name = "stories"
-    schema = _fold_stories(sightings(payloads)).schema
-    table = MergeTable(lake.spark, lake.table_path(name), schema, by_month)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(sightings(batch), _fold_stories, batch_id)
-
-    follow(payloads, lake.checkpoint_path(name), merge, every)
-    return table
+    stream = counting_failures(parse_feeds(payloads))
+    return fold_into_table(lake, "stories", stream, sightings, _fold_stories, by_month, every)
 
 
 def follow_tone(
@@ -66,15 +59,8 @@ def follow_tone(
             "copies * sentiment AS score_total",
         )
 
-    name, records = "news_tone", news_records(silver)
-    schema = _fold_tone(tallies(records)).schema
-    table = MergeTable(lake.spark, lake.table_path(name), schema, "year(date)")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(tallies(batch), _fold_tone, batch_id)
-
-    follow(records, lake.checkpoint_path(name), merge, every)
-    return table
+    stream = news_records(silver)
+    return fold_into_table(lake, "news_tone", stream, tallies, _fold_tone, "year(date)", every)
 
 
 def _fold_stories(sightings: DataFrame, *within: str) -> DataFrame:

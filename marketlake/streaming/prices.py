@@ -1,9 +1,4 @@
-"""Price tables that follow streams of responses and of Silver records.
-
-Polls repeat months of history and corrections come at any time, so there is no watermark after
-which state could be dropped. The state is the stored table itself: each batch is folded and merged
-into the partitions that it touches.
-"""
+"""Price tables that follow streams of responses and of Silver records."""
 
 from __future__ import annotations
 
@@ -22,7 +17,7 @@ from marketlake.operators.records import daily_bars, intraday_bars
 from marketlake.plans.lake import Lake
 from marketlake.sources import responses
 from marketlake.sources.merge_table import MergeTable
-from marketlake.streaming.runner import follow
+from marketlake.streaming.runner import counting_failures, fold_into_table, follow
 
 BY_MONTH = "year(date) * 100 + month(date)"
 
@@ -32,33 +27,30 @@ def follow_candles(
 ) -> MergeTable:
     """Merge a stream of candle responses into one daily bar for each coin."""
 
-    def fold(bars: DataFrame) -> DataFrame:
+    def bars(parsed: DataFrame) -> DataFrame:
+        return (
+            responses.candle_records(parsed, watchlist)
+            .withColumn("date", F.col("date").cast("date"))
+            .withColumnRenamed("fetched_at", "last_fetched_at")
+            .where("date IS NOT NULL")
+        )
+
+    def fold(candles: DataFrame) -> DataFrame:
         last_poll = F.max("last_fetched_at").alias("last_fetched_at")
-        return bars.groupBy(*DAILY_KEY).agg(*price_extremes(), last_poll)
+        return candles.groupBy(*DAILY_KEY).agg(*price_extremes(), last_poll)
 
-    bars = (
-        responses.candle_records(responses.parse_candles(payloads), watchlist)
-        .withColumn("date", F.col("date").cast("date"))
-        .withColumnRenamed("fetched_at", "last_fetched_at")
-        .where("date IS NOT NULL")
-    )
-    name = "live_daily_prices"
-    table = MergeTable(lake.spark, lake.table_path(name), fold(bars).schema, BY_MONTH)
-    follow(bars, lake.checkpoint_path(name), lambda new, at: table.upsert(new, fold, at), every)
-    return table
+    stream = counting_failures(responses.parse_candles(payloads))
+    return fold_into_table(lake, "live_daily_prices", stream, bars, fold, BY_MONTH, every)
 
 
 def follow_charts(lake: Lake, payloads: DataFrame, every: str | None = None) -> MergeTable:
     """Merge a stream of overlapping chart responses into one row for each intraday bar."""
-    bars = intraday_bars(responses.chart_records(responses.parse_charts(payloads)))
-    name = "intraday_prices"
-    table = MergeTable(lake.spark, lake.table_path(name), fold_intraday(bars).schema, BY_MONTH)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, fold_intraday, batch_id)
+    def bars(parsed: DataFrame) -> DataFrame:
+        return intraday_bars(responses.chart_records(parsed))
 
-    follow(bars, lake.checkpoint_path(name), merge, every)
-    return table
+    stream = counting_failures(responses.parse_charts(payloads))
+    return fold_into_table(lake, "intraday_prices", stream, bars, fold_intraday, BY_MONTH, every)
 
 
 def follow_returns(

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.runtime import scratch_folder
-from marketlake.sources.dataset import Dataset
+from marketlake.plans.lake import Lake
+from marketlake.runtime import scratch_folder, stored_bytes
+from marketlake.sources.dataset import Dataset, tasks_for
+from marketlake.sources.filesystem import ANY_FILE_AGE
+from marketlake.sources.merge_table import MergeTable
+
+log = logging.getLogger(__name__)
 
 REPLAY_BATCHES = 3
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def follow(
     stream: DataFrame,
@@ -32,6 +40,38 @@ def follow(
         query.awaitTermination()
     finally:
         query.stop()
+    for batch in query.recentProgress:
+        seen = {name: row.asDict() for name, row in batch.observedMetrics.items()}
+        log.info("batch %d took %d ms %s", batch.batchId, batch.batchDuration, seen or "")
+
+
+def fold_into_table(
+    lake: Lake,
+    name: str,
+    stream: DataFrame,
+    prepare: Step,
+    fold: Step,
+    partition_by: str,
+    every: str | None = None,
+) -> MergeTable:
+    """Keep the lake's table ``name`` equal to ``fold(prepare(all rows so far))``.
+
+    Polls repeat months of history and corrections come at any time, so there is no watermark after
+    which state could be dropped. The state is the table itself, into which each batch is merged.
+    """
+    schema = fold(prepare(stream)).schema
+    table = MergeTable(lake.spark, lake.table_path(name), schema, partition_by)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(prepare(batch), fold, batch_id)
+
+    follow(stream, lake.checkpoint_path(name), merge, every)
+    return table
+
+
+def counting_failures(parsed: DataFrame) -> DataFrame:
+    """Put the number of responses with a ``problem`` into each batch's progress report."""
+    return parsed.observe("responses", F.count("problem").alias("failed"))
 
 
 def landing_stream(dataset: Dataset, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -39,7 +79,7 @@ def landing_stream(dataset: Dataset, table: str, files_per_batch: int | None = N
     reader = dataset.spark.readStream.schema(dataset.table(table).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(dataset.path(table))
+    return reader.option("maxFileAge", ANY_FILE_AGE).parquet(dataset.path(table))
 
 
 def replay(dataset: Dataset, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
@@ -48,9 +88,10 @@ def replay(dataset: Dataset, table: str, batches: int = REPLAY_BATCHES) -> DataF
     A file cannot span batches, so a table of too few files is first spread over more. Any other
     is read where it lies.
     """
-    rows = dataset.table(table)
+    spark, rows = dataset.spark, dataset.table(table)
     files = len(rows.inputFiles())
     if files < batches:
-        dataset, files = Dataset(dataset.spark, scratch_folder(dataset.spark, "replay")), batches
-        rows.repartition(files, F.xxhash64(*rows.columns)).write.parquet(dataset.path(table))
+        dataset = Dataset(spark, scratch_folder(spark, "replay"))
+        files = batches * tasks_for(spark, stored_bytes(rows) // batches)
+        rows.repartition(files).write.parquet(dataset.path(table))
     return landing_stream(dataset, table, math.ceil(files / batches))

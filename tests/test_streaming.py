@@ -1,6 +1,7 @@
 import datetime as dt
 import itertools
 import json
+import re
 from decimal import Decimal
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from marketlake.sources.dataset import Dataset
 from marketlake.sources.lookups import default_lexicon
 from marketlake.sources.merge_table import MergeTable
 from marketlake.streaming.news import follow_tone
-from marketlake.streaming.prices import follow_returns
+from marketlake.streaming.prices import follow_charts, follow_returns
 from marketlake.streaming.runner import follow, landing_stream, replay
 from marketlake.streaming.silver import follow_bronze_files
 from tests import brute_force
@@ -93,6 +94,12 @@ def test_streamed_stories_match_brute_force(spark, data_dir):
     assert_rows(streams.stream_news_first_seen(spark, data_dir), expected)
 
 
+def test_a_stream_counts_the_responses_that_it_passes_over(spark, lake, awkward_dir, caplog):
+    caplog.set_level("INFO", "marketlake")
+    follow_charts(lake, replay(Dataset(spark, awkward_dir), "chart_payloads", batches=2))
+    assert sum(map(int, re.findall(r"'failed': (\d+)", caplog.text))) == 9
+
+
 def test_late_bars_change_the_primary_source_across_a_stop(lake, land, stop_after_upsert):
     def series(ticker, source, **closes):
         return [bar(ticker, f"2025-06-0{day[1]}", close, source) for day, close in closes.items()]
