@@ -1,6 +1,7 @@
 """The loaders that land archives and polled responses in Bronze.
 
 Every loader replaces the feed-days that it produces and no others, so running it again is safe.
+It follows that a polled source must be given all responses of a day, not just the new ones.
 """
 
 from __future__ import annotations

@@ -8,6 +8,7 @@ from marketlake.plans.lake import Lake
 from marketlake.plans.market import DerivedMarket
 from marketlake.runtime import scratch_folder
 from marketlake.sources.dataset import Dataset
+from marketlake.sources.warehouse import Warehouse
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,5 +31,5 @@ def market(spark: SparkSession, data_dir: str) -> DerivedMarket:
     return DerivedMarket(silver(spark, data_dir), lexicon(spark, data_dir))
 
 
-def new_lake(spark: SparkSession) -> Lake:
-    return Lake(spark, scratch_folder(spark, "lake"))
+def new_lake(spark: SparkSession, warehouse: Warehouse | None = None) -> Lake:
+    return Lake(spark, scratch_folder(spark, "lake"), warehouse)

@@ -6,19 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import inventory, monitoring
 from marketlake.operators.constraints import constraint_report
-from marketlake.plans.market import DerivedMarket
 from marketlake.queries.cleaning import bronze_scan
 from marketlake.queries.inputs import new_lake, silver, table
-from marketlake.runtime import materialize
-
-AUDITED_TABLES = (
-    "daily_prices",
-    "intraday_prices",
-    "daily_returns",
-    "top_movers",
-    "rolling_volatility_7d",
-    "news_volume_per_coin",
-)
 
 
 def bronze_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,10 +34,7 @@ def lake_coverage_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What would break the warehouse's keys, required columns and decimal ranges."""
-    records = silver(spark, data_dir)
-    returns = materialize(DerivedMarket(records).returns)
-    gold = DerivedMarket(records, known={"daily_returns": returns})
-    return constraint_report({name: gold.table(name) for name in AUDITED_TABLES}, records)
+    return constraint_report(silver(spark, data_dir))
 
 
 def run_metric_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,6 +110,23 @@ def test_a_stream_follows_a_dataset_folder(command, home, awkward_dir, tmp_path)
     assert list((home / "lake" / "current" / "live_daily_prices").rglob("*.parquet"))
 
 
+def test_only_the_newest_stock_files_can_be_loaded(spark, command, home, tmp_path):
+    folders = ["--stocks-folder", home / "Stocks", "--crypto-folder", home / "coins"]
+    choices = ["--layer", "bronze", "--skip-crypto", "--recent-records", 4, "--lake", tmp_path]
+    assert cli.main(["run", *map(str, folders + choices)]) == 0
+    assert rows(Lake(spark, str(tmp_path)).bronze.lines(), "feed") == [("stocks",)] * 4
+
+
+def test_learning_tone_labels_every_headline(command, home, awkward_dir):
+    assert command("learn-tone", "--dataset", awkward_dir, "--hold-out-from", "2025-04-01") == 0
+    assert pq.read_table(home / "lake" / "current" / "headline_tones").num_rows == 6
+
+
+def test_a_ready_made_query_runs_by_name(command, awkward_dir, capsys):
+    assert cli.main(["query", "refused_comparisons", "--dataset", awkward_dir]) == 0
+    assert "too_many" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     "arguments",
     [["run"], ["silver", "--date", "2020-01-01"], ["compare", "sun", "SUN"], ["stream", "charts"]],
