@@ -86,32 +86,27 @@ def correlation_matrix(requested: DataFrame, recent: DataFrame) -> DataFrame:
 
     An undefined correlation is 0, even on the diagonal. One triangle is computed and mirrored.
     """
-    series = recent.groupBy("ticker").agg(
-        F.map_from_entries(F.sort_array(F.collect_list(F.struct("date", "return_pct")))).alias("on")
-    )
-    lineups = (
+    by_date = F.map_from_entries(F.sort_array(F.collect_list(F.struct("date", "return_pct"))))
+    series = recent.groupBy("ticker").agg(by_date.alias("returns"))
+    pairs = (
         _fetch(requested, series)
         .groupBy("request_id")
-        .agg(F.collect_list(F.struct("ticker", "on")).alias("lineup"))
-    )
-    cells = (
-        lineups.selectExpr("request_id", "lineup", "explode(lineup) AS a")
+        .agg(F.collect_list(F.struct("ticker", "returns")).alias("lineup"))
+        .selectExpr("request_id", "lineup", "explode(lineup) AS a")
         .selectExpr("request_id", "a", "explode(filter(lineup, b -> b.ticker >= a.ticker)) AS b")
-        .selectExpr("request_id", "a.ticker AS one", "b", "explode(a.on) AS (date, x)")
-        .selectExpr("*", "b.ticker AS other", "try_element_at(b.on, date) AS y")
-        .withColumn("x", F.expr("IF(y IS NULL, NULL, x)"))
     )
-    triangle = cells.groupBy("request_id", "one", "other").agg(
-        F.count("y").alias("shared_days"), F.round(pearson("x", "y"), 4).alias("correlation")
+    triangle = (
+        pairs.selectExpr("*", "a.ticker AS one", "b.ticker AS other")
+        .selectExpr("*", "explode(a.returns) AS (date, x)")
+        .withColumn("y", F.try_element_at("b.returns", "date"))
+        .withColumn("x", F.when(F.isnotnull("y"), F.col("x")))
+        .groupBy("request_id", "one", "other")
+        .agg(F.count("y").alias("shared_days"), F.round(pearson("x", "y"), 4).alias("correlation"))
     )
-    return triangle.selectExpr(
-        "*", "explode(array_distinct(array(one, other))) AS ticker_a"
-    ).selectExpr(
-        "request_id",
-        "ticker_a",
-        "IF(ticker_a = one, other, one) AS ticker_b",
-        "shared_days",
-        "correlation",
+    return (
+        triangle.withColumn("ticker_a", F.explode(F.array_distinct(F.array("one", "other"))))
+        .withColumn("ticker_b", F.expr("IF(ticker_a = one, other, one)"))
+        .select("request_id", "ticker_a", "ticker_b", "shared_days", "correlation")
     )
 
 

@@ -38,9 +38,11 @@ FEWEST_BLOCKS = 4
 WINDOW_DAYS = 28
 WEEKEND_WEIGHT = 0.25
 BUCKET_TICKERS = 256
-SCREEN_PAYS_FROM = 4_096
 TYPICAL_SHARED_WINDOWS = 3
 
+# About the number of tickers at which hashing was measured to catch up with the exact search.
+SCREEN_PAYS_FROM = 65_000
+
 _PAIR_SCHEMA = "ticker string, peer string, shared_days long, correlation double"
 
 
@@ -102,7 +104,7 @@ def screen_pairs(
     Only tickers that fall on the same sides of some random hyperplanes are compared (Charikar,
     "Similarity estimation techniques from rounding algorithms", 2002). By default the number of
     hash ``bits`` grows with the market, which keeps the work well below quadratic, and is 0, an
-    exact search, for a market so small that hashing would cost more than it saves.
+    exact search, for a market in which hashing would still cost more than it saves.
     """
     series, count = _series(recent, min_shared)
     if bits is None:

@@ -48,16 +48,18 @@ class SilverStore:
         )
         return set(map(tuple, observed(written).get("partitions", ())))
 
-    def clear_days(self, days: Collection[dt.date], keep: Collection[Partition]) -> None:
-        """Replace every partition of the days, other than those to keep, with no records."""
+    def clear(self, partitions: Collection[Partition]) -> None:
+        """Replace those of the partitions that exist with no records."""
         files = Files(self.spark)
-        nothing = local_table(self.spark, [], SILVER).drop(*PARTITION_COLUMNS)
-        for name in files.children(self.root):
-            kind = unquote(name.removeprefix("source_type=")).replace(_EMPTY_VALUE, "")
-            for day in days:
-                folder = f"{self.root}/{name}/partition_date={day}"
-                if (kind, day) not in keep and files.exists(folder):
-                    nothing.write.parquet(folder, mode="overwrite")
+        kind_folders = {
+            unquote(name.removeprefix("source_type=")).replace(_EMPTY_VALUE, ""): name
+            for name in files.children(self.root)
+        }
+        for kind, day in partitions:
+            folder = f"{self.root}/{kind_folders.get(kind)}/partition_date={day}"
+            if kind in kind_folders and files.exists(folder):
+                nothing = local_table(self.spark, [], SILVER).drop(*PARTITION_COLUMNS)
+                nothing.write.parquet(folder, mode="overwrite")
 
     def read(self, day: dt.date | None = None) -> DataFrame:
         """All records, or those of one ingest day. A table that was never written is empty."""

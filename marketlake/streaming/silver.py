@@ -7,9 +7,6 @@ not touched, and cleaning a day twice gives the same rows, so a replayed batch d
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -26,7 +23,7 @@ def follow_bronze_files(lake: Lake, every: str | None = None) -> None:
 
     def clean(new_files: DataFrame, _batch_id: int) -> None:
         days = new_files.select(F.collect_set("ingest_date")).first()[0]
-        _clean_days(lake, days, bronze_records(lake.bronze.lines(days)))
+        _clean_again(lake, bronze_records(lake.bronze.lines(days)))
 
     follow(lake.bronze.new_files(), lake.checkpoint_path("bronze_files"), clean, every)
 
@@ -49,15 +46,20 @@ def follow_bronze_lines(lake: Lake, lines: DataFrame, every: str | None = None)
         )
         days = observed(arrived).get("days", [])
         reader = lake.spark.read.schema(records.schema).option("basePath", journal)
-        _clean_days(lake, days, reader.parquet(*(f"{journal}/ingest_date={day}" for day in days)))
+        _clean_again(lake, reader.parquet(*(f"{journal}/ingest_date={day}" for day in days)))
 
     follow(records, lake.checkpoint_path("bronze_lines"), clean, every)
 
 
-def _clean_days(lake: Lake, days: Collection[dt.date], bronze: DataFrame) -> None:
-    """Make the days in Silver hold just what their records give, which may be nothing yet."""
+def _clean_again(lake: Lake, bronze: DataFrame) -> None:
+    """Run the batch job, then empty the partitions that have input but no survivor any more.
+
+    A partition without any input stays, as its Bronze files may merely have expired.
+    """
+    incoming = Observation()
+    partitions = F.collect_set(F.struct("source_type", "ingest_date")).alias("partitions")
     try:
-        written = build_silver(lake, bronze=bronze).partitions
+        written = build_silver(lake, bronze=bronze.observe(incoming, partitions)).partitions
     except NoInputError:
-        written = set()
-    lake.silver.clear_days(days, keep=written)
+        return
+    lake.silver.clear(set(map(tuple, incoming.get["partitions"])) - written)

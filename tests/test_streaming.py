@@ -2,6 +2,8 @@ import datetime as dt
 import itertools
 import json
 import re
+import time
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 from pathlib import Path
 
@@ -18,7 +20,7 @@ from marketlake.streaming.prices import follow_charts, follow_returns
 from marketlake.streaming.runner import follow, landing_stream, replay
 from marketlake.streaming.silver import follow_bronze_files
 from tests import brute_force
-from tests.support import DAY, arrow_table, assert_rows, bar, rows, story
+from tests.support import DAY, arrow_table, assert_rows, bar, input_table, rows, story
 
 
 def extremes(bars, *names):
@@ -125,20 +127,34 @@ def test_a_stop_neither_loses_nor_doubles_counts(spark, lake, land, stop_after_u
     assert rows(tone, *counts) == [(Decimal("-0.1468"), 4, 1, 2)]
 
 
-def test_a_late_file_removes_a_stored_record_and_leaves_other_days_alone(lake):
+def test_a_standing_stream_picks_up_files_until_it_is_stopped(spark, lake, land):
+    stream = land(story("A", DAY, "Shares rally"))
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(follow_tone, lake, stream, default_lexicon(spark), "100 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        land(story("A", DAY, "Shares slump"))
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+    assert rows(running.result().read(), "headline_count") == [(2,)]
+
+
+def test_a_late_file_removes_a_stored_record_and_leaves_other_partitions_alone(spark, lake):
     def add_file(name, *records):
         path = Path(lake.bronze.root, name)
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text("\n".join(json.dumps(record, default=str) for record in records) + "\n")
 
+    lake.silver.write(input_table(spark, "silver_records", [bar("EXPIRED", DAY, 1.0)]))
     add_file("stocks/2025-06-29/a.jsonl", bar("A", DAY, 1.0))
     add_file(f"crypto_news/ingest_date={DAY}/a.jsonl", story("B", DAY, "Shares rally"))
     follow_bronze_files(lake)
-    assert rows(lake.silver.read(), "ticker") == [("A",), ("B",)]
+    assert rows(lake.silver.read(), "ticker") == [("A",), ("B",), ("EXPIRED",)]
     untouched = {file for file in lake.silver.read().inputFiles() if "06-29" in file}
 
     add_file(f"crypto_news/ingest_date={DAY}/b.jsonl", story("A", DAY, "shares RALLY", source=None))
     add_file("stocks/2025-06-28/blank.jsonl")
     follow_bronze_files(lake)
-    assert rows(lake.silver.read(), "ticker", "source_type") == [("A", "stock_ohlcv")]
+    assert rows(lake.silver.read(), "ticker", "close") == [("A", 1.0), ("EXPIRED", 1.0)]
     assert untouched and untouched <= set(lake.silver.read().inputFiles())
