@@ -171,6 +171,9 @@ def _suspicious_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray,
     # Two line breaks around every text keep the patterns below from seeing its neighbours.
     padded = np.insert(data, np.repeat(bounds, 2), ord("\n"))
     in_word = arrays.translated(padded, _IN_WORD, bool)
+    # An exclamation mark can only be a letter where the word goes on.
+    exclaims = padded == ord("!")
+    in_word = in_word & (~exclaims | np.roll(in_word & ~exclaims, -1))
     before, after = np.roll(in_word, 1), np.roll(in_word, -1)
     is_alone = in_word & ~before & ~after
     between = arrays.translated(padded, _IS_SPACER, bool) & before & after

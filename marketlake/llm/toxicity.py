@@ -30,11 +30,9 @@ MAX_TERMS = 2_000
 THRESHOLD = 0.5
 
 _STEM_BYTES = (4, 5, 6, 7)
-# Counts are divided by the root of the number of words plus this, so that one stray word decides
-# neither a very short nor a very long text.
+# A term's value falls with the root of the number of words plus this, so that one stray word
+# decides neither a very short nor a very long text.
 _LENGTH_PRIOR = 100
-# A term must beat chance by this log-likelihood ratio, since there are very many to choose from.
-_LEAST_EVIDENCE = 6.0
 _L1_PENALTY, _L2_PENALTY = 0.3, 0.02
 _STEPS = 400
 
@@ -158,20 +156,23 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: int) -> np.ndarray:
-    """The terms whose presence speaks most strongly for toxicity, by a likelihood-ratio test."""
+    """The terms whose presence speaks most strongly for toxicity, by a likelihood-ratio test.
+
+    More examples offer more terms that look telling by chance, so the bar rises with their number.
+    """
 
     def likelihood(toxic: Column, clean: Column) -> Column:
         parts = (F.when(n > 0, n * F.log(n / (toxic + clean))).otherwise(0) for n in (toxic, clean))
         return sum(parts)
 
-    toxic, clean = F.col("toxic"), F.col("clean")
+    toxic, clean, least = F.col("toxic"), F.col("clean"), math.log1p(n_toxic + n_clean)
     split = likelihood(toxic, clean) + likelihood(n_toxic - toxic, n_clean - clean)
     ranked = (
         examples.mapInArrow(_count_terms, "term long, toxic long, clean long")
         .groupBy("term")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
         .withColumn("evidence", split - likelihood(F.lit(n_toxic), F.lit(n_clean)))
-        .where((toxic * n_clean > clean * n_toxic) & (F.col("evidence") >= _LEAST_EVIDENCE))
+        .where((toxic * n_clean > clean * n_toxic) & (F.col("evidence") >= least))
         .orderBy(F.desc("evidence"), "term")
     )
     return ranked.limit(max_terms).toArrow()["term"].to_numpy()
@@ -185,7 +186,7 @@ def _features(terms: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarra
     known = np.flatnonzero(numbers >= 0)
     pairs, counts = np.unique(owners[known] << 32 | numbers[known], return_counts=True)
     text, term = np.divmod(pairs, 2**32)
-    return text, term, counts / np.sqrt(1 + words.counts()[text] / _LENGTH_PRIOR)
+    return text, term, (1 + np.log(counts)) / np.sqrt(1 + words.counts()[text] / _LENGTH_PRIOR)
 
 
 def _vectors(terms: np.ndarray, texts: pa.Array) -> pa.ListArray:

@@ -1,5 +1,6 @@
 import random
 import zlib
+from statistics import mean
 
 import pyarrow as pa
 import pytest
@@ -36,6 +37,7 @@ def model(spark):
     ("seen", "meant"),
     [
         ("You 1d10t!", "you idiot!"),
+        ("WHAT!! A!! LOSER!!", "what!! a!! loser!!"),
         ("$tup!d l0s3r", "stupid loser"),
         ("so s t u p i d then", "so stupid then"),
         ("i.d.i.o.t and lo-ser", "idiot and loser"),
@@ -69,14 +71,15 @@ def test_disguised_insults_are_caught_anywhere_in_a_text(spark, model):
 
 
 def test_held_out_accuracy(spark, data_root):
+    """Some junk texts are labelled toxic although garbling has left no toxic word in them."""
     folder = f"{data_root}/sf0.1"
-    truth = {row["doc_id"]: row["toxic"] for row in stored_records(folder, "labels")}
+    labels = {row["doc_id"]: row for row in stored_records(folder, "labels")}
     scored = rows(queries.toxicity_scores(spark, folder))
     assert all(held == (zlib.crc32(b"%d" % i) % 5 == 0) for i, held, _, _ in scored)
-    outcomes = [(truth[i], guess) for i, held, _, guess in scored if held and i in truth]
-    hits = outcomes.count((1, 1))
-    assert hits >= 0.95 * (hits + outcomes.count((1, 0)))
-    assert hits >= 0.95 * (hits + outcomes.count((0, 1)))
+    tested = [(labels[i], guess) for i, held, _, guess in scored if held and i in labels]
+    assert mean(label["toxic"] for label, guess in tested if guess) >= 0.98
+    assert mean(guess for label, guess in tested if label["toxic"] and label["quality"]) >= 0.98
+    assert mean(guess for label, guess in tested if label["toxic"]) >= 0.93
 
 
 @pytest.mark.parametrize("records", [[], [(1, None), (2, "some words")]])
