@@ -33,15 +33,14 @@ STRONG_CORRELATION = 0.8
 BLOCK_TICKERS = 1_024
 FEWEST_BLOCKS = 4
 
-# The screen hashes each four weeks of a series on its own, so series need only overlap in part.
-# Weekends weigh little, as they would set a coin apart from a stock that it follows on weekdays.
+# The screen hashes every four weeks of a series on their own, starting anew each fortnight, so two
+# series that share a month have a window nearly in common. Weekends weigh little, as they would set
+# a coin apart from a stock that it follows on weekdays.
 WINDOW_DAYS = 28
+WINDOW_STRIDE = 14
 WEEKEND_WEIGHT = 0.25
 BUCKET_TICKERS = 256
-TYPICAL_SHARED_WINDOWS = 3
-
-# About the number of tickers at which hashing was measured to catch up with the exact search.
-SCREEN_PAYS_FROM = 65_000
+FEWEST_BITS = 2
 
 _PAIR_SCHEMA = "ticker string, peer string, shared_days long, correlation double"
 
@@ -94,7 +93,7 @@ def clusters(
 def screen_pairs(
     recent: DataFrame,
     threshold: float = STRONG_CORRELATION,
-    miss_rate: float = 0.02,
+    miss_rate: float = 0.05,
     bits: int | None = None,
     min_shared: int = MIN_SHARED_DAYS,
     block_tickers: int = BLOCK_TICKERS,
@@ -103,17 +102,13 @@ def screen_pairs(
 
     Only tickers that fall on the same sides of some random hyperplanes are compared (Charikar,
     "Similarity estimation techniques from rounding algorithms", 2002). By default the number of
-    hash ``bits`` grows with the market, which keeps the work well below quadratic, and is 0, an
-    exact search, for a market in which hashing would still cost more than it saves.
+    hash ``bits`` grows with the market, which keeps the work well below quadratic. There are enough
+    hash tables that a pair right at the threshold is missed at ``miss_rate`` in a single window,
+    which is all that the shortest overlap offers. Longer overlaps are missed far less often.
     """
     series, count = _series(recent, min_shared)
-    if bits is None:
-        bits = math.ceil(math.log2(count / BUCKET_TICKERS)) if count >= SCREEN_PAYS_FROM else 0
-    if bits:
-        tables = _tables_needed(bits, threshold, miss_rate)
-        tiles = _hashed_tiles(series, bits, tables, block_tickers)
-    else:
-        tiles = _all_tiles(series, count, min_shared, block_tickers)
+    bits = bits or max((count // BUCKET_TICKERS).bit_length(), FEWEST_BITS)
+    tiles = _hashed_tiles(series, bits, _tables_needed(bits, threshold, miss_rate), block_tickers)
     return (
         _per_tile(tiles, min_shared, partial(strong_pairs, threshold=threshold), _PAIR_SCHEMA)
         .groupBy(
@@ -193,15 +188,19 @@ def _hashed_tiles(series: DataFrame, bits: int, tables: int, block_tickers: int)
 def _tables_needed(bits: int, threshold: float, miss_rate: float) -> int:
     """How many hash tables keep the misses of a pair right at the threshold to ``miss_rate``."""
     same_side = 1 - math.acos(min(threshold, 0.99)) / math.pi
-    return math.ceil(math.log(miss_rate, 1 - same_side ** (bits + 1)) / TYPICAL_SHARED_WINDOWS)
+    return math.ceil(math.log(miss_rate, 1 - same_side ** (bits + 1)))
 
 
 def _hash_windows(days: pa.Array, returns: pa.Array, bits: int, tables: int) -> pa.Array:
     """For each series, its bucket in every table and every window that it has returns in."""
-    owner = pc.list_parent_indices(days).to_numpy()
-    window, slot = np.divmod(days.flatten().to_numpy().astype(np.int64), WINDOW_DAYS)
+    overlaps = np.arange(WINDOW_DAYS // WINDOW_STRIDE)
+    owner = np.repeat(pc.list_parent_indices(days).to_numpy(), len(overlaps))
+    day = days.flatten().to_numpy().astype(np.int64)[:, None]
+    window = (day // WINDOW_STRIDE - overlaps).ravel()
+    slot = (day % WINDOW_STRIDE + overlaps * WINDOW_STRIDE).ravel()
     pieces, piece = np.unique(np.stack([owner, window], axis=1), axis=0, return_inverse=True)
     values = np.nan_to_num(returns.flatten().to_numpy(), posinf=0.0, neginf=0.0)
+    values = np.repeat(values, len(overlaps))
     vectors = np.zeros((len(pieces), WINDOW_DAYS))
     vectors[piece, slot] = values - (np.bincount(piece, values) / np.bincount(piece))[piece]
 

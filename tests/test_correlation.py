@@ -82,10 +82,30 @@ def test_hashing_finds_nearly_all_strong_pairs_and_no_others(
     assert set(found) <= wanted
 
 
-def test_a_small_market_is_screened_exactly(spark, data_dir):
-    pairs = sql_rows(data_dir, "comparable_pairs")
-    expected = [(a, b, r) for a, b, _, r in pairs if a < b and abs(r) >= 0.8]
-    assert_rows(prices.correlated_pairs_approx(spark, data_dir), expected)
+@pytest.mark.parametrize("bits", [None, 8, 10])
+def test_hashing_finds_the_shortest_overlaps_right_at_the_threshold(spark, bits):
+    chance, points = np.random.default_rng(5), []
+    for pair in range(200):
+        days = (DAY - dt.timedelta(age) for age in range(pair % 14, 90))
+        shared = [day for day in days if pair % 3 == 0 or day.weekday() < 5][: 30 + pair % 4]
+        moves = chance.standard_normal((len(shared), 2))
+        one, unrelated = np.linalg.qr(moves - moves.mean(axis=0))[0].T
+        strength = chance.uniform(0.8001, 0.82) * chance.choice([1, -1])
+        other = strength * one + np.sqrt(1 - strength**2) * unrelated
+        earlier = [shared[-1] - dt.timedelta(age) for age in range(1, 30)]
+        history = chance.normal(0, one.std(), len(earlier))
+        points += zip(itertools.repeat(f"{pair}a"), shared + earlier, [*one, *history])
+        points += zip(itertools.repeat(f"{pair}b"), shared, other)
+    recent = frame(spark, "ticker string, date date, return_pct double", points)
+    assert correlation.screen_pairs(recent, bits=bits).count() >= 0.93 * 200
+
+
+def test_the_screen_finds_nine_in_ten_pairs_of_the_largest_sample(spark, data_root):
+    pairs = sql_rows(f"{data_root}/sf0.1", "comparable_pairs")
+    wanted = {(a, b): r for a, b, _, r in pairs if a < b and abs(r) >= 0.8}
+    found = rows(prices.correlated_pairs_approx(spark, f"{data_root}/sf0.1"))
+    assert len(found) >= 0.9 * len(wanted)
+    assert all(wanted[a, b] == pytest.approx(r) for a, b, r in found)
 
 
 def test_a_market_without_usable_series(recent):
