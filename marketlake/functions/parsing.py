@@ -59,7 +59,7 @@ def with_json(rows: DataFrame, name: str, text: Column, schema: str) -> DataFram
     fields = f"value {schema}, reached_end boolean, {_FLAWED} string"
     document = F.col(name)
     well_formed = document[_FLAWED].isNull() | F.json_object_keys(document[_FLAWED]).isNotNull()
-    value = F.when(document["reached_end"] & well_formed, document["value"])
+    value = F.when(document["reached_end"] & well_formed & _stands_alone(text), document["value"])
     parsed = rows.withColumn(name, evaluated_once(F.from_json(framed, fields, _STRICT_JSON)))
     return parsed.withColumn(name, evaluated_once(value))
 
@@ -79,6 +79,15 @@ def list_literal(text: Column) -> Column:
     )
 
 
+def _stands_alone(text: Column) -> Column:
+    """Whether text that fits as a member of an object has no further members after its value.
+
+    Those would not fit in an array. A flat object, as a record is, needs no such second scan.
+    """
+    is_flat_object = text.startswith("{") & (F.instr(text, "}") == F.length(text))
+    return is_flat_object | (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+
+
 def _unescape(text: Column) -> Column:
     pieces = matches(text, rf"(?s)[^\\]++|{_SURROGATE_PAIR}|{_CODE_POINT}|\\.")
     decoded = F.array_join(F.transform(pieces, _decode_piece), "")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StructType
 
 from marketlake.runtime import stored_bytes
 from marketlake.schemas import DAY, DOUBLE, ENVELOPE, INSTANT, LONG, TEXT, struct_of
@@ -25,6 +25,13 @@ TABLE_SCHEMAS = {
     "feed_payloads": struct_of(payload_id=LONG, source=TEXT, ticker=TEXT, **_RESPONSE),
     "watchlist": struct_of(ticker=TEXT, kind=TEXT, coin_id=TEXT, aliases=ArrayType(TEXT)),
     "sentiment_lexicon": struct_of(term=TEXT, kind=TEXT, weight=DOUBLE),
+    "sentiment_model": struct_of(
+        model_name=TEXT,
+        network=BinaryType(),
+        tokenizer=TEXT,
+        labels=ArrayType(TEXT),
+        max_tokens=LONG,
+    ),
     "bronze_lines": struct_of(feed=TEXT, ingest_date=DAY, file_name=TEXT, line_no=LONG, line=TEXT),
     "silver_records": StructType([*ENVELOPE, *struct_of(partition_date=DAY)]),
     "labelled_headlines": struct_of(

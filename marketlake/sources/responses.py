@@ -32,8 +32,10 @@ _CHART = f"""struct<chart: struct<result: array<struct<
 def parse_candles(payloads: DataFrame) -> DataFrame:
     """Each response's ``candles``, up to the first that does not start with five numbers."""
     first_bad = F.array_position(F.transform("candles", F.isnull), True).cast("int")
+    # Elements are read as text. A space after every quote keeps a string from passing as an array.
+    body = F.replace("body", F.lit('"'), F.lit('" '))
     return (
-        with_json(payloads, "elements", F.col("body"), "array<string>")
+        with_json(payloads, "elements", body, "array<string>")
         .withColumn("candles", evaluated_once(F.transform("elements", _candle)))
         .withColumn("first_bad", first_bad)
         .selectExpr(

@@ -52,6 +52,7 @@ def write_awkward_dataset(folder):
         "feed_payloads": _responses(("source", "ticker", "body"), FEEDS),
         "watchlist": _named(("ticker", "kind", "coin_id", "aliases"), WATCHLIST),
         "sentiment_lexicon": _named(("term", "kind", "weight"), LEXICON),
+        "sentiment_model": [],
         "labelled_headlines": _labels(),
         "compare_requests": _requests(),
         "metric_samples": _samples(),
@@ -175,6 +176,11 @@ def _bronze_lines():
         news("kindless", "kept", source_type=""),
         news("slash", "kept too", source_type="a/b=c"),
         *(news(f"no {name}", name, **{name: None}) for name in ("source", "external_id")),
+        news("braces", "{one} and {two}"),
+        '{"source":"a"},"x":1',
+        '{"source":"a"},"value":{"source":"b"}',
+        '{"source":"a"},"reached_end":true}',
+        '{"source":"a"}]',
     ]
     placed = [
         ("crypto_news", DAY, lines),
@@ -240,6 +246,8 @@ CANDLES = [
     ("bare", "[[0, 1, 1, 1, 1], null]"),
     *(("bare", body) for body in ["[]", "[7]", "[[0, 1, 1, 1, 1], [0,", "[[0,1,1,1,1]] x"]),
     *(("bare", body) for body in _FAILURES),
+    ("bare", '[[1,2,3,4,5], "[6,7,8,9,10]", [11,12,13,14,15]]'),
+    ("bare", '[[1,2,3,4,5]],"x":1'),
 ]
 
 
@@ -266,6 +274,7 @@ CHARTS = [
     ("ABC", "1m", _chart([0, 60], open=[1, 1], close=[1, 2]).replace("[1, 1]", "[1, 1,]")),
     ("ABC", "1m", _chart(None)),
     *(("ABC", "1m", body) for body in ['{"chart": {"result": []}}', "[]", *_FAILURES]),
+    ("ABC", "1m", _chart([0], close=[1]) + ',"x":1'),
 ]
 
 

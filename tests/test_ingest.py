@@ -167,21 +167,21 @@ def test_candles_get_their_own_stamps_and_failures_are_kept(spark, lake, awkward
     landing = bronze.ingest_candles(lake, raw.candles.repartition(3), raw.watchlist)
 
     stamps = rows(lake.bronze.read(landing.feed, landing.schema), "ingested_at")
-    assert len(set(stamps)) == landing.records == 7
+    assert len(set(stamps)) == landing.records == 8
     assert dt.datetime.fromisoformat(stamps[-1][0]) == NOON
 
     kept = spark.read.parquet(lake.quarantine_path("responses/crypto_live"))
-    assert landing.failed_responses == 11
-    assert rows(kept.groupBy("problem").count()) == [("bad_candle", 5), ("unreadable", 6)]
+    assert landing.failed_responses == 13
+    assert rows(kept.groupBy("problem").count()) == [("bad_candle", 6), ("unreadable", 7)]
 
 
 def test_failed_responses_name_their_problem(spark, awkward_dir):
     counts = ingest.failed_responses(spark, awkward_dir).groupBy("feed", "problem").count()
     assert rows(counts) == [
-        ("crypto_live", "bad_candle", 5),
-        ("crypto_live", "unreadable", 6),
+        ("crypto_live", "bad_candle", 6),
+        ("crypto_live", "unreadable", 7),
         ("intraday", "no_result", 2),
-        ("intraday", "unreadable", 6),
+        ("intraday", "unreadable", 7),
         ("intraday", "unsupported_interval", 1),
         ("news_rss", "unreadable", 6),
     ]

@@ -99,7 +99,7 @@ def test_streamed_stories_match_brute_force(spark, data_dir):
 def test_a_stream_counts_the_responses_that_it_passes_over(spark, lake, awkward_dir, caplog):
     caplog.set_level("INFO", "marketlake")
     follow_charts(lake, replay(Dataset(spark, awkward_dir), "chart_payloads", batches=2))
-    assert sum(map(int, re.findall(r"'failed': (\d+)", caplog.text))) == 9
+    assert sum(map(int, re.findall(r"'failed': (\d+)", caplog.text))) == 10
 
 
 def test_late_bars_change_the_primary_source_across_a_stop(lake, land, stop_after_upsert):
