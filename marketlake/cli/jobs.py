@@ -19,7 +19,7 @@ from marketlake.cli.options import (
     watchlist,
 )
 from marketlake.errors import NoInputError
-from marketlake.models.pretrained import distribute_onnx_model, vader_scorer, with_model_sentiment
+from marketlake.models import pretrained
 from marketlake.operators.news import distinct_headlines
 from marketlake.plans import gold, silver
 from marketlake.plans.bronze import SOURCES, RawInputs
@@ -83,7 +83,9 @@ def register(commands: Commands) -> None:
     parser.add_argument("--hold-out-from", type=iso_day, required=True)
 
     parser = add_command(commands, "score", _score)
-    parser.add_argument("--onnx", nargs=2, metavar=("MODEL", "TOKENIZER"), help="else use VADER")
+    model = parser.add_mutually_exclusive_group(required=True)
+    model.add_argument("--onnx", nargs=2, metavar=("MODEL", "TOKENIZER"), help="a model's files")
+    model.add_argument("--dataset", help="folder with the table sentiment_model")
 
 
 def _run(spark: SparkSession, options: Namespace) -> Tables:
@@ -141,9 +143,13 @@ def _learn_tone(spark: SparkSession, options: Namespace) -> None:
 
 def _score(spark: SparkSession, options: Namespace) -> Tables:
     """Score every headline in Silver with a sentiment model trained elsewhere."""
-    load = distribute_onnx_model(spark, *options.onnx) if options.onnx else vader_scorer
+    if options.onnx:
+        load = pretrained.distribute_onnx_model(spark, *options.onnx)
+    else:
+        models = Dataset(spark, options.dataset).table("sentiment_model")
+        load = pretrained.stored_onnx_model(models)
     headlines = distinct_headlines(open_lake(spark, options).silver.read())
-    return {"headline_scores": with_model_sentiment(headlines, load)}
+    return {"headline_scores": pretrained.with_model_sentiment(headlines, load)}
 
 
 def _raw_inputs(spark: SparkSession, options: Namespace) -> RawInputs:

@@ -1,13 +1,15 @@
 """Scoring headlines with a sentiment model that was trained elsewhere.
 
 A scorer is any function from a list of texts to as many scores from -1 to 1. It is given as a
-loader, so that the model is built inside each task and never travels with it.
+loader, so that the model is built inside each task.
 """
 
 from __future__ import annotations
 
 import posixpath
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -15,6 +17,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.errors import LakeError, NoInputError
 from marketlake.functions.labels import sentiment_label
 from marketlake.runtime import ship_with_tasks
 from marketlake.schemas import SCORE
@@ -23,6 +26,7 @@ ship_with_tasks(__name__)
 
 LABELS = ("positive", "negative", "neutral")
 WINDOW = 512
+MAX_STORED_MODEL_BYTES = 128 * 2**20
 
 Scorer = Callable[[list[str]], Sequence[float]]
 
@@ -54,14 +58,22 @@ def with_model_sentiment(
     )
 
 
-def vader_scorer() -> Scorer:
-    """The compound score of the optional ``vaderSentiment`` package."""
-    try:
-        from vaderSentiment.vaderSentiment import SentimentIntensityAnalyzer
-    except ImportError as error:
-        raise ImportError("install vaderSentiment on every executor to use this scorer") from error
-    analyzer = SentimentIntensityAnalyzer()
-    return lambda texts: [analyzer.polarity_scores(text)["compound"] for text in texts]
+def stored_onnx_model(models: DataFrame, name: str | None = None) -> Callable[[], Scorer]:
+    """The loader of a classifier kept in a table: the one with this name, or else the first.
+
+    Its ``network`` and ``tokenizer`` travel with the tasks, so their size is checked first. A larger
+    model is fetched by the executors themselves through :func:`distribute_onnx_model`.
+    """
+    named = models if name is None else models.where(F.col("model_name") == name)
+    size = F.length("network").cast("long") + F.octet_length("tokenizer")
+    chosen = named.select("model_name", size.alias("size")).orderBy("model_name").first()
+    if chosen is None:
+        raise NoInputError(f"the table of models holds no {name or 'model'}")
+    if chosen.size > MAX_STORED_MODEL_BYTES:
+        raise LakeError(f"{chosen.model_name} is too large to send with tasks; supply it as files")
+    model = models.where(F.col("model_name") == chosen.model_name).first()
+    network, labels = bytes(model.network), list(model.labels)
+    return partial(onnx_scorer, network, model.tokenizer, labels, model.max_tokens)
 
 
 def distribute_onnx_model(
@@ -75,17 +87,21 @@ def distribute_onnx_model(
     paths = (model_path, tokenizer_path)
     for path in paths:
         spark.sparkContext.addFile(path)
-    names = [posixpath.basename(path) for path in paths]
-    return lambda: onnx_scorer(*map(SparkFiles.get, names), labels, window)
+
+    def load() -> Scorer:
+        network, tokenizer = (SparkFiles.get(posixpath.basename(path)) for path in paths)
+        return onnx_scorer(network, Path(tokenizer).read_text(encoding="utf-8"), labels, window)
+
+    return load
 
 
 def onnx_scorer(
-    model_path: str, tokenizer_path: str, labels: Sequence[str] = LABELS, window: int = WINDOW
+    network: str | bytes, tokenizer_json: str, labels: Sequence[str] = LABELS, window: int = WINDOW
 ) -> Scorer:
     """A sequence classifier in ONNX format: its chance of ``positive`` less that of ``negative``.
 
-    ``labels`` names the model's outputs in order. A text longer than the model's ``window`` of
-    tokens is scored window by window, and the scores are averaged by length.
+    ``network`` is the model's path or content, and ``labels`` names its outputs in order. A text
+    longer than its ``window`` of tokens is scored window by window, and averaged by length.
     """
     try:
         import onnxruntime
@@ -93,13 +109,13 @@ def onnx_scorer(
     except ImportError as error:
         raise ImportError("install onnxruntime and tokenizers on every executor") from error
 
-    tokenizer = Tokenizer.from_file(tokenizer_path)
+    tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_padding()
     tokenizer.no_truncation()
     room = window - tokenizer.num_special_tokens_to_add(False)
     options = onnxruntime.SessionOptions()
     options.intra_op_num_threads = 1
-    model = onnxruntime.InferenceSession(model_path, options)
+    model = onnxruntime.InferenceSession(network, options)
     polarity = np.array([{"positive": 1, "negative": -1}.get(label, 0) for label in labels])
     fields = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
 

@@ -17,7 +17,7 @@ from marketlake.runtime import materialize
 AXES = tuple(PROFILE_AXES)
 CELLS_PER_AXIS = 12
 SEED_TRIALS = 8
-MAX_STEPS = 100
+SEED_STEPS = 100
 SETTLED_SHARE = 0.005
 
 # Means are rounded, so that the order in which Spark adds doubles cannot tip an assignment.
@@ -47,15 +47,17 @@ def profile_clusters(scores: DataFrame, clusters: int = 5) -> DataFrame:
 
 
 def _settle(points: DataFrame, seeds: np.ndarray, clusters: int) -> tuple[np.ndarray, list[Row]]:
-    """Centres and their groups, such that moving to the groups' means would move few points."""
+    """Centres and their groups, such that moving to the groups' means would move few points.
+
+    Every step lowers the sum of squared distances, so the loop ends without a limit on steps.
+    """
     centres, groups = _without_gaps(points, seeds, _groups(points, seeds, seeds), clusters)
-    for _ in range(MAX_STEPS):
+    while True:
         means = _means(groups).round(_MEAN_PLACES)
         regrouped = _groups(points, means, centres)
         if sum(g.arrivals for g in regrouped) <= SETTLED_SHARE * sum(g.size for g in groups):
-            break
+            return centres, groups
         centres, groups = _without_gaps(points, means, regrouped, clusters)
-    return centres, groups
 
 
 def _without_gaps(
@@ -95,7 +97,7 @@ def _cluster_cells(
         centres = np.vstack([centres, random.choice(places, p=odds / odds.sum())])
 
     owner = None
-    for _ in range(MAX_STEPS):
+    for _ in range(SEED_STEPS):
         owner, before = gaps(centres).argmin(axis=1), owner
         if np.array_equal(owner, before):
             break

@@ -36,11 +36,11 @@ class ToneModel:
     classifier: NaiveBayesModel
 
     @classmethod
-    def train(cls, labelled: DataFrame) -> ToneModel:
+    def train(cls, labelled: DataFrame, damp_repeats: bool = False) -> ToneModel:
         """Fit on the rows that have a headline and a ``tone``.
 
-        Repeated and conflicting labels all count. A repeat adds less than the one before it, or
-        else a story that was labelled a million times would drown out the rest of its tone.
+        Repeated and conflicting labels all count in full. With ``damp_repeats`` their weight grows
+        only with the logarithm, so that a story labelled a million times cannot drown out the rest.
         """
         labels = with_tone(labelled).groupBy("headline", "tone").count()
 
@@ -49,7 +49,7 @@ class ToneModel:
         examples = labels.union(blanks).select(
             "headline",
             (F.array_position(F.lit(list(TONES)), F.col("tone")) - 1).alias("label"),
-            F.ceil(1 + F.log2("count")).alias("weight"),
+            (F.ceil(1 + F.log2("count")) if damp_repeats else F.col("count")).alias("weight"),
         )
         classifier = NaiveBayes(smoothing=SMOOTHING, weightCol="weight")
         return cls(classifier.fit(_with_features(examples, FEATURE_SLOTS)))

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.models import next_return
+from marketlake.models.evaluation import scorer_accuracy
+from marketlake.models.pretrained import stored_onnx_model, with_model_sentiment
 from marketlake.models.profiles import profile_clusters
-from marketlake.operators.news import daily_tone
+from marketlake.operators.news import daily_tone, distinct_headlines
+from marketlake.operators.sentiment import with_sentiment
+from marketlake.operators.skew import task_count
 from marketlake.plans.tone import learn_tone
 from marketlake.queries.comparison import profile_scores
-from marketlake.queries.inputs import market, new_lake, silver, table
+from marketlake.queries.inputs import lexicon, market, new_lake, silver, table
 
 FIRST_HELD_OUT_DAY = dt.date(2025, 4, 1)
 
@@ -34,3 +39,23 @@ def next_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticker_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """All tickers in five segments with similar return, volatility, news and price profiles."""
     return profile_clusters(profile_scores(spark, data_dir))
+
+
+def pretrained_headline_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct news headline, scored from -1 to 1 by the dataset's supplied classifier."""
+    return _scored_by_model(spark, data_dir, distinct_headlines(silver(spark, data_dir)))
+
+
+def sentiment_scorer_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lexicon and the supplied classifier against readers' judgements, tone by tone."""
+    scorers = {
+        "lexicon": partial(with_sentiment, lexicon=lexicon(spark, data_dir)),
+        "pretrained": partial(_scored_by_model, spark, data_dir),
+    }
+    return scorer_accuracy(table(spark, data_dir, "labelled_headlines"), scorers)
+
+
+def _scored_by_model(spark: SparkSession, data_dir: str, headlines: DataFrame) -> DataFrame:
+    """A headline is few bytes but much inference, so the number of tasks does not go by size."""
+    load = stored_onnx_model(table(spark, data_dir, "sentiment_model"))
+    return with_model_sentiment(headlines.repartition(task_count(headlines), "headline"), load)

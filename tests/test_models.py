@@ -5,14 +5,25 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
-from marketlake.models import next_return
+from marketlake.errors import NoInputError
+from marketlake.models import next_return, pretrained, profiles
+from marketlake.models.evaluation import scorer_accuracy
 from marketlake.models.pretrained import onnx_scorer, with_model_sentiment
 from marketlake.models.profiles import AXES, profile_clusters
 from marketlake.models.tone import ToneModel
 from marketlake.plans.tone import HEADLINE_TONES, learn_tone
 from marketlake.queries import models
 from marketlake.sources.dataset import Dataset
-from tests.support import DAY, assert_rows, frame, input_table, rows, sql_rows, story
+from tests.support import (
+    DAY,
+    assert_rows,
+    frame,
+    input_table,
+    rows,
+    sql_rows,
+    stored_records,
+    story,
+)
 
 OBSERVATIONS = "tone double, log_headlines double, same_day_return double, next_return double"
 SCORES = "ticker string, " + ", ".join(f"{axis} double" for axis in AXES)
@@ -103,6 +114,21 @@ def test_tone_model_answers_for_odd_labels(spark, awkward_dir):
     assert all(1 / 3 - 1e-9 <= confidence <= 1 for *_, confidence in predictions)
 
 
+def test_eight_votes_beat_five(spark):
+    votes = [("gains", "negative")] * 8 + [("gains", "positive")] * 5
+    labelled = frame(spark, "headline string, tone string", votes)
+    assert set(rows(ToneModel.train(labelled).predict(labelled), "predicted_tone")) == {("negative",)}
+
+
+def test_clusters_settle_however_poor_their_seeds(spark, monkeypatch):
+    monkeypatch.setattr(profiles, "_seeds", lambda *_: np.outer(np.arange(5) / 200, [1, 0, 0, 0]))
+    line = np.linspace(0, 1, 200)
+    scores = frame(spark, SCORES, [(f"T{n:03}", x, 0, 0, 0) for n, x in enumerate(line)])
+    labels = np.array([cluster for _, cluster, _ in rows(profile_clusters(scores))])
+    means = np.array([line[labels == cluster].mean() for cluster in range(5)])
+    assert np.mean(abs(line[:, None] - means).argmin(axis=1) == labels) >= 0.98
+
+
 def test_tone_model_without_labels_is_undecided(spark):
     model = ToneModel.train(input_table(spark, "labelled_headlines", []))
     predicted = model.predict(frame(spark, "headline string", [("anything",)]))
@@ -129,11 +155,10 @@ def test_a_supplied_scorer_sees_every_text_in_small_batches(spark):
     ]
 
 
-def test_onnx_scorer_reads_a_long_text_to_its_end(tmp_path, monkeypatch):
+def test_onnx_scorer_reads_a_long_text_to_its_end(monkeypatch):
     runtime, tokenizers = map(pytest.importorskip, ("onnxruntime", "tokenizers"))
     tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel({"?": 0, "up": 1, "down": 2}, "?"))
     tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
-    tokenizer.save(str(tmp_path / "tokenizer.json"))
 
     def run(_outputs, feed):
         assert feed["input_ids"].shape == feed["attention_mask"].shape
@@ -143,5 +168,38 @@ def test_onnx_scorer_reads_a_long_text_to_its_end(tmp_path, monkeypatch):
     inputs = [SimpleNamespace(name=name) for name in ("input_ids", "attention_mask")]
     model = SimpleNamespace(run=run, get_inputs=lambda: inputs)
     monkeypatch.setattr(runtime, "InferenceSession", lambda *_: model)
-    score = onnx_scorer("model.onnx", str(tmp_path / "tokenizer.json"), window=4)
+    score = onnx_scorer("model.onnx", tokenizer.to_str(), window=4)
     assert score(["up", " ", "x " * 11 + "down"]) == pytest.approx([1, 0, -1 / 3])
+
+
+def test_a_supplied_model_scores_alike_from_a_table_and_from_files(spark, sample_dir, tmp_path):
+    (model,) = stored_records(sample_dir, "sentiment_model")
+    paths = tmp_path / "supplied.onnx", tmp_path / "supplied.json"
+    paths[0].write_bytes(model["network"])
+    paths[1].write_text(model["tokenizer"], encoding="utf-8")
+    shape = model["labels"], model["max_tokens"]
+    from_files = pretrained.distribute_onnx_model(spark, *map(str, paths), *shape)
+
+    scored = models.pretrained_headline_sentiment(spark, sample_dir)
+    assert rows(scored) == rows(with_model_sentiment(scored.select("headline"), from_files))
+    assert scored.count() == len(sql_rows(sample_dir, "headline_sentiment"))
+    with pytest.raises(NoInputError):
+        pretrained.stored_onnx_model(Dataset(spark, sample_dir).table("sentiment_model"), "other")
+
+
+def test_scorer_accuracy_by_hand(spark):
+    judged = [("positive", "positive")] * 3 + [("positive", "negative"), ("negative", "negative")]
+    judged += [(None, "neutral"), ("neutral", "Neutral"), ("neutral", None)]
+    labelled = frame(spark, "headline string, tone string", judged)
+    parrot = {"parrot": lambda texts: texts.selectExpr("*", "headline AS sentiment_label")}
+    assert rows(scorer_accuracy(labelled, parrot)) == [
+        ("parrot", "negative", 2, 1, 0, 1, 0.5, 1.0, 0.8),
+        ("parrot", "neutral", 0, 0, 0, 0, None, None, 0.8),
+        ("parrot", "positive", 3, 3, 0, 0, 1.0, 0.75, 0.8),
+    ]
+    assert rows(scorer_accuracy(labelled.limit(0), parrot), "judged", "accuracy") == [(0, None)] * 3
+
+
+def test_both_scorers_beat_guessing(spark, sample_dir):
+    report = rows(models.sentiment_scorer_accuracy(spark, sample_dir), "scorer", "accuracy")
+    assert len(report) == 6 and all(accuracy > 0.5 for _, accuracy in report)
