@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.parsing import evaluated_once
 from marketlake.functions.text import WORD_CHARACTER, clean_ticker, matches
+from marketlake.operators.skew import lookup, salted_lookup
+from marketlake.runtime import is_small, materialize
 
 # Many symbols are ordinary words, so an equity counts only right after one of these marks.
 EQUITY_MARKS = ("$", "(")
@@ -21,33 +23,51 @@ def attribute_tickers(items: DataFrame, watchlist: DataFrame) -> DataFrame:
     """One row for each of the distinct ``items`` and each ticker that its ``title`` mentions.
 
     An item that already has a ``ticker`` comes from that symbol's own feed and keeps just that
-    one. Items that mention nothing are dropped. The items are read once, and shuffled only after
-    matching as long as Spark finds the watchlist small enough to broadcast.
+    one. Items that mention nothing are dropped. With a watchlist small enough to broadcast, the
+    items are read once and shuffled only after matching.
     """
-    names = _names(watchlist)
-    lengths = names.select("first_piece", "piece_count").distinct().hint("rebalance")
-
-    start, count = F.col("start"), F.col("piece_count")
-    own_feed = F.col("ticker").isNotNull()
-    pieces = evaluated_once(_pieces(F.lower(F.when(~own_feed, F.col("title")))))
-    phrases = (
-        items.withColumn("pieces", pieces)
-        .selectExpr("*", "posexplode_outer(pieces) AS (start, first_piece)")
-        .join(lengths, "first_piece", "left")
-        .where(own_feed | (count.isNotNull() & ~_is_word(start + count)))
-        .select(
-            *items.columns,
-            F.array_join(F.slice("pieces", start + 1, count), "").alias("name"),
-            _is_word(start - 1).alias("follows_word"),
+    names, own_feed = _names(watchlist), F.col("ticker").isNotNull()
+    is_mention = F.expr("symbol IS NOT NULL AND (is_marked OR NOT follows_word)")
+    if is_small(watchlist):
+        phrases = _with_phrases(items, F.when(~own_feed, F.col("title")), names)
+        matched = phrases.join(F.broadcast(names), "name", "left").where(own_feed | is_mention)
+    else:
+        # Phrases travel with a digest of their title, and a title that polls repeat counts once.
+        general = items.where(~own_feed).withColumn("digest", F.unhex(F.md5("title")))
+        titles = general.select("digest", "title").distinct()
+        phrases = _with_phrases(titles, F.col("title"), names).drop("title").dropna()
+        found = salted_lookup(materialize(phrases), names, ["name"], "digest").where(is_mention)
+        mentions = materialize(found.select("digest", "symbol").distinct())
+        spread = general.withColumn("item", F.xxhash64(*items.columns))
+        matched = lookup(spread, mentions, ["digest"], "item").unionByName(
+            items.where(own_feed), allowMissingColumns=True
         )
-    )
-    return (
-        phrases.join(names, "name", "left")
-        .where(own_feed | F.expr("symbol IS NOT NULL AND (is_marked OR NOT follows_word)"))
-        .withColumn("ticker", F.coalesce(clean_ticker(F.col("ticker")), "symbol"))
-        .select(items.columns)
-        .distinct()
-    )
+    ticker = F.coalesce(clean_ticker(F.col("ticker")), "symbol")
+    return matched.withColumn("ticker", ticker).select(items.columns).distinct()
+
+
+def _with_phrases(rows: DataFrame, text: Column, names: DataFrame) -> DataFrame:
+    """Each row with every phrase of its text that has the shape of a ``name``, or once with null.
+
+    A shape is a number of pieces and an opening: a word, or one particular other character. There
+    are only a handful, so spaces and most punctuation start no phrase at all.
+    """
+    shapes = names.groupBy("opening").agg(F.collect_set("piece_count")).collect() or [("", [1])]
+    counts = F.create_map(*(F.lit(part) for shape in shapes for part in shape))
+
+    def starting_at(piece: Column, start: Column) -> Column:
+        def ends_well(count: Column) -> Column:
+            return (start + count <= F.size("pieces")) & ~_is_word(start + count)
+
+        def phrase(count: Column) -> Column:
+            name = F.array_join(F.slice("pieces", start + 1, count), "")
+            return F.struct(name.alias("name"), _is_word(start - 1).alias("follows_word"))
+
+        return F.transform(F.filter(F.try_element_at(counts, _opening(piece)), ends_well), phrase)
+
+    phrases = F.flatten(F.array_compact(F.transform("pieces", starting_at)))
+    cut = rows.withColumn("pieces", evaluated_once(_pieces(F.lower(text))))
+    return cut.select(*rows.columns, F.inline_outer(phrases))
 
 
 def _names(watchlist: DataFrame) -> DataFrame:
@@ -65,7 +85,7 @@ def _names(watchlist: DataFrame) -> DataFrame:
             F.explode(spellings).alias("name"),
         )
         .withColumn("name", F.lower("name"))
-        .withColumns({"first_piece": F.get(pieces, 0), "piece_count": F.size(pieces)})
+        .withColumns({"opening": _opening(F.get(pieces, 0)), "piece_count": F.size(pieces)})
     )
 
 
@@ -73,5 +93,9 @@ def _pieces(text: Column) -> Column:
     return matches(text, f"(?s){WORD_CHARACTER}+|.")
 
 
+def _opening(piece: Column) -> Column:
+    return F.when(piece.rlike(WORD_CHARACTER), "").otherwise(F.coalesce(piece, F.lit("")))
+
+
 def _is_word(index: Column) -> Column:
     return F.coalesce(F.get("pieces", index), F.lit("")).rlike(WORD_CHARACTER)

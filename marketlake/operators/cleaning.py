@@ -17,11 +17,15 @@ DAY_SCOPE = ("ingest_date",)
 NEAR_DUPLICATE = "near_duplicate"
 
 
+def is_archive_news() -> Column:
+    return F.col("source_type") == ARCHIVE_NEWS
+
+
 def archive_texts(unique: DataFrame) -> DataFrame:
     """The ``text`` by which each archive news ``id`` is compared: its headline, or else its URL."""
     text = F.expr("coalesce(nullif(headline, ''), url, '')")
     return (
-        unique.where((F.col("source_type") == ARCHIVE_NEWS) & (F.col("external_id") != ""))
+        unique.where(is_archive_news() & (F.col("external_id") != ""))
         .groupBy(F.col("external_id").alias("id"), *DAY_SCOPE)
         .agg(F.max(text).alias("text"))
     )
@@ -43,12 +47,20 @@ def screen(unique: DataFrame, name_originals: bool = False) -> DataFrame:
     A near copy also names a smaller id that it is a ``duplicate_of``; with ``name_originals``,
     which costs more, that is the smallest. ``unique`` is read twice, so pass a stored table.
     """
+    return with_reason(unique, near_copies(unique, name_originals))
+
+
+def near_copies(unique: DataFrame, name_originals: bool = False) -> DataFrame:
+    """A stored table of each day's redundant ``external_id`` and what it is a ``duplicate_of``."""
     index = headline_index(unique)
-    copies = materialize(index.originals() if name_originals else index.redundant_ids())
+    copies = index.originals() if name_originals else index.redundant_ids()
+    return materialize(copies.withColumnRenamed("id", "external_id"))
+
+
+def with_reason(unique: DataFrame, copies: DataFrame) -> DataFrame:
+    """:func:`screen`, given the :func:`near_copies` of the records' days."""
     reason = F.when(F.isnotnull("duplicate_of"), NEAR_DUPLICATE).otherwise(missing_field())
-    return unique.join(
-        copies.withColumnRenamed("id", "external_id"), [*DAY_SCOPE, "external_id"], "left"
-    ).withColumn("reason", reason)
+    return unique.join(copies, [*DAY_SCOPE, "external_id"], "left").withColumn("reason", reason)
 
 
 def survivors(screened: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.parsing import evaluated_once
 from marketlake.functions.text import shingle_set, words
-from marketlake.operators.skew import salt_count, salted_lookup, with_group_stats
+from marketlake.operators.skew import lookup, salt_count, with_group_stats
 from marketlake.runtime import materialize
 
 SHINGLE_WIDTH = 5
@@ -55,9 +55,9 @@ def expand_pairs(
 
     first = members.selectExpr(*scope, "leader AS id_a", "id AS one")
     second = members.selectExpr(*scope, "leader AS id_b", "id AS other")
-    halves = materialize(salted_lookup(first, links, [*scope, "id_a"], "one"))
+    halves = materialize(_tiled_join(first, "one", links, "id_b", [*scope, "id_a"]))
     return (
-        salted_lookup(halves, second, [*scope, "id_b"], "one")
+        _tiled_join(second, "other", halves, "one", [*scope, "id_b"])
         .where("id_a <> id_b OR one < other")
         .selectExpr(*scope, "least(one, other) AS id_a", "greatest(one, other) AS id_b", score)
     )
@@ -77,3 +77,19 @@ def bucket_join(
     own_id = "id_a" if "id_a" in many.columns else "id_b"
     somewhere = many.withColumn("tile", F.pmod(F.xxhash64(own_id), tiles))
     return everywhere.join(somewhere, [*bucket, "tile"]).where("id_a < id_b")
+
+
+def _tiled_join(
+    cut: DataFrame, cut_id: str, copied: DataFrame, copied_id: str, keys: Sequence[str]
+) -> DataFrame:
+    """An equi-join in which both sides may have very many rows for one key.
+
+    A large key's rows of ``cut`` are dealt into tiles, and those of ``copied`` go to each of them.
+    """
+    count = F.least(F.ceil(F.count("*") / ROWS_PER_TILE), F.lit(salt_count(cut))).alias("tiles")
+    large = materialize(cut.groupBy(*keys).agg(count).where("tiles > 1"))
+    tiles = F.coalesce("tiles", F.lit(1))
+    own, every = F.pmod(F.xxhash64(cut_id), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
+    somewhere = lookup(cut, large, keys, cut_id, "left").withColumn("tile", own)
+    everywhere = lookup(copied, large, keys, copied_id, "left").withColumn("tile", every)
+    return somewhere.drop("tiles").join(everywhere.drop("tiles"), [*keys, "tile"]).drop("tile")

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.identity import fingerprint
+from marketlake.runtime import broadcast_if_small, materialize
 from marketlake.schemas import ENVELOPE_FIELDS
 
 NATURAL_KEY = ("external_id", "source")
@@ -27,6 +28,20 @@ def exact_dedup(records: DataFrame) -> DataFrame:
     )
 
 
+def exact_dedup_where(records: DataFrame, wanted: Column) -> DataFrame:
+    """``exact_dedup(records).where(wanted)``, without sorting the records that cannot matter.
+
+    Another record matters only as the rival of a wanted one with its fingerprint. Those few
+    fingerprints are found on short hashes, so the other records are not shuffled.
+    """
+    wanted = F.coalesce(wanted, F.lit(False))
+    hashed = records.withColumn("short_hash", F.xxhash64(fingerprint(), "ingest_date"))
+    sides = hashed.groupBy("short_hash").agg((F.min(wanted) != F.max(wanted)).alias("contested"))
+    contested = broadcast_if_small(materialize(sides.where("contested")))
+    relevant = hashed.join(contested, "short_hash", "left").where(wanted | F.col("contested"))
+    return exact_dedup(relevant).where(wanted)
+
+
 def latest_versions(records: DataFrame) -> DataFrame:
     """The version of each natural key that was ingested last, with its ``partition_date``."""
     newest_first = ("ingested_at", "partition_date")

@@ -55,10 +55,11 @@ def estimated_pairs(
     )
     links = (
         bucket_join(*sides, bucket, F.col("sharers"))
+        .where(F.col("place") == _first_shared_band())
         .select("id_a", "id_b", *scope, _similarity().alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
-    return expand_pairs(links.distinct(), members, scope, "similarity")
+    return expand_pairs(materialize(links), members, scope, "similarity")
 
 
 def _signatures(shingles: pa.Array) -> pa.Array:
@@ -75,6 +76,12 @@ def _signatures(shingles: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(starts, signatures.view("<i8").ravel())
 
 
+def _first_shared_band() -> Column:
+    """A pair meets in every band that it shares, and is scored only in this one."""
+    shared = (F.when(F.expr(f"signature_a[{at}] = signature_b[{at}]"), at) for at in range(BANDS))
+    return F.coalesce(*shared)
+
+
 def _similarity() -> Column:
     """The share of equal bytes in ``signature_a`` and ``signature_b``, less what chance gives."""
     words = (f"signature_a[{at}] ^ signature_b[{at}]" for at in range(BANDS))

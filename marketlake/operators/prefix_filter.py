@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.copies import bucket_join
-from marketlake.operators.skew import with_group_stats
+from marketlake.operators.skew import lookup, with_group_stats
 from marketlake.runtime import materialize_measured
 
 Side = Literal["a", "b"]
@@ -83,9 +83,10 @@ class PrefixFilter:
             .select("id_b", "id_a", *self._scope, "size_a", "size_b")
             .distinct()
         )
-        for side in "ab":
+        # In a flood, a few sets are a side of nearly every candidate.
+        for side, other in ("ab", "ba"):
             sets = self._sets.selectExpr(*self._scope, f"id AS id_{side}", f"shared AS {side}")
-            candidates = candidates.join(sets, [*self._scope, f"id_{side}"])
+            candidates = lookup(candidates, sets, [*self._scope, f"id_{side}"], f"id_{other}")
         return (
             candidates.withColumn("common", F.expr("size(array_intersect(a, b))"))
             .withColumn("either", F.expr("size_a + size_b - common"))

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.runtime import is_small
+
 SALT = "_salt"
 _FEWEST_SALTS = 32
 
@@ -62,5 +64,14 @@ def salted_lookup(
     return salted.join(copies, [*keys, SALT], how).drop(SALT)
 
 
+def lookup(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows that may have hot keys to a stored table: broadcast if small, else salted."""
+    if is_small(stored):
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return salted_lookup(rows, stored, keys, spread_by, how)
+
+
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
     return rows.withColumn(SALT, F.pmod(F.xxhash64(spread_by), F.lit(salt_count(rows))))

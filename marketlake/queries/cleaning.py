@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlake.operators import cleaning, dedup, minhash
 from marketlake.plans import silver as jobs
 from marketlake.queries.inputs import new_lake, raw_text, silver, table
-from marketlake.runtime import local_table, materialize
+from marketlake.runtime import local_table, materialize, stored_result
 from marketlake.schemas import DAY, REQUIRED_FIELDS, TEXT, struct_of
 from marketlake.sources.bronze import bronze_records, preview
 from marketlake.sources.silver import PARTITION_COLUMNS
@@ -29,20 +29,23 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup.exact_dedup(bronze_scan(spark, data_dir))
 
 
+@stored_result
 def near_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of archive headlines that are near copies within an ingest day."""
-    return cleaning.headline_index(exact_dedup(spark, data_dir)).pairs()
+    return cleaning.headline_index(_archive_news(spark, data_dir)).pairs()
 
 
+@stored_result
 def near_duplicate_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-copy headlines found from compact signatures, with their estimated similarity."""
-    texts = cleaning.archive_texts(exact_dedup(spark, data_dir))
+    texts = cleaning.archive_texts(_archive_news(spark, data_dir))
     return minhash.estimated_pairs(texts, cleaning.DAY_SCOPE)
 
 
+@stored_result
 def story_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-copy headlines grouped into stories by following chains of rewrites."""
-    stories = cleaning.headline_index(exact_dedup(spark, data_dir)).stories()
+    stories = cleaning.headline_index(_archive_news(spark, data_dir)).stories()
     return stories.withColumnRenamed("id", "external_id")
 
 
@@ -52,6 +55,7 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected.select("ingest_date", "dedup_hash", *REQUIRED_FIELDS, "reason", "duplicate_of")
 
 
+@stored_result
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records of each ingest day enter cleaning, fall at each stage and come out."""
     return cleaning.funnel(cleaning.screen(materialize(exact_dedup(spark, data_dir))))
@@ -90,3 +94,7 @@ def upsert_latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.merge_silver_versions(lake, silver(spark, data_dir))
     jobs.merge_bronze_versions(lake, bronze=bronze_scan(spark, data_dir))
     return jobs.current_records(lake).read()
+
+
+def _archive_news(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dedup.exact_dedup_where(bronze_scan(spark, data_dir), cleaning.is_archive_news())

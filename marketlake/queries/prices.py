@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import correlation, prices
 from marketlake.queries.inputs import market, silver
+from marketlake.runtime import stored_result
 
 
 def daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,16 +65,19 @@ def return_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.return_quantiles(daily_prices(spark, data_dir))
 
 
+@stored_result
 def top_correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's five closest peers by correlation of recent returns."""
     return correlation.top_peers(recent_returns(spark, data_dir))
 
 
+@stored_result
 def correlated_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """A screen of the whole market for strongly correlated or opposed pairs."""
     return correlation.screen_pairs(recent_returns(spark, data_dir))
 
 
+@stored_result
 def correlation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of tickers that chains of strong correlation link."""
     return correlation.clusters(recent_returns(spark, data_dir))

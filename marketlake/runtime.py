@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
+from functools import wraps
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -21,6 +22,7 @@ from marketlake.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_BYTES = 8 * 2**20
+CONCURRENT_ACTIONS = 16
 
 Key = TypeVar("Key")
 Result = TypeVar("Result")
@@ -70,11 +72,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stored_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorates a job that returns a table: its result is stored, and its other scratch freed."""
+
+    @wraps(build)
+    def run(spark: SparkSession, *arguments: Any, **options: Any) -> DataFrame:
+        path = f"{scratch_folder(spark, 'result')}/rows"
+        with scratch_scope():
+            rows = build(spark, *arguments, **options)
+            rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    return run
+
+
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, also evaluating whole-table aggregates in the same pass."""
     observation = Observation()
-    table = materialize(rows.observe(observation, *(m.alias(n) for n, m in measures.items())))
-    return table, observation.get
+    named = [measure.alias(name) for name, measure in measures.items()]
+    table = materialize(rows.observe(observation, *named))
+    return table, observed(observation) or table.agg(*named).first().asDict()
 
 
 def observed(observation: Observation) -> dict[str, Any]:
@@ -87,9 +104,15 @@ def stored_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table may be broadcast. None may where the session has turned that off."""
+    allowed = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    return allowed and stored_bytes(table) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a stored lookup table for broadcast if it is small; a larger one is shuffled."""
-    return table.hint("broadcast") if stored_bytes(table) <= BROADCAST_BYTES else table
+    return table.hint("broadcast") if is_small(table) else table
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
@@ -115,7 +138,7 @@ def run_together(
 
     Every action is finished before the first failure, if there is one, is raised.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=CONCURRENT_ACTIONS) as pool:
         futures = {
             name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for name, action in actions.items()
