@@ -22,8 +22,8 @@ from marketlake.errors import NoInputError
 from marketlake.models import pretrained
 from marketlake.operators.news import distinct_headlines
 from marketlake.plans import gold, silver
-from marketlake.plans.bronze import SOURCES, RawInputs
-from marketlake.plans.refresh import LAYERS, refresh
+from marketlake.plans.bronze import POLLED_SOURCES, SOURCES, RawInputs
+from marketlake.plans.refresh import LAYERS, layer_counts, refresh, refresh_days
 from marketlake.plans.tone import learn_tone
 from marketlake.sources.archives import FolderArchive
 from marketlake.sources.dataset import Dataset
@@ -59,6 +59,11 @@ def register(commands: Commands) -> None:
     parser.add_argument("--recent-records", type=int, help="load this many of the newest bars")
     parser.add_argument("--recent-files", type=int, help="load this many of the newest stock files")
 
+    parser = add_command(commands, "refresh", _refresh)
+    parser.add_argument("--layer", choices=LAYERS, default="all")
+    parser.add_argument("--date", type=iso_day, nargs="+", default=[today], help="ingest days")
+    parser.add_argument("--dataset", required=True, help="folder of responses and lookups")
+
     parser = add_command(commands, "silver", _silver)
     parser.add_argument("--date", type=iso_day, nargs="+", help="ingest days; all by default")
     parser.add_argument("--keep-rejects", action="store_true", help="quarantine removed records")
@@ -96,6 +101,14 @@ def _run(spark: SparkSession, options: Namespace) -> Tables:
     return {"gold": gold.load_summary(lake, loaded)} if loaded else {}
 
 
+def _refresh(spark: SparkSession, options: Namespace) -> Tables:
+    """Land the polls of some days in an existing lake, clean those days and reload Gold."""
+    lake = open_lake(spark, options)
+    polls = RawInputs.from_dataset(Dataset(spark, options.dataset), POLLED_SOURCES)
+    refresh_days(lake, options.date, options.layer, polls, lexicon(spark, options))
+    return {"layers": layer_counts(lake)}
+
+
 def _silver(spark: SparkSession, options: Namespace) -> None:
     """Clean ingest days of Bronze into Silver."""
     silver.build_silver(open_lake(spark, options), options.date, keep_rejects=options.keep_rejects)

@@ -10,9 +10,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.plans.lake import Lake
+from marketlake.sources.database import JdbcWarehouse
 from marketlake.sources.dataset import Dataset
 from marketlake.sources.lookups import default_lexicon, default_watchlist
-from marketlake.sources.warehouse import JdbcWarehouse
 
 Tables = Mapping[str, DataFrame]
 Handler = Callable[[SparkSession, Namespace], Tables | None]

@@ -9,20 +9,19 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import time
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from marketlake.errors import NoInputError
 from marketlake.functions.dates import utc_day
 from marketlake.functions.identity import ingest_stamp
 from marketlake.operators.dedup import first_polled
 from marketlake.plans.lake import Lake
-from marketlake.runtime import cached, observed, run_together
+from marketlake.runtime import cached, materialize, run_together, scratch_scope
 from marketlake.sources import archives, feeds, metrics, responses
 from marketlake.sources.archives import Archive, PackedArchive
 from marketlake.sources.dataset import Dataset
@@ -31,7 +30,8 @@ from marketlake.sources.metrics import Sample
 
 log = logging.getLogger(__name__)
 
-SOURCES = ("stocks", "coins", "candles", "charts", "feeds")
+POLLED_SOURCES = ("candles", "charts", "feeds")
+SOURCES = ("stocks", "coins", *POLLED_SOURCES)
 
 
 @dataclass(frozen=True)
@@ -70,33 +70,32 @@ class RawInputs:
 
 @dataclass(frozen=True)
 class Landing:
-    """What a loader wrote. ``schema`` is the envelope's part of it plus any lineage fields."""
+    """What a loader wrote. ``rows`` has the lineage fields too, while its scratch lasts."""
 
     feed: str
     days: set[dt.date]
     records: int
     failed_responses: int
     seconds: float
-    schema: StructType
+    rows: DataFrame
 
 
+@scratch_scope()
 def build_bronze(lake: Lake, inputs: RawInputs, day: dt.date) -> list[Landing]:
     """Run the loader of every given source, side by side.
 
     Archives land on ``day``. Polled records land on the UTC day on which they were fetched.
     """
-    watchlist = default_watchlist(lake.spark) if inputs.watchlist is None else inputs.watchlist
     stocks = (ingest_stocks, inputs.stocks, day, inputs.only_tickers)
     if inputs.recent_records or inputs.recent_files:
         budget = inputs.recent_records or archives.DEFAULT_RECORD_BUDGET
-        stocks = (ingest_recent_stocks, inputs.stocks, day, budget, inputs.recent_files)
+        limits = (budget, inputs.recent_files, inputs.only_tickers)
+        stocks = (ingest_recent_stocks, inputs.stocks, day, *limits)
     loaders = [
         stocks,
         (ingest_coin_bars, inputs.coins, day, inputs.only_coins),
         (ingest_coin_news, inputs.coins, day, inputs.only_coins),
-        (ingest_candles, inputs.candles, watchlist),
-        (ingest_charts, inputs.charts),
-        (ingest_feeds, inputs.feeds, watchlist),
+        *_poll_loaders(lake, inputs),
     ]
     runs = {
         load: partial(load, lake, source, *arguments)
@@ -108,6 +107,20 @@ def build_bronze(lake: Lake, inputs: RawInputs, day: dt.date) -> list[Landing]:
     return list(run_together(lake.spark, runs).values())
 
 
+@scratch_scope()
+def land_polls(lake: Lake, inputs: RawInputs, days: Collection[dt.date]) -> None:
+    """Land the responses fetched on some days. A feed without new records is only reported."""
+
+    def land(load: Callable[..., Landing], payloads: DataFrame, *lookups: DataFrame) -> None:
+        try:
+            load(lake, payloads.where(utc_day(F.col("fetched_at")).isin(list(days))), *lookups)
+        except NoInputError as quiet:
+            log.warning("%s", quiet)
+
+    loaders = [loader for loader in _poll_loaders(lake, inputs) if loader[1] is not None]
+    run_together(lake.spark, {loader[0]: partial(land, *loader) for loader in loaders})
+
+
 def ingest_stocks(
     lake: Lake, archive: Archive, day: dt.date, tickers: Iterable[str] | None = None
 ) -> Landing:
@@ -121,10 +134,11 @@ def ingest_recent_stocks(
     day: dt.date,
     budget: int = archives.DEFAULT_RECORD_BUDGET,
     file_count: int | None = None,
+    tickers: Iterable[str] | None = None,
 ) -> Landing:
     """Land only the newest files of the stock archive, up to a budget of records."""
-    records = archives.recent_stock_records(archive, budget, file_count)
-    return _land_archive(lake, "stocks", records, day)
+    records = materialize(archives.recent_stock_records(archive, budget, file_count, tickers))
+    return replace(_land_archive(lake, "stocks", records, day), rows=records)
 
 
 def ingest_coin_bars(
@@ -165,15 +179,22 @@ def ingest_feeds(lake: Lake, payloads: DataFrame, watchlist: DataFrame) -> Landi
     return _land_responses(lake, "news_rss", feeds.parse_feeds(payloads), stories)
 
 
+def _poll_loaders(lake: Lake, inputs: RawInputs) -> list[tuple]:
+    """Each polled source's loader, followed by its responses and its lookups."""
+    watchlist = default_watchlist(lake.spark) if inputs.watchlist is None else inputs.watchlist
+    return [
+        (ingest_candles, inputs.candles, watchlist),
+        (ingest_charts, inputs.charts),
+        (ingest_feeds, inputs.feeds, watchlist),
+    ]
+
+
 def _land_archive(lake: Lake, feed: str, records: DataFrame, day: dt.date) -> Landing:
     started = time.monotonic()
-    stamped = records.withColumns(
-        {"ingested_at": ingest_stamp(F.current_timestamp()), "ingest_date": F.lit(day)}
-    )
-    count, days = lake.bronze.write(feed, stamped)
-    if not count:
-        lake.bronze.clear(feed, day)
-    return _report(lake, Landing(feed, days, count, 0, time.monotonic() - started, stamped.schema))
+    stamped = records.withColumn("ingested_at", ingest_stamp(F.current_timestamp()))
+    count = lake.bronze.write_day(feed, day, stamped)
+    rows, days = lake.bronze.read_day(feed, day, stamped.schema), {day} if count else set()
+    return _report(lake, Landing(feed, days, count, 0, time.monotonic() - started, rows))
 
 
 def _land_responses(
@@ -181,20 +202,18 @@ def _land_responses(
 ) -> Landing:
     """Records are stamped with the time of their poll, so the latest poll is the latest version."""
     started = time.monotonic()
-    failures = Observation()
     with cached(parsed):
+        polled = _on_fetch_day(parsed).agg(F.collect_set("ingest_date"), F.count("problem"))
+        polled_days, failures = polled.first()
         records = _on_fetch_day(expand(parsed))
         stamped = records.withColumn("ingested_at", ingest_stamp(F.col("fetched_at")))
-        stamped = stamped.drop("fetched_at")
-        count, days = lake.bronze.write(feed, stamped)
+        rows, counts = lake.bronze.write(feed, stamped.drop("fetched_at"))
         failed = _on_fetch_day(responses.failed_responses(parsed))
-        failed = failed.observe(failures, F.count("*").alias("responses"))
-        lake.quarantine(f"responses/{feed}", failed, by_day=True)
-    failed_count = observed(failures).get("responses", 0)
-    if not count:
-        raise NoInputError(f"no record for {feed}; {failed_count} responses failed")
+        lake.daily_quarantine(f"responses/{feed}").replace(failed, polled_days)
+    if not counts:
+        raise NoInputError(f"no record for {feed}; {failures} responses failed")
     seconds = time.monotonic() - started
-    return _report(lake, Landing(feed, days, count, failed_count, seconds, stamped.schema))
+    return _report(lake, Landing(feed, set(counts), sum(counts.values()), failures, seconds, rows))
 
 
 def _on_fetch_day(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from marketlake.functions.dates import strict_date
@@ -20,16 +20,11 @@ from marketlake.operators.inventory import row_counts, table_coverage
 from marketlake.operators.monitoring import count_drift
 from marketlake.plans.lake import Lake
 from marketlake.plans.market import DerivedMarket, Market
-from marketlake.runtime import (
-    local_table,
-    materialize,
-    materialize_measured,
-    run_together,
-    scratch_scope,
-)
+from marketlake.runtime import local_table, materialize, observed, run_together, scratch_scope
 from marketlake.schemas import DAY, LONG, TEXT, gold_table, struct_of
 from marketlake.sources import metrics
 from marketlake.sources.metrics import Sample
+from marketlake.sources.warehouse import SwitchOver
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +34,8 @@ WAVES = (
     ("daily_returns", "news_volume_per_coin", "intraday_prices"),
     ("top_movers", "rolling_volatility_7d", "news_sentiment_daily"),
 )
+# Later tables derive from all rows of these before rounding, also from those that are set aside.
+PARENTS = ("daily_prices", "news_headlines", "daily_returns")
 
 LOAD_SUMMARY = struct_of(
     table_name=TEXT,
@@ -53,17 +50,18 @@ LOAD_SUMMARY = struct_of(
 class RowCounts(NamedTuple):
     """How many rows of a table meet its constraints, and how many are set aside."""
 
-    accepted: int
-    rejected: int
+    accepted: int = 0
+    rejected: int = 0
 
 
 @dataclass(frozen=True)
-class CheckedTable:
-    """A table that is computed, stored aside and checked, with each bad row's ``reason``."""
+class _StagedTable:
+    """A table whose good rows wait in the warehouse. ``rows`` has each bad one's ``reason``."""
 
     name: str
     rows: DataFrame
     counts: RowCounts
+    switch_over: SwitchOver
 
 
 @scratch_scope()
@@ -79,8 +77,8 @@ def build_gold(
     The input is the lake's Silver, unless another ``silver`` is given. With ``latest_only``, a
     record that was ingested again counts once. Without any record, Gold stays as it was.
 
-    Every table is computed and checked before the first is replaced, so a failure in the costly
-    part leaves the warehouse whole, and a table that others derive from is computed once.
+    Every table is checked and written before the first is switched over to, so a failure in the
+    costly part leaves the warehouse whole. A table that others derive from is computed once.
     """
     started = time.monotonic()
     silver = lake.silver.read() if silver is None else silver
@@ -92,33 +90,29 @@ def build_gold(
     if latest_only:
         silver = materialize(latest_versions(silver))
 
-    checked = _derive_all(silver, lexicon)
-    now = dt.datetime.now(dt.UTC)
-    actions = {name: partial(publish, lake, table, now) for name, table in checked.items()}
-    actions["bad dates"] = silver.where(strict_date(F.col("date")).isNull()).count
-    bad_dates = run_together(lake.spark, actions)["bad dates"]
+    steps = {
+        "staged": partial(_stage_all, lake, silver, lexicon),
+        "bad dates": silver.where(strict_date(F.col("date")).isNull()).count,
+    }
+    staged, bad_dates = run_together(lake.spark, steps).values()
+    run_together(lake.spark, {table.name: partial(_set_aside, lake, table) for table in staged})
+    for table in staged:
+        table.switch_over()
 
-    loaded = {name: table.counts for name, table in checked.items()}
+    loaded = {table.name: table.counts for table in staged}
     lake.metrics.push("gold", _samples(loaded, bad_dates, time.monotonic() - started))
     return loaded
 
 
-def check(name: str, rows: DataFrame) -> CheckedTable:
-    """Compute the rows meant for a Gold table and test them against its constraints."""
-    stored, counts = materialize_measured(
-        with_violation(rows, gold_table(name)),
-        accepted=F.count_if(F.isnull("reason")),
-        rejected=F.count("reason"),
-    )
-    return CheckedTable(name, stored, RowCounts(**counts))
-
-
-def publish(lake: Lake, table: CheckedTable, updated_at: dt.datetime | None = None) -> None:
-    """Replace a warehouse table with the rows that passed, and quarantine the others."""
-    updated_at = updated_at or dt.datetime.now(dt.UTC)
-    lake.quarantine(f"gold/{table.name}", table.rows.where("reason IS NOT NULL"))
-    lake.gold.replace(table.name, table.rows.where("reason IS NULL"), updated_at)
-    log.info("%s: %d rows published, %d set aside", table.name, *table.counts)
+@scratch_scope()
+def load_table(
+    lake: Lake, name: str, rows: DataFrame, updated_at: dt.datetime | None = None
+) -> RowCounts:
+    """Replace one table with the rows that meet its constraints, and quarantine the others."""
+    table = _stage(lake, name, rows, updated_at or dt.datetime.now(dt.UTC))
+    _set_aside(lake, table)
+    table.switch_over()
+    return table.counts
 
 
 def load_summary(lake: Lake, loaded: Mapping[str, RowCounts]) -> DataFrame:
@@ -148,19 +142,43 @@ def reconcile_counts(lake: Lake, samples: DataFrame | None = None) -> DataFrame:
     return count_drift(stored, samples)
 
 
-def _derive_all(silver: DataFrame, lexicon: DataFrame | None) -> dict[str, CheckedTable]:
-    """Tables derive from all rows of earlier ones, also from those that were set aside."""
+def _stage_all(lake: Lake, silver: DataFrame, lexicon: DataFrame | None) -> list[_StagedTable]:
+    now = dt.datetime.now(dt.UTC)
 
-    def derive(market: Market, name: str) -> CheckedTable:
-        return check(name, market.table(name))
+    def derive(market: Market, name: str) -> _StagedTable:
+        return _stage(lake, name, market.table(name), now, is_parent=name in PARENTS)
 
-    checked: dict[str, CheckedTable] = {}
+    staged: dict[str, _StagedTable] = {}
     for wave in WAVES:
-        known = {name: table.rows.drop("reason") for name, table in checked.items()}
+        known = {name: table.rows.drop("reason") for name, table in staged.items()}
         market = DerivedMarket(silver, lexicon, known)
-        steps = {name: partial(derive, market, name) for name in wave}
-        checked |= run_together(silver.sparkSession, steps)
-    return checked
+        staged |= run_together(lake.spark, {name: partial(derive, market, name) for name in wave})
+    return list(staged.values())
+
+
+def _stage(
+    lake: Lake, name: str, rows: DataFrame, updated_at: dt.datetime, is_parent: bool = False
+) -> _StagedTable:
+    """One shuffle both clusters the files and brings equal keys together for the check."""
+    table, counts = gold_table(name), Observation()
+    order = table.storage_order
+    checked = with_violation(rows.repartitionByRange(*order).sortWithinPartitions(*order), table)
+    counted = checked.observe(
+        counts,
+        F.count_if(F.isnull("reason")).alias("accepted"),
+        F.count("reason").alias("rejected"),
+    )
+    if is_parent:
+        checked = counted = materialize(counted)
+    switch_over = lake.gold.stage(name, counted.where("reason IS NULL"), updated_at)
+    return _StagedTable(name, checked, RowCounts(**observed(counts)), switch_over)
+
+
+def _set_aside(lake: Lake, table: _StagedTable) -> None:
+    """Only a table that has bad rows is gone through again."""
+    rejected = table.rows.where(F.isnotnull("reason") & F.lit(table.counts.rejected > 0))
+    lake.quarantine(f"gold/{table.name}", rejected)
+    log.info("%s: %d rows accepted, %d set aside", table.name, *table.counts)
 
 
 def _samples(loaded: Mapping[str, RowCounts], bad_dates: int, seconds: float) -> Iterator[Sample]:

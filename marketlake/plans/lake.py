@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+import uuid
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.sources.bronze import BronzeStore
+from marketlake.sources.daily_table import DailyTable
+from marketlake.sources.filesystem import Files
 from marketlake.sources.metrics import MetricsLog
 from marketlake.sources.silver import SilverStore
 from marketlake.sources.warehouse import FolderWarehouse, Warehouse
@@ -25,12 +32,24 @@ class Lake:
         """Where the rows that a job refused are kept for inspection, as Parquet."""
         return f"{self.root}/quarantine/{name}"
 
-    def quarantine(self, name: str, rows: DataFrame, by_day: bool = False) -> None:
-        """Keep refused rows in place of those kept before, or of those of the same ingest days."""
-        writer = rows.hint("rebalance").write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(
-            self.quarantine_path(name), "overwrite", partitionBy="ingest_date" if by_day else None
-        )
+    def quarantine(self, name: str, rows: DataFrame) -> None:
+        """Keep refused rows in place of those kept before."""
+        rows.hint("rebalance").write.parquet(self.quarantine_path(name), "overwrite")
+
+    def daily_quarantine(self, name: str) -> DailyTable:
+        """The refused rows of a job that works by ingest day."""
+        return DailyTable(self.spark, self.quarantine_path(name))
+
+    def note_landed_days(self, run_day: dt.date, days: Collection[dt.date]) -> None:
+        """Remember on which ingest days a Bronze run landed records, for the Silver run after it."""
+        content = json.dumps(sorted(map(str, days))).encode()
+        Files(self.spark).publish(f"{self.root}/runs/{run_day}/{uuid.uuid4().hex}.json", content)
+
+    def landed_days(self, run_day: dt.date) -> set[dt.date]:
+        """The ingest days of all Bronze runs for a day."""
+        files, folder = Files(self.spark), f"{self.root}/runs/{run_day}"
+        notes = (json.loads(files.read(f"{folder}/{name}")) for name in files.children(folder))
+        return {dt.date.fromisoformat(day) for days in notes for day in days}
 
     def table_path(self, name: str) -> str:
         """Where a table that is kept current by merges lives."""

@@ -1,15 +1,23 @@
-"""One run through the layers, from raw inputs to the warehouse."""
+"""Runs through the layers, from raw inputs to the warehouse.
+
+A layer reads only what the one before it stored, so a run can be restarted at any layer, and
+running the layers one by one gives the same lake as running them together.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from marketlake.plans.bronze import RawInputs, build_bronze
+from marketlake.plans.bronze import RawInputs, build_bronze, land_polls
 from marketlake.plans.gold import RowCounts, build_gold
 from marketlake.plans.lake import Lake
 from marketlake.plans.silver import build_silver
+from marketlake.sources.bronze import bronze_records
 
 LAYERS = ("bronze", "silver", "gold", "all")
 
@@ -23,15 +31,51 @@ def refresh(
 ) -> dict[str, RowCounts]:
     """Run one layer, or all three in order, for an ingest day; return the tables published.
 
-    A layer reads only what the one before it stored, so a run can be restarted at any layer. The
-    first layer that fails ends the run. Silver cleans the days on which this run landed records,
-    which for polled sources are the days of their polls; Gold always covers all of Silver.
+    The first layer that fails ends the run. Silver cleans the days on which the runs for ``day``
+    landed records, which for polled sources are the days of their polls. Gold covers all of Silver.
     """
+    chosen = _layers(layer)
+    if "bronze" in chosen:
+        landings = build_bronze(lake, inputs, day)
+        lake.note_landed_days(day, {landed for run in landings for landed in run.days})
+    if "silver" in chosen:
+        build_silver(lake, lake.landed_days(day) or {day})
+    return build_gold(lake, lexicon) if "gold" in chosen else {}
+
+
+def refresh_days(
+    lake: Lake,
+    days: Collection[dt.date],
+    layer: str = "all",
+    polls: RawInputs = RawInputs(),
+    lexicon: DataFrame | None = None,
+) -> dict[str, RowCounts]:
+    """The scheduled run on a kept lake: land the polls of some days, clean those, reload Gold.
+
+    A quiet feed or day is reported and does not stop the run. Other ingest days are not touched.
+    """
+    chosen = _layers(layer)
+    if "bronze" in chosen:
+        land_polls(lake, polls, days)
+    if "silver" in chosen:
+        build_silver(lake, days, keep_rejects=True, allow_empty=True)
+    return build_gold(lake, lexicon) if "gold" in chosen else {}
+
+
+def layer_counts(lake: Lake) -> DataFrame:
+    """The rows and tickers that each Bronze feed, kind of Silver record and Gold table holds."""
+    counts = F.count("*").alias("row_count"), F.count_distinct("ticker").alias("tickers")
+    feeds = bronze_records(lake.bronze.lines()).groupBy("feed").agg(*counts)
+    kinds = lake.silver.read().groupBy("source_type").agg(*counts)
+    tables = (
+        rows.agg(*counts).select(F.lit("gold"), F.lit(name), "*")
+        for name, rows in lake.gold.tables().items()
+    )
+    parts = feeds.select(F.lit("bronze"), "*"), kinds.select(F.lit("silver"), "*"), *tables
+    return reduce(DataFrame.union, parts).toDF("layer", "name", "row_count", "tickers")
+
+
+def _layers(layer: str) -> tuple[str, ...]:
     if layer not in LAYERS:
         raise ValueError(f"the layer must be one of {', '.join(LAYERS)}")
-    days = {day}
-    if layer in ("bronze", "all"):
-        days = {landed for run in build_bronze(lake, inputs, day) for landed in run.days} or days
-    if layer in ("silver", "all"):
-        build_silver(lake, days)
-    return build_gold(lake, lexicon) if layer in ("gold", "all") else {}
+    return LAYERS if layer == "all" else (layer,)

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from marketlake.errors import NoInputError
 from marketlake.operators import cleaning
-from marketlake.operators.dedup import exact_dedup, latest_versions
+from marketlake.operators.dedup import NATURAL_KEY, exact_dedup, latest_versions
 from marketlake.operators.inventory import null_counts
 from marketlake.plans.lake import Lake
-from marketlake.runtime import materialize, materialize_measured, observed, scratch_scope
+from marketlake.runtime import materialize_measured, observed, scratch_scope
 from marketlake.sources import metrics
 from marketlake.sources.bronze import bronze_records
 from marketlake.sources.dataset import TABLE_SCHEMAS
@@ -53,11 +53,13 @@ def build_silver(
     days: Collection[dt.date] | None = None,
     bronze: DataFrame | None = None,
     keep_rejects: bool = False,
+    allow_empty: bool = False,
 ) -> SilverRun:
     """Clean some or all ingest days into Silver, replacing only the partitions that they produce.
 
     The input is the lake's Bronze, unless other ``bronze`` records are given. It is read once, and
-    all counts are taken on the way. A requested day without records fails the run before any write.
+    all counts are taken on the way. A requested day without records fails the run before any write,
+    unless ``allow_empty`` is set.
     """
     started = time.monotonic()
     nulls, stages = Observation(), Observation()
@@ -65,14 +67,18 @@ def build_silver(
     unique, found = materialize_measured(exact_dedup(records), days=F.collect_set("ingest_date"))
     missing = sorted(set(days or ()) - set(found["days"]))
     if missing or not found["days"]:
-        raise NoInputError(f"Bronze has no records for {', '.join(map(str, missing)) or 'any day'}")
+        complaint = f"Bronze has no records for {', '.join(map(str, missing)) or 'any day'}"
+        if not allow_empty:
+            raise NoInputError(complaint)
+        log.warning(complaint)
 
     screened = cleaning.screen(unique, name_originals=keep_rejects)
     counts = (count.alias(name) for name, count in cleaning.stage_counts().items())
     survivors = cleaning.survivors(screened.observe(stages, *counts))
     partitions = lake.silver.write(survivors, many_days=len(found["days"]) > 1)
     if keep_rejects:
-        lake.quarantine(REJECTED_RECORDS, cleaning.rejects(screened), by_day=True)
+        rejects = cleaning.rejects(screened)
+        lake.daily_quarantine(REJECTED_RECORDS).replace(rejects, days or found["days"])
 
     run = SilverRun(partitions, observed(stages), observed(nulls), time.monotonic() - started)
     log.info("silver: %s in %.1f s", run.stage_counts, run.seconds)
@@ -85,20 +91,25 @@ def quarantine_rejects(
     lake: Lake, days: Collection[dt.date] | None = None, bronze: DataFrame | None = None
 ) -> DataFrame:
     """Store what cleaning would remove, by ingest day and without touching Silver; return it."""
-    unique = materialize(exact_dedup(_bronze(lake, days, bronze)))
+    unique, found = materialize_measured(
+        exact_dedup(_bronze(lake, days, bronze)), days=F.collect_set("ingest_date")
+    )
     rejected = cleaning.rejects(cleaning.screen(unique, name_originals=True))
-    lake.quarantine(REJECTED_RECORDS, rejected, by_day=True)
-    return lake.spark.read.schema(rejected.schema).parquet(lake.quarantine_path(REJECTED_RECORDS))
+    quarantine, covered = lake.daily_quarantine(REJECTED_RECORDS), days or found["days"]
+    quarantine.replace(rejected, covered)
+    return quarantine.read(rejected.schema, covered)
 
 
 def current_records(lake: Lake) -> MergeTable:
     """The table with the latest version of every record.
 
-    It is partitioned by the year in the record's id, so a day's polls leave history untouched.
+    It is partitioned by the month in the record's id, and by the day where the id has a time, as
+    those of the far more numerous intraday bars do. So a day's polls leave history untouched.
     """
-    year_in_id = "regexp_extract(external_id, '[|]([0-9]{4})-', 1)"
+    period = "[|]([0-9]{4}-[0-9]{2}(-[0-9]{2}(?=T))?)"
+    period_in_id = f"replace(regexp_extract(external_id, '{period}', 1), '-')"
     schema = TABLE_SCHEMAS["silver_records"]
-    return MergeTable(lake.spark, lake.table_path("records"), schema, year_in_id)
+    return MergeTable(lake.spark, lake.table_path("records"), schema, NATURAL_KEY, period_in_id)
 
 
 def merge_silver_versions(lake: Lake, silver: DataFrame) -> None:

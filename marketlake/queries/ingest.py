@@ -1,4 +1,4 @@
-"""Loading raw inputs into Bronze. The loaders return their records as read back from Bronze."""
+"""Loading raw inputs into Bronze. The loaders return the records that they landed."""
 
 from __future__ import annotations
 
@@ -28,7 +28,7 @@ def ingest_stock_archive(
 ) -> DataFrame:
     """Load the stock and ETF archive as daily bar records."""
     lake, raw = _start(spark, data_dir, "stocks")
-    return _landed(lake, bronze.ingest_stocks(lake, raw.stocks, day)).drop("ingest_date")
+    return _landed(bronze.ingest_stocks(lake, raw.stocks, day))
 
 
 def ingest_recent_stock_archive(
@@ -41,8 +41,8 @@ def ingest_recent_stock_archive(
 
     def load(budget: int) -> DataFrame:
         lake, raw = _start(spark, data_dir, "stocks")
-        records = _landed(lake, bronze.ingest_recent_stocks(lake, raw.stocks, day, budget))
-        return records.drop("ingest_date").select(F.lit(budget).cast("long").alias("budget"), "*")
+        records = _landed(bronze.ingest_recent_stocks(lake, raw.stocks, day, budget))
+        return records.select(F.lit(budget).cast("long").alias("budget"), "*")
 
     runs = run_together(spark, {budget: partial(load, budget) for budget in budgets})
     return reduce(DataFrame.union, runs.values())
@@ -53,7 +53,7 @@ def ingest_coin_archive_bars(
 ) -> DataFrame:
     """Load the prices of the coin archive as daily bar records."""
     lake, raw = _start(spark, data_dir, "coins")
-    return _landed(lake, bronze.ingest_coin_bars(lake, raw.coins, day)).drop("ingest_date")
+    return _landed(bronze.ingest_coin_bars(lake, raw.coins, day))
 
 
 def ingest_coin_archive_news(
@@ -61,25 +61,25 @@ def ingest_coin_archive_news(
 ) -> DataFrame:
     """Load the article lists of the coin archive as one news record for each headline."""
     lake, raw = _start(spark, data_dir, "coins")
-    return _landed(lake, bronze.ingest_coin_news(lake, raw.coins, day)).drop("ingest_date")
+    return _landed(bronze.ingest_coin_news(lake, raw.coins, day))
 
 
 def ingest_live_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load landed candle responses as coin bar records."""
     lake, raw = _start(spark, data_dir, "candles")
-    return _landed(lake, bronze.ingest_candles(lake, raw.candles, raw.watchlist))
+    return _landed(bronze.ingest_candles(lake, raw.candles, raw.watchlist))
 
 
 def ingest_intraday_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load landed chart responses as intraday bar records."""
     lake, raw = _start(spark, data_dir, "charts")
-    return _landed(lake, bronze.ingest_charts(lake, raw.charts))
+    return _landed(bronze.ingest_charts(lake, raw.charts))
 
 
 def ingest_news_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load landed RSS and Atom responses as news records, each story once for each ingest day."""
     lake, raw = _start(spark, data_dir, "feeds")
-    records = _landed(lake, bronze.ingest_feeds(lake, raw.feeds, raw.watchlist))
+    records = _landed(bronze.ingest_feeds(lake, raw.feeds, raw.watchlist))
     fields = records.drop("ingest_date", "payload_id", "position").columns
     return records.select("ingest_date", *fields)
 
@@ -125,8 +125,8 @@ def _start(spark: SparkSession, data_dir: str, *sources: str) -> tuple[Lake, bro
     return new_lake(spark), bronze.RawInputs.from_dataset(Dataset(spark, data_dir), sources)
 
 
-def _landed(lake: Lake, landing: bronze.Landing) -> DataFrame:
-    return lake.bronze.read(landing.feed, landing.schema).drop("ingested_at")
+def _landed(landing: bronze.Landing) -> DataFrame:
+    return landing.rows.drop("ingested_at")
 
 
 def _items(spark: SparkSession, data_dir: str) -> DataFrame:

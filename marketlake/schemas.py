@@ -85,6 +85,11 @@ class GoldTable:
     def not_null(self) -> tuple[str, ...]:
         return (*self.key, *self.required)
 
+    @property
+    def storage_order(self) -> list[str]:
+        """The key with the ticker first, so that a symbol's page can skip most files."""
+        return sorted(self.key or ("date", "ticker"), key=lambda name: name != "ticker")
+
     @property
     def stored_schema(self) -> StructType:
         return StructType([*self.columns, StructField("updated_at", INSTANT)])
@@ -98,13 +103,13 @@ GOLD_TABLES = {
         GoldTable(
             "daily_prices",
             struct_of(date=DAY, ticker=TEXT, source=TEXT, **_BAR),
-            key=("ticker", "date", "source"),
+            key=("date", "ticker", "source"),
             required=("close",),
         ),
         GoldTable(
             "daily_returns",
             struct_of(date=DAY, ticker=TEXT, return_pct=RETURN),
-            key=("ticker", "date"),
+            key=("date", "ticker"),
             required=("return_pct",),
         ),
         GoldTable(
@@ -119,13 +124,13 @@ GOLD_TABLES = {
         GoldTable(
             "rolling_volatility_7d",
             struct_of(date=DAY, ticker=TEXT, volatility=DecimalType(12, 8), sample_size=INT),
-            key=("ticker", "date"),
+            key=("date", "ticker"),
             required=(),
         ),
         GoldTable(
             "news_volume_per_coin",
             struct_of(date=DAY, ticker=TEXT, headline_count=INT),
-            key=("ticker", "date"),
+            key=("date", "ticker"),
             required=("headline_count",),
         ),
         GoldTable(
@@ -153,13 +158,13 @@ GOLD_TABLES = {
                 negative_count=INT,
                 return_pct=DecimalType(12, 6),
             ),
-            key=("ticker", "date"),
+            key=("date", "ticker"),
             required=("headline_count",),
         ),
         GoldTable(
             "intraday_prices",
             struct_of(ticker=TEXT, ts=INSTANT, interval=TEXT, date=DAY, **_BAR),
-            key=("ticker", "interval", "ts"),
+            key=("ticker", "ts", "interval"),
             required=("close",),
             page_order=("-ts", "ticker", "interval"),
         ),

@@ -6,7 +6,6 @@ object stores better than millions of small files. Both give the same records.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -23,6 +22,8 @@ from marketlake.functions.parsing import (
     truncated_long,
 )
 from marketlake.functions.text import typed_tickers
+from marketlake.operators.ranking import top_rows
+from marketlake.runtime import broadcast_if_small, materialize_measured
 from marketlake.schemas import ARCHIVE_NEWS, COIN_BAR, PRICE_FIELDS, STOCK_BAR
 from marketlake.sources import providers
 from marketlake.sources.filesystem import Files
@@ -111,31 +112,31 @@ def stock_records(archive: Archive, tickers: Iterable[str] | None = None) -> Dat
 
 
 def recent_stock_records(
-    archive: Archive, budget: int = DEFAULT_RECORD_BUDGET, file_count: int | None = None
+    archive: Archive,
+    budget: int = DEFAULT_RECORD_BUDGET,
+    file_count: int | None = None,
+    tickers: Iterable[str] | None = None,
 ) -> DataFrame:
     """The first ``budget`` records of the most recently modified files, newest file first.
 
     Records are numbered from a running total of the files' line counts, so no step has to put
-    the records themselves in one order. Only the chosen paths are collected.
+    the records themselves in one order. With ``tickers``, only their files compete.
     """
     file_count = file_count or max(FEWEST_RECENT_FILES, budget // TYPICAL_FILE_RECORDS)
-    newest = archive.files(_is_stock_file()).orderBy(F.desc("modified_at"), "file_path")
-    paths = [row.file_path for row in newest.select("file_path").take(file_count)]
-    if not paths:
-        raise NoInputError("no file of the archive matches")
-
-    chosen = F.from_json(F.lit(json.dumps(paths)), "array<string>")
-    rank = F.array_position(chosen, F.col("file_path"))
-    files = archive.files(rank > 0).select(
-        "file_path",
-        "file_name",
-        rank.cast("int").alias("file_rank"),
-        _record_lines(F.col("body")).alias("lines"),
+    candidates = archive.files(_matching(archive, _is_stock_file(), _stock_ticker(), tickers))
+    listing = candidates.select("file_path", "modified_at")
+    ranks = top_rows(listing, [F.desc("modified_at"), "file_path"], file_count, "file_rank")
+    chosen, found = materialize_measured(ranks, oldest=F.unix_micros(F.min("modified_at")))
+
+    # The bound on the time reaches the scan, so older files are not opened.
+    recent = candidates.where(F.col("modified_at") >= F.timestamp_micros(F.lit(found["oldest"])))
+    files = recent.join(broadcast_if_small(chosen), "file_path").select(
+        "file_path", "file_name", "file_rank", _record_lines(F.col("body")).alias("lines")
     )
     running_total = F.sum("size").over(Window.orderBy("file_rank"))
     offsets = (
         files.select("file_rank", F.size("lines").alias("size"))
-        .limit(len(paths))
+        .limit(file_count)
         .select("file_rank", (running_total - F.col("size")).alias("earlier"))
         .where(F.col("earlier") < budget)
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from marketlake.functions.dates import typed_day
 from marketlake.functions.parsing import with_json
 from marketlake.functions.text import has_content
 from marketlake.operators.ranking import clamp_limit, top_per_group
-from marketlake.runtime import observed
+from marketlake.runtime import observed, run_together, scratch_folder, scratch_scope
 from marketlake.schemas import ENVELOPE, FEEDS
 from marketlake.sources.filesystem import ANY_FILE_AGE, LISTING_SCHEMA, Files
 
@@ -33,35 +34,44 @@ _FILE_COLUMNS = (
 
 @dataclass(frozen=True)
 class BronzeStore:
-    """Bronze under ``root``, as ``<feed>/ingest_date=<day>/``.
+    """Bronze under ``root``, as ``<feed>/<day>/``.
 
-    Folders named plainly ``<feed>/<day>/``, as tools other than Spark write them, are read too.
+    A folder named ``<feed>/ingest_date=<day>/`` is read too, until a write replaces that feed-day.
     """
 
     spark: SparkSession
     root: str
 
-    def write(self, feed: str, records: DataFrame) -> tuple[int, set[dt.date]]:
-        """Replace the feed's folder for each ``ingest_date``; return the count and those days."""
+    def write_day(self, feed: str, day: dt.date, records: DataFrame) -> int:
+        """Replace one feed-day with the envelope of these records, if any; return their number."""
         written = Observation()
-        days = F.collect_set("ingest_date").alias("days")
-        (
-            records.observe(written, F.count("*").alias("records"), days)
-            .write.partitionBy("ingest_date")
-            .option("partitionOverwriteMode", "dynamic")
-            .json(f"{self.root}/{feed}", mode="overwrite")
-        )
-        measured = observed(written)
-        return measured.get("records", 0), set(measured.get("days", ()))
-
-    def clear(self, feed: str, day: dt.date) -> None:
-        """Replace one feed-day with no records."""
-        nothing = self.spark.range(0)
-        nothing.write.json(f"{self.root}/{feed}/{_DAY_PREFIX}{day}", mode="overwrite")
-
-    def read(self, feed: str, schema: StructType) -> DataFrame:
-        """What :meth:`write` stored for a feed, fields beyond the envelope included."""
-        return self.spark.read.schema(schema).json(f"{self.root}/{feed}")
+        envelope = records.select(*(name for name in ENVELOPE.names if name in records.columns))
+        counted = envelope.observe(written, F.count("*").alias("records"))
+        counted.write.json(self._folder(feed, day), mode="overwrite")
+        return observed(written).get("records", 0)
+
+    def write(self, feed: str, records: DataFrame) -> tuple[DataFrame, dict[dt.date, int]]:
+        """Replace the feed's folder for each ``ingest_date`` that the records have.
+
+        Returns the records as they were written, with all their columns, and each day's number.
+        """
+        stored, parts = self._split(records, "ingest_date")
+        writes = {day: partial(self.write_day, feed, day, rows) for (day,), rows in parts.items()}
+        return stored, run_together(self.spark, writes)
+
+    @scratch_scope()
+    def write_lines(self, lines: DataFrame) -> None:
+        """Replace the feed-days of rows with a ``feed`` and ``ingest_date`` by their raw ``line``."""
+        known = lines.where(F.col("feed").isin(*FEEDS)).select("feed", "ingest_date", "line")
+        writes = {
+            place: partial(rows.select("line").write.mode("overwrite").text, self._folder(*place))
+            for place, rows in self._split(known, "feed", "ingest_date")[1].items()
+        }
+        run_together(self.spark, writes)
+
+    def read_day(self, feed: str, day: dt.date, schema: StructType) -> DataFrame:
+        """Some fields of what :meth:`write_day` stored."""
+        return self.spark.read.schema(schema).json(self._folder(feed, day))
 
     def lines(
         self, days: Collection[dt.date] | None = None, feeds: Sequence[str] = FEEDS
@@ -93,17 +103,33 @@ class BronzeStore:
             .where(F.col("feed").isin(*FEEDS) & F.col("ingest_date").isNotNull())
         )
 
+    def _split(self, rows: DataFrame, *columns: str) -> tuple[DataFrame, dict[tuple, DataFrame]]:
+        """Compute rows once into a scratch table; return it, and a scan of each of its partitions."""
+        found, path = Observation(), f"{scratch_folder(self.spark, 'landing')}/rows"
+        places = F.collect_set(F.struct(*columns)).alias("places")
+        rows.observe(found, places).write.partitionBy(*columns).parquet(path)
+        stored = self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+        return stored, {
+            tuple(place): reduce(DataFrame.where, (F.col(c) == place[c] for c in columns), stored)
+            for place in observed(found).get("places", ())
+        }
+
     def _text(self, days: Collection[dt.date] | None, feeds: Sequence[str]) -> DataFrame:
-        return self.spark.read.text(self._folders(days, feeds), recursiveFileLookup=True)
+        folders = self._folders(days, feeds)
+        return self.spark.read.text(folders, lineSep="\n", recursiveFileLookup=True)
+
+    def _folder(self, feed: str, day: dt.date) -> str:
+        return f"{self.root}/{feed}/{day}"
 
     def _folders(self, days: Collection[dt.date] | None, feeds: Sequence[str]) -> list[str]:
-        files = Files(self.spark)
-        return [
-            f"{self.root}/{feed}/{name}"
-            for feed in feeds
-            for name in files.children(f"{self.root}/{feed}")
-            if (day := typed_day(name.removeprefix(_DAY_PREFIX))) and (days is None or day in days)
-        ]
+        files, chosen = Files(self.spark), {}
+        for feed in feeds:
+            # A day's plain name is listed before the prefixed one.
+            for name in files.children(f"{self.root}/{feed}"):
+                day = typed_day(name.removeprefix(_DAY_PREFIX))
+                if day and (days is None or day in days):
+                    chosen.setdefault((feed, day), f"{self.root}/{feed}/{name}")
+        return list(chosen.values())
 
 
 def bronze_records(lines: DataFrame, feeds: Sequence[str] = FEEDS) -> DataFrame:

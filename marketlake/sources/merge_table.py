@@ -1,151 +1,187 @@
 """Upserts into a partitioned Parquet table that stay safe when a job stops half way.
 
 Overwriting the partitions that a merge is reading loses them if the job dies in between. So a
-merge writes the partitions it touches to a new folder, and then publishes a small manifest that
+merge writes the partitions it changes to a new folder, and then publishes a small manifest that
 says where each partition now lives. Readers see the table before a merge or after it.
 """
 
 from __future__ import annotations
 
-import itertools
-import json
 import uuid
-from bisect import bisect_left
-from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlake.errors import ConcurrentWriteError, LakeError
-from marketlake.runtime import materialize_measured, scratch_scope
+from marketlake.errors import LakeError
+from marketlake.runtime import broadcast_if_small, materialize_measured, scratch_scope
 from marketlake.sources.filesystem import Files
+from marketlake.sources.manifests import Manifests
 
 _PART = "part"
+_CHANGE = "_change"
+
+
+class Batch(NamedTuple):
+    """A micro-batch: the id that its stream's checkpoint has, and its number in that stream."""
+
+    stream_id: str
+    number: int
 
 
 @dataclass(frozen=True)
 class _Manifest:
     partition_by: str
+    split_by: str | None = None
     version: int = 0
+    stream_id: str | None = None
     batch_id: int = -1
     folders: dict[str, str] = field(default_factory=dict)
 
+    @property
+    def levels(self) -> list[Column]:
+        rules = filter(None, (self.partition_by, self.split_by))
+        return [F.expr(f"string(coalesce(try_cast({rule} AS bigint), 0))") for rule in rules]
+
     @property
     def partition(self) -> Column:
-        return F.expr(f"string(coalesce(try_cast({self.partition_by} AS bigint), 0))")
+        return F.concat_ws("_", *self.levels)
 
 
 @dataclass(frozen=True)
 class MergeTable:
-    """A table with one writer, in which a merge rewrites only the partitions that it touches.
+    """A table with one writer, in which a merge rewrites only the partitions where a row changes.
+
+    ``partition_by`` is a SQL expression over the ``key`` that gives one of a bounded set of whole
+    numbers, such as a day or a hash bucket. ``split_by`` may divide those partitions again. Both
+    are fixed when the table is first written.
 
-    ``partition_by`` is a SQL expression over key columns that gives one of a bounded set of whole
-    numbers, such as a month or a hash bucket. It is fixed when the table is first written.
+    A stream passes its ``batch`` to a merge. One that was already merged is then skipped, which
+    makes a replay after a stop harmless.
     """
 
     spark: SparkSession
     root: str
     schema: StructType
+    key: Sequence[str]
     partition_by: str
+    split_by: str | None = None
 
     def read(self) -> DataFrame:
         """The rows as of the last finished merge."""
         manifest = self._manifest()
         return self._scan(manifest, manifest.folders)
 
-    def read_partitions_of(self, keys: DataFrame) -> DataFrame:
-        """The rows that share a partition with any of ``keys``; no other partition is opened."""
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with one of ``wanted``, which has the columns of ``partition_by``."""
         manifest = self._manifest()
-        return self._scan(manifest, keys.select(F.collect_set(manifest.partition)).first()[0])
+        opened = set(wanted.select(F.collect_set(manifest.levels[0])).first()[0])
+        parts = [part for part in manifest.folders if part.partition("_")[0] in opened]
+        return _joined(self._scan(manifest, parts), wanted, wanted.columns, "left_semi")
 
+    @scratch_scope()
     def upsert(
-        self, rows: DataFrame, fold: Callable[[DataFrame], DataFrame], batch_id: int | None = None
+        self, rows: DataFrame, fold: Callable[[DataFrame], DataFrame], batch: Batch | None = None
     ) -> None:
         """Insert new keys and update known ones.
 
         ``fold`` reduces any number of rows to one for each key. It is applied to the new rows,
-        and then to its own result together with the stored rows.
+        and then to its own result together with the stored rows of the same keys.
         """
-        self.merge(
-            fold(rows),
-            lambda stored, changes: fold(stored.unionByName(changes)),
-            batch_id,
-            when_empty=lambda changes: changes,
-        )
+        manifest = self._manifest()
+        if self._has_merged(manifest, batch):
+            return
+        if not manifest.folders:
+            self._commit(manifest, fold(rows), (), batch)
+            return
+        arrived, found = materialize_measured(fold(rows), parts=F.collect_set(manifest.partition))
+        known = _joined(self._scan(manifest, found["parts"]), arrived, self.key, "left_semi")
+        self._exchange(manifest, known, fold(known.unionByName(arrived)), batch)
 
     @scratch_scope()
-    def merge(
-        self,
-        changes: DataFrame,
-        apply: Callable[[DataFrame, DataFrame], DataFrame],
-        batch_id: int | None = None,
-        when_empty: Callable[[DataFrame], DataFrame] | None = None,
+    def replace_matching(
+        self, wanted: DataFrame, rows: DataFrame, batch: Batch | None = None
     ) -> None:
-        """Replace the partitions that ``changes`` fall in with ``apply(their rows, changes)``.
-
-        A stream passes its ``batch_id``; a batch that was already merged is then skipped, which
-        makes a replay after a stop harmless. ``when_empty`` is a shortcut for the first merge.
-        """
+        """Put ``rows`` in the place of all that :meth:`read_matching` gives."""
         manifest = self._manifest()
-        if batch_id == manifest.batch_id:
-            return
-        if batch_id is not None and batch_id < manifest.batch_id:
-            raise LakeError(f"{self.root} is ahead of its stream, whose checkpoint must be lost")
-        if when_empty and not manifest.folders:
-            self._commit(manifest, when_empty(changes), (), batch_id)
+        if self._has_merged(manifest, batch):
             return
-        changes, measured = materialize_measured(changes, touched=F.collect_set(manifest.partition))
-        touched = set(measured["touched"])
-        self._commit(manifest, apply(self._scan(manifest, touched), changes), touched, batch_id)
+        if manifest.folders:
+            self._exchange(manifest, self.read_matching(wanted), rows, batch)
+        else:
+            self._commit(manifest, rows, (), batch)
 
     def unused_folders(self) -> list[str]:
-        """The data folders that the table no longer points to, for a retention job to remove."""
-        used = set(self._manifest().folders.values())
-        written = Files(self.spark).children(f"{self.root}/data")
-        return [f"{self.root}/data/{name}" for name in written if name not in used]
+        """The partitions that were superseded or never published, for a retention job to remove."""
+        files, manifest = Files(self.spark), self._manifest()
+        written = (
+            f"{self.root}/data/{folder}/{partition}"
+            for folder in files.children(f"{self.root}/data")
+            for partition in files.children(f"{self.root}/data/{folder}")
+        )
+        return sorted(set(written) - set(self._paths(manifest, manifest.folders)))
+
+    def _has_merged(self, manifest: _Manifest, batch: Batch | None) -> bool:
+        if batch is None:
+            return False
+        if manifest.stream_id not in (None, batch.stream_id) or batch.number < manifest.batch_id:
+            raise LakeError(f"{self.root} is ahead of its stream, whose checkpoint must be lost")
+        return batch.number == manifest.batch_id
+
+    def _exchange(
+        self, manifest: _Manifest, old: DataFrame, new: DataFrame, batch: Batch | None
+    ) -> None:
+        """Rows that are both old and new cancel out, and so do not make a partition dirty."""
+        signed = old.withColumn(_CHANGE, F.lit(-1)).unionByName(new.withColumn(_CHANGE, F.lit(1)))
+        net = signed.groupBy(*self.schema.names).agg(F.sum(_CHANGE).alias(_CHANGE))
+        changes, found = materialize_measured(
+            net.where(F.col(_CHANGE) != 0), parts=F.collect_set(manifest.partition)
+        )
+        dirty = set(found["parts"])
+        unchanged = _joined(self._scan(manifest, dirty), changes, self.key, "left_anti")
+        rows = unchanged.unionByName(changes.where(F.col(_CHANGE) > 0).drop(_CHANGE))
+        self._commit(manifest, rows if dirty else None, dirty, batch)
 
     def _commit(
-        self, manifest: _Manifest, rows: DataFrame, touched: Collection[str], batch_id: int | None
+        self,
+        manifest: _Manifest,
+        rows: DataFrame | None,
+        dirty: Collection[str],
+        batch: Batch | None,
     ) -> None:
-        files = Files(self.spark)
         version = manifest.version + 1
-        folder = f"{version:012d}-{uuid.uuid4().hex}"
-        path = f"{self.root}/data/{folder}"
-        placed = rows.select(*self.schema.names).withColumn(_PART, manifest.partition)
-        placed.hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
-
-        kept = {part: name for part, name in manifest.folders.items() if part not in touched}
-        written = {name.removeprefix(f"{_PART}="): folder for name in files.children(path)}
-        last_batch = manifest.batch_id if batch_id is None else batch_id
-        successor = _Manifest(manifest.partition_by, version, last_batch, kept | written)
-        content = json.dumps(asdict(successor)).encode()
-        try:
-            files.publish(self._manifest_path(version), content)
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self.root} changed during the merge") from error
+        folders = {part: name for part, name in manifest.folders.items() if part not in dirty}
+        if rows is not None:
+            folder = f"{version:012d}-{uuid.uuid4().hex}"
+            path = f"{self.root}/data/{folder}"
+            placed = rows.select(*self.schema.names).withColumn(_PART, manifest.partition)
+            placed.hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
+            written = Files(self.spark).children(path)
+            folders |= {name.removeprefix(f"{_PART}="): folder for name in written}
+        successor = replace(manifest, version=version, folders=folders)
+        if batch is not None:
+            successor = replace(successor, stream_id=batch.stream_id, batch_id=batch.number)
+        self._manifests().publish(asdict(successor))
+
+    def _manifests(self) -> Manifests:
+        return Manifests(self.spark, f"{self.root}/manifests")
 
     def _manifest(self) -> _Manifest:
-        """The newest manifest. Versions have no gaps, so a search finds it without a listing."""
-        files = Files(self.spark)
+        stored = self._manifests().newest()
+        return _Manifest(**stored) if stored else _Manifest(self.partition_by, self.split_by)
 
-        def is_unused(version: int) -> bool:
-            return not files.exists(self._manifest_path(version))
+    def _paths(self, manifest: _Manifest, parts: Collection[str]) -> list[str]:
+        stored = (part for part in parts if part in manifest.folders)
+        return [f"{self.root}/data/{manifest.folders[part]}/{_PART}={part}" for part in stored]
 
-        beyond = next(filter(is_unused, (2**power for power in itertools.count())))
-        newest = bisect_left(range(1, beyond), True, key=is_unused)
-        if not newest:
-            return _Manifest(self.partition_by)
-        return _Manifest(**json.loads(files.read(self._manifest_path(newest))))
+    def _scan(self, manifest: _Manifest, parts: Collection[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*self._paths(manifest, parts))
 
-    def _manifest_path(self, version: int) -> str:
-        return f"{self.root}/manifests/{version:012d}.json"
 
-    def _scan(self, manifest: _Manifest, parts: Collection[str]) -> DataFrame:
-        paths = [
-            f"{self.root}/data/{manifest.folders[part]}/{_PART}={part}"
-            for part in parts
-            if part in manifest.folders
-        ]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+def _joined(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join in which nulls match. Against few ``others``, rows are not shuffled."""
+    agrees = [F.col(f"own.{name}").eqNullSafe(F.col(f"other.{name}")) for name in key]
+    return rows.alias("own").join(broadcast_if_small(others).alias("other"), agrees, how)

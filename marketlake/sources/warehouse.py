@@ -1,22 +1,22 @@
-"""Where the Gold tables are published: Parquet folders or a relational database."""
+"""Where the Gold tables are published, and the warehouse that keeps them as Parquet folders."""
 
 from __future__ import annotations
 
 import datetime as dt
-import os
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.schemas import GOLD_TABLES, GoldTable, gold_table
 from marketlake.sources.filesystem import Files
+from marketlake.sources.manifests import Manifests
 
-# The SQLSTATE codes for a missing table in PostgreSQL, in MySQL and SQL Server, and in Derby.
-_MISSING_TABLE_STATES = ("42P01", "42S02", "42X05")
+SwitchOver = Callable[[], None]
 
 
 class Warehouse(ABC):
@@ -39,8 +39,8 @@ class Warehouse(ABC):
         for name, rows in self.tables().items():
             rows.createOrReplaceTempView(name)
 
-    def replace(self, name: str, rows: DataFrame, updated_at: dt.datetime) -> None:
-        """Replace a table's rows, creating it with its declared types if need be.
+    def stage(self, name: str, rows: DataFrame, updated_at: dt.datetime) -> SwitchOver:
+        """Store a table's next rows out of sight; calling the result makes them its only ones.
 
         Declared columns that ``rows`` lacks are null, and undeclared ones are left out.
         """
@@ -51,7 +51,8 @@ class Warehouse(ABC):
             f" AS `{c.name}`"
             for c in table.columns
         )
-        self._write(table, rows.selectExpr(*declared).withColumn("updated_at", F.lit(updated_at)))
+        typed = rows.selectExpr(*declared).withColumn("updated_at", F.lit(updated_at))
+        return self._stage(table, typed)
 
     @abstractmethod
     def _read(self, table: GoldTable) -> DataFrame: ...
@@ -60,83 +61,49 @@ class Warehouse(ABC):
     def _exists(self, table: GoldTable) -> bool: ...
 
     @abstractmethod
-    def _write(self, table: GoldTable, rows: DataFrame) -> None: ...
+    def _stage(self, table: GoldTable, rows: DataFrame) -> SwitchOver: ...
 
 
 @dataclass(frozen=True)
 class FolderWarehouse(Warehouse):
-    """One Parquet folder for each table, under ``root``."""
+    """Every load of a table is a Parquet folder in ``<root>/<table>/data``.
 
-    spark: SparkSession
-    root: str
-
-    def _read(self, table: GoldTable) -> DataFrame:
-        return self.spark.read.schema(table.stored_schema).parquet(f"{self.root}/{table.name}")
-
-    def _exists(self, table: GoldTable) -> bool:
-        return Files(self.spark).exists(f"{self.root}/{table.name}")
-
-    def _write(self, table: GoldTable, rows: DataFrame) -> None:
-        rows.write.parquet(f"{self.root}/{table.name}", mode="overwrite")
-
-
-@dataclass(frozen=True)
-class JdbcWarehouse(Warehouse):
-    """Tables in a relational database, which is truncated on reload so that its DDL survives.
-
-    ``options`` go to Spark's JDBC source, the credentials among them. ``connections`` bounds how
-    many tasks use one table at a time, whatever the size of the cluster.
+    A manifest names the current one, so readers never see a load that has not finished.
     """
 
     spark: SparkSession
-    url: str
-    schema: str | None = None
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
-
-    @classmethod
-    def from_environment(
-        cls, spark: SparkSession, environment: Mapping[str, str] = os.environ, schema: str = "gold"
-    ) -> JdbcWarehouse:
-        """A PostgreSQL warehouse, as the ``POSTGRES_*`` environment variables describe it."""
-        host = environment.get("POSTGRES_HOST", "localhost")
-        port = environment.get("POSTGRES_PORT", "5432")
-        database = environment.get("POSTGRES_DB", "gold")
-        credentials = {
-            option: environment[variable]
-            for option, variable in (("user", "POSTGRES_USER"), ("password", "POSTGRES_PASSWORD"))
-            if variable in environment
+    root: str
+
+    def path(self, name: str) -> str | None:
+        """The folder of a table's current rows, for other tools; none if it was never loaded."""
+        if manifest := self._manifests(gold_table(name)).newest():
+            return f"{self.root}/{name}/data/{manifest['folder']}"
+        # A plain Parquet folder stands for the table until its first load.
+        plain = f"{self.root}/{name}"
+        return plain if Files(self.spark).exists(f"{plain}/_SUCCESS") else None
+
+    def unused_folders(self) -> list[str]:
+        """The loads that were superseded or never finished, for a retention job to remove."""
+        loads = {
+            f"{self.root}/{name}/data/{folder}"
+            for name in GOLD_TABLES
+            for folder in Files(self.spark).children(f"{self.root}/{name}/data")
         }
-        return cls(spark, f"jdbc:postgresql://{host}:{port}/{database}", schema, credentials)
+        return sorted(loads - set(map(self.path, GOLD_TABLES)))
 
     def _read(self, table: GoldTable) -> DataFrame:
-        """The bounds only size the slices of dates that are read side by side; no row is cut."""
-        reader = self.spark.read.format("jdbc").options(
-            partitionColumn="date", lowerBound="2000-01-01", upperBound=str(dt.date.today())
-        )
-        return reader.options(**self._options(table)).load()
+        path = self.path(table.name) or f"{self.root}/{table.name}"
+        return self.spark.read.schema(table.stored_schema).parquet(path)
 
     def _exists(self, table: GoldTable) -> bool:
-        try:
-            self._read(table)
-        except Py4JJavaError as error:
-            if _sql_state(error) in _MISSING_TABLE_STATES:
-                return False
-            raise
-        return True
-
-    def _write(self, table: GoldTable, rows: DataFrame) -> None:
-        writer = rows.write.format("jdbc").option("truncate", True)
-        writer.options(**self._options(table)).save(mode="overwrite")
-
-    def _options(self, table: GoldTable) -> dict[str, str]:
-        name = f"{self.schema}.{table.name}" if self.schema else table.name
-        sizes = {"batchsize": "10000", "fetchsize": "10000", "numPartitions": str(self.connections)}
-        return {**sizes, **self.options, "url": self.url, "dbtable": name}
-
-
-def _sql_state(error: Py4JJavaError) -> str | None:
-    cause = error.java_exception
-    while cause is not None and "getSQLState" not in dir(cause):
-        cause = cause.getCause()
-    return None if cause is None else cause.getSQLState()
+        return self.path(table.name) is not None
+
+    def _stage(self, table: GoldTable, rows: DataFrame) -> SwitchOver:
+        manifests = self._manifests(table)
+        version = (manifests.newest() or {"version": 0})["version"] + 1
+        folder = f"{version:012d}-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.root}/{table.name}/data/{folder}")
+        return partial(manifests.publish, {"version": version, "folder": folder})
+
+    def _manifests(self, table: GoldTable) -> Manifests:
+        return Manifests(self.spark, f"{self.root}/{table.name}/manifests")

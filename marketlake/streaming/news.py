@@ -15,7 +15,7 @@ from marketlake.plans.lake import Lake
 from marketlake.schemas import SCORE
 from marketlake.sources.feeds import feed_records, parse_feeds
 from marketlake.sources.merge_table import MergeTable
-from marketlake.streaming.runner import counting_failures, fold_into_table
+from marketlake.streaming.runner import BY_MONTH, counting_failures, fold_into_table
 
 _SIGHTING_ORDER = ("first_seen", "payload_id", "position")
 _STORY_FIELDS = ("ticker", "date", "source", "headline", "url")
@@ -33,10 +33,11 @@ def follow_stories(
         once_per_poll = _fold_stories(records.withColumn("polls", F.lit(1)), "payload_id")
         return once_per_poll.withColumn("polls", F.lit(1))
 
-    # A story's id contains its date, so the month of that date is a function of the key.
-    by_month = "replace(regexp_extract(external_id, '[|]([0-9]{4}-[0-9]{2})-', 1), '-')"
+    # A story's id contains its date, so that day is a function of the key.
+    by_day = "replace(regexp_extract(external_id, '[|]([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), '-')"
     stream = counting_failures(parse_feeds(payloads))
-    return fold_into_table(lake, "stories", stream, sightings, _fold_stories, by_month, every)
+    key = ["external_id"]
+    return fold_into_table(lake, "stories", stream, sightings, _fold_stories, key, by_day, every)
 
 
 def follow_tone(
@@ -59,8 +60,8 @@ def follow_tone(
             "copies * sentiment AS score_total",
         )
 
-    stream = news_records(silver)
-    return fold_into_table(lake, "news_tone", stream, tallies, _fold_tone, "year(date)", every)
+    stream, key = news_records(silver), ["date", "ticker"]
+    return fold_into_table(lake, "news_tone", stream, tallies, _fold_tone, key, BY_MONTH, every)
 
 
 def _fold_stories(sightings: DataFrame, *within: str) -> DataFrame:

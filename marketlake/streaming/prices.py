@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.prices import (
     DAILY_KEY,
+    INTRADAY_KEY,
     daily_returns,
     fold_daily,
     fold_intraday,
@@ -15,11 +16,12 @@ from marketlake.operators.prices import (
 )
 from marketlake.operators.records import daily_bars, intraday_bars
 from marketlake.plans.lake import Lake
+from marketlake.runtime import materialize
 from marketlake.sources import responses
-from marketlake.sources.merge_table import MergeTable
-from marketlake.streaming.runner import counting_failures, fold_into_table, follow
+from marketlake.sources.merge_table import Batch, MergeTable
+from marketlake.streaming.runner import BY_MONTH, counting_failures, fold_into_table, follow
 
-BY_MONTH = "year(date) * 100 + month(date)"
+TICKER_BUCKETS = 4
 
 
 def follow_candles(
@@ -40,7 +42,8 @@ def follow_candles(
         return candles.groupBy(*DAILY_KEY).agg(*price_extremes(), last_poll)
 
     stream = counting_failures(responses.parse_candles(payloads))
-    return fold_into_table(lake, "live_daily_prices", stream, bars, fold, BY_MONTH, every)
+    name = "live_daily_prices"
+    return fold_into_table(lake, name, stream, bars, fold, DAILY_KEY, BY_MONTH, every)
 
 
 def follow_charts(lake: Lake, payloads: DataFrame, every: str | None = None) -> MergeTable:
@@ -50,35 +53,35 @@ def follow_charts(lake: Lake, payloads: DataFrame, every: str | None = None) ->
         return intraday_bars(responses.chart_records(parsed))
 
     stream = counting_failures(responses.parse_charts(payloads))
-    return fold_into_table(lake, "intraday_prices", stream, bars, fold_intraday, BY_MONTH, every)
+    name, by_day = "intraday_prices", "unix_seconds(ts) div 86400"
+    return fold_into_table(lake, name, stream, bars, fold_intraday, INTRADAY_KEY, by_day, every)
 
 
 def follow_returns(
-    lake: Lake, silver: DataFrame, every: str | None = None, buckets: int | None = None
+    lake: Lake, silver: DataFrame, every: str | None = None, buckets: int = TICKER_BUCKETS
 ) -> MergeTable:
     """Keep daily prices, and returns with their volatility, current; return the latter table.
 
-    One late bar can change a ticker's primary source and with it every return. So a batch replaces
-    all rows of the tickers that it touches, worked out afresh from their stored prices. Both tables
-    are hashed by ticker into ``buckets``, by default one for each core of the cluster.
+    One late bar can change a ticker's primary source and with it every return. So the returns of
+    the tickers that a batch touches are worked out afresh from their stored prices, and those that
+    differ are written. Both tables are partitioned into ``buckets`` of tickers and then by year.
     """
 
     def derive(prices: DataFrame) -> DataFrame:
         return with_volatility(daily_returns(prices))
 
-    spark, bars = lake.spark, daily_bars(silver)
-    by_ticker = f"pmod(xxhash64(ticker), {buckets or spark.sparkContext.defaultParallelism})"
-    prices = MergeTable(spark, lake.table_path("daily_prices"), fold_daily(bars).schema, by_ticker)
-    name = "daily_returns"
-    returns = MergeTable(spark, lake.table_path(name), derive(prices.read()).schema, by_ticker)
+    def table(name: str, like: DataFrame, *key: str) -> MergeTable:
+        layout = f"pmod(xxhash64(ticker), {buckets})", "year(date)"
+        return MergeTable(lake.spark, lake.table_path(name), like.schema, key, *layout)
 
-    def replace_tickers(stored: DataFrame, tickers: DataFrame) -> DataFrame:
-        history = prices.read_partitions_of(tickers).join(tickers, "ticker", "left_semi")
-        return stored.join(tickers, "ticker", "left_anti").unionByName(derive(history))
+    bars = daily_bars(silver)
+    prices = table("daily_prices", fold_daily(bars), *DAILY_KEY)
+    returns = table("daily_returns", derive(prices.read()), "date", "ticker")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        prices.upsert(batch, fold_daily, batch_id)
-        returns.merge(batch.select("ticker").distinct(), replace_tickers, batch_id)
+    def merge(rows: DataFrame, batch: Batch) -> None:
+        prices.upsert(rows, fold_daily, batch)
+        tickers = materialize(rows.select("ticker").distinct())
+        returns.replace_matching(tickers, derive(prices.read_matching(tickers)), batch)
 
-    follow(bars, lake.checkpoint_path(name), merge, every)
+    follow(bars, lake.checkpoint_path("daily_returns"), merge, every)
     return returns

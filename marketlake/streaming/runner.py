@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.plans.lake import Lake
-from marketlake.runtime import scratch_folder, stored_bytes
+from marketlake.runtime import local_table, scratch_folder, scratch_scope, stored_bytes
 from marketlake.sources.dataset import Dataset, tasks_for
-from marketlake.sources.filesystem import ANY_FILE_AGE
-from marketlake.sources.merge_table import MergeTable
+from marketlake.sources.filesystem import ANY_FILE_AGE, Files
+from marketlake.sources.merge_table import Batch, MergeTable
 
 log = logging.getLogger(__name__)
 
 REPLAY_BATCHES = 3
+BY_MONTH = "year(date) * 100 + month(date)"
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -25,7 +27,7 @@ Step = Callable[[DataFrame], DataFrame]
 def follow(
     stream: DataFrame,
     checkpoint: str,
-    apply_batch: Callable[[DataFrame, int], None],
+    apply_batch: Callable[[DataFrame, Batch], None],
     every: str | None = None,
 ) -> None:
     """Apply each batch that the checkpoint has not seen, then stop.
@@ -33,8 +35,14 @@ def follow(
     With ``every``, such as ``"5 minutes"``, keep looking for new data instead. The batch that was
     under way when a run stopped is applied again by the next run, under the same id.
     """
+
+    @scratch_scope()
+    def apply(rows: DataFrame, number: int) -> None:
+        metadata = Files(stream.sparkSession).read(f"{checkpoint}/metadata")
+        apply_batch(rows, Batch(json.loads(metadata)["id"], number))
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply_batch).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)
     query = writer.option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination()
@@ -51,6 +59,7 @@ def fold_into_table(
     stream: DataFrame,
     prepare: Step,
     fold: Step,
+    key: Sequence[str],
     partition_by: str,
     every: str | None = None,
 ) -> MergeTable:
@@ -59,11 +68,11 @@ def fold_into_table(
     Polls repeat months of history and corrections come at any time, so there is no watermark after
     which state could be dropped. The state is the table itself, into which each batch is merged.
     """
-    schema = fold(prepare(stream)).schema
-    table = MergeTable(lake.spark, lake.table_path(name), schema, partition_by)
+    schema = fold(prepare(local_table(lake.spark, [], stream.schema))).schema
+    table = MergeTable(lake.spark, lake.table_path(name), schema, key, partition_by)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(prepare(batch), fold, batch_id)
+    def merge(rows: DataFrame, batch: Batch) -> None:
+        table.upsert(prepare(rows), fold, batch)
 
     follow(stream, lake.checkpoint_path(name), merge, every)
     return table
@@ -89,7 +98,7 @@ def replay(dataset: Dataset, table: str, batches: int = REPLAY_BATCHES) -> DataF
     is read where it lies.
     """
     spark, rows = dataset.spark, dataset.table(table)
-    files = len(rows.inputFiles())
+    files = len(rows._jdf.inputFiles())
     if files < batches:
         dataset = Dataset(spark, scratch_folder(spark, "replay"))
         files = batches * tasks_for(spark, stored_bytes(rows) // batches)

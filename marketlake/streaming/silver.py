@@ -1,29 +1,43 @@
 """Keeping Silver current as Bronze data lands.
 
 A late line can make a duplicate of a record that is already stored, so a batch cannot be cleaned
-on its own. Instead it names the ingest days to clean again, from all their lines. Other days are
-not touched, and cleaning a day twice gives the same rows, so a replayed batch does no harm.
+on its own. Instead it names the partitions, by kind of record and ingest day, to clean again. The
+search for near copies runs only for days whose archive headlines changed, and its verdicts are
+stored for the other batches. Cleaning twice gives the same rows, so a replay does no harm.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from marketlake.errors import NoInputError
+from marketlake.functions.identity import fingerprint
+from marketlake.operators import cleaning
+from marketlake.operators.dedup import exact_dedup_where
 from marketlake.plans.lake import Lake
-from marketlake.plans.silver import build_silver
-from marketlake.runtime import observed
-from marketlake.sources.bronze import bronze_records
+from marketlake.runtime import materialize, observed
+from marketlake.schemas import ARCHIVE_NEWS, DAY, TEXT, struct_of
+from marketlake.sources.bronze import FILE_KEY, bronze_records
+from marketlake.sources.daily_table import DailyTable
+from marketlake.sources.merge_table import Batch
+from marketlake.sources.silver import Partition
 from marketlake.streaming.runner import follow
 
+_NEAR_COPIES = struct_of(ingest_date=DAY, external_id=TEXT, duplicate_of=TEXT)
+
 
 def follow_bronze_files(lake: Lake, every: str | None = None) -> None:
     """Watch the lake's Bronze folders. A feed-day that a loader replaced is cleaned anew too."""
 
-    def clean(new_files: DataFrame, _batch_id: int) -> None:
-        days = new_files.select(F.collect_set("ingest_date")).first()[0]
-        _clean_again(lake, bronze_records(lake.bronze.lines(days)))
+    def clean(new_files: DataFrame, _batch: Batch) -> None:
+        new_files = materialize(new_files)
+        days, feeds = new_files.select(F.collect_set("ingest_date"), F.collect_set("feed")).first()
+        arrived = lake.bronze.lines(days, feeds).join(new_files, list(FILE_KEY), "left_semi")
+        records = materialize(bronze_records(lake.bronze.lines(days)))
+        _clean_changes(lake, bronze_records(arrived), records, days)
 
     follow(lake.bronze.new_files(), lake.checkpoint_path("bronze_files"), clean, every)
 
@@ -33,33 +47,55 @@ def follow_bronze_lines(lake: Lake, lines: DataFrame, every: str | None = None)
 
     Such a source cannot be read again by day, so its records are kept in a journal that can.
     """
-    journal, records = lake.table_path("bronze_journal"), bronze_records(lines)
+    journal = DailyTable(lake.spark, lake.table_path("bronze_journal"))
 
-    def clean(batch: DataFrame, batch_id: int) -> None:
-        arrived = Observation()
+    def clean(rows: DataFrame, batch: Batch) -> None:
+        written, numbered = Observation(), rows.withColumn("batch", F.lit(batch.number))
         (
-            batch.withColumn("batch", F.lit(batch_id))
-            .observe(arrived, F.collect_set("ingest_date").alias("days"))
+            numbered.observe(written, F.collect_set("ingest_date").alias("days"))
             .write.partitionBy("ingest_date", "batch")
             .option("partitionOverwriteMode", "dynamic")
-            .parquet(journal, mode="overwrite")
+            .parquet(journal.root, mode="overwrite")
         )
-        days = observed(arrived).get("days", [])
-        reader = lake.spark.read.schema(records.schema).option("basePath", journal)
-        _clean_again(lake, reader.parquet(*(f"{journal}/ingest_date={day}" for day in days)))
+        days = observed(written).get("days", [])
+        records = journal.read(numbered.schema, days)
+        _clean_changes(lake, records.where(F.col("batch") == batch.number), records, days)
 
-    follow(records, lake.checkpoint_path("bronze_lines"), clean, every)
+    follow(bronze_records(lines), lake.checkpoint_path("bronze_lines"), clean, every)
 
 
-def _clean_again(lake: Lake, bronze: DataFrame) -> None:
-    """Run the batch job, then empty the partitions that have input but no survivor any more.
+def _clean_changes(
+    lake: Lake, arrived: DataFrame, records: DataFrame, days: Collection[dt.date]
+) -> None:
+    """Rewrite the partitions that ``arrived`` can change; ``records`` are all those of its days.
 
     A partition without any input stays, as its Bronze files may merely have expired.
     """
-    incoming = Observation()
-    partitions = F.collect_set(F.struct("source_type", "ingest_date")).alias("partitions")
-    try:
-        written = build_silver(lake, bronze=bronze.observe(incoming, partitions)).partitions
-    except NoInputError:
+    hashed = [rows.withColumn("dedup_hash", fingerprint()) for rows in (records, arrived)]
+    dirty = _partitions_sharing(*hashed, "dedup_hash")
+    verdicts = DailyTable(lake.spark, lake.table_path("near_copies"))
+    copies = verdicts.read(_NEAR_COPIES, days)
+    if news_days := [day for kind, day in dirty if kind == ARCHIVE_NEWS]:
+        is_judged = F.col("ingest_date").isin(news_days)
+        headlines = exact_dedup_where(records.where(is_judged), cleaning.is_archive_news())
+        found = cleaning.near_copies(headlines)
+        either = found.unionByName(copies.where(is_judged))
+        dirty |= _partitions_sharing(records, either, "external_id")
+        copies = found.unionByName(copies.where(~is_judged))
+    if not dirty:
         return
-    lake.silver.clear(set(map(tuple, incoming.get["partitions"])) - written)
+
+    names = [f"{day}{kind}" for kind, day in dirty]
+    is_dirty = F.concat(F.col("ingest_date").cast("string"), "source_type").isin(names)
+    screened = cleaning.with_reason(exact_dedup_where(records, is_dirty), copies)
+    lake.silver.clear(dirty - lake.silver.write(cleaning.survivors(screened)))
+    # The verdicts are stored last, so that a replay still knows which ids they set free.
+    if news_days:
+        verdicts.replace(found, news_days)
+
+
+def _partitions_sharing(records: DataFrame, others: DataFrame, column: str) -> set[Partition]:
+    """The partitions of the records that agree with one of ``others`` in a column and the day."""
+    sharing = records.join(others, ["ingest_date", column], "left_semi")
+    partitions = sharing.select("source_type", "ingest_date").dropna().distinct()
+    return set(map(tuple, partitions.collect()))

@@ -1,7 +1,9 @@
 """Building small tables and comparing results."""
 
 import datetime as dt
+import json
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -35,6 +37,12 @@ def stored_records(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def add_bronze_file(lake, name, *records):
+    path = Path(lake.bronze.root, name)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("\n".join(json.dumps(record, default=str) for record in records) + "\n")
+
+
 def bar(ticker, date, close, source="vault_stock", **fields):
     return {
         "source": source,

@@ -2,6 +2,7 @@ import json
 from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from marketlake.errors import UnknownTableError
@@ -9,8 +10,9 @@ from marketlake.plans import gold
 from marketlake.plans.lake import Lake
 from marketlake.queries import warehouse
 from marketlake.schemas import GOLD_TABLES
+from marketlake.sources.database import JdbcWarehouse, embedded_database
+from marketlake.sources.filesystem import Files
 from marketlake.sources.metrics import GOLD_ROWS, Sample
-from marketlake.sources.warehouse import JdbcWarehouse
 from tests import brute_force
 from tests.awkward_data import FIRST_DAY
 from tests.support import (
@@ -78,7 +80,7 @@ def test_tables_hold_the_hand_computed_figures(built):
 
 def test_files_carry_the_declared_types(spark, built):
     for name, table in GOLD_TABLES.items():
-        assert spark.read.parquet(f"{built.gold.root}/{name}").schema == table.stored_schema
+        assert spark.read.parquet(built.gold.path(name)).schema == table.stored_schema
 
 
 def test_what_was_left_out_is_kept_and_counted(spark, built):
@@ -95,13 +97,13 @@ def test_a_day_without_records_leaves_gold_as_it_was(built):
     assert built.gold.read("daily_prices").inputFiles() == before
 
 
-def test_each_kind_of_violation_is_named(spark):
+def test_each_kind_of_violation_is_named(spark, lake):
     edge = [(DAY, "FITS", 9999.9999994), (DAY, "OVER", -9999.9999995), (DAY, "NAN", float("nan"))]
     bad = [(DAY, "TWICE", 1.0), (DAY, "TWICE", 2.0), (DAY, "NULL", None)]
-    checked = gold.check("daily_returns", frame(spark, RETURNS, edge + bad))
-    assert checked.counts == (1, 5)
-    assert dict(rows(checked.rows, "ticker", "reason")) == {
-        "FITS": None,
+    assert gold.load_table(lake, "daily_returns", frame(spark, RETURNS, edge + bad)) == (1, 5)
+    assert rows(lake.gold.read("daily_returns"), "ticker") == [("FITS",)]
+    set_aside = spark.read.parquet(lake.quarantine_path("gold/daily_returns"))
+    assert dict(rows(set_aside, "ticker", "reason")) == {
         "OVER": "overflow",
         "NAN": "overflow",
         "TWICE": "duplicate_key",
@@ -117,7 +119,7 @@ def test_a_reload_replaces_rows_and_reconciling_skips_missing_tables(spark, tmp_
     lake = Lake(spark, str(tmp_path), database if kind == "database" else None)
     for tickers in ("ABC", "BD"):
         returns = frame(spark, RETURNS, [(DAY, ticker, 1.0000005) for ticker in tickers])
-        gold.publish(lake, gold.check("daily_returns", returns), NOON)
+        gold.load_table(lake, "daily_returns", returns, NOON)
     reloaded = [(DAY, ticker, Decimal("1.000001"), NOON) for ticker in "BD"]
     assert rows(lake.gold.read("daily_returns")) == reloaded
 
@@ -128,6 +130,55 @@ def test_a_reload_replaces_rows_and_reconciling_skips_missing_tables(spark, tmp_
         lake.gold.read("../silver")
 
 
+def test_a_stopped_load_leaves_the_published_rows_readable(spark, lake, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    gold.load_table(lake, "daily_returns", frame(spark, RETURNS, [(DAY, "OLD", 1.0)]))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Files, "publish", stop)
+        gold.load_table(lake, "daily_returns", frame(spark, RETURNS, [(DAY, "NEW", 1.0)]))
+    assert rows(lake.gold.read("daily_returns"), "ticker") == [("OLD",)]
+    assert len(lake.gold.unused_folders()) == 1
+
+
+def test_files_hold_sorted_ranges_of_tickers(spark, lake, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    returns = frame(spark, RETURNS, [(DAY, f"T{n * 37 % 100:02}", 1.0) for n in range(100)])
+    gold.load_table(lake, "daily_returns", returns)
+    files = sorted(lake.gold.read("daily_returns").inputFiles())
+    tickers = [ticker for file in files for ticker in pq.read_table(file)["ticker"].to_pylist()]
+    assert len(files) > 1 and tickers == sorted(tickers)
+
+
+def test_a_database_reload_keeps_keys_indexes_and_long_texts(spark, tmp_path):
+    headline = "Müller’s 😀 " * 5_000
+    with embedded_database(spark) as database:
+        lake = Lake(spark, str(tmp_path), database)
+        gold.load_table(lake, "daily_returns", frame(spark, RETURNS, [(DAY, "A", 1.0)]))
+        database.execute('CREATE INDEX by_size ON daily_returns ("return_pct")')
+        gold.load_table(lake, "daily_returns", frame(spark, RETURNS, [(DAY, "A", 2.0)]))
+        database.execute("DROP INDEX by_size")
+        assert rows(database.read("daily_returns"), "return_pct") == [(2,)]
+        assert database.definition("daily_returns").primary_key == ["date", "ticker"]
+
+        told = frame(spark, "date date, ticker string, headline string", [(DAY, "A", headline)] * 2)
+        gold.load_table(lake, "news_headlines", told)
+        assert rows(database.read("news_headlines"), "headline", "url") == [(headline, None)] * 2
+
+
+def test_the_database_holds_the_last_load_under_its_definitions(spark, data_dir):
+    held = warehouse.reload_gold_database(spark, data_dir)
+    expected = [(name, count, *rest) for name, count, _, *rest in sql_rows(data_dir, "build_gold")]
+    assert_rows(held.drop("primary_key", "required"), expected)
+    declared = {name: rest for name, *rest in rows(held, "table_name", "primary_key", "required")}
+    assert declared["silver_sample"] == [[], ["source_type", "updated_at"]]
+    assert declared["intraday_prices"] == [
+        ["ticker", "ts", "interval"],
+        ["close", "interval", "ticker", "ts", "updated_at"],
+    ]
+
+
 def test_the_database_address_comes_from_the_environment(spark):
     # The host and password are made up for the test.
     environment = {"POSTGRES_HOST": "db.example", "POSTGRES_PASSWORD": "not-a-password"}

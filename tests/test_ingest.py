@@ -10,10 +10,11 @@ from marketlake.plans import bronze
 from marketlake.queries import ingest
 from marketlake.sources import archives
 from marketlake.sources.archives import FolderArchive, PackedArchive
+from marketlake.sources.bronze import bronze_records
 from marketlake.sources.dataset import Dataset
 from tests import brute_force
 from tests.awkward_data import COIN_FILES, STOCK_FILES
-from tests.support import DAY, NOON, assert_rows, input_table, rows
+from tests.support import DAY, NOON, add_bronze_file, assert_rows, bar, input_table, rows
 
 HEADER = "Date,Open,High,Low,Close,Volume,OpenInt\n"
 
@@ -80,6 +81,20 @@ def test_recent_archive_takes_a_file_count(spark):
     archive = packed_stocks(spark, c="d1\n", a="d2\nd1\n", b="")
     recent = archives.recent_stock_records(archive, file_count=2)
     assert rows(recent, "record_no", "ticker", "date") == [(1, "A", "d2"), (2, "A", "d1")]
+    assert rows(archives.recent_stock_records(archive, 5, 2, ["c"]), "ticker") == [("C",)]
+
+
+@pytest.mark.parametrize("folder", [DAY, f"ingest_date={DAY}"])
+def test_a_reload_replaces_a_day_that_another_tool_wrote(spark, lake, folder):
+    add_bronze_file(lake, f"stocks/{folder}/old.jsonl", bar("OLD", DAY, 1.0))
+    bronze.ingest_stocks(lake, packed_stocks(spark, new="d1\n"), DAY)
+    assert rows(bronze_records(lake.bronze.lines()), "ticker") == [("NEW",)]
+
+
+def test_attribution_needs_no_broadcast(spark, configure, data_dir):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    result = ingest.ticker_attribution(spark, data_dir)
+    assert_rows(result, picked(brute_force.mentions(data_dir), result.columns))
 
 
 def test_all_feeds_land_on_their_days(spark, data_dir):
@@ -144,7 +159,7 @@ def test_a_source_without_input_fails(spark, lake, tmp_path):
 
 def test_records_become_json_lines_and_a_rerun_replaces_only_its_day(spark, lake):
     def stored(day):
-        files = Path(lake.bronze.root, "stocks", f"ingest_date={day}").glob("*.json")
+        files = Path(lake.bronze.root, "stocks", str(day)).glob("*.json")
         return [json.loads(line) for file in files for line in file.read_text().splitlines()]
 
     earlier = DAY - dt.timedelta(1)
@@ -166,7 +181,8 @@ def test_candles_get_their_own_stamps_and_failures_are_kept(spark, lake, awkward
     raw = bronze.RawInputs.from_dataset(Dataset(spark, awkward_dir))
     landing = bronze.ingest_candles(lake, raw.candles.repartition(3), raw.watchlist)
 
-    stamps = rows(lake.bronze.read(landing.feed, landing.schema), "ingested_at")
+    stamps = rows(bronze_records(lake.bronze.lines()), "ingested_at")
+    assert not any("payload_id" in line for (line,) in rows(lake.bronze.lines(), "line"))
     assert len(set(stamps)) == landing.records == 8
     assert dt.datetime.fromisoformat(stamps[-1][0]) == NOON
 

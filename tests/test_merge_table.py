@@ -4,7 +4,7 @@ from pyspark.sql.types import StructType
 
 from marketlake.errors import ConcurrentWriteError, LakeError
 from marketlake.sources.filesystem import Files
-from marketlake.sources.merge_table import MergeTable
+from marketlake.sources.merge_table import Batch, MergeTable
 from tests.support import frame, rows
 
 SCHEMA = "key int, total long"
@@ -16,9 +16,9 @@ def add_up(entries):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    table = MergeTable(spark, str(tmp_path), StructType.fromDDL(SCHEMA), "key div 10")
+    table = MergeTable(spark, str(tmp_path), StructType.fromDDL(SCHEMA), ["key"], "key div 10")
     assert rows(table.read()) == []
-    table.upsert(frame(spark, SCHEMA, [(1, 1), (1, 1), (11, 5)]), add_up, batch_id=0)
+    table.upsert(frame(spark, SCHEMA, [(1, 1), (1, 1), (11, 5)]), add_up, Batch("first", 0))
     return table
 
 
@@ -27,14 +27,22 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, table):
     table.upsert(frame(spark, SCHEMA, [(1, 1), (2, 7), (None, 9)]), add_up)
     assert rows(table.read()) == [(None, 9), (1, 3), (2, 7), (11, 5)]
     assert [file.split("/")[-2] for file in before & set(table.read().inputFiles())] == ["part=1"]
-    assert table.unused_folders() == []
+    (superseded,) = table.unused_folders()
+    assert superseded.endswith("/part=0") and any(superseded in file for file in before)
+
+
+def test_changes_that_equal_the_stored_rows_write_nothing(spark, table):
+    before = set(table.read().inputFiles())
+    table.upsert(frame(spark, SCHEMA, [(1, 0), (11, 0)]), add_up)
+    assert set(table.read().inputFiles()) == before and table.unused_folders() == []
 
 
 def test_a_replayed_batch_is_skipped_and_a_lost_checkpoint_is_noticed(spark, table):
     for batch_id in (0, 1, 1):
-        table.upsert(frame(spark, SCHEMA, [(1, 10)]), add_up, batch_id)
-    with pytest.raises(LakeError, match="ahead of its stream"):
-        table.upsert(frame(spark, SCHEMA, [(1, 10)]), add_up, 0)
+        table.upsert(frame(spark, SCHEMA, [(1, 10)]), add_up, Batch("first", batch_id))
+    for stray in (Batch("first", 0), Batch("second", 1)):
+        with pytest.raises(LakeError, match="ahead of its stream"):
+            table.upsert(frame(spark, SCHEMA, [(1, 10)]), add_up, stray)
     assert rows(table.read()) == [(1, 12), (11, 5)]
 
 
@@ -45,26 +53,29 @@ def test_a_stopped_merge_leaves_the_table_readable_and_can_be_repeated(spark, ta
     changes = frame(spark, SCHEMA, [(1, 10)])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Files, "publish", stop)
-        table.upsert(changes, add_up, 1)
+        table.upsert(changes, add_up, Batch("first", 1))
     assert rows(table.read()) == [(1, 2), (11, 5)]
     assert len(table.unused_folders()) == 1
 
-    table.upsert(changes, add_up, 1)
+    table.upsert(changes, add_up, Batch("first", 1))
     assert rows(table.read()) == [(1, 12), (11, 5)]
 
 
 def test_a_merge_can_empty_a_partition_and_keeps_the_first_layout(spark, table):
-    reopened = MergeTable(spark, table.root, table.schema, "key + 100")
+    reopened = MergeTable(spark, table.root, table.schema, ["key"], "key + 100")
     doomed = frame(spark, "key int", [(11,)])
-    reopened.merge(doomed, lambda stored, keys: stored.join(keys, "key", "left_anti"))
+    reopened.replace_matching(doomed, frame(spark, SCHEMA, []))
     assert rows(table.read()) == [(1, 2)]
 
 
 def test_the_slower_of_two_writers_fails(spark, table):
-    def overtaken(_stored, changes):
-        table.upsert(frame(spark, SCHEMA, [(1, 100)]), add_up)
-        return changes
+    rivals = [frame(spark, SCHEMA, [(1, 100)])]
+
+    def overtaken(entries):
+        if rivals:
+            table.upsert(rivals.pop(), add_up)
+        return add_up(entries)
 
     with pytest.raises(ConcurrentWriteError):
-        table.merge(frame(spark, SCHEMA, [(1, 0)]), overtaken)
+        table.upsert(frame(spark, SCHEMA, [(1, 1)]), overtaken)
     assert rows(table.read()) == [(1, 102), (11, 5)]

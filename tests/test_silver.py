@@ -75,3 +75,13 @@ def test_inventory_counts_the_stored_files(spark, data_dir):
         assert (day_count, first, last) == (len(days), min(days), max(days))
         assert records == len(kinds[kind,])
         assert files >= day_count and 0 < size < layer_size == sum(row[6] for row in listed)
+
+
+def test_a_mended_day_has_an_empty_quarantine_and_other_days_keep_theirs(spark, lake):
+    good, bad = bar("A", DAY, 1.0), bar("A", DAY, 1.0, source=None)
+    both_days = landed(spark, bad).union(landed(spark, bad, day=EARLIER))
+    rejected = silver.quarantine_rejects(lake, bronze=both_days)
+    assert rows(rejected, "ingest_date") == [(EARLIER,), (DAY,)]
+    assert rows(silver.quarantine_rejects(lake, [DAY], landed(spark, good))) == []
+    stored = spark.read.parquet(lake.quarantine_path(silver.REJECTED_RECORDS))
+    assert rows(stored, "ingest_date") == [(EARLIER,)]

@@ -1,16 +1,17 @@
 import datetime as dt
 import itertools
-import json
 import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from marketlake.operators import cleaning
 from marketlake.queries import streams
 from marketlake.sources.dataset import Dataset
 from marketlake.sources.lookups import default_lexicon
@@ -20,7 +21,16 @@ from marketlake.streaming.prices import follow_charts, follow_returns
 from marketlake.streaming.runner import follow, landing_stream, replay
 from marketlake.streaming.silver import follow_bronze_files
 from tests import brute_force
-from tests.support import DAY, arrow_table, assert_rows, bar, input_table, rows, story
+from tests.support import (
+    DAY,
+    add_bronze_file,
+    arrow_table,
+    assert_rows,
+    bar,
+    input_table,
+    rows,
+    story,
+)
 
 
 def extremes(bars, *names):
@@ -28,6 +38,11 @@ def extremes(bars, *names):
     return [(min if name == "low" else max)(known[name], default=None) for name in names]
 
 
+def rows_written(table):
+    """How many rows all merges into a table have written."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(table.root).rglob("*.parquet"))
+
+
 @pytest.fixture
 def land(spark, tmp_path):
     """Add a file of Silver records to a landing folder, and return the folder as a stream."""
@@ -141,11 +156,7 @@ def test_a_standing_stream_picks_up_files_until_it_is_stopped(spark, lake, land)
 
 
 def test_a_late_file_removes_a_stored_record_and_leaves_other_partitions_alone(spark, lake):
-    def add_file(name, *records):
-        path = Path(lake.bronze.root, name)
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_text("\n".join(json.dumps(record, default=str) for record in records) + "\n")
-
+    add_file = partial(add_bronze_file, lake)
     lake.silver.write(input_table(spark, "silver_records", [bar("EXPIRED", DAY, 1.0)]))
     add_file("stocks/2025-06-29/a.jsonl", bar("A", DAY, 1.0))
     add_file(f"crypto_news/ingest_date={DAY}/a.jsonl", story("B", DAY, "Shares rally"))
@@ -158,3 +169,38 @@ def test_a_late_file_removes_a_stored_record_and_leaves_other_partitions_alone(s
     follow_bronze_files(lake)
     assert rows(lake.silver.read(), "ticker", "close") == [("A", 1.0), ("EXPIRED", 1.0)]
     assert untouched and untouched <= set(lake.silver.read().inputFiles())
+
+
+def test_new_price_lines_leave_the_news_alone(lake, monkeypatch):
+    original, copy = (story(ticker, DAY, "Shares rally") for ticker in "AB")
+    add_bronze_file(lake, f"crypto_news/{DAY}/a.jsonl", original, copy)
+    follow_bronze_files(lake)
+    news_files = set(lake.silver.read().inputFiles())
+
+    monkeypatch.delattr(cleaning, "near_copies")
+    with_a_losing_id = bar("LOST", DAY, 1.0, external_id=copy["external_id"])
+    add_bronze_file(lake, f"stocks/{DAY}/a.jsonl", bar("C", DAY, 2.0), with_a_losing_id)
+    follow_bronze_files(lake)
+    assert rows(lake.silver.read(), "ticker") == [("A",), ("C",)]
+    assert news_files < set(lake.silver.read().inputFiles())
+
+
+def test_a_repeated_chart_poll_writes_no_rows(spark, lake, awkward_dir, tmp_path):
+    dataset, written = Dataset(spark, str(tmp_path)), []
+    folder = Path(dataset.path("chart_payloads"))
+    folder.mkdir()
+    for poll in range(2):
+        (folder / f"{poll}.parquet").write_bytes(Path(awkward_dir, folder.name).read_bytes())
+        written.append(rows_written(follow_charts(lake, landing_stream(dataset, "chart_payloads"))))
+    assert 0 < written[0] == written[1]
+
+
+def test_a_new_day_leaves_the_returns_of_earlier_years_in_place(lake, land):
+    tickers = [f"T{number}" for number in range(12)]
+    days = [dt.date(year, 1, day) for year in range(2021, 2026) for day in (2, 3)]
+    history = [bar(ticker, day, 10.0 + step) for ticker in tickers for step, day in enumerate(days)]
+    assert rows_written(follow_returns(lake, land(*history))) == 12 * 9
+    returns = follow_returns(lake, land(*(bar(ticker, DAY, 38.0) for ticker in tickers)))
+    assert rows_written(returns) == 12 * 9 + 12 * 3
+    assert rows(returns.read().where(f"date = '{DAY}'"), "return_pct") == [(100,)] * 12
+    assert {folder[-4:] for folder in returns.unused_folders()} == {"2025"}
