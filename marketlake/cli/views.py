@@ -24,6 +24,8 @@ def register(commands: Commands) -> None:
     parser.add_argument("--range", choices=INTERVAL_RANGES[DAILY_INTERVAL], default="1Y")
     parser.add_argument("--tone", choices=TONES, help="show only headlines of this tone")
     parser.add_argument("--text", default="", help="show only headlines that contain this")
+    parser.add_argument("--start", help="first date of the headlines, as YYYY-MM-DD")
+    parser.add_argument("--end", help="last date of the headlines, as YYYY-MM-DD")
 
     parser = add_command(commands, "compare", _compare)
     parser.add_argument("tickers", nargs="+")
@@ -52,8 +54,8 @@ def _market(spark: SparkSession, options: Namespace) -> Tables:
 
 def _symbol(spark: SparkSession, options: Namespace) -> Tables:
     """Show the prices, figures and news of symbols."""
-    lake = open_lake(spark, options)
-    return reports.symbol_page(lake, options.tickers, options.range, options.tone, options.text)
+    filters = (options.tone, options.text, options.start, options.end)
+    return reports.symbol_page(open_lake(spark, options), options.tickers, options.range, *filters)
 
 
 def _compare(spark: SparkSession, options: Namespace) -> Tables:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.dates import within_days
+from marketlake.functions.dates import utc_day, within_days
 from marketlake.functions.labels import asset_kind
 from marketlake.operators.news import news_totals
 from marketlake.operators.prices import source_coverage
@@ -97,21 +97,36 @@ def table_page(
 
     ``value`` is looked for anywhere in the text of ``column``, ignoring case, with ``_`` and ``%``
     as wildcards. An unknown column and malformed dates are ignored.
+
+    A count by the order's leading column, mostly the date, gives the total and tells in which
+    sections of the table the page lies. Only those are ranked, however deep the offset.
     """
     passing = rows.where(within_days(F.col("date"), start, end))
     if value and column in rows.columns:
         pattern = "%" + value.replace("\\", "\\\\") + "%"
         passing = passing.where(F.col(column).cast("string").ilike(pattern))
 
-    # The remaining columns settle ties, so that pages neither overlap nor skip rows.
-    order = [F.desc(name[1:]) if name.startswith("-") else name for name in table.page_order]
     offset = max(offset, 0)
     last = offset + clamp_limit(limit, MAX_PAGE_ROWS)
-    return (
-        top_rows(passing, [*order, *(table.key or rows.columns)], last, "position")
-        .where(f"position > {offset}")
-        .select(F.col("position").cast("long"), *rows.columns, _row_count(passing).alias("total"))
-    )
+    leading = table.page_order[0]
+    section = utc_day(F.col("ts")) if leading == "-ts" else F.col(leading.lstrip("-"))
+    in_order = Window.orderBy(F.desc("section") if leading.startswith("-") else "section")
+    sections = passing.groupBy(section.alias("section")).count()
+    sections = sections.withColumn("before", F.sum("count").over(in_order) - F.col("count"))
+    is_shown = (F.col("before") + F.col("count") > offset) & (F.col("before") < last)
+    total, skipped, shown = sections.agg(
+        F.sum("count"),
+        F.zeroifnull(F.min(F.when(is_shown, F.col("before")))),
+        F.collect_list(F.when(is_shown, F.col("section"))),
+    ).first()
+
+    # The remaining columns settle ties, so that pages neither overlap nor skip rows.
+    order = [F.desc(name[1:]) if name.startswith("-") else name for name in table.page_order]
+    order += table.key or rows.columns
+    ranked = top_rows(passing.where(section.isin(shown)), order, last - skipped if shown else 0)
+    position = (F.col("rank").cast("long") + skipped).alias("position")
+    page = ranked.select(position, *rows.columns, F.lit(total).cast("long").alias("total"))
+    return page.where(F.col("position") > offset)
 
 
 def _with_news_rows(symbols: DataFrame, news_volume: DataFrame) -> DataFrame:

@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.dates import SECONDS_PER_DAY, epoch_day, midnight_seconds
+from marketlake.functions.dates import SECONDS_PER_DAY, epoch_day, midnight_seconds, utc_day
 from marketlake.functions.labels import bar_direction, sentiment_label
 from marketlake.functions.stats import exact_mean, percent_change
-from marketlake.operators.news import average_sentiment
+from marketlake.operators.news import average_sentiment, headline_feed
 from marketlake.operators.prices import latest_close, recent_prices
-from marketlake.operators.ranking import (
-    clamp_limit,
-    oldest_first,
-    top_per_group,
-    top_per_large_group,
-)
-from marketlake.operators.skew import with_group_stats
+from marketlake.operators.ranking import clamp_limit, newest_per_group, oldest_first, top_per_group
+from marketlake.operators.skew import lookup
+from marketlake.runtime import materialize
 from marketlake.schemas import PRICE_FIELDS
 
 DAILY_INTERVAL = "1d"
@@ -25,6 +24,11 @@ MAX_INTRADAY_BARS = 20_000
 MAX_SENTIMENT_DAYS = 2_000
 MARKER_LABEL_LENGTH = 40
 
+# How much history a symbol's page loads.
+PAGE_BARS = 8_000
+PAGE_HEADLINES = 200
+PAGE_TONE_DAYS = 2_000
+
 # How many days each trailing range reaches back. YTD and ALL are the two ranges without a length.
 RANGE_DAYS = {"1D": 1, "5D": 5, "1M": 31, "3M": 92, "6M": 183, "1Y": 365, "5Y": 1826}
 
@@ -48,10 +52,9 @@ def price_series(prices: DataFrame, limit: int = 1_000) -> DataFrame:
 
 def intraday_series(intraday: DataFrame, limit: int = 5_000) -> DataFrame:
     """The newest bars of each ticker and served bar size; ``position`` is 1 for the oldest kept."""
-    series = ["ticker", "interval"]
-    newest = top_per_large_group(
-        _served(intraday), series, [F.desc("ts")], clamp_limit(limit, MAX_INTRADAY_BARS), "position"
-    )
+    series, day = ["ticker", "interval"], utc_day(F.col("ts"))
+    limit = clamp_limit(limit, MAX_INTRADAY_BARS)
+    newest = newest_per_group(_served(intraday), series, day, [F.desc("ts")], limit, "position")
     return oldest_first(newest, series, "position").select(
         *series, "position", "ts", "date", *PRICE_FIELDS, "volume"
     )
@@ -76,13 +79,14 @@ def trailing_range_bars(prices: DataFrame, range_name: str = "1Y") -> DataFrame:
     """The daily bars in a range that ends at each ticker's own last bar, classed up or down."""
     if range_name not in (*RANGE_DAYS, "YTD", "ALL"):
         raise ValueError(f"unknown range {range_name!r}")
-    return (
-        _timed_daily(prices)
-        .where(_in_range(F.lit(range_name)))
-        .select("ticker", "date", "source", *PRICE_FIELDS, "volume")
-        .fillna({"volume": 0})
-        .withColumn("direction", bar_direction(F.col("open"), F.col("close")))
-    )
+    bars = _timed_daily(prices).where(_in_range(F.lit(range_name)))
+    return _with_direction(bars, "ticker", "date", "source")
+
+
+def intraday_range_bars(intraday: DataFrame) -> DataFrame:
+    """The bars of every served series in each range offered for its size, classed up or down."""
+    bars = _in_offered_ranges(_timed_intraday(intraday))
+    return _with_direction(bars, "ticker", "interval", "range_name", "ts")
 
 
 def range_stats(prices: DataFrame, intraday: DataFrame) -> DataFrame:
@@ -92,19 +96,10 @@ def range_stats(prices: DataFrame, intraday: DataFrame) -> DataFrame:
     daily = _timed_daily(prices).withColumns(
         {"interval": F.lit(DAILY_INTERVAL), "close": F.first("close").over(first_source)}
     )
-    finer = with_group_stats(
-        _served(intraday).withColumn("time", F.unix_seconds("ts")),
-        ["ticker", "interval"],
-        spread_by="time",
-        last_time=F.max("time"),
-    )
-    offered = _lookup({size: list(names) for size, names in INTERVAL_RANGES.items()}, "interval")
+    bars = daily.select(columns).unionByName(_timed_intraday(intraday).select(columns))
     change = percent_change(F.min_by("close", "time"), F.max_by("close", "time"))
     return (
-        daily.select(columns)
-        .unionByName(finer.select(columns))
-        .withColumn("range_name", F.explode(offered))
-        .where(_in_range(F.col("range_name")))
+        _in_offered_ranges(bars)
         .groupBy("ticker", "interval", "range_name")
         .agg(
             F.count("*").alias("bars"),
@@ -132,7 +127,7 @@ def news_markers(bars: DataFrame, headlines: DataFrame) -> DataFrame:
 
 
 def symbol_summary(
-    prices: DataFrame, headlines: DataFrame, bars: int = 8_000, stories: int = 200
+    prices: DataFrame, headlines: DataFrame, bars: int = PAGE_BARS, stories: int = PAGE_HEADLINES
 ) -> DataFrame:
     """The headline figures of each priced ticker, over the bars and stories that its page loads."""
     first_close = F.min_by("close", F.struct("date", "source"))
@@ -156,6 +151,39 @@ def symbol_summary(
     return priced.join(reported, "ticker", "left").fillna({"headlines": 0})
 
 
+def symbol_records(
+    prices: DataFrame,
+    headlines: DataFrame,
+    sentiment_daily: DataFrame,
+    intraday: DataFrame,
+    news_start: dt.date | str | None = None,
+    news_end: dt.date | str | None = None,
+) -> DataFrame:
+    """One row for each ticker, with all that its page loads as lists, which may be empty.
+
+    ``bars`` and ``tone_days`` are the newest, listed oldest first. ``headlines`` are the newest
+    within the dates, listed newest first. Each list is cut to its limit before it is gathered.
+    """
+
+    def listed(name: str, series: DataFrame) -> DataFrame:
+        entry = F.struct(*series.drop("ticker", "position").columns).alias("entry")
+        in_order = F.sort_array(F.collect_list(F.struct("position", entry)))["entry"]
+        return series.groupBy("ticker").agg(in_order.alias(name))
+
+    parts = (
+        listed("bars", price_series(prices, PAGE_BARS)),
+        listed("headlines", headline_feed(headlines, PAGE_HEADLINES, news_start, news_end)),
+        listed("tone_days", sentiment_series(sentiment_daily, PAGE_TONE_DAYS)),
+        available_intervals(intraday),
+    )
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    lists = (
+        F.coalesce(F.first(name, ignorenulls=True), F.array()).alias(name)
+        for name in stacked.drop("ticker").columns
+    )
+    return stacked.groupBy("ticker").agg(*lists)
+
+
 def _served(intraday: DataFrame) -> DataFrame:
     return intraday.where(F.col("interval").isin(*SERVED_INTERVALS))
 
@@ -166,15 +194,34 @@ def _timed_daily(prices: DataFrame) -> DataFrame:
     return timed.withColumn("last_time", F.max("time").over(Window.partitionBy("ticker")))
 
 
+def _timed_intraday(intraday: DataFrame) -> DataFrame:
+    """Served bars with their own ``time`` and their series' ``last_time``, in epoch seconds."""
+    series = ["ticker", "interval"]
+    timed = _served(intraday).withColumn("time", F.unix_seconds("ts"))
+    ends = materialize(timed.groupBy(series).agg(F.max("time").alias("last_time")))
+    return lookup(timed, ends, series, "time")
+
+
+def _in_offered_ranges(bars: DataFrame) -> DataFrame:
+    """Each timed bar once for every ``range_name`` of its bar size that holds it."""
+    offered = _entry_of({size: list(names) for size, names in INTERVAL_RANGES.items()}, "interval")
+    return bars.withColumn("range_name", F.explode(offered)).where(_in_range(F.col("range_name")))
+
+
+def _with_direction(bars: DataFrame, *key: str) -> DataFrame:
+    direction = bar_direction(F.col("open"), F.col("close")).alias("direction")
+    return bars.select(*key, *PRICE_FIELDS, "volume", direction).fillna({"volume": 0})
+
+
 def _in_range(range_name: Column) -> Column:
     time, last_time = F.col("time"), F.col("last_time")
     return (
         F.when(range_name == "ALL", True)
         .when(range_name == "YTD", F.year(epoch_day(time)) == F.year(epoch_day(last_time)))
-        .otherwise(last_time - time <= _lookup(RANGE_DAYS, range_name) * SECONDS_PER_DAY)
+        .otherwise(last_time - time <= _entry_of(RANGE_DAYS, range_name) * SECONDS_PER_DAY)
     )
 
 
-def _lookup(table: dict, key: Column | str) -> Column:
+def _entry_of(table: dict, key: Column | str) -> Column:
     literal = F.create_map(*(F.lit(part) for entry in table.items() for part in entry))
     return F.try_element_at(literal, key)

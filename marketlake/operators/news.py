@@ -11,12 +11,7 @@ from marketlake.functions.dates import within_days
 from marketlake.functions.labels import TONES, sentiment_label
 from marketlake.functions.stats import exact_mean
 from marketlake.functions.text import matches
-from marketlake.operators.ranking import (
-    clamp_limit,
-    top_per_group,
-    top_per_large_group,
-    top_rows,
-)
+from marketlake.operators.ranking import clamp_limit, newest_per_group, top_per_group, top_rows
 from marketlake.operators.records import is_news, news_records
 from marketlake.schemas import SCORE
 
@@ -56,7 +51,8 @@ def recency_order() -> list[Column | str]:
 def newest_headlines(silver: DataFrame, per_ticker: int = HEADLINES_PER_TICKER) -> DataFrame:
     """Each ticker's newest headlines, not yet scored; ``recency`` is 1 for the newest."""
     titled = news_records(silver).where("headline IS NOT NULL")
-    newest = top_per_large_group(titled, ["ticker"], recency_order(), per_ticker, "recency")
+    order = recency_order()
+    newest = newest_per_group(titled, ["ticker"], F.col("date"), order, per_ticker, "recency")
     return newest.select("ticker", "recency", "date", "headline", "url", "source")
 
 

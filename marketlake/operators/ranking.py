@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.operators.skew import SALT, salt_count
+from marketlake.operators.skew import SALT, lookup, salt_count
+from marketlake.runtime import materialize_measured
+
+ROWS_PER_RANKING_TASK = 200_000
 
 Order = Sequence[Column | str]
 
@@ -45,6 +48,34 @@ def top_per_large_group(
     return top_per_group(finalists, keys, order, limit, place)
 
 
+def newest_per_group(
+    rows: DataFrame,
+    keys: Sequence[str],
+    day: Column,
+    order: Order,
+    limit: int,
+    place: str = "rank",
+    rows_per_task: int = ROWS_PER_RANKING_TASK,
+) -> DataFrame:
+    """:func:`top_per_group` for an ``order`` that begins with the newest ``day``, at any limit.
+
+    A count by day first finds how far back each group's winners reach, so older rows are never
+    shuffled or sorted. Keys and days must not be null.
+    """
+    dated = rows.withColumn("_day", day)
+    since_then = F.sum("count").over(Window.partitionBy(*keys).orderBy(F.desc("_day")))
+    days = dated.groupBy(*keys, "_day").count().withColumn("_kept", since_then)
+    last_needed = days.where(f"_kept >= {limit} AND _kept - count < {limit}")
+    reach, found = materialize_measured(
+        last_needed.select(*keys, F.col("_day").alias("_oldest"), "_kept"), most=F.max("_kept")
+    )
+    spread = dated.withColumn("_spread", F.xxhash64(*rows.columns))
+    reached = lookup(spread, reach, keys, "_spread", "left")
+    recent = reached.where("_oldest IS NULL OR _day >= _oldest").select(*rows.columns)
+    select = top_per_large_group if (found["most"] or 0) > rows_per_task else top_per_group
+    return select(recent, keys, order, limit, place)
+
+
 def oldest_first(ranked: DataFrame, keys: Sequence[str], place: str) -> DataFrame:
     """Renumber the newest-first places of a top-k selection into chart order."""
     kept = F.max(place).over(Window.partitionBy(*keys))

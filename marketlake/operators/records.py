@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.dates import strict_date, strict_instant
+from marketlake.functions.dates import strict_date, strict_instant, typed_day
 from marketlake.functions.parsing import evaluated_once, finite
-from marketlake.operators.ranking import top_per_group, top_per_large_group
-from marketlake.runtime import broadcast_if_small, materialize
+from marketlake.operators.ranking import newest_per_group
 from marketlake.schemas import INTRADAY, NEWS_TYPES, PRICE_FIELDS
 
 
@@ -52,24 +53,26 @@ def news_records(silver: DataFrame) -> DataFrame:
     return _dated(news).select("date", "ticker", "headline", "url", "source")
 
 
+def dated_within(
+    silver: DataFrame, start: dt.date | str | None, end: dt.date | str | None
+) -> DataFrame:
+    """At least the records of a range of dates. Their ISO text is compared, as a scan can do that."""
+    if first := typed_day(start):
+        silver = silver.where(F.col("date") >= first.isoformat())
+    if last := typed_day(end):
+        silver = silver.where(F.col("date") <= last.isoformat())
+    return silver
+
+
 def silver_sample(silver: DataFrame, per_kind: int = 300) -> DataFrame:
-    """The newest records of each kind, for browsing. Every shown field helps to settle ties.
-
-    A count by date first finds how far back each kind's sample reaches, so that the rest of the
-    lake is never sorted.
-    """
-    kind, newest_first = ["source_type"], F.desc("date")
-    days = top_per_group(silver.groupBy(*kind, "date").count(), kind, [newest_first], per_kind)
-    newer = F.sum("count").over(Window.partitionBy(kind).orderBy(newest_first)) - F.col("count")
-    needed = days.withColumn("newer", newer).where(F.col("newer") < per_kind)
-    reach = materialize(needed.groupBy(kind).agg(F.min("date").alias("oldest")))
-
-    values = (*PRICE_FIELDS, "volume", "headline", "ingested_at")
-    order = [newest_first, "ticker", "source", "external_id", *values]
-    recent = silver.join(broadcast_if_small(reach), kind).where("date >= oldest")
+    """The newest records of each kind, for browsing. Every shown field helps to settle ties."""
+    kind, values = ["source_type"], (*PRICE_FIELDS, "volume", "headline", "ingested_at")
+    shown = ("source", "external_id", "ticker", "date", *values)
+    order = [F.desc("date"), "ticker", "source", "external_id", *values]
+    records = silver.select(*kind, *shown)
     return (
-        top_per_large_group(recent, kind, order, per_kind, "position")
-        .select(*kind, "position", "source", "external_id", "ticker", "date", *values)
+        newest_per_group(records, kind, F.col("date"), order, per_kind, "position")
+        .select(*kind, "position", *shown)
         .withColumn("date", strict_date(F.col("date")))
     )
 

@@ -14,10 +14,14 @@ from marketlake.functions.text import typed_tickers
 from marketlake.operators import news, prices
 from marketlake.operators.records import silver_sample
 from marketlake.operators.sentiment import with_sentiment
+from marketlake.runtime import materialize
 from marketlake.schemas import SCORE, gold_table
 from marketlake.sources.lookups import default_lexicon
 from marketlake.sources.warehouse import Warehouse
 
+# The tables whose rows of a date derive from that date's records alone.
+SAME_DAY_TABLES = ("daily_prices", "news_volume_per_coin")
+
 
 class Market(ABC):
     """The inputs of every report, whichever way they are obtained."""
@@ -84,6 +88,11 @@ class DerivedMarket(Market):
             self._tables[name] = self._derivations[gold_table(name).name]()
         return self._tables[name]
 
+    def storing(self, *names: str) -> DerivedMarket:
+        """The same market with some tables computed now, for a report that uses them repeatedly."""
+        stored = {name: materialize(self.table(name)) for name in names}
+        return DerivedMarket(self._silver, self._lexicon, self._tables | stored)
+
     def _scored_headlines(self) -> DataFrame:
         """Only the headlines that make the cut are scored."""
         spark = self._silver.sparkSession

@@ -1,10 +1,11 @@
 """The sets of tables behind a dashboard's pages, served from a lake's stored layers.
 
-Each function returns lazy DataFrames by name, so a caller pays only for the ones it shows.
+Each function returns DataFrames by name, so a caller pays mostly for the ones it shows.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -42,21 +43,25 @@ def symbol_page(
     range_name: str = "1Y",
     tone: str | None = None,
     text: str = "",
+    start: dt.date | str | None = None,
+    end: dt.date | str | None = None,
 ) -> Page:
-    """The charts, figures and news of some symbols; ``tone`` and ``text`` narrow the headlines."""
+    """The charts, figures and news of some symbols; the last four arguments narrow the headlines."""
     market = StoredMarket(lake.gold, tickers)
     bars = charts.trailing_range_bars(market.prices, range_name)
+    found = news.headline_search(market.headlines, tone, text, start, end)
     return {
         "summary": charts.symbol_summary(market.prices, market.headlines),
-        "prices": charts.price_series(market.prices),
+        "prices": charts.price_series(market.prices, charts.PAGE_BARS),
         "range_bars": bars,
         "range_stats": charts.range_stats(market.prices, market.intraday),
         "intervals": charts.available_intervals(market.intraday),
         "intraday": charts.intraday_series(market.intraday),
+        "intraday_range_bars": charts.intraday_range_bars(market.intraday),
         "markers": charts.news_markers(bars, market.headlines),
         "tones": news.tone_counts(market.headlines),
-        "headlines": news.headline_feed(news.headline_search(market.headlines, tone, text)),
-        "sentiment": charts.sentiment_series(market.sentiment_daily),
+        "headlines": news.headline_feed(found, charts.PAGE_HEADLINES),
+        "sentiment": charts.sentiment_series(market.sentiment_daily, charts.PAGE_TONE_DAYS),
         "impact": signals.sentiment_impact(signals.sentiment_lead_pairs(market.sentiment_daily)),
     }
 

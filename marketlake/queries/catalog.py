@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import catalog
-from marketlake.queries.inputs import market
+from marketlake.operators.records import dated_within
+from marketlake.plans.market import SAME_DAY_TABLES, DerivedMarket
+from marketlake.queries.inputs import lexicon, market, silver
+from marketlake.runtime import materialize
 from marketlake.schemas import gold_table
 
 
@@ -63,5 +66,8 @@ def table_page(
     end: str = "2025-06-15",
 ) -> DataFrame:
     """One filtered page of a Gold table, with the filtered total."""
-    rows = market(spark, data_dir).table(name)
+    records = silver(spark, data_dir)
+    if name in SAME_DAY_TABLES:
+        records = dated_within(records, start, end)
+    rows = materialize(DerivedMarket(records, lexicon(spark, data_dir)).table(name))
     return catalog.table_page(rows, gold_table(name), limit, offset, column, value, start, end)

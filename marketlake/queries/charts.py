@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import charts
@@ -33,6 +35,11 @@ def trailing_range_bars(spark: SparkSession, data_dir: str, range_name: str = "1
     return charts.trailing_range_bars(market(spark, data_dir).prices, range_name)
 
 
+def intraday_range_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The intraday bars of every ticker, bar size and trailing range, classed up or down."""
+    return charts.intraday_range_bars(market(spark, data_dir).intraday)
+
+
 def range_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change, high, low and bar count for every ticker, bar size and trailing range."""
     gold = market(spark, data_dir)
@@ -49,3 +56,16 @@ def symbol_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's last close, total return, coverage and average tone."""
     gold = market(spark, data_dir)
     return charts.symbol_summary(gold.prices, gold.headlines)
+
+
+def symbol_page(
+    spark: SparkSession,
+    data_dir: str,
+    tickers: Iterable[str] | None = None,
+    news_start: str | None = "2025-01-01",
+    news_end: str | None = "2025-06-20",
+) -> DataFrame:
+    """One record for each symbol, or for those given, with everything that its page loads."""
+    gold = market(spark, data_dir, tickers).storing("daily_prices", "news_headlines")
+    tables = gold.prices, gold.headlines, gold.sentiment_daily, gold.intraday
+    return charts.symbol_records(*tables, news_start, news_end)

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketlake.functions.text import typed_tickers
 from marketlake.plans.lake import Lake
 from marketlake.plans.market import DerivedMarket
 from marketlake.runtime import scratch_folder
@@ -27,8 +31,13 @@ def lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "sentiment_lexicon")
 
 
-def market(spark: SparkSession, data_dir: str) -> DerivedMarket:
-    return DerivedMarket(silver(spark, data_dir), lexicon(spark, data_dir))
+def market(
+    spark: SparkSession, data_dir: str, tickers: Iterable[str] | None = None
+) -> DerivedMarket:
+    records = silver(spark, data_dir)
+    if tickers is not None:
+        records = records.where(F.col("ticker").isin(typed_tickers(tickers)))
+    return DerivedMarket(records, lexicon(spark, data_dir))
 
 
 def new_lake(spark: SparkSession, warehouse: Warehouse | None = None) -> Lake:
