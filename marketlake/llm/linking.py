@@ -47,13 +47,12 @@ class Linker:
     def components(self, members: DataFrame) -> DataFrame:
         """The ``component``, its smallest id, of every ``doc_id`` that is related to another.
 
-        ``members`` has a ``group``, a ``doc_id`` and a ``weight``; a document may be in many groups.
+        ``members`` has a ``doc_id``, its ``weight`` and a ``group``, which is the id of the group's
+        first member. A document may be in many groups.
         """
-        large = materialize(
-            members.groupBy("group")
-            .agg(self._tiles(F.sum("weight")).alias("tiles"), F.min("doc_id").alias("pivot"))
-            .where("tiles > 1")
-        )
+        members = materialize(members)
+        sizes = members.groupBy("group").agg(self._tiles(F.sum("weight")).alias("tiles"))
+        large = materialize(sizes.where("tiles > 1"))
         tiled = lookup(members, large, ["group"], "doc_id", "left")
         links = materialize(self._links(self._first_cells(tiled)))
         labels = self._labels(links)
@@ -67,20 +66,12 @@ class Linker:
         return F.ceil(weight / self.capacity)
 
     def _first_cells(self, tiled: DataFrame) -> DataFrame:
-        """The ``cells`` of each ``doc_id``. Groups that have the same members become one cell."""
-        tile = F.pmod(F.xxhash64("doc_id"), F.coalesce("tiles", F.lit(1)))
-        placed = tiled.select(F.xxhash64("group", tile).alias("tile"), "doc_id", "pivot")
-        with_pivot = F.array_union(F.collect_set("doc_id"), F.collect_set("pivot"))
-        return (
-            placed.withColumn("company", F.count("*").over(Window.partitionBy("tile")))
-            .where("company > 1 OR pivot IS NOT NULL")
-            .groupBy("tile")
-            .agg(F.sort_array(with_pivot).alias("ids"))
-            .select("ids")
-            .distinct()
-            .withColumn("cells", F.array(F.xxhash64("ids")))
-            .select(F.explode("ids").alias("doc_id"), "cells")
-        )
+        """The ``cells`` of each ``doc_id``: its own tile, or all tiles for a group's first member."""
+        tiles, is_first = F.coalesce("tiles", F.lit(1)), F.col("doc_id") == F.col("group")
+        own = F.array(F.pmod(F.xxhash64("doc_id"), tiles))
+        joined = F.when(is_first, F.sequence(F.lit(0), tiles - 1)).otherwise(own)
+        cells = F.transform(joined, lambda tile: F.xxhash64("group", tile))
+        return tiled.select("doc_id", cells.alias("cells"))
 
     def _last_cells(self, crowds: DataFrame) -> DataFrame:
         """A group's first tiles hold its strays, and the others its largest component."""
@@ -117,6 +108,23 @@ class Linker:
         return materialize(named.selectExpr("node AS doc_id", "smallest AS component"))
 
 
+def merged_buckets(buckets: DataFrame, capacity: int) -> DataFrame:
+    """The ``group`` and ``doc_id`` of all that share a ``bucket``; a group is named by its first id.
+
+    Buckets with the same first member become one group. Copies share most of their buckets, so a
+    flood is then searched a few times, and not once for every bucket. Buckets of more than
+    ``capacity`` learn their first member from a partial aggregate, and never meet in one task.
+    """
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size"), F.min("doc_id").alias("first"))
+    crowded = materialize(sizes.where(F.col("size") > capacity).drop("size"))
+    place = F.when(F.isnull("first"), F.col("bucket")).otherwise(F.xxhash64("doc_id", "first"))
+    placed = lookup(buckets, crowded, ["bucket"], "doc_id", "left").withColumn("bucket", place)
+    together = Window.partitionBy("bucket")
+    first_of_few = F.when(F.count("*").over(together) > 1, F.min("doc_id").over(together))
+    grouped = placed.select(F.coalesce("first", first_of_few).alias("group"), "doc_id")
+    return grouped.where("group IS NOT NULL").distinct()
+
+
 def spanning_forest(size: int, related: Relation) -> np.ndarray:
     """For each of ``size`` members, the first member of its component.
 

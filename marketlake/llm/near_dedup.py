@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm import arrays
 from marketlake.llm.frames import per_text
-from marketlake.llm.linking import LINKS_PER_TASK, Linker, Relation
+from marketlake.llm.linking import LINKS_PER_TASK, Linker, Relation, merged_buckets
 from marketlake.llm.words import Words
 from marketlake.runtime import broadcast_if_small, materialize
 
@@ -110,12 +110,16 @@ def find_near_copies(
     comparable = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
 
     keys = F.explode_outer(per_text(index.keys, "array<long>")("payload"))
-    buckets = comparable.select(keys.alias("group"), "doc_id", F.lit(1).alias("weight"))
+    groups = merged_buckets(comparable.select(keys.alias("bucket"), "doc_id"), docs_per_tile)
     by_distance = Linker(comparable, index.within_distance, docs_per_tile, links_per_task)
-    neighbourhoods = by_distance.components(buckets).join(comparable, "doc_id")
+    neighbourhoods = by_distance.components(groups.withColumn("weight", F.lit(1)))
 
-    weight = F.greatest(F.col("n_shingles") / _SHINGLES_PER_DOC, F.lit(1)).alias("weight")
-    candidates = neighbourhoods.select(F.col("component").alias("group"), "doc_id", weight)
+    weight = F.greatest(F.col("n_shingles") / _SHINGLES_PER_DOC, F.lit(1))
+    candidates = (
+        neighbourhoods.join(comparable, "doc_id")
+        .groupBy("doc_id", F.col("component").alias("group"))
+        .agg(F.sum(weight).alias("weight"))
+    )
     confirm = partial(_similar_sets, shingle_words, Fraction(str(similarity)))
     confirmed = Linker(texts, confirm, docs_per_tile, links_per_task).components(candidates)
 
