@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm import arrays
-from marketlake.llm.frames import WHITE_SPACE, lookup, packed, text_or_empty, unpacked
-from marketlake.operators.skew import task_count
+from marketlake.llm.frames import WHITE_SPACE, packed, text_or_empty, unpacked
+from marketlake.operators.skew import lookup, task_count
 from marketlake.runtime import materialize
 
 FIRST_DIGIT_BYTES = 128

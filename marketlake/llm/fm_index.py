@@ -51,7 +51,8 @@ class WaveletTree:
             self._levels.append(BitVector(bits))
             going_on = counts[self._depths > level + 1].sum()
             paths = np.concatenate([paths.compress(~bits), paths.compress(bits)])[:going_on]
-        self._leaf_starts = self._descend(np.arange(len(counts)), np.zeros((1, len(counts)), int))[0]
+        origins = np.zeros((1, len(counts)), int)
+        self._leaf_starts = self._descend(np.arange(len(counts)), origins)[0]
 
     def rank(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """How often each symbol occurs before the positions in its column of ``positions``."""

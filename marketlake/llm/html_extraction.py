@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketlake.llm import arrays
-from marketlake.llm.frames import lookup, packed, per_text, text_or_empty, unpacked
+from marketlake.llm.frames import packed, per_text, text_or_empty, unpacked
 from marketlake.llm.html_blocks import Block, Node, Page, stable_hash
+from marketlake.operators.skew import lookup
 from marketlake.runtime import materialize
 
 IMPORTANCE_THRESHOLD = 0.3

@@ -21,9 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm import arrays
-from marketlake.llm.frames import lookup
 from marketlake.operators.graph import connected_components, smallest_connected
-from marketlake.operators.skew import with_group_stats
+from marketlake.operators.skew import lookup, with_group_stats
 from marketlake.runtime import broadcast_if_small, materialize
 
 LINKS_PER_TASK = 2_000_000
@@ -59,14 +58,14 @@ class Linker:
         if large.isEmpty():
             return labels
         crowds = tiled.where("tiles > 1").join(broadcast_if_small(labels), "doc_id", "left")
-        crowds = crowds.selectExpr("group", "doc_id", "weight", "coalesce(component, doc_id) AS label")
+        crowds = crowds.withColumn("label", F.coalesce("component", "doc_id"))
         return self._labels(links.union(materialize(self._links(self._last_cells(crowds)))))
 
     def _tiles(self, weight: Column) -> Column:
         return F.ceil(weight / self.capacity)
 
     def _first_cells(self, tiled: DataFrame) -> DataFrame:
-        """The ``cells`` of each ``doc_id``: its own tile, or all tiles for a group's first member."""
+        """The ``cells`` of each ``doc_id``: its own tile, or all for a group's first member."""
         tiles, is_first = F.coalesce("tiles", F.lit(1)), F.col("doc_id") == F.col("group")
         own = F.array(F.pmod(F.xxhash64("doc_id"), tiles))
         joined = F.when(is_first, F.sequence(F.lit(0), tiles - 1)).otherwise(own)
@@ -109,13 +108,15 @@ class Linker:
 
 
 def merged_buckets(buckets: DataFrame, capacity: int) -> DataFrame:
-    """The ``group`` and ``doc_id`` of all that share a ``bucket``; a group is named by its first id.
+    """The ``group`` and ``doc_id`` of all that share a ``bucket``. A group is its first id.
 
     Buckets with the same first member become one group. Copies share most of their buckets, so a
     flood is then searched a few times, and not once for every bucket. Buckets of more than
     ``capacity`` learn their first member from a partial aggregate, and never meet in one task.
     """
-    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size"), F.min("doc_id").alias("first"))
+    sizes = buckets.groupBy("bucket").agg(
+        F.count("*").alias("size"), F.min("doc_id").alias("first")
+    )
     crowded = materialize(sizes.where(F.col("size") > capacity).drop("size"))
     place = F.when(F.isnull("first"), F.col("bucket")).otherwise(F.xxhash64("doc_id", "first"))
     placed = lookup(buckets, crowded, ["bucket"], "doc_id", "left").withColumn("bucket", place)

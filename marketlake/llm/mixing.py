@@ -12,7 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.frames import WORD, lookup, packed, text_or_empty, unpacked
+from marketlake.llm.frames import WORD, packed, text_or_empty, unpacked
+from marketlake.operators.skew import lookup
 from marketlake.runtime import materialize
 
 MAX_EPOCHS = 3.0

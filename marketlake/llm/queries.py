@@ -1,6 +1,6 @@
 """The corpus operators over a dataset's whole tables, as functions of ``(spark, data_dir)``.
 
-A dataset is a folder with ``documents``, ``labels``, ``benchmark`` and ``pages`` as ``NAME.parquet``.
+A dataset's folder has ``documents``, ``labels``, ``benchmark`` and ``pages`` as ``NAME.parquet``.
 Each query returns one row for each document or page, with digests in place of long outputs.
 """
 
@@ -111,14 +111,15 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of those by pattern."""
+    """Each document's secrets as ``kind:start:end``, and counts and a digest of those by form."""
 
     def count_of(kind: str) -> Column:
         found = F.filter("secrets", lambda secret: secret.kind == kind)
         return F.size(found).cast("long").alias(f"n_{kind}")
 
     def listed(found: Column) -> Column:
-        return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        spelled = F.transform(found, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(spelled, ",")
 
     by_pattern = F.filter("secrets", lambda secret: secret.kind != secrets.ENTROPY_KIND)
     return secrets.scan_secrets(table(spark, data_dir, "documents")).select(

@@ -24,7 +24,7 @@ ENTROPY_KIND = "entropy"
 
 @dataclass(frozen=True)
 class Pattern:
-    """The secret is ``group`` of a match, which it must end, if it is at least ``shortest`` long."""
+    """The secret is ``group`` of a match, which it must end, if at least ``shortest`` long."""
 
     kind: str
     regex: str
@@ -167,7 +167,8 @@ def _matched(text: Column, pattern: Pattern, rank: int) -> Column:
 def _high_entropy(text: Column, kind: CharacterClass, allowed: str, rank: int) -> Column:
     def stretch(candidate: Column) -> Column:
         start = candidate.end - F.length(candidate.value)
-        codes = F.transform(F.split(candidate.value, ""), lambda c: F.instr(F.lit(kind.alphabet), c))
+        characters = F.split(candidate.value, "")
+        codes = F.transform(characters, lambda c: F.instr(F.lit(kind.alphabet), c))
         return _let(
             _let(codes, lambda known: _slide(known, kind)),
             lambda state: _span(start + state.first, start + state.last, rank),

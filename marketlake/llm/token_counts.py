@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from marketlake.errors import LakeError
 from marketlake.llm import arrays
-from marketlake.llm.frames import lookup, text_or_empty
-from marketlake.operators.skew import task_count
+from marketlake.llm.frames import text_or_empty
+from marketlake.operators.skew import lookup, task_count
 from marketlake.runtime import broadcast_if_small, materialize
 from marketlake.sources.filesystem import Files
 
@@ -45,7 +45,7 @@ class Vocabulary:
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> Vocabulary:
-        """A ``.json`` file for tokenizers or a ``.model`` file for sentencepiece, by path or URI."""
+        """A ``.json`` file for tokenizers or a ``.model`` for sentencepiece, by path or URI."""
         library = _LIBRARIES.get(os.path.splitext(path)[1])
         if library is None:
             raise LakeError(f"a tokenizer file must end in {' or '.join(_LIBRARIES)}: {path}")
@@ -72,7 +72,8 @@ class Vocabulary:
         tokenizer = Tokenizer.from_buffer(self.content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        count = partial(_count_whole, partial(tokenizer.encode_batch_fast, add_special_tokens=False))
+        encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+        count = partial(_count_whole, encode)
         return partial(_count_by_pieces, count) if _splits_at_spaces(self.content) else count
 
 
@@ -98,7 +99,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_folder: str) -> Dat
         texts = docs.select(text.alias("text"), F.xxhash64("doc_id", digest).alias("owner"))
         wanted = texts.join(broadcast_if_small(misses), "owner", "left_semi")
         encode = partial(_encode, vocabulary)
-        spread = wanted.repartition(task_count(docs), "owner").select(digest.alias("digest"), "text")
+        spread = wanted.repartition(task_count(docs), "owner")
+        spread = spread.select(digest.alias("digest"), "text")
         spread.mapInArrow(encode, "digest binary, n_tokens long").write.parquet(partition, "append")
 
     needed = _stored_counts(spark, partition).join(owners, "digest", "left_semi")
@@ -155,5 +157,5 @@ def _splits_at_spaces(content: bytes) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
+        and not any(" " in word["content"] or word["lstrip"] or word["rstrip"] for word in added)
     )

@@ -205,7 +205,8 @@ def _regression(examples: pa.Table, n_terms: int, bias: float) -> tuple[np.ndarr
     squares = np.full(n_terms + 1, 1e-9)
     for _ in range(_STEPS):
         weights = model[:-1]
-        error = _sigmoid(model[-1] + np.bincount(example, weights[term] * value, len(truth))) - truth
+        margins = model[-1] + np.bincount(example, weights[term] * value, len(truth))
+        error = _sigmoid(margins) - truth
         slopes = np.bincount(term, error[example] * value, n_terms)
         slopes = np.append(slopes + _L1_PENALTY + _L2_PENALTY * weights, error.sum())
         squares += slopes**2

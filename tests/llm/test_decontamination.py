@@ -97,4 +97,5 @@ def test_spans_and_clashing_columns(spark):
 
 def test_empty_tables(spark):
     assert rows(find_contamination(documents(spark, []), frame(spark, ITEM, [(1, "a")]))) == []
-    assert rows(drop_contaminated(documents(spark, [(1, "a")]), frame(spark, ITEM, []))) == [(1, "a")]
+    no_items = frame(spark, ITEM, [])
+    assert rows(drop_contaminated(documents(spark, [(1, "a")]), no_items)) == [(1, "a")]

@@ -34,7 +34,8 @@ def expected_plan(records):
 
 
 def test_query_meets_its_targets_and_repeats_itself(spark, sample_dir):
-    records = [(r["doc_id"], r["text"], r["source"]) for r in stored_records(sample_dir, "documents")]
+    stored = stored_records(sample_dir, "documents")
+    records = [(row["doc_id"], row["text"], row["source"]) for row in stored]
     mixture = queries.source_mixture(spark, sample_dir)
     assert_rows(mixture.drop("taken", "copies"), expected_plan(records))
     taken = Counter()

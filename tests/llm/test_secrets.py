@@ -17,8 +17,8 @@ from tests.llm.corpus import (
 )
 from tests.support import assert_rows, rows
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-KINDS = {"assign": (ASSIGNMENT, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
+ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+KINDS = {"assign": (ASSIGN, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
 
 # Every key and password here is made up for the test.
 RANDOM_KEY = "q7Zx2LmV9tRb4KcW8nYd1HsJ6gFp"
@@ -74,7 +74,8 @@ def test_sliding_entropy_agrees_with_recounting(spark):
             alphabets = (kind.alphabet[: chance.choice([2, 12, 70])] for _ in range(3))
             text = "".join(c for a in alphabets for c in chance.choices(a, k=chance.randrange(45)))
             starts = range(len(text) - kind.window + 1)
-            high = [n for n in starts if entropy(text[n : n + kind.window]) >= kind.threshold - 1e-9]
+            least = kind.threshold - 1e-9
+            high = [n for n in starts if entropy(text[n : n + kind.window]) >= least]
             texts.append(f"é {text}.")
             expected.append([("entropy", 2 + high[0], 2 + high[-1] + kind.window)] if high else [])
         assert any(expected) and not all(expected)
@@ -95,6 +96,7 @@ def test_allow_list_hides_entropy_but_no_pattern(spark):
 
 def test_odd_rows(spark):
     records = [*numbered(ODD_TEXTS), (3, "one"), (None, "one")]
-    scanned = scan_secrets(with_clashing_columns(documents(spark, records), "secrets", "x", "start"))
+    docs = with_clashing_columns(documents(spark, records), "secrets", "x", "start")
+    scanned = scan_secrets(docs)
     assert_rows(scanned.select("doc_id", "secrets", "x"), [(i, [], "mine") for i, _ in records])
     assert rows(scan_secrets(documents(spark, []))) == []

@@ -36,7 +36,8 @@ def counters(spark):
 
 
 def test_query_agrees_with_the_library(spark, sample_dir, counters):
-    counts = [(i, len(text.encode()), counters[1](text)) for i, text in stored_documents(sample_dir)]
+    stored = stored_documents(sample_dir)
+    counts = [(i, len(text.encode()), counters[1](text)) for i, text in stored]
     assert_rows(queries.token_counts(spark, sample_dir), [(*c, c[2] > 1024) for c in counts])
 
 

@@ -46,7 +46,8 @@ def brute_force(url, rules):
 def test_query_agrees_with_brute_force_without_join_or_python(spark, sample_dir):
     verdicts = queries.url_verdicts(spark, sample_dir)
     pages = stored_records(sample_dir, "pages")
-    assert_rows(verdicts, [(p["page_id"], *brute_force(p["url"], queries.URL_RULES)) for p in pages])
+    expected = [(page["page_id"], *brute_force(page["url"], queries.URL_RULES)) for page in pages]
+    assert_rows(verdicts, expected)
     assert not re.search("Join|Exchange|Python|html", physical_plan(verdicts))
 
 
