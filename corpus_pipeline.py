@@ -1,6 +1,6 @@
 """From a dataset's raw documents to a training mix, in five stages.
 
-Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the dataset's folder. Its
+Every stage is a function of ``(spark, docs, sf_dir)``, the last being the dataset's folder. Its
 result is written as Parquet to the shared checkpoint folder and read again as the next one's
 ``docs``, so a lost executor never repeats more than one stage. All stages but the last return rows
 of their input unchanged, whatever other columns it has, and give no rows for an empty table.
@@ -24,7 +24,7 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of all that are equal but for white space. Null and blank texts are one group."""
+    """Keep one row of all that are equal but for white space. Null and blank texts are equal."""
     return drop_exact_copies(docs)
 
 
