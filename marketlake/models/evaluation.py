@@ -23,7 +23,8 @@ def scorer_accuracy(labelled: DataFrame, scorers: Mapping[str, Labeller]) -> Dat
     """
     votes = (F.count_if(F.col("tone") == tone).alias(tone) for tone in TONES)
     headlines = with_tone(labelled).groupBy("headline").agg(*votes)
-    return reduce(DataFrame.union, (_report(name, label(headlines)) for name, label in scorers.items()))
+    reports = (_report(name, label(headlines)) for name, label in scorers.items())
+    return reduce(DataFrame.union, reports)
 
 
 def _report(scorer: str, scored: DataFrame) -> DataFrame:

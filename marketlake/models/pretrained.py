@@ -61,7 +61,7 @@ def with_model_sentiment(
 def stored_onnx_model(models: DataFrame, name: str | None = None) -> Callable[[], Scorer]:
     """The loader of a classifier kept in a table: the one with this name, or else the first.
 
-    Its ``network`` and ``tokenizer`` travel with the tasks, so their size is checked first. A larger
+    Its ``network`` and ``tokenizer`` travel with the tasks, so their size is checked. A larger
     model is fetched by the executors themselves through :func:`distribute_onnx_model`.
     """
     named = models if name is None else models.where(F.col("model_name") == name)

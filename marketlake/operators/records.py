@@ -56,7 +56,7 @@ def news_records(silver: DataFrame) -> DataFrame:
 def dated_within(
     silver: DataFrame, start: dt.date | str | None, end: dt.date | str | None
 ) -> DataFrame:
-    """At least the records of a range of dates. Their ISO text is compared, as a scan can do that."""
+    """At least the records of a range of dates. ISO text is compared, as a scan can do that."""
     if first := typed_day(start):
         silver = silver.where(F.col("date") >= first.isoformat())
     if last := typed_day(end):

@@ -41,7 +41,7 @@ class Lake:
         return DailyTable(self.spark, self.quarantine_path(name))
 
     def note_landed_days(self, run_day: dt.date, days: Collection[dt.date]) -> None:
-        """Remember on which ingest days a Bronze run landed records, for the Silver run after it."""
+        """Remember on which ingest days a Bronze run landed records, for the next Silver run."""
         content = json.dumps(sorted(map(str, days))).encode()
         Files(self.spark).publish(f"{self.root}/runs/{run_day}/{uuid.uuid4().hex}.json", content)
 

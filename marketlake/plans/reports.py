@@ -46,7 +46,7 @@ def symbol_page(
     start: dt.date | str | None = None,
     end: dt.date | str | None = None,
 ) -> Page:
-    """The charts, figures and news of some symbols; the last four arguments narrow the headlines."""
+    """The charts, figures and news of some symbols; the last four arguments narrow the news."""
     market = StoredMarket(lake.gold, tickers)
     bars = charts.trailing_range_bars(market.prices, range_name)
     found = news.headline_search(market.headlines, tone, text, start, end)

@@ -61,7 +61,7 @@ class BronzeStore:
 
     @scratch_scope()
     def write_lines(self, lines: DataFrame) -> None:
-        """Replace the feed-days of rows with a ``feed`` and ``ingest_date`` by their raw ``line``."""
+        """Replace the feed-days of rows with a ``feed`` and ``ingest_date`` by their ``line``."""
         known = lines.where(F.col("feed").isin(*FEEDS)).select("feed", "ingest_date", "line")
         writes = {
             place: partial(rows.select("line").write.mode("overwrite").text, self._folder(*place))
@@ -104,7 +104,7 @@ class BronzeStore:
         )
 
     def _split(self, rows: DataFrame, *columns: str) -> tuple[DataFrame, dict[tuple, DataFrame]]:
-        """Compute rows once into a scratch table; return it, and a scan of each of its partitions."""
+        """Compute rows once into a scratch table; return it, and a scan of each partition."""
         found, path = Observation(), f"{scratch_folder(self.spark, 'landing')}/rows"
         places = F.collect_set(F.struct(*columns)).alias("places")
         rows.observe(found, places).write.partitionBy(*columns).parquet(path)

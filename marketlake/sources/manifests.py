@@ -16,7 +16,7 @@ from marketlake.sources.filesystem import Files
 
 @dataclass(frozen=True)
 class Manifests:
-    """Writers put their data in a new folder and publish a manifest last, so a stop harms nothing."""
+    """Writers put data in a new folder and publish a manifest last, so a stop harms nothing."""
 
     spark: SparkSession
     folder: str
@@ -34,8 +34,9 @@ class Manifests:
 
     def publish(self, manifest: dict[str, Any]) -> None:
         """Add a manifest whose ``version`` is one more than the newest."""
+        content = json.dumps(manifest).encode()
         try:
-            Files(self.spark).publish(self._path(manifest["version"]), json.dumps(manifest).encode())
+            Files(self.spark).publish(self._path(manifest["version"]), content)
         except FileExistsError as error:
             raise ConcurrentWriteError(f"another writer was first in {self.folder}") from error
 

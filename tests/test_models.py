@@ -117,7 +117,8 @@ def test_tone_model_answers_for_odd_labels(spark, awkward_dir):
 def test_eight_votes_beat_five(spark):
     votes = [("gains", "negative")] * 8 + [("gains", "positive")] * 5
     labelled = frame(spark, "headline string, tone string", votes)
-    assert set(rows(ToneModel.train(labelled).predict(labelled), "predicted_tone")) == {("negative",)}
+    predicted = ToneModel.train(labelled).predict(labelled)
+    assert set(rows(predicted, "predicted_tone")) == {("negative",)}
 
 
 def test_clusters_settle_however_poor_their_seeds(spark, monkeypatch):

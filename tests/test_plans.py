@@ -5,7 +5,9 @@ import re
 import pytest
 
 from marketlake.operators.prices import daily_prices
+from marketlake.operators.records import dated_within
 from marketlake.queries.index import all_queries
+from marketlake.queries.inputs import silver
 from tests.support import DAY, bar, input_table
 
 QUERIES = all_queries()
@@ -59,3 +61,17 @@ def test_stored_silver_is_pruned_by_kind_and_day(spark, lake, plan):
     lake.silver.write(input_table(spark, "silver_records", [bar("A", DAY, 1.0)]))
     filters = re.search("PartitionFilters: .*", plan(daily_prices(lake.silver.read(DAY))))[0]
     assert "source_type" in filters and str(DAY) in filters
+
+
+@pytest.mark.parametrize("name", ["news_headlines", "intraday_series"])
+def test_long_series_are_cut_by_date_before_their_one_ranking(spark, sample_dir, plan, name):
+    text = plan(QUERIES[name](spark, sample_dir))
+    (ranking,) = re.finditer(r"row_number\(\) windowspecdefinition", text)
+    between = text[text.index(">= _oldest") : ranking.start()]
+    assert count_of("Exchange", between) == 1
+
+
+def test_the_dates_of_a_page_reach_the_scan(spark, sample_dir, plan):
+    records = dated_within(silver(spark, sample_dir), "2025-01-01", "not a date")
+    pushed = re.search("PushedFilters: .*", plan(daily_prices(records)))[0]
+    assert "GreaterThanOrEqual(date,2025-01-01)" in pushed and "LessThanOrEqual(date" not in pushed
