@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm import arrays
+from marketlake.llm.frames import map_batches
 from marketlake.llm.words import LOWER_CASE
 
 # The letters that a digit or a sign may stand for.
@@ -91,8 +92,7 @@ class CharacterModel:
     def fit(cls, docs: DataFrame) -> CharacterModel:
         """Count the character grams of all texts. Each task sends its totals once."""
         totals = (
-            docs.select("text")
-            .mapInArrow(_count_grams, "gram long, n long")
+            map_batches(docs.select("text"), _count_grams, "gram long, n long")
             .groupBy("gram")
             .agg(F.sum("n").alias("n"))
             .toArrow()

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm import arrays
-from marketlake.llm.frames import WHITE_SPACE, packed, text_or_empty, unpacked
+from marketlake.llm.frames import WHITE_SPACE, map_batches, packed, text_or_empty, unpacked
 from marketlake.operators.skew import lookup, task_count
 from marketlake.runtime import materialize
 
@@ -115,7 +115,7 @@ def _buckets(digits: DataFrame) -> DataFrame:
 def _split_in_tasks(light: DataFrame) -> DataFrame:
     schema = light.selectExpr("row", "bigint(NULL) AS keep_id", "0L AS group_size").schema
     ordered = light.repartition(*_LIGHT_BUCKET).sortWithinPartitions(*_LIGHT_BUCKET)
-    return ordered.mapInArrow(_settle_buckets, schema)
+    return map_batches(ordered, _settle_buckets, schema)
 
 
 def _settle_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

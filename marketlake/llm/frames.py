@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlake.llm.arrays import slices
 
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
+BATCH_BYTES = 4 * 2**20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def packed(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -35,6 +41,36 @@ def per_text(function: Callable[..., pa.Array], result_type: str) -> Callable[..
 
     def apply(*columns: pa.Array) -> pa.Array:
         parts = [function(*(column[part] for column in columns)) for part in slices(columns[0])]
+        _release_memory()
         return pa.concat_arrays(parts)
 
+    _limit_batches(SparkSession.active())
     return F.arrow_udf(apply, result_type)
+
+
+def map_batches(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` over small batches, in a worker that keeps no memory from task to task."""
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        _release_memory()
+
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(apply, schema)
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Spark's default batch of texts is held several times over, all of it outside the heap.
+
+    The limit stays on the session, as plans run later. One that the user has set is respected.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and allocators would hold on to the largest one's memory."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

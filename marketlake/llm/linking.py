@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm import arrays
+from marketlake.llm.frames import map_batches
 from marketlake.operators.graph import connected_components, smallest_connected
 from marketlake.operators.skew import lookup, with_group_stats
 from marketlake.runtime import broadcast_if_small, materialize
@@ -96,12 +97,13 @@ class Linker:
         rows = cells.join(self.payloads, "doc_id")
         rows = rows.select(F.explode("cells").alias("cell"), "doc_id", "payload")
         ordered = rows.repartition("cell").sortWithinPartitions("cell", "doc_id")
-        return ordered.mapInArrow(_CellSearch(self.relation), "a long, b long")
+        return map_batches(ordered, _CellSearch(self.relation), "a long, b long")
 
     def _labels(self, links: DataFrame) -> DataFrame:
         """Links that fit in one task are settled there; more are contracted across the cluster."""
         if links.count() <= self.links_per_task:
-            return materialize(links.coalesce(1).mapInArrow(_settle, "doc_id long, component long"))
+            settled = map_batches(links.coalesce(1), _settle, "doc_id long, component long")
+            return materialize(settled)
         nodes = materialize(connected_components(links, links_in_memory=self.links_per_task))
         named = with_group_stats(nodes, ["component"], "node", smallest=F.min("node"))
         return materialize(named.selectExpr("node AS doc_id", "smallest AS component"))

@@ -168,9 +168,11 @@ def _sign(shingle_words: int, length: int, texts: pa.Array) -> pa.StructArray:
 
 
 def _similar_sets(shingle_words: int, similarity: Fraction, texts: pa.Array) -> Relation:
-    shingles, offsets = _shingle_sets(shingle_words, texts)
-    sizes = np.diff(offsets)
-    _, numbers, holders = np.unique(shingles, return_inverse=True, return_counts=True)
+    parts = [_shingle_sets(shingle_words, texts[part]) for part in arrays.slices(texts)]
+    sizes = np.concatenate([np.diff(offsets) for _, offsets in parts])
+    shingles = pa.array(np.concatenate([shingles for shingles, _ in parts]))
+    numbers, offsets = shingles.dictionary_encode().indices.to_numpy(), arrays.offsets_of(sizes)
+    holders = np.bincount(numbers)
     # A shingle that only one text has is in no intersection.
     is_shared = holders[numbers] > 1
     numbers, offsets = numbers[is_shared], arrays.offsets_of(is_shared)[offsets]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm import arrays
 from marketlake.llm.deobfuscation import CharacterModel
-from marketlake.llm.frames import per_text
+from marketlake.llm.frames import map_batches, per_text
 from marketlake.llm.words import ALPHANUMERIC, Words
 from marketlake.runtime import materialize
 
@@ -144,7 +144,7 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many toxic and clean examples of a slice each term occurs."""
     for batch in batches:
-        for part in arrays.slices(batch["text"], 4 * arrays.SLICE_BYTES):
+        for part in arrays.slices(batch["text"]):
             texts, terms = _terms(Words.of(batch["text"][part], ALPHANUMERIC))
             known = pa.array(terms).dictionary_encode()
             pairs = np.sort(texts << 32 | known.indices.to_numpy())
@@ -168,7 +168,7 @@ def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: i
     toxic, clean, least = F.col("toxic"), F.col("clean"), math.log1p(n_toxic + n_clean)
     split = likelihood(toxic, clean) + likelihood(n_toxic - toxic, n_clean - clean)
     ranked = (
-        examples.mapInArrow(_count_terms, "term long, toxic long, clean long")
+        map_batches(examples, _count_terms, "term long, toxic long, clean long")
         .groupBy("term")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
         .withColumn("evidence", split - likelihood(F.lit(n_toxic), F.lit(n_clean)))
