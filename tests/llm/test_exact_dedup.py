@@ -3,7 +3,8 @@ from collections import defaultdict
 
 import pytest
 
-from marketlake.llm import frames, queries
+from marketlake import runtime
+from marketlake.llm import queries
 from marketlake.llm.exact_dedup import drop_exact_copies, mark_exact_copies
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -50,7 +51,7 @@ def test_odd_rows_and_floods_at_every_level(spark, plan):
 
 
 def test_heavy_buckets_need_no_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(frames, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", -1)
     records = numbered(["flood"] * 300 + ["other", "o ther"])
     assert_rows(mark_exact_copies(documents(spark, records)).select(RESULTS), brute_force(records))
 

@@ -5,7 +5,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from marketlake.llm import frames, queries
+from marketlake import runtime
+from marketlake.llm import queries
 from marketlake.llm.html_blocks import Page
 from marketlake.llm.html_extraction import extract_main_text, site_style_trees
 from tests.llm.corpus import prose, with_clashing_columns
@@ -61,9 +62,9 @@ def test_query_returns_the_articles(spark, sample_dir):
     assert_rows(queries.page_texts(spark, sample_dir), expected)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [frames.BROADCAST_BYTES, -1])
+@pytest.mark.parametrize("broadcast_bytes", [runtime.BROADCAST_BYTES, -1])
 def test_entropy_alone_removes_a_template(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", broadcast_bytes)
     records = [(n, f"http://Site.example/{n}", templated(n)) for n in range(30)]
     records.append((99, "http://alone.example/", templated(0)))
     texts = dict(rows(extract_main_text(frame(spark, PAGE, records)), "page_id", "text"))
