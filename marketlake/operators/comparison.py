@@ -50,14 +50,22 @@ def refused_requests(requests: DataFrame, most: int = MOST_TICKERS) -> DataFrame
 
 
 def ticker_metrics(prices: DataFrame, returns: DataFrame, news_volume: DataFrame) -> DataFrame:
-    """The whole-history figures of every ticker that has prices or news."""
+    """The whole-history figures of every ticker that has prices or news.
+
+    The three summaries are stacked and folded. A join would push a filter of its own into the
+    returns, which could then no longer share the scan and shuffle of the prices they derive from.
+    """
     closes = prices.groupBy("ticker").agg(latest_close().alias("latest_close"))
     moments = returns.groupBy("ticker").agg(
         F.avg("return_pct").alias("mean_return"), F.stddev_samp("return_pct").alias("volatility")
     )
+    news = news_totals(news_volume).select("ticker", "news_rows")
+    listed = closes.unionByName(news, allowMissingColumns=True).withColumn("listed", F.lit(True))
+    stacked = listed.unionByName(moments, allowMissingColumns=True)
     return (
-        closes.join(moments, "ticker", "left")
-        .join(news_totals(news_volume), "ticker", "full")
+        stacked.groupBy("ticker")
+        .agg(*(F.max(name).alias(name) for name in stacked.drop("ticker").columns))
+        .where("listed")
         .withColumn("total_news", F.zeroifnull("news_rows"))
         .select("ticker", "mean_return", "volatility", "latest_close", "total_news")
     )

@@ -45,6 +45,15 @@ def test_volatility_needs_one_narrow_scan_and_two_shuffles(spark, sample_dir, pl
     assert "struct<source:string,source_type:string,ticker:string,date:string,close:double>" in text
 
 
+def test_ticker_metrics_scan_bars_once_and_news_once(spark, sample_dir, capsys):
+    metrics = QUERIES["ticker_metrics"](spark, sample_dir)
+    # Spark shares a shuffle only as the plan runs.
+    metrics.collect()
+    metrics.explain()
+    executed = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert executed.count("FileScan") == 2
+
+
 def test_movers_are_trimmed_before_their_shuffle(spark, sample_dir, plan):
     assert re.search(r"row_number\(\), 10, Partial", plan(QUERIES["top_movers"](spark, sample_dir)))
 
