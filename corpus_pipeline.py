@@ -8,6 +8,8 @@ of their input unchanged, whatever other columns it has, and give no rows for an
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.llm import mixing, queries
@@ -15,7 +17,9 @@ from marketlake.llm.decontamination import drop_contaminated
 from marketlake.llm.exact_dedup import drop_exact_copies
 from marketlake.llm.near_dedup import drop_near_copies
 from marketlake.llm.toxicity import drop_toxic
-from marketlake.runtime import scratch_folder, scratch_scope
+from marketlake.runtime import stored_result
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,11 +58,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix that the stages make of the dataset's documents."""
-    docs = queries.table(spark, sf_dir, "documents")
-    folder = scratch_folder(spark, "pipeline")
-    for name, stage in STAGES:
-        with scratch_scope():
-            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+    """The training mix that the stages make of the dataset's documents.
+
+    A stage's table is freed once the next one is written, so at most two are stored at a time.
+    """
+    return _result_of(spark, sf_dir, STAGES)
+
+
+@stored_result
+def _result_of(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Stage]]) -> DataFrame:
+    *earlier, (_, last) = stages
+    if earlier:
+        return last(spark, _result_of(spark, sf_dir, earlier), sf_dir)
+    return last(spark, queries.table(spark, sf_dir, "documents"), sf_dir)

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -47,3 +49,20 @@ def test_stages_pass_odd_rows_on_unchanged(spark, dataset, is_empty):
         docs = kept
     expected = [] if is_empty else [(doc_id,) for doc_id in (None, 2, 3, 4, 5, 6, 7)]
     assert rows(mixing(spark, docs, dataset), "doc_id") == expected
+
+
+def test_a_stage_s_table_is_freed_once_the_next_is_written(spark, sample_dir, monkeypatch):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    others, held = set(shared.iterdir()), []
+
+    def stored_tables():
+        return sum(any(folder.rglob("_SUCCESS")) for folder in set(shared.iterdir()) - others)
+
+    def passing_on(spark, docs, sf_dir):
+        held.append(stored_tables())
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, passing_on) for name in "abcd"])
+    result = corpus_pipeline.run(spark, sample_dir)
+    assert (held, stored_tables()) == ([0, 1, 1, 1], 1)
+    assert result.count() == spark.read.parquet(f"{sample_dir}/documents.parquet").count()
