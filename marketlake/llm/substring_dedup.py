@@ -208,12 +208,16 @@ def _new_windows(window: int, passages: pa.Array) -> np.ndarray:
     text = np.insert(symbols.astype(int), offsets[1:], SEPARATOR)
     index = FMIndex(text)
 
-    which = encoded.indices.to_numpy()
-    places, ends = offsets[which] + which, np.diff(offsets)[which]
+    which, is_first = encoded.indices.to_numpy(), _is_first(encoded)
+    places, lengths = offsets[which] + which, np.diff(offsets)[which]
     # A passage's own place in the index is earlier for all but its first occurrence.
-    limits = places + ~_is_first(encoded)
-    new_windows = (1 << (ends - window + 1)) - 1
-    active = np.arange(len(passages))
+    limits = places + ~is_first
+    floors = np.full(len(passages), window)
+    floors[is_first] = _first_repeat_ends(window, index, text, places[is_first], lengths[is_first])
+
+    new_windows = (1 << (lengths - window + 1)) - 1
+    active = np.flatnonzero(lengths >= floors)
+    ends = lengths[active]
     while len(active):
         matched = index.matching_statistics(
             text, places[active] + ends, ends, limits[active] + ends
@@ -222,10 +226,28 @@ def _new_windows(window: int, passages: pa.Array) -> np.ndarray:
         new_windows[active] &= ~(((1 << repeats) - 1) << (ends - matched))
         # The next interval of interest holds a window that starts before this match does.
         ends = ends - np.maximum(repeats, 1)
-        active, ends = active[ends >= window], ends[ends >= window]
+        going_on = ends >= floors[active]
+        active, ends = active[going_on], ends[going_on]
     return new_windows.astype(np.int32)
 
 
+def _first_repeat_ends(
+    window: int, index: FMIndex, text: np.ndarray, places: np.ndarray, lengths: np.ndarray
+) -> np.ndarray:
+    """Where each indexed passage's first repeated window ends; past its length if it has none.
+
+    A piece that is new makes every window around it new, so the search leaps over those windows.
+    """
+    ends = np.full(len(places), window)
+    active = np.arange(len(places))
+    while len(active):
+        probes = places[active] + ends[active]
+        matched = index.matching_statistics(text, probes, np.full(len(active), window), probes)
+        ends[active] += window - matched
+        active = active[(matched < window) & (ends[active] <= lengths[active])]
+    return ends
+
+
 def _is_first(encoded: pa.DictionaryArray) -> np.ndarray:
     """Which values are the first of their kind; Arrow numbers them in that order."""
     return arrays.changes(np.maximum.accumulate(encoded.indices.to_numpy()))
