@@ -7,12 +7,16 @@ principle one of their chunks differs in at most ``errors``. Indexing every chun
 of that many ignored positions therefore brings all such pairs together (Li and König, "b-Bit
 Minwise Hashing", 2010; Norouzi, Punjani and Fleet, "Multi-Index Hashing", 2012).
 
+By chance the signatures of two similar sets can lie further apart than that. They nearly always
+share a key all the same, so the pairs that meet are screened at a somewhat wider distance.
+
 The join does not list its pairs. It merges them into *neighbourhoods*, within which links are then
 confirmed on the full shingle sets. Both steps are done by :mod:`marketlake.llm.linking`.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -31,6 +35,7 @@ from marketlake.runtime import broadcast_if_small, materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
+MISS_RATE = 1e-6
 DOCS_PER_TILE = 4_096
 
 # A tile of texts holds fewer documents if they have more shingles than this.
@@ -42,14 +47,23 @@ _SYMBOL = np.dtype("<u2")
 class HammingIndex:
     """How signatures are cut. The default joins all that differ in at most 47 of 120 positions.
 
-    Sets with a similarity of 0.75 differ in 30 on average, and in more than 47 once in 5,000 pairs.
-    At 0.8 that happens once in 2 million. A lower similarity needs smaller chunks or more errors.
+    Sets with a similarity of 0.75 differ in 30 on average, and share no key once in 30 billion.
     """
 
     chunks: int = 24
     chunk_size: int = 5
     errors: int = 1
 
+    @classmethod
+    def for_similarity(cls, similarity: float, miss_rate: float = MISS_RATE) -> HammingIndex:
+        """The default signature, in smaller chunks if sets this similar would meet too seldom."""
+        default = cls()
+        for size in range(default.chunk_size, default.errors, -1):
+            index = cls(default.length // size, size)
+            if index.chance_apart(similarity) <= miss_rate:
+                return index
+        raise ValueError(f"a similarity of {similarity} needs an index with a longer signature")
+
     @property
     def length(self) -> int:
         return self.chunks * self.chunk_size
@@ -58,6 +72,15 @@ class HammingIndex:
     def max_distance(self) -> int:
         return self.chunks * (self.errors + 1) - 1
 
+    def chance_apart(self, similarity: float) -> float:
+        """How often two sets of this similarity share no key."""
+        return _chance_beyond(self.errors, self.chunk_size, similarity) ** self.chunks
+
+    def screen_distance(self, similarity: float, miss_rate: float) -> int:
+        """The least distance, from ``max_distance`` up, that such sets exceed seldom enough."""
+        distances = range(self.max_distance, self.length + 1)
+        return next(d for d in distances if _chance_beyond(d, self.length, similarity) <= miss_rate)
+
     def keys(self, signatures: pa.Array) -> pa.ListArray:
         """For each signature, a hash of every chunk under every choice of ignored positions."""
         symbols = self._symbols(signatures).reshape(-1, self.chunks, self.chunk_size)
@@ -69,12 +92,13 @@ class HammingIndex:
         offsets = np.arange(len(signatures) + 1) * len(tables)
         return arrays.lists(offsets, arrays.mixed(keys).ravel().view(np.int64))
 
-    def within_distance(self, signatures: pa.Array) -> Relation:
+    def within_distance(self, signatures: pa.Array, distance: int | None = None) -> Relation:
         symbols = self._symbols(signatures)
+        distance = self.max_distance if distance is None else distance
 
         def related(one: int, others: np.ndarray) -> np.ndarray:
             differs = symbols[others] != symbols[one]
-            return differs.view(np.uint8).sum(axis=1, dtype=np.uint16) <= self.max_distance
+            return differs.view(np.uint8).sum(axis=1, dtype=np.uint16) <= distance
 
         return related
 
@@ -82,14 +106,12 @@ class HammingIndex:
         return arrays.text_bytes(signatures)[0].view(_SYMBOL).reshape(-1, self.length)
 
 
-DEFAULT_INDEX = HammingIndex()
-
-
 def find_near_copies(
     docs: DataFrame,
     similarity: float = SIMILARITY,
     shingle_words: int = SHINGLE_WORDS,
-    index: HammingIndex = DEFAULT_INDEX,
+    miss_rate: float = MISS_RATE,
+    index: HammingIndex | None = None,
     docs_per_tile: int = DOCS_PER_TILE,
     links_per_task: int = LINKS_PER_TASK,
 ) -> DataFrame:
@@ -100,10 +122,14 @@ def find_near_copies(
     whole sequence. Documents are linked if the Jaccard similarity of their sets reaches
     ``similarity``. ``component_id`` is the smallest id that links lead to, and that one is kept.
 
+    No link is made up. One at exactly ``similarity`` is missed at about ``miss_rate``, and a closer
+    one far less often. Unless an ``index`` is given, one is chosen to suit these two.
+
     A null text or one without words has an empty set and no links. A row without an id has no links
     either, and is kept. Rows with the same id share their links and their component. Other columns
     are ignored. The last two parameters only shape the plan.
     """
+    index = index or HammingIndex.for_similarity(similarity, miss_rate)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").alias("payload"))
     sign = per_text(partial(_sign, shingle_words, index.length), "n_shingles long, payload binary")
     signed = materialize(texts.select("doc_id", sign("payload").alias("s")).select("doc_id", "s.*"))
@@ -111,7 +137,8 @@ def find_near_copies(
 
     keys = F.explode_outer(per_text(index.keys, "array<long>")("payload"))
     groups = merged_buckets(comparable.select(keys.alias("bucket"), "doc_id"), docs_per_tile)
-    by_distance = Linker(comparable, index.within_distance, docs_per_tile, links_per_task)
+    screen = partial(index.within_distance, distance=index.screen_distance(similarity, miss_rate))
+    by_distance = Linker(comparable, screen, docs_per_tile, links_per_task)
     neighbourhoods = by_distance.components(groups.withColumn("weight", F.lit(1)))
 
     weight = F.greatest(F.col("n_shingles") / _SHINGLES_PER_DOC, F.lit(1))
@@ -138,6 +165,14 @@ def drop_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
     return docs.join(broadcast_if_small(copies), docs["doc_id"] == copies["doc_id"], "left_anti")
 
 
+def _chance_beyond(distance: int, positions: int, similarity: float) -> float:
+    """How often sets of this similarity differ in more than ``distance`` of some minimum hashes."""
+    return sum(
+        math.comb(positions, n) * (1 - similarity) ** n * similarity ** (positions - n)
+        for n in range(distance + 1, positions + 1)
+    )
+
+
 def _shingle_sets(shingle_words: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of all texts, and the offsets at which those of each begin."""
     words = Words.of(texts, lower=True)

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from marketlake.llm import queries
-from marketlake.llm.near_dedup import HammingIndex, drop_near_copies, find_near_copies
+from marketlake.llm.near_dedup import HammingIndex, _sign, drop_near_copies, find_near_copies
 from tests.llm.corpus import (
     ODD_TEXTS,
     documents,
@@ -56,6 +56,29 @@ def test_floods_chains_and_borderline_pairs(spark, plan):
     assert_rows(find_near_copies(documents(spark, records), **plan), brute_force(records))
 
 
+def test_links_whose_signatures_happen_to_lie_far_apart_are_found(spark):
+    """Of many pairs with a similarity of exactly 0.75, these are beyond the guaranteed distance."""
+    index = HammingIndex()
+    words = ([f"{pair}w{n}" for n in range(44)] for pair in range(25_000))
+    texts = pa.array(" ".join(text[:length]) for text in words for length in (44, 34))
+    signatures = b"".join(_sign(5, index.length, texts).field("payload").to_pylist())
+    symbols = np.frombuffer(signatures, np.uint16).reshape(-1, 2, index.length)
+    is_far = (symbols[:, 0] != symbols[:, 1]).sum(axis=1) > index.max_distance
+    records = numbered(texts.filter(np.repeat(is_far, 2)).to_pylist())
+    found = rows(find_near_copies(documents(spark, records)), "doc_id", "component_id")
+    assert records and found == [(n, n - n % 2) for n, _ in records]
+
+
+@pytest.mark.parametrize(("similarity", "chunk_size"), [(1, 5), (0.75, 5), (0.55, 4), (0.3, 2)])
+def test_a_lower_similarity_gets_smaller_chunks(similarity, chunk_size):
+    assert HammingIndex.for_similarity(similarity) == HammingIndex(120 // chunk_size, chunk_size)
+
+
+def test_a_similarity_too_low_for_the_signature_is_refused(spark):
+    with pytest.raises(ValueError, match="longer signature"):
+        find_near_copies(documents(spark, []), similarity=0.05)
+
+
 @pytest.mark.parametrize("index", [HammingIndex(), HammingIndex(6, 4, 0), HammingIndex(4, 7, 2)])
 def test_signatures_within_the_distance_share_a_key(index):
     chance = np.random.default_rng(0)
