@@ -18,7 +18,7 @@ from importlib.metadata import version
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.errors import LakeError
@@ -87,27 +87,53 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_folder: str) -> Dat
     spark = docs.sparkSession
     vocabulary = Vocabulary.read(spark, tokenizer_path)
     partition = f"{cache_folder}/tokenizer={vocabulary.digest()}"
-    text = text_or_empty()
-    digest, n_bytes = F.unhex(F.sha2(text, 256)), F.octet_length(text).cast("long")
-    digests = materialize(docs.select("doc_id", digest.alias("digest"), n_bytes.alias("n_bytes")))
-
-    # A miss is fetched by the hash of one document's id and text, which no flood of copies shares.
-    owners = digests.groupBy("digest").agg(F.min(F.xxhash64("doc_id", "digest")).alias("owner"))
-    missing = owners.join(_stored_counts(spark, partition), "digest", "left_anti")
-    misses = materialize(missing.select("owner"))
+    n_bytes = F.octet_length(text_or_empty()).cast("long").alias("n_bytes")
+    digests = materialize(docs.select("doc_id", _digest(), n_bytes))
+
+    missing = _owners(digests).join(_stored_counts(spark, partition), "digest", "left_anti")
+    misses = materialize(missing.drop("digest"))
     if not misses.isEmpty():
-        texts = docs.select(text.alias("text"), F.xxhash64("doc_id", digest).alias("owner"))
-        wanted = texts.join(broadcast_if_small(misses), "owner", "left_semi")
-        encode = partial(_encode, vocabulary)
-        spread = wanted.repartition(task_count(docs), "owner")
-        spread = spread.select(digest.alias("digest"), "text")
-        spread.mapInArrow(encode, "digest binary, n_tokens long").write.parquet(partition, "append")
-
-    needed = _stored_counts(spark, partition).join(owners, "digest", "left_semi")
+        texts, encode = _owned_texts(docs, misses), partial(_encode, vocabulary)
+        texts.mapInArrow(encode, "digest binary, n_tokens long").write.parquet(partition, "append")
+
+    distinct = digests.select("digest").distinct()
+    needed = _stored_counts(spark, partition).join(distinct, "digest", "left_semi")
     counts = materialize(needed.groupBy("digest").agg(F.max("n_tokens").alias("n_tokens")))
     return lookup(digests, counts, ["digest"], "doc_id").select(*digests.columns, "n_tokens")
 
 
+def _digest() -> Column:
+    return F.unhex(F.sha2(text_or_empty(), 256)).alias("digest")
+
+
+def _owners(digests: DataFrame) -> DataFrame:
+    """For each digest, the ``owner`` to fetch its text by, and how many ``rows`` answer to that.
+
+    An owner is the hash of one document's id and digest, which a flood of copies does not share.
+    """
+    return (
+        digests.groupBy("digest", F.xxhash64("doc_id", "digest").alias("owner"))
+        .agg(F.count("*").alias("rows"))
+        .groupBy("digest")
+        .agg(F.min(F.struct("rows", "owner")).alias("rarest"))
+        .select("digest", "rarest.*")
+    )
+
+
+def _owned_texts(docs: DataFrame, owners: DataFrame) -> DataFrame:
+    """One ``digest`` and ``text`` for each owner, spread evenly over the tasks.
+
+    Copies that have the same id, or none, do share their owner. If there are any, each task first
+    reduces them to one, as they would otherwise all be sent to the same task.
+    """
+    owner = F.xxhash64("doc_id", _digest()).alias("owner")
+    texts = docs.select(owner, text_or_empty().alias("text"))
+    if not owners.where("rows > 1").isEmpty():
+        texts = texts.distinct()
+    wanted = texts.join(broadcast_if_small(owners), "owner", "left_semi")
+    return wanted.repartition(task_count(docs), "owner").select(_digest(), "text")
+
+
 def _stored_counts(spark: SparkSession, partition: str) -> DataFrame:
     if not Files(spark).exists(partition):
         return spark.range(0).selectExpr("binary(NULL) AS digest", "id AS n_tokens").limit(0)
@@ -118,10 +144,7 @@ def _encode(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterat
     count = None
     for batch in batches:
         count = count or vocabulary.counter()
-        # Rows that are repeated with their id have all been fetched, and arrive in the same task.
-        firsts = np.unique(batch["digest"].dictionary_encode().indices, return_index=True)[1]
-        distinct = batch if len(firsts) == len(batch) else batch.take(firsts)
-        yield pa.record_batch({"digest": distinct["digest"], "n_tokens": count(distinct["text"])})
+        yield pa.record_batch({"digest": batch["digest"], "n_tokens": count(batch["text"])})
 
 
 def _count_whole(encode: Callable[[list[str]], list], texts: pa.Array) -> np.ndarray:

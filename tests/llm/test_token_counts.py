@@ -70,6 +70,15 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):
     assert sorted(tmp_path.rglob("*")) == files
 
 
+def test_a_flood_of_repeated_rows_is_encoded_once(spark, tmp_path):
+    docs = spark.range(50_000).selectExpr(
+        "IF(id % 2 = 0, 7L, NULL) AS doc_id", "IF(id % 2 = 0, 'a b', 'a b c') AS text"
+    )
+    counted = count_tokens(docs, path_of(queries.TOKENIZER_FILE), str(tmp_path))
+    assert rows(counted.groupBy("n_tokens").count()) == [(2, 25_000), (3, 25_000)]
+    assert len(pq.read_table(tmp_path)) == 2
+
+
 def test_unknown_kind_of_tokenizer(spark, tmp_path):
     with pytest.raises(LakeError, match="must end in"):
         count_tokens(documents(spark, []), "ranks.txt", str(tmp_path))
