@@ -48,11 +48,12 @@ def plan_mix(
     target, so each source uses the one of ``seeds_tried`` seeds whose draw comes nearest.
 
     Documents without a source form one source. A source without words or weight gets no copies.
-    Repeated rows count separately, and rows with the same id, or with none, draw alike.
+    Repeated rows count separately, and rows with the same id draw alike. A row without an id draws
+    by its text.
     """
     sized = packed(
         docs,
-        doc_id=F.col("doc_id").cast("long"),
+        draw_key=F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")),
         source=F.col("source"),
         source_key=F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")),
         size=F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long"),
@@ -62,7 +63,7 @@ def plan_mix(
     rates = materialize(_rates(sources.withColumn("weight", weight), budget_share, max_epochs))
     seeds = range(seed * seeds_tried, (seed + 1) * seeds_tried)
     plan = materialize(_with_nearest_seed(sizes, rates, seeds))
-    planned = lookup(sized, plan, ["source_key"], "doc_id")
+    planned = lookup(sized, plan, ["source_key"], "draw_key")
     planned = planned.withColumn("copies", _copies(F.col("seed")))
     return unpacked(planned, "size", "source_size", "target", "copies")
 
@@ -100,10 +101,10 @@ def _with_nearest_seed(sizes: DataFrame, rates: DataFrame, seeds: range) -> Data
         return F.struct(F.abs(taken - F.col("target")).alias("miss"), F.lit(seed).alias("seed"))
 
     nearest = F.array_min(F.array(*map(miss, seeds)))["seed"]
-    rated = lookup(sizes, rates, ["source_key"], "doc_id")
+    rated = lookup(sizes, rates, ["source_key"], "draw_key")
     return rated.groupBy(*rates.columns).agg(nearest.alias("seed"))
 
 
 def _copies(seed: Column) -> Column:
-    uniform = F.shiftrightunsigned(F.xxhash64("doc_id", seed), 11) / float(2**53)
+    uniform = F.shiftrightunsigned(F.xxhash64("draw_key", seed), 11) / float(2**53)
     return F.floor("rate") + (uniform < F.col("rate") - F.floor("rate")).cast("long")

@@ -66,6 +66,14 @@ def test_fraction_is_the_chance_of_one_more_copy(spark):
     assert (counts["0", 3], counts["1", 1]) == pytest.approx((750, 2_250), abs=80)
 
 
+def test_documents_without_ids_draw_one_by_one(spark):
+    docs = spark.range(4_000).selectExpr(
+        "bigint(NULL) AS doc_id", "concat('w', id) AS text", "string(id % 2) AS source"
+    )
+    counts = Counter(rows(emit_copies(plan_mix(docs, named_weights({"0": 3, "1": 1}))), "source"))
+    assert counts == pytest.approx({("0",): 3_000, ("1",): 1_000}, abs=40)
+
+
 @pytest.mark.parametrize("records", [[], [(1, None, None), (2, "", "a")]])
 def test_nothing_to_mix(spark, records):
     assert rows(emit_copies(plan_mix(frame(spark, DOCUMENT, records), cyclic_weights([1])))) == []
