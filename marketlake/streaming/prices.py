@@ -22,6 +22,9 @@ from marketlake.sources.merge_table import Batch, MergeTable
 from marketlake.streaming.runner import BY_MONTH, counting_failures, fold_into_table, follow
 
 TICKER_BUCKETS = 4
+# How many days of each bar size share a partition; finer bars have one for each day. A partition
+# thus holds a few hundred bars of a stock, however far back the polls of coarse bars reach.
+PARTITION_DAYS = {"15m": 14, "30m": 14, "60m": 56, "1h": 56, "1d": 364}
 
 
 def follow_candles(
@@ -53,8 +56,12 @@ def follow_charts(lake: Lake, payloads: DataFrame, every: str | None = None) ->
         return intraday_bars(responses.chart_records(parsed))
 
     stream = counting_failures(responses.parse_charts(payloads))
-    name, by_day = "intraday_prices", "unix_seconds(ts) div 86400"
-    return fold_into_table(lake, name, stream, bars, fold_intraday, INTRADAY_KEY, by_day, every)
+    sizes = " ".join(f"WHEN '{size}' THEN {days}" for size, days in PARTITION_DAYS.items())
+    span = f"CASE `interval` {sizes} ELSE 1 END"
+    period = f"unix_seconds(ts) div (86400 * {span})"
+    return fold_into_table(
+        lake, "intraday_prices", stream, bars, fold_intraday, INTRADAY_KEY, span, every, period
+    )
 
 
 def follow_returns(

@@ -62,6 +62,7 @@ def fold_into_table(
     key: Sequence[str],
     partition_by: str,
     every: str | None = None,
+    split_by: str | None = None,
 ) -> MergeTable:
     """Keep the lake's table ``name`` equal to ``fold(prepare(all rows so far))``.
 
@@ -69,7 +70,7 @@ def fold_into_table(
     which state could be dropped. The state is the table itself, into which each batch is merged.
     """
     schema = fold(prepare(local_table(lake.spark, [], stream.schema))).schema
-    table = MergeTable(lake.spark, lake.table_path(name), schema, key, partition_by)
+    table = MergeTable(lake.spark, lake.table_path(name), schema, key, partition_by, split_by)
 
     def merge(rows: DataFrame, batch: Batch) -> None:
         table.upsert(prepare(rows), fold, batch)

@@ -1,5 +1,6 @@
 import datetime as dt
 import itertools
+import json
 import re
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -195,6 +196,27 @@ def test_a_repeated_chart_poll_writes_no_rows(spark, lake, awkward_dir, tmp_path
     assert 0 < written[0] == written[1]
 
 
+def test_coarse_bars_share_partitions_and_new_bars_leave_history_alone(spark, lake, tmp_path):
+    dataset = Dataset(spark, str(tmp_path))
+    folder = Path(dataset.path("chart_payloads"))
+    folder.mkdir()
+
+    def response(size, days):
+        quote = {"close": [1.0] * len(days), "volume": [1] * len(days)}
+        chart = {"timestamp": [86_400 * day for day in days], "indicators": {"quote": [quote]}}
+        body = json.dumps({"chart": {"result": [chart]}})
+        return {"ticker": "A", "bar_interval": size, "body": body}
+
+    def poll(name, *responses):
+        pq.write_table(arrow_table("chart_payloads", responses), folder / f"{name}.parquet")
+        return follow_charts(lake, landing_stream(dataset, "chart_payloads"))
+
+    table = poll("history", response("1d", range(370)), response("1m", range(367, 370)))
+    assert (rows_written(table), len(table.read().inputFiles())) == (373, 2 + 3)
+    table = poll("today", response("1d", range(371)), response("1m", range(368, 371)))
+    assert (rows_written(table), table.read().count()) == (373 + 7 + 1, 375)
+
+
 def test_a_new_day_leaves_the_returns_of_earlier_years_in_place(lake, land):
     tickers = [f"T{number}" for number in range(12)]
     days = [dt.date(year, 1, day) for year in range(2021, 2026) for day in (2, 3)]
