@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.parsing import evaluated_once
 from marketlake.functions.text import shingle_set, words
 from marketlake.operators.skew import lookup, salt_count, with_group_stats
-from marketlake.runtime import materialize
+from marketlake.runtime import is_small, materialize
 
 SHINGLE_WIDTH = 5
 ROWS_PER_TILE = 1_000
@@ -49,15 +49,30 @@ def expand_pairs(
     The result is quadratic in the size of a group by its nature, so a large group's pairs are
     produced by many tasks. Cleaning and clustering work on the leaders and never call this.
     """
-    own = members.where("id <> leader").select(*scope, "leader").distinct()
+    group = [*scope, "leader"]
+    own = members.where("id <> leader").select(group).distinct()
     own = own.selectExpr(*scope, "leader AS id_a", "leader AS id_b", f"1.0D AS {score}")
-    links = links.select(own.columns).union(own)
-
-    first = members.selectExpr(*scope, "leader AS id_a", "id AS one")
-    second = members.selectExpr(*scope, "leader AS id_b", "id AS other")
-    halves = materialize(_tiled_join(first, "one", links, "id_b", [*scope, "id_a"]))
+    count = F.least(F.ceil(F.count("*") / ROWS_PER_TILE), F.lit(salt_count(members)))
+    large = materialize(members.groupBy(group).agg(count.alias("tiles")).where("tiles > 1"))
+    tiles = F.coalesce("tiles", F.lit(1))
+    dealt = lookup(members.select(*group, "id"), large, group, "id", "left")
+    dealt = dealt.select(*group, F.pmod(F.xxhash64("id"), tiles).alias("tile"), "id")
+
+    def with_members(rows: DataFrame, leader: str, member: str, spread_by: str) -> DataFrame:
+        """A large group's members are dealt into tiles, and its leader's rows go to each."""
+        rows = rows.withColumn("leader", F.col(leader))
+        # A lookup that cannot broadcast reads its rows twice.
+        rows = rows if is_small(large) else materialize(rows)
+        return (
+            lookup(rows, large, group, spread_by, "left")
+            .withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+            .join(dealt.toDF(*group, "tile", member), [*group, "tile"])
+            .drop("leader", "tiles", "tile")
+        )
+
+    halves = with_members(links.select(own.columns).union(own), "id_a", "one", spread_by="id_b")
     return (
-        _tiled_join(second, "other", halves, "one", [*scope, "id_b"])
+        with_members(halves, "id_b", "other", spread_by="one")
         .where("id_a <> id_b OR one < other")
         .selectExpr(*scope, "least(one, other) AS id_a", "greatest(one, other) AS id_b", score)
     )
@@ -77,19 +92,3 @@ def bucket_join(
     own_id = "id_a" if "id_a" in many.columns else "id_b"
     somewhere = many.withColumn("tile", F.pmod(F.xxhash64(own_id), tiles))
     return everywhere.join(somewhere, [*bucket, "tile"]).where("id_a < id_b")
-
-
-def _tiled_join(
-    cut: DataFrame, cut_id: str, copied: DataFrame, copied_id: str, keys: Sequence[str]
-) -> DataFrame:
-    """An equi-join in which both sides may have very many rows for one key.
-
-    A large key's rows of ``cut`` are dealt into tiles, and those of ``copied`` go to each of them.
-    """
-    count = F.least(F.ceil(F.count("*") / ROWS_PER_TILE), F.lit(salt_count(cut))).alias("tiles")
-    large = materialize(cut.groupBy(*keys).agg(count).where("tiles > 1"))
-    tiles = F.coalesce("tiles", F.lit(1))
-    own, every = F.pmod(F.xxhash64(cut_id), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
-    somewhere = lookup(cut, large, keys, cut_id, "left").withColumn("tile", own)
-    everywhere = lookup(copied, large, keys, copied_id, "left").withColumn("tile", every)
-    return somewhere.drop("tiles").join(everywhere.drop("tiles"), [*keys, "tile"]).drop("tile")
