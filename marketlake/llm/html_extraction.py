@@ -13,7 +13,7 @@ mostly links, count as unimportant too.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,10 +27,8 @@ from marketlake.operators.skew import lookup
 from marketlake.runtime import materialize
 
 IMPORTANCE_THRESHOLD = 0.3
-# To be part of a template, an element must be on this many pages, and this share of its site's.
-# The share also bounds a template by a multiple of the elements on the site's average page.
+# To be part of a template, an element must be on this many pages, however many its site has.
 TEMPLATE_PAGES = 2
-TEMPLATE_SHARE = 0.005
 
 # With every further layout that an element has, its content counts this much less against that.
 _ATTENUATION = 0.9
@@ -95,20 +93,39 @@ def extract_main_text(pages: DataFrame, threshold: float = IMPORTANCE_THRESHOLD)
     HTML, and a page that is all boilerplate, give an empty text. A page without a host is judged by
     its markup alone. Repeated pages get the same text, and keep it even if their site has no other.
     """
-    trees = materialize(site_style_trees(pages))
-    sizes = materialize(trees.groupBy("site").agg(F.max("pages").alias("site_pages")))
-    common = lookup(trees.where(F.col("pages") >= TEMPLATE_PAGES), sizes, ["site"], "node").where(
-        F.col("pages") >= TEMPLATE_SHARE * F.col("site_pages")
-    )
-    templates = common.groupBy("site").agg(
-        F.collect_list(F.when(F.col("importance") < threshold, F.col("node"))).alias("branches"),
-        F.collect_list(F.when(F.col("content") < threshold, F.col("node"))).alias("contents"),
-    )
-    matched = lookup(_with_sites(pages), materialize(templates), ["site"], "row.html", "left")
+    digest = F.unhex(F.sha2(F.concat_ws("/", "site", "row.html"), 256))
+    keyed = _with_sites(pages).withColumn("page", digest)
+    templates = materialize(_page_templates(keyed, site_style_trees(pages), threshold))
+    matched = lookup(keyed, templates, ["page"], "row.url", "left")
     text = per_text(_extract, "string")("row.html", "site", "branches", "contents")
     return unpacked(matched.withColumn("text", text), "text")
 
 
+def _page_templates(keyed: DataFrame, trees: DataFrame, threshold: float) -> DataFrame:
+    """For each ``page``, its own nodes that are unimportant as ``branches`` or as ``contents``.
+
+    A list is never longer than its page has nodes, however many layouts the site has.
+    """
+    dull = trees.where(F.col("pages") >= TEMPLATE_PAGES).select(
+        "site",
+        "node",
+        (F.col("importance") < threshold).alias("dull_branch"),
+        (F.col("content") < threshold).alias("dull_content"),
+    )
+    dull = materialize(dull.where(F.col("dull_branch") | F.col("dull_content")))
+    keys = per_text(_deciding_nodes, "array<long>")("row.html", "site")
+    own = materialize(keyed.select("page", "site", keys.alias("nodes")))
+    nodes = own.select("page", "site", F.explode("nodes").alias("node"))
+    return (
+        lookup(nodes, dull, ["site", "node"], "page")
+        .groupBy("page")
+        .agg(
+            F.collect_set(F.when(F.col("dull_branch"), F.col("node"))).alias("branches"),
+            F.collect_set(F.when(F.col("dull_content"), F.col("node"))).alias("contents"),
+        )
+    )
+
+
 def _with_sites(pages: DataFrame) -> DataFrame:
     return packed(pages, site=F.lower(F.regexp_extract(text_or_empty("url"), "://([^/?#]*)", 1)))
 
@@ -136,6 +153,16 @@ def _features(page: Page) -> set[tuple[tuple[int, ...], bool, int, int]]:
     }
 
 
+def _deciding_nodes(htmls: pa.Array, sites: pa.Array) -> pa.Array:
+    """For each page, the keys of the nodes whose importance can change its main blocks."""
+    keys = []
+    for html, site in zip(htmls.to_pylist(), sites.to_pylist(), strict=True):
+        holders = {block.node for block in _declared_content(Page(site, html or ""))}
+        deciding = _with_ancestors(holders) if len(holders) > 1 else ()
+        keys.append(sorted({node.key for node in deciding}))
+    return pa.array(keys, pa.list_(pa.int64()))
+
+
 def _extract(*columns: pa.Array) -> pa.Array:
     rows = zip(*(column.to_pylist() for column in columns), strict=True)
     pages = (
@@ -208,5 +235,15 @@ def _branches(page: Page, tops: set[Node]) -> set[Node]:
     return inside
 
 
+def _with_ancestors(nodes: Iterable[Node]) -> set[Node]:
+    """The given nodes and all above them."""
+    found = set()
+    for node in nodes:
+        while node and node not in found:
+            found.add(node)
+            node = node.parent
+    return found
+
+
 def _chars(blocks: list[Block]) -> int:
     return sum(len(block.text) for block in blocks)

@@ -72,6 +72,18 @@ def test_entropy_alone_removes_a_template(spark, monkeypatch, broadcast_bytes):
     assert texts == {n: "\n".join(article(n)) for n in range(30)}
 
 
+@pytest.mark.parametrize("broadcast_bytes", [runtime.BROADCAST_BYTES, -1])
+def test_small_section_of_a_large_site_loses_its_template(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", broadcast_bytes)
+    others = {n: f"Entry {n}" for n in range(30, 7_000)}
+    markup = [*map(templated, range(30)), *(f"<section>{text}" for text in others.values())]
+    records = [(n, f"http://site.example/{n}", page) for n, page in enumerate(markup)]
+    assert_rows(
+        extract_main_text(frame(spark, PAGE, records)).select("page_id", "text"),
+        [*((n, "\n".join(article(n))) for n in range(30)), *others.items()],
+    )
+
+
 def test_importances_by_hand(spark):
     markup = "<div>fixed</div><section>{}</section><ul>{}</ul>"
     records = [(n, "http://a/", markup.format(n, n % 2)) for n in range(4)]
