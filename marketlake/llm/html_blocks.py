@@ -29,8 +29,6 @@ BOILERPLATE_WORDS = frozenset(
     " notice pagination popup promo related replies reply share sharing sidebar social sponsor"
     " sponsored subscribe widget".split()
 )
-# Deeper layout elements count as part of their ancestor at this depth.
-MAX_DEPTH = 48
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?"""
@@ -138,7 +136,7 @@ class Page:
         while self._open[-1][0] in _ENDED_BY.get(tag, ("p",)):
             self._close(self._open[-1][0])
         node = self._open[-1][1]
-        if node.depth < MAX_DEPTH and (attributes or tag in LAYOUT_TAGS):
+        if attributes or tag in LAYOUT_TAGS:
             node = self._child(node, tag, attributes)
         self._open.append((tag, node))
         self._open_counts[tag] += 1

@@ -24,7 +24,7 @@ from marketlake.llm import arrays
 from marketlake.llm.frames import packed, per_text, text_or_empty, unpacked
 from marketlake.llm.html_blocks import Block, Node, Page, stable_hash
 from marketlake.operators.skew import lookup
-from marketlake.runtime import materialize
+from marketlake.runtime import materialize, materialize_measured
 
 IMPORTANCE_THRESHOLD = 0.3
 # To be part of a template, an element must be on this many pages, however many its site has.
@@ -32,6 +32,8 @@ TEMPLATE_PAGES = 2
 
 # With every further layout that an element has, its content counts this much less against that.
 _ATTENUATION = 0.9
+# Each pass of adding up branches reaches this many times as far down as the one before.
+_REACH = 16
 _OBSERVATIONS = pa.schema(
     {
         "site": pa.string(),
@@ -69,21 +71,27 @@ def site_style_trees(pages: DataFrame) -> DataFrame:
     )
     repeated_chars = F.zeroifnull(F.try_divide("text_mass", F.log("n")))
     presentation = 1 - F.zeroifnull(F.try_divide("layout_mass", F.col("n") * F.log("n")))
-    varied_chars, is_own = F.col("own_chars") - repeated_chars, F.col("steps_up") == 0
-    branches = (
-        nodes.select("*", F.posexplode("lineage").alias("steps_up", "node"))
-        .groupBy("site", "node")
-        .agg(
-            F.max(F.when(is_own, F.col("n"))).alias("pages"),
-            F.max(F.when(is_own, F.pow(_ATTENUATION, "layouts"))).alias("content_weight"),
-            F.max(F.when(is_own, presentation)).alias("presentation"),
-            F.max(F.when(is_own, F.try_divide(varied_chars, "own_chars"))).alias("content"),
-            F.try_divide(F.sum(varied_chars), F.sum("own_chars")).alias("branch_content"),
-        )
+    varied_chars = F.col("own_chars") - repeated_chars
+    own, measured = materialize_measured(
+        nodes.select(
+            "site",
+            F.col("lineage")[0].alias("node"),
+            "lineage",
+            F.col("n").alias("pages"),
+            "layouts",
+            presentation.alias("presentation"),
+            F.try_divide(varied_chars, "own_chars").alias("content"),
+            F.col("own_chars").alias("chars"),
+            varied_chars.alias("varied_chars"),
+        ),
+        longest=F.max(F.size("lineage")),
+    )
+    branches = _branch_sums(own, measured["longest"] or 0, "chars", "varied_chars")
+    weight, branch_content = F.pow(_ATTENUATION, "layouts"), F.try_divide("varied_chars", "chars")
+    importance = (1 - weight) * F.col("presentation") + weight * branch_content
+    return branches.select(
+        "site", "node", "pages", "presentation", "content", importance.alias("importance")
     )
-    weight = F.col("content_weight")
-    importance = (1 - weight) * F.col("presentation") + weight * F.col("branch_content")
-    return branches.withColumn("importance", importance).drop("content_weight", "branch_content")
 
 
 def extract_main_text(pages: DataFrame, threshold: float = IMPORTANCE_THRESHOLD) -> DataFrame:
@@ -101,6 +109,24 @@ def extract_main_text(pages: DataFrame, threshold: float = IMPORTANCE_THRESHOLD)
     return unpacked(matched.withColumn("text", text), "text")
 
 
+def _branch_sums(nodes: DataFrame, longest_lineage: int, *names: str) -> DataFrame:
+    """Replace these columns of each node by their sums over its whole branch, however deep.
+
+    A pass hands the sums so far to the ancestors of one stride in :func:`_lineage`. Every distance
+    is one sum of such steps, so each node counts exactly once for each of its ancestors.
+    """
+    summed = nodes
+    for first in range(2, longest_lineage + 1, _REACH - 1):
+        takers = F.array_prepend(F.slice("lineage", first, _REACH - 1), F.col("node"))
+        sums = (
+            summed.select("site", F.explode(takers).alias("node"), *names)
+            .groupBy("site", "node")
+            .agg(*(F.sum(name).alias(name) for name in names))
+        )
+        summed = nodes.drop(*names).join(sums, ["site", "node"])
+    return summed
+
+
 def _page_templates(keyed: DataFrame, trees: DataFrame, threshold: float) -> DataFrame:
     """For each ``page``, its own nodes that are unimportant as ``branches`` or as ``contents``.
 
@@ -143,9 +169,10 @@ def _observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _features(page: Page) -> set[tuple[tuple[int, ...], bool, int, int]]:
-    lineages = {None: ()}
+    lineages, path = {}, []
     for node in page.nodes:
-        lineages[node] = (node.key, *lineages[node.parent])
+        path[node.depth :] = [node.key]
+        lineages[node] = _lineage(path)
     layouts = {lineages[node]: stable_hash("/".join(node.children)) for node in page.nodes}
     return {(lineage, True, layout, 0) for lineage, layout in layouts.items()} | {
         (lineages[block.node], False, stable_hash(block.text), len(block.text))
@@ -153,6 +180,18 @@ def _features(page: Page) -> set[tuple[tuple[int, ...], bool, int, int]]:
     }
 
 
+def _lineage(path: list[int]) -> tuple[int, ...]:
+    """The last key of a path from the root, then its ancestors in strides that grow by ``_REACH``.
+
+    Its length is logarithmic in the depth, where all ancestors would make a deep page quadratic.
+    """
+    keys, stride = path[-1:], 1
+    while stride < len(path):
+        keys += path[-1 - stride : -1 - stride * _REACH : -stride]
+        stride *= _REACH
+    return tuple(keys)
+
+
 def _deciding_nodes(htmls: pa.Array, sites: pa.Array) -> pa.Array:
     """For each page, the keys of the nodes whose importance can change its main blocks."""
     keys = []
@@ -197,19 +236,16 @@ def _main_blocks(page: Page, dull_branches: set[int], dull_contents: set[int]) -
 
 def _declared_content(page: Page) -> list[Block]:
     """The blocks outside declared boilerplate, and inside the article if the page declares one."""
-    size, titled = Counter(), set()
+    size, titled = Counter(), _with_ancestors(block.node for block in page.blocks if block.is_title)
     for block in page.blocks:
         size[block.node] += len(block.text) - block.link_chars
-        if block.is_title:
-            titled.update(block.node.lineage())
     for node in reversed(page.nodes):
         size[node.parent] += size[node]
 
     # A form or a "with-sidebar" around the whole article is a wrapper, not boilerplate, and the
     # header inside an article holds its title.
     articles = {node for node in page.nodes if node.is_article}
-    spared = {wrapper for node in page.nodes if node.is_main for wrapper in node.lineage()}
-    spared |= {wrapper for node in articles & titled for wrapper in node.lineage()}
+    spared = _with_ancestors({node for node in page.nodes if node.is_main} | articles & titled)
     spared |= titled & _branches(page, articles)
     if not spared:
         spared = {node for node in titled if 2 * size[node] > size[None]}

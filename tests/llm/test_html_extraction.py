@@ -95,6 +95,21 @@ def test_importances_by_hand(spark):
     )
 
 
+def test_marks_and_templates_count_at_any_depth(spark):
+    marked = "<nav>Home</nav><p>Body<div hidden>No</div><div id=comments>Hi</div><footer>Imprint"
+    records = [(n, f"http://site.example/{n}", "<div>" * 60 + templated(n)) for n in range(30)]
+    records.append((99, None, "<div>" * 5_000 + marked))
+    texts = dict(rows(extract_main_text(frame(spark, PAGE, records)), "page_id", "text"))
+    assert texts == {99: "Body"} | {n: "\n".join(article(n)) for n in range(30)}
+
+
+def test_importance_weighs_every_level_of_a_deep_branch(spark):
+    records = [(n, "http://a/", "<div>x" * 300 + f"<div>{n}") for n in range(2)]
+    found = rows(site_style_trees(frame(spark, PAGE, records)), "importance")
+    expected = sorted(0.9 / chars for chars in [*range(1, 302), 301])
+    assert sorted(importance for (importance,) in found) == pytest.approx(expected)
+
+
 def test_odd_pages_and_copies(spark):
     urls = [None, "no host", *[f"http://{{}}.example/{copy}" for copy in "aab"]]
     records = [
