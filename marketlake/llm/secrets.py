@@ -52,10 +52,13 @@ PATTERNS = (
     Pattern("hex", "[0-9a-f]{24,}"),
 )
 
-# Hexadecimal, upper-case key and Base64 alphabets. Random windows average 3.6, 3.8 and 4.2 bits.
+# Hexadecimal, upper-case and lower-case keys, and short and long Base64 or mixed-case ones.
+# Random windows average 3.6, 3.8, 3.8, 4.0 and 4.2 bits.
 CHARACTER_CLASSES = (
     CharacterClass(string.hexdigits, window=32, threshold=3.2),
     CharacterClass(string.ascii_uppercase + string.digits, window=20, threshold=3.5),
+    CharacterClass(string.ascii_lowercase + string.digits, window=20, threshold=3.5),
+    CharacterClass(string.ascii_letters + string.digits + "+/_-", window=20, threshold=3.7),
     CharacterClass(string.ascii_letters + string.digits + "+/_-", window=24, threshold=4.0),
 )
 

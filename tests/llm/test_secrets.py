@@ -4,6 +4,8 @@ import re
 import string
 from collections import Counter
 
+import pytest
+
 from marketlake.llm import queries
 from marketlake.llm.secrets import CHARACTER_CLASSES, scan_secrets
 from tests.llm.corpus import (
@@ -82,6 +84,19 @@ def test_sliding_entropy_agrees_with_recounting(spark):
         assert findings(spark, texts, patterns=(), classes=[kind], allow_list=()) == expected
 
 
+@pytest.mark.parametrize(
+    "letters", [string.ascii_lowercase, string.ascii_uppercase, string.ascii_letters]
+)
+def test_random_keys_are_found_in_any_case(spark, letters):
+    # The keys are made up for the test.
+    chance, least_of_200 = random.Random(7), {20: 180, 23: 190, 24: 190, 32: 196, 40: 196}
+    alphabet = letters + string.digits
+    keys = ["".join(chance.choices(alphabet, k=n)) for n in least_of_200 for _ in range(200)]
+    spans = findings(spark, keys, patterns=())
+    found = Counter(len(key) for key, span in zip(keys, spans, strict=True) if span)
+    assert found >= Counter(least_of_200)
+
+
 def test_allow_list_hides_entropy_but_no_pattern(spark):
     harmless = [
         "123e4567-e89b-42d3-a456-9f26c14174b0",
