@@ -3,7 +3,8 @@
 Disguised words are first put right by :mod:`marketlake.llm.deobfuscation`. The score is then a
 logistic regression on *terms*: whole words, and their first few bytes, which carry what is learned
 about a word over to its other forms. Only terms that are more frequent in toxic examples are used,
-and no weight is negative, so adding friendly words does not hide an insult.
+and no weight is negative. A text scores as the worst of its overlapping windows, so no amount of
+friendly words around a toxic passage thins it out beyond the window that holds it.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ _STEM_BYTES = (4, 5, 6, 7)
 # A term's value falls with the root of the number of words plus this, so that one stray word
 # decides neither a very short nor a very long text.
 _LENGTH_PRIOR = 100
+# Windows have this many words, twice as many, and so on up to the whole text.
+_SHORTEST_WINDOW = 256
 _L1_PENALTY, _L2_PENALTY = 0.3, 0.02
 _STEPS = 400
 
@@ -73,9 +76,12 @@ class ToxicityModel:
         return cls(characters, terms, weights, bias)
 
     def scores(self, texts: pa.Array) -> pa.Array:
-        text, term, value = _features(self.terms, self.characters.restore(texts))
-        margins = self.bias + np.bincount(text, self.weights[term] * value, len(texts))
-        return pa.array(_sigmoid(margins))
+        words = Words.of(self.characters.restore(texts), ALPHANUMERIC)
+        owners, starts, sizes = _windows(words)
+        window, term, value = _features(self.terms, words, starts, sizes)
+        worst = np.zeros(len(texts))
+        np.maximum.at(worst, owners, np.bincount(window, self.weights[term] * value, len(owners)))
+        return pa.array(_sigmoid(self.bias + worst))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -131,23 +137,24 @@ def _with_families(texts: pa.Array) -> pa.StructArray:
 
 
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The number of the text and the hash of every occurrence of a term."""
-    owners, beginnings, lengths = words.owners(), words.beginnings(), words.ends - words.starts
-    texts, terms = [owners], [words.hashes()]
+    """The number of the word and the hash of every occurrence of a term."""
+    beginnings, lengths = words.beginnings(), words.ends - words.starts
+    places, terms = [np.arange(len(words))], [words.hashes()]
     for size in _STEM_BYTES:
         long_enough = np.flatnonzero(lengths >= size)
-        texts.append(owners[long_enough])
+        places.append(long_enough)
         terms.append(beginnings[long_enough] & np.uint64(2 ** (8 * size) - 1))
-    return np.concatenate(texts), np.concatenate(terms).view(np.int64)
+    return np.concatenate(places), np.concatenate(terms).view(np.int64)
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many toxic and clean examples of a slice each term occurs."""
     for batch in batches:
         for part in arrays.slices(batch["text"]):
-            texts, terms = _terms(Words.of(batch["text"][part], ALPHANUMERIC))
+            words = Words.of(batch["text"][part], ALPHANUMERIC)
+            places, terms = _terms(words)
             known = pa.array(terms).dictionary_encode()
-            pairs = np.sort(texts << 32 | known.indices.to_numpy())
+            pairs = np.sort(words.owners()[places] << 32 | known.indices.to_numpy())
             text, term = np.divmod(pairs[arrays.changes(pairs)], 2**32)
             is_toxic = batch["toxic"][part].to_numpy(zero_copy_only=False)[text]
             toxic = np.bincount(term[is_toxic], minlength=len(known.dictionary))
@@ -178,19 +185,43 @@ def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: i
     return ranked.limit(max_terms).toArrow()["term"].to_numpy()
 
 
-def _features(terms: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The numbers of the text and the term, and the value, of every feature that is not zero."""
-    words = Words.of(texts, ALPHANUMERIC)
-    owners, occurring = _terms(words)
+def _windows(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of the text, the first word and the size of every window.
+
+    Those of one size overlap by half and cover their text, and the largest is the whole text.
+    """
+    counts, size, found = words.counts(), _SHORTEST_WINDOW, []
+    while len(longer := np.flatnonzero(counts > size)):
+        step = size // 2
+        n_windows = (counts[longer] - 1) // step
+        owners = np.repeat(longer, n_windows)
+        skipped = step * arrays.ranges(np.zeros_like(longer), n_windows)
+        starts = np.minimum(words.offsets[owners] + skipped, words.offsets[owners + 1] - size)
+        found.append((owners, starts, np.full(len(owners), size)))
+        size *= 2
+    found.append((np.arange(len(counts)), words.offsets[:-1], counts))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
+def _features(
+    terms: np.ndarray, words: Words, starts: np.ndarray, sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The numbers of the window and the term, and the value, of every feature that is not zero."""
+    places, occurring = _terms(words)
     numbers = pc.index_in(occurring, pa.array(terms)).fill_null(-1).to_numpy()
     known = np.flatnonzero(numbers >= 0)
-    pairs, counts = np.unique(owners[known] << 32 | numbers[known], return_counts=True)
-    text, term = np.divmod(pairs, 2**32)
-    return text, term, (1 + np.log(counts)) / np.sqrt(1 + words.counts()[text] / _LENGTH_PRIOR)
+    known = known[np.argsort(places[known])]
+    first, last = np.searchsorted(places[known], [starts, starts + sizes])
+    windows = np.repeat(np.arange(len(starts)), last - first)
+    inside = known[arrays.ranges(first, last - first)]
+    pairs, counts = np.unique(windows << 32 | numbers[inside], return_counts=True)
+    window, term = np.divmod(pairs, 2**32)
+    return window, term, (1 + np.log(counts)) / np.sqrt(1 + sizes[window] / _LENGTH_PRIOR)
 
 
 def _vectors(terms: np.ndarray, texts: pa.Array) -> pa.ListArray:
-    text, term, value = _features(terms, texts)
+    words = Words.of(texts, ALPHANUMERIC)
+    text, term, value = _features(terms, words, words.offsets[:-1], words.counts())
     entries = pa.StructArray.from_arrays([term, value], ["term", "value"])
     return arrays.lists(np.searchsorted(text, np.arange(len(texts) + 1)), entries)
 

@@ -70,6 +70,17 @@ def test_disguised_insults_are_caught_anywhere_in_a_text(spark, model):
     assert rows(drop_toxic(docs, model)) == rows(docs.where("doc_id IS NULL OR doc_id > 1"))
 
 
+def test_length_neither_hides_insults_nor_makes_them_up(model):
+    # The texts are made up for the test.
+    chance = random.Random(4)
+    clean = chance.choices(FRIENDLY, k=300_000)
+    steady = [word if n % 60 else chance.choice(INSULTS) for n, word in enumerate(clean)]
+    buried = [clean[:n] + INSULTS + clean[n:20_000] for n in (0, 510, 9_999, 20_000)]
+    stray = [*clean[:20_000], INSULTS[0]]
+    texts = pa.array(" ".join(words) for words in (steady, *buried, stray, clean))
+    assert [score >= 0.5 for score in model.scores(texts).to_pylist()] == [True] * 5 + [False] * 2
+
+
 def test_held_out_accuracy(spark, data_root):
     """Some junk texts are labelled toxic although garbling has left no toxic word in them."""
     folder = f"{data_root}/sf0.1"
