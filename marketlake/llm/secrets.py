@@ -24,12 +24,16 @@ ENTROPY_KIND = "entropy"
 
 @dataclass(frozen=True)
 class Pattern:
-    """The secret is ``group`` of a match, which it must end, if at least ``shortest`` long."""
+    """The secret is ``group`` of a match, which it must end, if at least ``shortest`` long.
+
+    With ``whole_match``, its span starts where the match does, so at the name of an assignment.
+    """
 
     kind: str
     regex: str
     group: int = 0
     shortest: int = 1
+    whole_match: bool = False
 
 
 @dataclass(frozen=True)
@@ -147,7 +151,7 @@ def _without_contained(spans: Column, rank: int) -> Column:
 
 
 def _located(text: Column, regex: str, group: int, wanted: Callable[[Column], Column]) -> Column:
-    """The ``value`` of a group and the ``end`` of its match, for the values that are wanted."""
+    """Each wanted ``value`` of a group, with the ``length`` and ``end`` of its match."""
     pattern = F.lit(regex)
 
     def with_ends(values: Column) -> Column:
@@ -155,7 +159,9 @@ def _located(text: Column, regex: str, group: int, wanted: Callable[[Column], Co
         matches = F.regexp_extract_all(text, pattern, 0)
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         ends = _running(steps, lambda a, b: a + b)
-        found = F.zip_with(values, ends, lambda v, e: F.struct(v.alias("value"), e.alias("end")))
+        found = F.arrays_zip(values, F.transform(matches, F.length), ends).cast(
+            "array<struct<value: string, length: int, end: int>>"
+        )
         kept = F.filter(found, lambda match: wanted(match.value))
         return F.when(F.exists(values, wanted), kept).otherwise(F.array())
 
@@ -163,8 +169,12 @@ def _located(text: Column, regex: str, group: int, wanted: Callable[[Column], Co
 
 
 def _matched(text: Column, pattern: Pattern, rank: int) -> Column:
+    def span(match: Column) -> Column:
+        length = match.length if pattern.whole_match else F.length(match.value)
+        return _span(match.end - length, match.end, rank)
+
     found = _located(text, pattern.regex, pattern.group, lambda v: F.length(v) >= pattern.shortest)
-    return F.transform(found, lambda m: _span(m.end - F.length(m.value), m.end, rank))
+    return F.transform(found, span)
 
 
 def _high_entropy(text: Column, kind: CharacterClass, allowed: str, rank: int) -> Column:

@@ -26,9 +26,9 @@ KINDS = {"assign": (ASSIGN, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("
 RANDOM_KEY = "q7Zx2LmV9tRb4KcW8nYd1HsJ6gFp"
 
 
-def by_pattern(text):
+def by_pattern(text, whole_match=False):
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(0 if whole_match else group), rank, kind, match.end(group))
         for rank, (kind, (regex, group, shortest)) in enumerate(KINDS.items())
         for match in re.finditer(regex, text or "")
         if len(match[group]) >= shortest
@@ -48,7 +48,7 @@ def findings(spark, texts, **options):
 def test_query_agrees_with_brute_force_without_python_or_shuffle(spark, sample_dir):
     expected = []
     for doc_id, text in stored_documents(sample_dir):
-        found = by_pattern(text)
+        found = by_pattern(text, whole_match=True)
         counts = Counter(kind for kind, _, _ in found)
         listed = ",".join(":".join(map(str, span)) for span in found)
         expected.append((doc_id, *(counts[kind] for kind in KINDS), sha256(listed)))
@@ -57,6 +57,15 @@ def test_query_agrees_with_brute_force_without_python_or_shuffle(spark, sample_d
     assert not re.search("Python|Exchange", physical_plan(scanned))
 
 
+def test_query_spans_an_assignment_from_its_name(spark, tmp_path):
+    # The credentials are made up for the test.
+    text = f"😀 Token = '{'ab' * 12}' password=short secret:AKIA{'B' * 16}"
+    documents(spark, [(1, text)]).write.parquet(f"{tmp_path}/documents.parquet")
+    listed = "assign:2:35,hex:11:35,assign:52:79,access:59:79"
+    found = queries.secret_findings(spark, str(tmp_path))
+    assert rows(found) == [(1, 2, 1, 1, sha256(listed), listed)]
+
+
 def test_patterns_in_code_points(spark):
     texts = [
         *ODD_TEXTS,
