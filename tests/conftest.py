@@ -1,8 +1,9 @@
 import os
+import re
 from contextlib import ExitStack
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from marketlake.plans.lake import Lake
 from tests.awkward_data import write_awkward_dataset
@@ -50,6 +51,21 @@ def configure(spark):
         yield change
 
 
+@pytest.fixture
+def shuffles(monkeypatch, capsys):
+    """The names of the columns in each shuffle that the Parquet writes of a test plan."""
+    planned, write = [], DataFrameWriter.parquet
+
+    def watched(writer, *arguments, **options):
+        writer._df.explain("formatted")
+        inputs = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+        planned.extend(set(re.findall(r"(\w+)#", columns)) for columns in inputs)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return planned
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))

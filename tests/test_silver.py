@@ -1,4 +1,5 @@
 import datetime as dt
+import gzip
 import hashlib
 import json
 from pathlib import Path
@@ -7,6 +8,7 @@ import pytest
 
 from marketlake.errors import NoInputError
 from marketlake.plans import silver
+from marketlake.plans.lake import Lake
 from marketlake.queries import quality
 from marketlake.sources.bronze import bronze_records
 from tests.brute_force import grouped
@@ -85,3 +87,31 @@ def test_a_mended_day_has_an_empty_quarantine_and_other_days_keep_theirs(spark,
     assert rows(silver.quarantine_rejects(lake, [DAY], landed(spark, good))) == []
     stored = spark.read.parquet(lake.quarantine_path(silver.REJECTED_RECORDS))
     assert rows(stored, "ingest_date") == [(EARLIER,)]
+
+
+def test_cleaning_without_broadcasts_shuffles_no_digests(spark, lake, configure, shuffles):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    original, copy = (story(ticker, DAY, "Made up shares rally") for ticker in "AB")
+    with_a_losing_id = bar("LOST", DAY, 1.0, external_id=copy["external_id"])
+    one_fingerprint = [
+        bar("C", DAY, 1.0, "x|y", external_id="z"),
+        bar("D", DAY, 1.0, "x", external_id="y|z", ingested_at=""),
+    ]
+    bronze = landed(spark, copy, original, with_a_losing_id, {"ticker": "E"}, *one_fingerprint)
+
+    run = silver.build_silver(lake, bronze=bronze)
+
+    assert list(run.stage_counts.values()) == [6, 1, 2, 1, 2]
+    digests = dict(rows(lake.silver.read(), "ticker", "dedup_hash"))
+    assert list(digests) == ["A", "D"] and digests["D"] == hashlib.sha256(b"x|y|z|").hexdigest()
+    assert shuffles and not any("dedup_hash" in columns for columns in shuffles)
+
+
+def test_gzipped_bronze_keeps_every_line_in_files_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("marketlake.sources.bronze.LINES_PER_GZIP_FILE", 2)
+    store = Lake(spark, str(tmp_path), gzip_bronze=True).bronze
+    records = input_table(spark, "silver_records", [bar(ticker, DAY, 1.0) for ticker in "ABC"])
+    assert store.write_day("stocks", DAY, records.coalesce(1)) == 3
+    texts = [gzip.decompress(file.read_bytes()) for file in tmp_path.rglob("*.json.gz")]
+    assert sorted(len(text.splitlines()) for text in texts) == [1, 2]
+    assert rows(bronze_records(store.lines()), "ticker") == [("A",), ("B",), ("C",)]
