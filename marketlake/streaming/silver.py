@@ -11,14 +11,14 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from marketlake.functions.identity import fingerprint
+from marketlake.functions.identity import fingerprinted_text
 from marketlake.operators import cleaning
-from marketlake.operators.dedup import exact_dedup_where
+from marketlake.operators.dedup import exact_dedup_where, store_unique
 from marketlake.plans.lake import Lake
-from marketlake.runtime import materialize, observed
+from marketlake.runtime import RECORD_CODEC, materialize, observed
 from marketlake.schemas import ARCHIVE_NEWS, DAY, TEXT, struct_of
 from marketlake.sources.bronze import FILE_KEY, bronze_records
 from marketlake.sources.daily_table import DailyTable
@@ -55,7 +55,7 @@ def follow_bronze_lines(lake: Lake, lines: DataFrame, every: str | None = None)
             numbered.observe(written, F.collect_set("ingest_date").alias("days"))
             .write.partitionBy("ingest_date", "batch")
             .option("partitionOverwriteMode", "dynamic")
-            .parquet(journal.root, mode="overwrite")
+            .parquet(journal.root, mode="overwrite", compression=RECORD_CODEC)
         )
         days = observed(written).get("days", [])
         records = journal.read(numbered.schema, days)
@@ -71,8 +71,7 @@ def _clean_changes(
 
     A partition without any input stays, as its Bronze files may merely have expired.
     """
-    hashed = [rows.withColumn("dedup_hash", fingerprint()) for rows in (records, arrived)]
-    dirty = _partitions_sharing(*hashed, "dedup_hash")
+    dirty = _partitions_sharing(records, arrived, fingerprinted_text())
     verdicts = DailyTable(lake.spark, lake.table_path("near_copies"))
     copies = verdicts.read(_NEAR_COPIES, days)
     if news_days := [day for kind, day in dirty if kind == ARCHIVE_NEWS]:
@@ -80,22 +79,27 @@ def _clean_changes(
         headlines = exact_dedup_where(records.where(is_judged), cleaning.is_archive_news())
         found = cleaning.near_copies(headlines)
         either = found.unionByName(copies.where(is_judged))
-        dirty |= _partitions_sharing(records, either, "external_id")
+        dirty |= _partitions_sharing(records, either, F.col("external_id"))
         copies = found.unionByName(copies.where(~is_judged))
     if not dirty:
         return
 
     names = [f"{day}{kind}" for kind, day in dirty]
     is_dirty = F.concat(F.col("ingest_date").cast("string"), "source_type").isin(names)
-    screened = cleaning.with_reason(exact_dedup_where(records, is_dirty), copies)
-    lake.silver.clear(dirty - lake.silver.write(cleaning.survivors(screened)))
+    unique, _ = store_unique(exact_dedup_where(records, is_dirty))
+    survivors = cleaning.survivors(cleaning.with_reason(unique, copies))
+    lake.silver.clear(dirty - lake.silver.write(survivors, derive_hash=True))
     # The verdicts are stored last, so that a replay still knows which ids they set free.
     if news_days:
         verdicts.replace(found, news_days)
 
 
-def _partitions_sharing(records: DataFrame, others: DataFrame, column: str) -> set[Partition]:
-    """The partitions of the records that agree with one of ``others`` in a column and the day."""
-    sharing = records.join(others, ["ingest_date", column], "left_semi")
+def _partitions_sharing(records: DataFrame, others: DataFrame, value: Column) -> set[Partition]:
+    """The partitions of the records that agree with one of ``others`` in a value and the day.
+
+    Only short hashes are shuffled. A collision would at worst clean another partition of that day.
+    """
+    own, other = (rows.withColumn("short_hash", F.xxhash64(value)) for rows in (records, others))
+    sharing = own.join(other, ["short_hash", "ingest_date"], "left_semi")
     partitions = sharing.select("source_type", "ingest_date").dropna().distinct()
     return set(map(tuple, partitions.collect()))

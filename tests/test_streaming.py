@@ -226,3 +226,13 @@ def test_a_new_day_leaves_the_returns_of_earlier_years_in_place(lake, land):
     assert rows_written(returns) == 12 * 9 + 12 * 3
     assert rows(returns.read().where(f"date = '{DAY}'"), "return_pct") == [(100,)] * 12
     assert {folder[-4:] for folder in returns.unused_folders()} == {"2025"}
+
+
+def test_a_late_copy_of_another_kind_wins_without_shuffling_digests(lake, configure, shuffles):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    add_bronze_file(lake, f"stocks/{DAY}/a.jsonl", bar("A", DAY, 1.0))
+    follow_bronze_files(lake)
+    add_bronze_file(lake, f"stocks/{DAY}/b.jsonl", bar("A", DAY, 2.0, source_type="index_ohlcv"))
+    follow_bronze_files(lake)
+    assert rows(lake.silver.read(), "source_type", "close") == [("index_ohlcv", 2.0)]
+    assert shuffles and not any("dedup_hash" in columns for columns in shuffles)
