@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlake.errors import LakeError
-from marketlake.runtime import broadcast_if_small, materialize_measured, scratch_scope
+from marketlake.runtime import (
+    RECORD_CODEC,
+    broadcast_if_small,
+    is_small,
+    materialize_measured,
+    scratch_scope,
+)
 from marketlake.sources.filesystem import Files
 from marketlake.sources.manifests import Manifests
 
@@ -57,7 +63,8 @@ class MergeTable:
 
     ``partition_by`` is a SQL expression over the ``key`` that gives one of a bounded set of whole
     numbers, such as a day or a hash bucket. ``split_by`` may divide those partitions again. Both
-    are fixed when the table is first written.
+    are fixed when the table is first written. An upsert too large to broadcast rewrites all the
+    partitions that it has keys in, as finding the changed rows would cost more than that.
 
     A stream passes its ``batch`` to a merge. One that was already merged is then skipped, which
     makes a replay after a stop harmless.
@@ -84,22 +91,41 @@ class MergeTable:
 
     @scratch_scope()
     def upsert(
-        self, rows: DataFrame, fold: Callable[[DataFrame], DataFrame], batch: Batch | None = None
+        self,
+        rows: DataFrame,
+        fold: Callable[..., DataFrame],
+        batch: Batch | None = None,
+        fold_placed: bool = False,
     ) -> None:
         """Insert new keys and update known ones.
 
         ``fold`` reduces any number of rows to one for each key. It is applied to the new rows,
         and then to its own result together with the stored rows of the same keys.
+
+        With ``fold_placed``, ``fold`` may also be given the name of a column to group by and keep.
+        One shuffle then both places and folds the rows, which suits keys that have few rows each.
         """
         manifest = self._manifest()
+
+        def folded(versions: DataFrame) -> DataFrame:
+            if not fold_placed:
+                return self._placed(manifest, fold(versions))
+            marked = versions.withColumn(_PART, manifest.partition)
+            return fold(marked.repartitionByRange(_PART, *self.key), _PART)
+
         if self._has_merged(manifest, batch):
             return
         if not manifest.folders:
-            self._commit(manifest, fold(rows), (), batch)
+            self._commit(manifest, folded(rows), (), batch)
             return
         arrived, found = materialize_measured(fold(rows), parts=F.collect_set(manifest.partition))
-        known = _joined(self._scan(manifest, found["parts"]), arrived, self.key, "left_semi")
-        self._exchange(manifest, known, fold(known.unionByName(arrived)), batch)
+        touched = set(found["parts"])
+        stored = self._scan(manifest, touched)
+        if is_small(arrived):
+            known = _joined(stored, arrived, self.key, "left_semi")
+            self._exchange(manifest, known, fold(known.unionByName(arrived)), batch)
+        else:
+            self._commit(manifest, folded(stored.unionByName(arrived)), touched, batch)
 
     @scratch_scope()
     def replace_matching(
@@ -112,7 +138,7 @@ class MergeTable:
         if manifest.folders:
             self._exchange(manifest, self.read_matching(wanted), rows, batch)
         else:
-            self._commit(manifest, rows, (), batch)
+            self._commit(manifest, self._placed(manifest, rows), (), batch)
 
     def unused_folders(self) -> list[str]:
         """The partitions that were superseded or never published, for a retention job to remove."""
@@ -143,22 +169,26 @@ class MergeTable:
         dirty = set(found["parts"])
         unchanged = _joined(self._scan(manifest, dirty), changes, self.key, "left_anti")
         rows = unchanged.unionByName(changes.where(F.col(_CHANGE) > 0).drop(_CHANGE))
-        self._commit(manifest, rows if dirty else None, dirty, batch)
+        self._commit(manifest, self._placed(manifest, rows) if dirty else None, dirty, batch)
+
+    def _placed(self, manifest: _Manifest, rows: DataFrame) -> DataFrame:
+        marked = rows.select(*self.schema.names).withColumn(_PART, manifest.partition)
+        return marked.hint("rebalance", _PART)
 
     def _commit(
         self,
         manifest: _Manifest,
-        rows: DataFrame | None,
+        placed: DataFrame | None,
         dirty: Collection[str],
         batch: Batch | None,
     ) -> None:
         version = manifest.version + 1
         folders = {part: name for part, name in manifest.folders.items() if part not in dirty}
-        if rows is not None:
+        if placed is not None:
             folder = f"{version:012d}-{uuid.uuid4().hex}"
             path = f"{self.root}/data/{folder}"
-            placed = rows.select(*self.schema.names).withColumn(_PART, manifest.partition)
-            placed.hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
+            writer = placed.select(*self.schema.names, _PART).write.partitionBy(_PART)
+            writer.parquet(path, compression=RECORD_CODEC)
             written = Files(self.spark).children(path)
             folders |= {name.removeprefix(f"{_PART}="): folder for name in written}
         successor = replace(manifest, version=version, folders=folders)

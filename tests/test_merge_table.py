@@ -79,3 +79,9 @@ def test_the_slower_of_two_writers_fails(spark, table):
     with pytest.raises(ConcurrentWriteError):
         table.upsert(frame(spark, SCHEMA, [(1, 1)]), overtaken)
     assert rows(table.read()) == [(1, 102), (11, 5)]
+
+
+def test_a_merge_too_large_to_broadcast_gives_the_same_rows(spark, table, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table.upsert(frame(spark, SCHEMA, [(1, 1), (2, 7), (None, 9), (12, 1), (21, 4)]), add_up)
+    assert rows(table.read()) == [(None, 9), (1, 3), (2, 7), (11, 5), (12, 1), (21, 4)]

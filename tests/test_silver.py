@@ -115,3 +115,21 @@ def test_gzipped_bronze_keeps_every_line_in_files_of_bounded_size(spark, tmp_pat
     texts = [gzip.decompress(file.read_bytes()) for file in tmp_path.rglob("*.json.gz")]
     assert sorted(len(text.splitlines()) for text in texts) == [1, 2]
     assert rows(bronze_records(store.lines()), "ticker") == [("A",), ("B",), ("C",)]
+
+
+def test_a_large_merge_shuffles_the_stored_versions_once(spark, lake, configure, shuffles):
+    def merge(*versions):
+        records = [bar(ticker, day, 1.0, ingested_at=stamp) for ticker, day, stamp in versions]
+        shuffles.clear()
+        silver.merge_silver_versions(lake, input_table(spark, "silver_records", records))
+        return len(shuffles)
+
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert merge(("A", DAY, "1"), ("A", DAY, "2"), ("B", DAY, "2"), ("C", "2020-01-02", "1")) == 1
+    history = {f for f in silver.current_records(lake).read().inputFiles() if "part=202001" in f}
+    # One shuffle folds the new versions, and the other merges them with the stored ones.
+    assert merge(("A", DAY, "3"), ("B", DAY, "1"), ("D", DAY, None)) == 2
+    current = silver.current_records(lake).read()
+    stamps = [("A", "3"), ("B", "2"), ("C", "1"), ("D", None)]
+    assert rows(current, "ticker", "ingested_at") == stamps
+    assert history and history < set(current.inputFiles())
