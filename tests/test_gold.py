@@ -4,8 +4,10 @@ from decimal import ROUND_HALF_UP, Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from marketlake.errors import UnknownTableError
+from marketlake.operators import prices
 from marketlake.plans import gold
 from marketlake.plans.lake import Lake
 from marketlake.queries import warehouse
@@ -210,3 +212,17 @@ def test_all_sources_reach_the_warehouse(spark, data_dir):
     silver = expected_silver(data_dir, brute_force.LOADERS)
     expected = sql_rows(data_dir, "build_gold", silver_records=silver)
     assert_rows(warehouse.all_sources_to_warehouse(spark, data_dir), expected)
+
+
+def test_volatility_is_derived_once_even_if_rows_are_set_aside(spark, lake, monkeypatch):
+    derived, derive = spark.sparkContext.accumulator(0), prices.rolling_volatility
+    counted = F.udf(lambda value: derived.add(1) or value, "double").asNondeterministic()
+
+    def watched(returns):
+        return derive(returns).withColumn("volatility", counted("volatility"))
+
+    monkeypatch.setattr(prices, "rolling_volatility", watched)
+    closes = enumerate([1.0, 2.0, 3.0, 4.0, 1e6], start=1)
+    records = [bar("A", f"2021-05-0{day}", close) for day, close in closes]
+    loaded = gold.build_gold(lake, silver=input_table(spark, "silver_records", records))
+    assert (loaded["rolling_volatility_7d"], derived.value) == ((1, 1), 2)
