@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlake.llm.arrays import slices
+from marketlake.runtime import limit_arrow_batches
 
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
-BATCH_BYTES = 4 * 2**20
-
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -44,7 +42,7 @@ def per_text(function: Callable[..., pa.Array], result_type: str) -> Callable[..
         _release_memory()
         return pa.concat_arrays(parts)
 
-    _limit_batches(SparkSession.active())
+    limit_arrow_batches(SparkSession.active())
     return F.arrow_udf(apply, result_type)
 
 
@@ -57,19 +55,10 @@ def map_batches(
         yield from function(batches)
         _release_memory()
 
-    _limit_batches(rows.sparkSession)
+    limit_arrow_batches(rows.sparkSession)
     return rows.mapInArrow(apply, schema)
 
 
-def _limit_batches(spark: SparkSession) -> None:
-    """Spark's default batch of texts is held several times over, all of it outside the heap.
-
-    The limit stays on the session, as plans run later. One that the user has set is respected.
-    """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
-
-
 def _release_memory() -> None:
     """Workers outlive their tasks, and allocators would hold on to the largest one's memory."""
     pa.default_memory_pool().release_unused()
