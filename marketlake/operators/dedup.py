@@ -13,7 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.identity import fingerprint, fingerprinted_text
-from marketlake.runtime import RECORD_CODEC, broadcast_if_small, materialize, materialize_measured
+from marketlake.runtime import (
+    RECORD_CODEC,
+    broadcast_if_small,
+    is_small,
+    materialize,
+    materialize_measured,
+)
 from marketlake.schemas import ENVELOPE_FIELDS
 
 NATURAL_KEY = ("external_id", "source")
@@ -56,6 +62,24 @@ def exact_dedup_where(records: DataFrame, wanted: Column) -> DataFrame:
     return exact_dedup(relevant).where(wanted)
 
 
+def split_singles(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split stored records into those that surely have no copy on their ingest day, and the rest.
+
+    The first are already what :func:`exact_dedup` would make of them, and only their short hashes
+    were shuffled. If too many hashes repeat to be broadcast, all records count among the rest.
+    """
+    hashed = records.withColumn("short_hash", F.xxhash64(fingerprinted_text(), "ingest_date"))
+    repeated = materialize(hashed.groupBy("short_hash").count().where("count > 1").drop("count"))
+    if is_small(repeated):
+        singles = hashed.join(F.broadcast(repeated), "short_hash", "left_anti")
+        rest = hashed.join(F.broadcast(repeated), "short_hash", "left_semi")
+        rest = materialize(rest.drop("short_hash"), RECORD_CODEC)
+    else:
+        singles, rest = records.limit(0), records
+    singles = singles.withColumns({"dedup_hash": fingerprint(), "copies": F.lit(1).cast("long")})
+    return singles.select("ingest_date", "dedup_hash", "copies", *ENVELOPE_FIELDS), rest
+
+
 def latest_versions(records: DataFrame, *within: str) -> DataFrame:
     """The version of each natural key that was ingested last, with its ``partition_date``.
 

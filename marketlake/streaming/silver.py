@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.identity import fingerprinted_text
 from marketlake.operators import cleaning
-from marketlake.operators.dedup import exact_dedup_where, store_unique
+from marketlake.operators.dedup import exact_dedup_where, split_singles, store_unique
 from marketlake.plans.lake import Lake
 from marketlake.runtime import RECORD_CODEC, materialize, observed
 from marketlake.schemas import ARCHIVE_NEWS, DAY, TEXT, struct_of
@@ -37,7 +37,9 @@ def follow_bronze_files(lake: Lake, every: str | None = None) -> None:
         days, feeds = new_files.select(F.collect_set("ingest_date"), F.collect_set("feed")).first()
         arrived = lake.bronze.lines(days, feeds).join(new_files, list(FILE_KEY), "left_semi")
         records = materialize(bronze_records(lake.bronze.lines(days)))
-        _clean_changes(lake, bronze_records(arrived), records, days)
+        keys = ("source_type", "ingest_date", "source", "external_id", "ingested_at")
+        arrived = materialize(bronze_records(arrived).select(*keys), RECORD_CODEC)
+        _clean_changes(lake, arrived, records, days)
 
     follow(lake.bronze.new_files(), lake.checkpoint_path("bronze_files"), clean, every)
 
@@ -69,24 +71,27 @@ def _clean_changes(
 ) -> None:
     """Rewrite the partitions that ``arrived`` can change; ``records`` are all those of its days.
 
-    A partition without any input stays, as its Bronze files may merely have expired.
+    A partition without any input stays, as its Bronze files may merely have expired. A day is gone
+    through again for each of its batches, so only the records that may have a copy are shuffled
+    and sorted by fingerprint.
     """
-    dirty = _partitions_sharing(records, arrived, fingerprinted_text())
+    singles, rivals = split_singles(records)
+    dirty = _partitions(arrived) | _partitions_sharing(rivals, arrived, fingerprinted_text())
     verdicts = DailyTable(lake.spark, lake.table_path("near_copies"))
     copies = verdicts.read(_NEAR_COPIES, days)
     if news_days := [day for kind, day in dirty if kind == ARCHIVE_NEWS]:
         is_judged = F.col("ingest_date").isin(news_days)
-        headlines = exact_dedup_where(records.where(is_judged), cleaning.is_archive_news())
-        found = cleaning.near_copies(headlines)
+        headlines = exact_dedup_where(rivals.where(is_judged), cleaning.is_archive_news())
+        found = cleaning.near_copies(headlines.unionByName(singles.where(is_judged)))
         either = found.unionByName(copies.where(is_judged))
-        dirty |= _partitions_sharing(records, either, F.col("external_id"))
+        dirty |= _partitions_sharing(records.where(~_is_in(dirty)), either, F.col("external_id"))
         copies = found.unionByName(copies.where(~is_judged))
     if not dirty:
         return
 
-    names = [f"{day}{kind}" for kind, day in dirty]
-    is_dirty = F.concat(F.col("ingest_date").cast("string"), "source_type").isin(names)
-    unique, _ = store_unique(exact_dedup_where(records, is_dirty))
+    is_dirty = _is_in(dirty)
+    winners, _ = store_unique(exact_dedup_where(rivals, is_dirty))
+    unique = winners.unionByName(singles.where(is_dirty))
     survivors = cleaning.survivors(cleaning.with_reason(unique, copies))
     lake.silver.clear(dirty - lake.silver.write(survivors, derive_hash=True))
     # The verdicts are stored last, so that a replay still knows which ids they set free.
@@ -100,6 +105,14 @@ def _partitions_sharing(records: DataFrame, others: DataFrame, value: Column) ->
     Only short hashes are shuffled. A collision would at worst clean another partition of that day.
     """
     own, other = (rows.withColumn("short_hash", F.xxhash64(value)) for rows in (records, others))
-    sharing = own.join(other, ["short_hash", "ingest_date"], "left_semi")
-    partitions = sharing.select("source_type", "ingest_date").dropna().distinct()
+    return _partitions(own.join(other, ["short_hash", "ingest_date"], "left_semi"))
+
+
+def _is_in(partitions: Collection[Partition]) -> Column:
+    names = [f"{day}{kind}" for kind, day in partitions]
+    return F.concat(F.col("ingest_date").cast("string"), "source_type").isin(names)
+
+
+def _partitions(records: DataFrame) -> set[Partition]:
+    partitions = records.select("source_type", "ingest_date").dropna().distinct()
     return set(map(tuple, partitions.collect()))

@@ -12,7 +12,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from marketlake.operators import cleaning
+from marketlake.operators import cleaning, dedup
+from marketlake.plans.lake import Lake
+from marketlake.plans.silver import build_silver
 from marketlake.queries import streams
 from marketlake.sources.dataset import Dataset
 from marketlake.sources.lookups import default_lexicon
@@ -236,3 +238,35 @@ def test_a_late_copy_of_another_kind_wins_without_shuffling_digests(lake, config
     follow_bronze_files(lake)
     assert rows(lake.silver.read(), "source_type", "close") == [("index_ohlcv", 2.0)]
     assert shuffles and not any("dedup_hash" in columns for columns in shuffles)
+
+
+def test_only_records_with_a_copy_are_sorted_by_fingerprint(lake, monkeypatch):
+    sizes, exact_dedup = [], dedup.exact_dedup
+
+    def watched(records):
+        sizes.append(records.count())
+        return exact_dedup(records)
+
+    monkeypatch.setattr(dedup, "exact_dedup", watched)
+    for name, tickers in (("a", "ABCDE"), ("b", "EF")):
+        add_bronze_file(lake, f"stocks/{DAY}/{name}.jsonl", *(bar(t, DAY, 1.0) for t in tickers))
+        follow_bronze_files(lake)
+    assert rows(lake.silver.read(), "ticker") == [(ticker,) for ticker in "ABCDEF"]
+    assert sizes == [0, 2]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_odd_records_are_streamed_as_a_batch_cleans_them(lake, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    plain, untitled = bar("A", DAY, 1.0), story("A", DAY, None)
+    lacking = [{**bar(name, DAY, 1.0), name: None} for name in plain]
+    # The lines that are not records are made up for the test.
+    add_bronze_file(lake, f"stocks/{DAY}/a.jsonl", plain, plain, untitled, *lacking, {}, "text")
+    add_bronze_file(lake, f"stocks/{DAY}/b.jsonl", untitled, bar("source_type", DAY, 2.0))
+    add_bronze_file(lake, "stocks/2025-06-29/a.jsonl", plain)
+    follow_bronze_files(lake)
+
+    at_once = Lake(lake.spark, f"{lake.root}-at-once")
+    at_once.bronze = lake.bronze
+    build_silver(at_once)
+    assert rows(lake.silver.read()) == rows(at_once.silver.read()) != []
