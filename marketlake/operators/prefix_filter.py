stream_silver: join near-copy candidates once on large days

Symptom: Once the headlines' shingle sets were too large to broadcast, the search for near copies became dearer faster than its input grew.
Evidence: The two salted lookups each read their rows twice. On a copy at 100 times sf0.1 the bucket join, whose work is quadratic in a bucket, ran three times in one batch.
Fix: Store the candidate pairs once when the sets cannot be broadcast. Smaller inputs keep their plan.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1598 -> 1177 s, shuffle 4.25 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 2.69 -> 2.34 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5649 -> 3918 s, shuffle 30.30 -> 19.32 GB, spill 1.35 -> 0.00 GB, read 17.70 -> 15.12 GB, longest task 45 -> 21 s, peak JVM execution memory of a task 1040 -> 671 MB; with hot keys, at 1 GB of input CPU 1398 -> 1024 s, shuffle 4.21 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 2.67 -> 2.31 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.copies import bucket_join
 from marketlake.operators.skew import lookup, with_group_stats
-from marketlake.runtime import materialize_measured
+from marketlake.runtime import is_small, materialize, materialize_measured
 
 Side = Literal["a", "b"]
 
@@ -83,9 +83,13 @@ class PrefixFilter:
             .select("id_b", "id_a", *self._scope, "size_a", "size_b")
             .distinct()
         )
+        shared = self._sets.select(*self._scope, "id", "shared")
+        if not is_small(shared):
+            # A lookup that cannot broadcast reads its rows twice, so each would join buckets again.
+            candidates = materialize(candidates)
         # In a flood, a few sets are a side of nearly every candidate.
         for side, other in ("ab", "ba"):
-            sets = self._sets.selectExpr(*self._scope, f"id AS id_{side}", f"shared AS {side}")
+            sets = shared.toDF(*self._scope, f"id_{side}", side)
             candidates = lookup(candidates, sets, [*self._scope, f"id_{side}"], f"id_{other}")
         return (
             candidates.withColumn("common", F.expr("size(array_intersect(a, b))"))

@@ -7,6 +7,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from marketlake.operators import prefix_filter
 from marketlake.operators.minhash import estimated_pairs
 from marketlake.operators.near_copies import NearCopyIndex
 from marketlake.queries import cleaning
@@ -120,3 +121,15 @@ def test_estimates_find_the_close_headlines_of_bronze(spark, sample_dir):
     found = {row[:3] for row in rows(cleaning.near_duplicate_estimates(spark, sample_dir))}
     close = {row[:3] for row in sql_rows(sample_dir, "near_duplicate_pairs") if row[3] >= 0.9}
     assert close and len(close - found) <= math.ceil(0.05 * len(close))
+
+
+def test_buckets_are_joined_once_when_the_sets_cannot_be_broadcast(spark, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    joined, join = spark.sparkContext.accumulator(0), prefix_filter.bucket_join
+    counted = F.udf(lambda: joined.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(prefix_filter, "bucket_join", lambda *sides: join(*sides).where(counted()))
+    alike = [(0, "a", "a b c d e f g h"), (0, "b", "a b c d e f g h i")]
+    odd = [(0, "copy", "a b c d e f g h"), (0, "null", None), (0, "empty", "")]
+    found = NearCopyIndex(frame(spark, SCHEMA, alike + odd), ["day"]).redundant_ids()
+    assert rows(found) == [(0, "b", "a"), (0, "copy", "a")]
+    assert joined.value == 1
